@@ -1,0 +1,205 @@
+"""The ``feedmill`` command. It exits with 1 if a table or check failed and 2 if it couldn't start."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import shlex
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame
+
+from feedmill.operators.metadata import markdown_preview
+from feedmill.plans.config import (
+    ALL,
+    Config,
+    ConfigError,
+    FetchedTable,
+    load_config,
+    scheduled_tables,
+    select_tables,
+)
+from feedmill.plans.refresh import Refresh
+from feedmill.quality.report import quality_report, summary_path
+from feedmill.session import build_session, case_sensitive
+from feedmill.sources.fetches import fetch_health
+from feedmill.sources.http import Client
+from feedmill.sources.json_pages import COLUMNS
+from feedmill.sources.landing import RESPONSE_LOG, land_feeds
+from feedmill.sources.tables import SCHEMAS, read_stored
+from feedmill.storage.exports import replaced_exports
+from feedmill.storage.warehouse import TableNotFoundError, Warehouse
+from feedmill.streaming.catalog import STREAMS
+from feedmill.streaming.runner import read_arrivals
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    try:
+        return options.command(options)
+    except (ConfigError, TableNotFoundError) as error:
+        print(f"feedmill: {error}", file=sys.stderr)
+        return 2
+
+
+def refresh(options: argparse.Namespace) -> int:
+    """Build, store and export the tables of one or more configs."""
+    configs = [load_config(path, options.group) for path in options.configs]
+    selection = scheduled_tables(configs, options.schedule) if options.schedule else options.select
+    warehouse = _warehouse(options)
+    from_log = options.logged or options.latest or options.catch_up
+    job = Refresh(
+        warehouse,
+        configs,
+        selection,
+        responses=read_stored(warehouse, RESPONSE_LOG, options.sources) if from_log else None,
+        source_folder=options.sources,
+        client=_client(options),
+    )
+    if options.dry_run:
+        shapes = job.dry_run()
+        for name in (table.name for table in job.tables):
+            print(name, shapes[name].schema.simpleString() if name in shapes else "(inferred)")
+        return 0
+
+    if options.catch_up:
+        manifests = job.catch_up()
+    elif options.resume:
+        manifests = [job.resume() or job.run(options.run_date)]
+    elif options.latest:
+        manifests = [job.run_latest()]
+    else:
+        manifests = [job.run(options.run_date, options.run_id)]
+    if None in manifests:
+        print("feedmill: there is no day on which all fetches succeeded", file=sys.stderr)
+        return 1
+    for manifest in manifests:
+        print(f"run {manifest.run_id}")
+        for name, entry in manifest.entries.items():
+            print(f"  {name}: {entry.status}, {entry.error or f'{entry.num_records} rows'}")
+    return 0 if all(manifest.succeeded for manifest in manifests) else 1
+
+
+def fetch(options: argparse.Namespace) -> int:
+    """Fetch the endpoints of one or more configs into the response log, and build nothing."""
+    tables = select_tables(_configs(options))
+    feeds = list(dict.fromkeys(t.feed for t in tables if isinstance(t, FetchedTable)))
+    if not feeds:
+        raise ConfigError("no table is of type api_fetch")
+    day = options.run_date or datetime.now(UTC).date()
+    landed = land_feeds(_warehouse(options), feeds, day, _client(options))
+    health = fetch_health(landed, [feed.endpoint for feed in feeds if feed.form == COLUMNS])
+    fetches = health.orderBy("endpoint").collect()
+    for row in fetches:
+        bad = f"{row.refused_pages} refused, {row.unreadable_pages} unreadable"
+        print(f"{row.endpoint}: {row.pages} pages, {bad}")
+    return 0 if all(row.succeeded for row in fetches) else 1
+
+
+def check(options: argparse.Namespace) -> int:
+    """Run a file of quality checks on the latest stored tables."""
+    warehouse = _warehouse(options)
+    report = quality_report(warehouse, options.checks, options.sources)
+    print(warehouse.files.read_text(summary_path(warehouse)), end="")
+    return 0 if report.where("NOT passed").isEmpty() else 1
+
+
+def stream(options: argparse.Namespace) -> int:
+    """Keep a table current from Parquet files that arrive under ARRIVALS/<input table>."""
+    warehouse = _warehouse(options)
+
+    def arriving(name: str) -> DataFrame:
+        return read_arrivals(warehouse.spark, f"{options.arrivals}/{name}", SCHEMAS[name])
+
+    def stored(name: str) -> DataFrame:
+        return read_stored(warehouse, name, options.sources)
+
+    STREAMS[options.job].start(arriving, stored, warehouse, options.every).awaitTermination()
+    return 0
+
+
+def show(options: argparse.Namespace) -> int:
+    """Preview a stored table, or list all of them."""
+    warehouse = _warehouse(options)
+    if options.table is None:
+        print(*warehouse.table_names(), sep="\n")
+        return 0
+    with case_sensitive(warehouse.spark):
+        print(markdown_preview(warehouse.read(options.table)))
+    return 0
+
+
+def expired(options: argparse.Namespace) -> int:
+    """List the folders and exports that newer ones have replaced, for a retention job."""
+    warehouse = _warehouse(options)
+    folders = [path for name in warehouse.table_names() for path in warehouse.superseded_folders(name)]
+    for path in [*folders, *replaced_exports(warehouse.files, warehouse.export_folder)]:
+        print(path)
+    return 0
+
+
+def crontab(options: argparse.Namespace) -> int:
+    """Print a crontab line for each schedule of the configs."""
+    for path, config in zip(options.configs, _configs(options)):
+        for schedule in (schedule for schedule in config.schedules if schedule.cron):
+            command = ["refresh", path, "--output", options.output, "--schedule", schedule.name]
+            print(schedule.cron, shlex.join(["feedmill", *command]))
+    return 0
+
+
+def _configs(options: argparse.Namespace) -> list[Config]:
+    return [load_config(path) for path in options.configs]
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.output)
+
+
+def _client(options: argparse.Namespace) -> Client:
+    return Client(options.timeout, options.max_connections)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="feedmill")
+    commands = parser.add_subparsers(required=True)
+
+    def command(run: Callable[[argparse.Namespace], int]) -> argparse.ArgumentParser:
+        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(command=run)
+        sub.add_argument("--output", default="output", help="the warehouse folder")
+        if run in (refresh, fetch, crontab):
+            sub.add_argument("configs", nargs="+", help="YAML files, in the order they build")
+        if run in (refresh, check, stream):
+            sub.add_argument("--sources", help="a folder of further tables, as <name>.parquet")
+        if run in (refresh, fetch):
+            sub.add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
+            sub.add_argument("--timeout", type=float, default=Client.timeout, help="in seconds")
+            sub.add_argument("--max-connections", type=int, default=Client.max_connections)
+        return sub
+
+    sub = command(refresh)
+    sub.add_argument("--group", help="the group in the manifest; by default the file's stem")
+    sub.add_argument("--logged", action="store_true", help="use the response log; fetch nothing")
+    which = sub.add_mutually_exclusive_group()
+    which.add_argument("--select", nargs="+", default=ALL, help="table names, or '*' for all")
+    which.add_argument("--schedule", help="refresh the selection of this schedule")
+    how = sub.add_mutually_exclusive_group()
+    how.add_argument("--run-id", help="skip the tables that the run with this id has finished")
+    how.add_argument("--resume", action="store_true", help="finish a stopped run if there is one")
+    how.add_argument("--latest", action="store_true", help="use the last complete logged day")
+    how.add_argument("--catch-up", action="store_true", help="run all logged days not yet run")
+    how.add_argument("--dry-run", action="store_true", help="validate and print the columns")
+
+    command(fetch)
+    command(check).add_argument("checks", help="a YAML file of checks")
+    sub = command(stream)
+    sub.add_argument("job", choices=STREAMS)
+    sub.add_argument("arrivals")
+    sub.add_argument("--every", help="keep running, e.g. '1 minute'; by default stop when done")
+    command(show).add_argument("table", nargs="?")
+    command(expired)
+    command(crontab)
+    return parser

@@ -41,17 +41,18 @@ def _lookup(table: dict, key: Column) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
-def _type_code(value: Column) -> Column:
+def type_code(value: Column) -> Column:
+    """Two letters that stand for a value's JSON type."""
     return F.substring(F.schema_of_variant(value), 1, 2)
 
 
-def kind(value: Column) -> Column:
-    """The bit of a value's JSON kind; null for JSON null and for an absent value.
+def kind(code: Column) -> Column:
+    """The bit for a ``type_code``; null for JSON null and for an absent value.
 
     ``INTEGER`` is a 64-bit integer written without fraction or exponent. Every other number is a
     ``FRACTION``.
     """
-    return _lookup(_KIND_OF_TYPE, _type_code(value))
+    return _lookup(_KIND_OF_TYPE, code)
 
 
 def column_type(kinds: Column) -> Column:
@@ -94,7 +95,7 @@ def typed(value: Column, data_type: T.DataType) -> Column:
         return F.transform_values(items, lambda _, item: typed(item, data_type.valueType))
     accepted = _accepted_kinds(data_type)
     codes = [code for code, bit in _KIND_OF_TYPE.items() if bit & accepted]
-    return F.when(_type_code(value).isin(codes), value.try_cast(data_type))
+    return F.when(type_code(value).isin(codes), value.try_cast(data_type))
 
 
 def coerced(value: Column, data_type: T.DataType) -> Column:

@@ -63,7 +63,8 @@ def publish_validated(
         (F.col("endpoint") == endpoint) & (F.col("run_date") > live.day if live else F.lit(True))
         for endpoint, live in before.items()
     ]
-    fetches = summarize_fetches(responses.where(reduce(or_, unjudged)), [key_field]).collect()
+    new = responses.where(reduce(or_, unjudged))
+    fetches = summarize_fetches(new, present=[key_field], filled=[key_field]).collect()
     after = dict(before)
     decisions = list(_decide(fetches, after, NullSpike("", key_field, None, max_increase)))
 

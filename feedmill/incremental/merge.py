@@ -39,7 +39,7 @@ def merge_fetched(
     """
     stored = warehouse.read(table)
     last = materialize(last_records(responses, stored.drop(ACTION).schema, key), "merge")
-    keyless = F.col("record")[key].isNull()
+    keyless = F.isnull("key")
     skipped = sum(row.copies for row in last.where(keyless).select("copies").take(1))
 
     known = stored.where(F.col(ACTION) != INSERTED).select(key, F.lit(UPDATED).alias(ACTION))

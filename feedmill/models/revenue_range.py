@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ _OUTLIER_DEVIATIONS = 4 * 1.4826
 def revenue_expected_range(revenue: DataFrame, judged_days: int = 28) -> DataFrame:
     """Judge the latest days' totals by what the days before them lead one to expect.
 
-    The expectation is a straight trend plus an offset for each weekday. It is fitted twice, the
-    second time without the days that lay far from the first fit. Returns ``period, total,
-    expected, low, high, plausible``, or no rows unless there are as many days to learn from as to
-    judge.
+    The expectation is a straight trend plus an offset for each weekday. A first fit with medians
+    finds the days that are far out of line, and a least-squares fit without them gives the result.
+    Returns ``period, total, expected, low, high, plausible``, or no rows unless there are as many
+    days to learn from as to judge.
 
     The ledger is reduced to one row per day first; the windows only ever hold those rows.
     """
@@ -37,13 +39,17 @@ def revenue_expected_range(revenue: DataFrame, judged_days: int = 28) -> DataFra
     past, total, expected = F.col("past"), F.col("total"), F.col("expected")
     miss = F.abs(total - expected)
     usual_miss = F.median(F.when(past, miss)).over(all_days)
-    days = _fit(days, past).withColumn("usual", past & (miss <= _OUTLIER_DEVIATIONS * usual_miss))
+    is_usual = past & (miss <= _OUTLIER_DEVIATIONS * usual_miss)
+    days = _fit(days, past, F.median).withColumn("usual", is_usual)
 
     usual = F.col("usual")
-    spread = F.sqrt(F.avg(F.when(usual, miss * miss)).over(all_days))
+    spread = F.least(
+        F.sqrt(F.avg(F.when(usual, miss * miss)).over(all_days)),
+        F.stddev_pop(F.when(past, total)).over(all_days),
+    )
     low, high = expected - F.col("margin"), expected + F.col("margin")
     return (
-        _fit(days, usual)
+        _fit(days, usual, F.avg)
         .withColumn("margin", _SPREADS * spread)
         .where(~past)
         .select(
@@ -57,16 +63,19 @@ def revenue_expected_range(revenue: DataFrame, judged_days: int = 28) -> DataFra
     )
 
 
-def _fit(days: DataFrame, learn: Column) -> DataFrame:
-    """Add ``expected``: the least-squares fit, on the ``learn`` days, of trend and weekday."""
+def _fit(days: DataFrame, learn: Column, centre: Callable[[Column], Column]) -> DataFrame:
+    """Add ``expected``: the trend of the ``learn`` days plus the ``centre`` of each weekday."""
     all_days, weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("period"))
-    day, total = F.unix_date("period"), F.col("total")
+    day, total, trend = F.unix_date("period"), F.col("total"), F.col("trend")
 
-    def weekday_mean(value: Column) -> Column:
-        mean = F.avg(F.when(learn, value))
-        return F.coalesce(mean.over(weekday), mean.over(all_days))
+    def per_weekday(average: Callable[[Column], Column], value: Column) -> Column:
+        learned = average(F.when(learn, value))
+        return F.coalesce(learned.over(weekday), learned.over(all_days))
 
-    centred = days.withColumns({"level": weekday_mean(total), "ahead": day - weekday_mean(day)})
-    slope = F.regr_slope(F.when(learn, total - F.col("level")), "ahead").over(all_days)
-    trend = F.coalesce(slope, F.lit(0.0)) * F.col("ahead")
-    return centred.withColumn("expected", F.col("level") + trend)
+    # Counting days from their weekday's middle keeps the weekdays' offsets out of the slope.
+    slope = F.regr_slope(F.when(learn, total), "ahead").over(all_days)
+    return (
+        days.withColumn("ahead", day - per_weekday(F.avg, day))
+        .withColumn("trend", F.coalesce(slope, F.lit(0.0)) * F.col("ahead"))
+        .withColumn("expected", trend + per_weekday(centre, total - trend))
+    )

@@ -26,7 +26,8 @@ ALL = "*"
 API_FETCH, TRANSFORM = "api_fetch", "transform"
 
 _COMMON_KEYS = {"type", "description", "single_file", "preview_order", "checks"}
-_FETCH_KEYS = {*_COMMON_KEYS, "url", "endpoint", "form", "schema", "keep_mixed", "keep_position"}
+_FEED_KEYS = {"url", "endpoint", "form", "expected_pages"}
+_FETCH_KEYS = {*_COMMON_KEYS, *_FEED_KEYS, "schema", "keep_mixed", "keep_position"}
 _OPERATION_KEYS = {*_COMMON_KEYS, "depends_on", "args"}
 _TRANSFORM_KEYS = {*_OPERATION_KEYS, "sql_file"}
 
@@ -207,11 +208,14 @@ def _fetched_table(settings: Mapping[str, Any], common: Mapping[str, Any]) -> Fe
     _check_known([form], FORMS, "a form")
     if isinstance(schema, Mapping):
         schema = ", ".join(f"{quoted(str(name))} {kind}" for name, kind in schema.items())
+    pages = settings.get("expected_pages", Feed.expected_pages)
+    if not isinstance(pages, int) or pages < 1:
+        raise ConfigError("expected_pages must be a positive number")
     last_segment = urlsplit(url).path.rstrip("/").rpartition("/")[2]
     return FetchedTable(
         **common,
         description=settings.get("description") or f"The records of {url}",
-        feed=Feed(settings.get("endpoint") or last_segment or common["name"], url, form),
+        feed=Feed(settings.get("endpoint") or last_segment or common["name"], url, form, pages),
         schema=schema,
         keep_mixed=bool(settings.get("keep_mixed")),
         keep_position=bool(settings.get("keep_position")),

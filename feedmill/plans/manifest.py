@@ -1,17 +1,20 @@
-"""What a refresh did to each of its tables."""
+"""What a refresh did to each of its tables.
+
+Every run adds one JSON file to ``<root>/manifests``, so jobs that overlap never contend for it,
+and the same entries as Markdown to ``<root>/runs/<run id>``.
+"""
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass
-from datetime import date
-from threading import Lock
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feedmill.session import local_frame
 from feedmill.storage.warehouse import Warehouse
 
-MANIFEST_TABLE = "run_manifest"
 MANIFEST_SCHEMA = (
     "run_id string, run_date date, group_name string, table_name string, status string, "
     "num_records bigint, num_columns int, data_date date, description string, csv_path string, "
@@ -20,8 +23,6 @@ MANIFEST_SCHEMA = (
 
 REFRESHED, ALREADY_DONE, FAILED, SKIPPED = "refreshed", "already_done", "failed", "skipped"
 
-_SAVING = Lock()
-
 
 class RefreshError(RuntimeError):
     """Some tables of a refresh could not be replaced."""
@@ -70,8 +71,8 @@ class Manifest:
             raise RefreshError("; ".join(f"{e.table_name}: {e.error}" for e in failures))
         return self
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        return local_frame(spark, [asdict(e) for e in self.entries.values()], MANIFEST_SCHEMA)
+    def to_json_lines(self) -> str:
+        return "".join(json.dumps(asdict(e), default=str) + "\n" for e in self.entries.values())
 
     def to_markdown(self) -> str:
         parts = [f"# Run {self.run_id}"]
@@ -83,11 +84,9 @@ class Manifest:
         return "\n\n".join(filter(None, parts)) + "\n"
 
     def save(self, warehouse: Warehouse) -> None:
-        """Add the entries to the manifest table and write them out for people to read."""
-        with _SAVING:
-            version = warehouse.append(MANIFEST_TABLE, self.to_frame(warehouse.spark).coalesce(1))
-        path = f"{run_folder(warehouse, self.run_id)}/manifest-{version.number}.md"
-        warehouse.files.create_text(path, self.to_markdown())
+        files, stamp = warehouse.files, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        files.create_text(f"{_folder(warehouse)}/{stamp}-{self.run_id}.json", self.to_json_lines())
+        files.create_text(f"{run_folder(warehouse, self.run_id)}/{stamp}.md", self.to_markdown())
 
 
 def run_folder(warehouse: Warehouse, run_id: str) -> str:
@@ -97,6 +96,10 @@ def run_folder(warehouse: Warehouse, run_id: str) -> str:
 
 def read_manifests(warehouse: Warehouse) -> DataFrame:
     """The entries of all runs so far."""
-    if warehouse.exists(MANIFEST_TABLE):
-        return warehouse.read(MANIFEST_TABLE)
-    return local_frame(warehouse.spark, [], MANIFEST_SCHEMA)
+    if not warehouse.files.exists(_folder(warehouse)):
+        return local_frame(warehouse.spark, [], MANIFEST_SCHEMA)
+    return warehouse.spark.read.json(_folder(warehouse), MANIFEST_SCHEMA, mode="FAILFAST")
+
+
+def _folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/manifests"

@@ -102,12 +102,9 @@ class Refresh:
         Each day would replace the exports of the day before, so they are written once, at the end.
         """
         logged = self._require_log()
-        days = logged_dates(self._responses)
-        if self._warehouse.exists(manifest.MANIFEST_TABLE):
-            ours = F.col("table_name").isin([table.name for table in self.tables])
-            entries = manifest.read_manifests(self._warehouse).where(ours)
-            last = entries.agg(F.max("run_date")).first()[0]
-            days = [day for day in days if last is None or day > last]
+        ours = F.col("table_name").isin([table.name for table in self.tables])
+        (last,) = manifest.read_manifests(self._warehouse).where(ours).agg(F.max("run_date")).first()
+        days = [day for day in logged_dates(self._responses) if last is None or day > last]
         logged.check(days)
         manifests = [self.run(day, export=False) for day in days]
         self.export()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.ratios import (
@@ -48,7 +48,8 @@ def check_row_count(
 def check_columns(responses: DataFrame, expected: FieldsByEndpoint) -> DataFrame:
     """List the ``expected`` fields that no record of a fetch has, not even as null."""
     missing = F.filter("fields", lambda name: F.col("present")[name] == 0)
-    fetches = _with_fields(responses, expected).withColumn("missing", F.array_sort(missing))
+    fetches = summarize_fetches(of_endpoints(responses, *expected), present=_all_names(expected))
+    fetches = _with_fields(fetches, expected).withColumn("missing", F.array_sort(missing))
     return fetches.select(
         *FETCH,
         F.size("missing").alias("observed"),
@@ -73,8 +74,9 @@ def check_null_spike(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     current, baseline = F.col("current"), F.col("baseline")
+    fetches = summarize_fetches(of_endpoints(responses, *keys), filled=_all_names(keys))
     return (
-        _with_fields(responses, keys)
+        _with_fields(fetches, keys)
         .withColumn("field", F.explode("fields"))
         .withColumn("current", nulls)
         .withColumn("baseline", share_or_zero(F.last(current, ignorenulls=True).over(earlier)))
@@ -108,12 +110,11 @@ def schema_drift_report(responses: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(responses: DataFrame, wanted: FieldsByEndpoint) -> DataFrame:
-    """The succeeding fetches of the named endpoints, with each one's ``fields`` to check."""
-    names = sorted({name for fields in wanted.values() for name in fields})
-    fetches = summarize_fetches(of_endpoints(responses, *wanted), names).where("succeeded")
-    return fetches.withColumn("fields", _as_map(wanted)[F.col("endpoint")])
+def _all_names(wanted: FieldsByEndpoint) -> list[str]:
+    return sorted({name for fields in wanted.values() for name in fields})
 
 
-def _as_map(wanted: FieldsByEndpoint) -> Column:
-    return F.map_from_arrays(F.lit(list(wanted)), F.lit([list(f) for f in wanted.values()]))
+def _with_fields(fetches: DataFrame, wanted: FieldsByEndpoint) -> DataFrame:
+    """The succeeding fetches, each with the ``fields`` to check for its endpoint."""
+    fields = F.map_from_arrays(F.lit(list(wanted)), F.lit([list(f) for f in wanted.values()]))
+    return fetches.where("succeeded").withColumn("fields", fields[F.col("endpoint")])

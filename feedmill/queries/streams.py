@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.queries.common import load_responses, scratch_warehouse
+from feedmill.queries.common import scratch_warehouse
 from feedmill.queries.marts import USER_ACTIVITY_MART_SQL
 from feedmill.queries.shared_sql import CHANGE_ALERT, COMPANIES, RESPONSES, fields_sql
 from feedmill.session import JobPool
-from feedmill.sources.tables import load_table, load_tables
-from feedmill.streaming import feeds, marts, monitors
+from feedmill.sources.tables import load_table
+from feedmill.streaming.catalog import STREAMS
 from feedmill.streaming.replay import replay
 
-COMMENT_SCHEMA = "id bigint, user_id bigint, post_id bigint, body string"
-
 
-def _replays(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def _run_to_end(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Replay a job's inputs through it, and return the table that it has stored by their end."""
+    stream, warehouse = STREAMS[name], scratch_warehouse(spark)
+    stored = partial(load_table, spark, folder)
     with JobPool(spark) as pool:
-        return list(pool.map(replay, load_tables(spark, folder, *names).values()))
+        replays = dict(zip(stream.streamed, pool.map(replay, map(stored, stream.streamed))))
+    stream.start(replays.get, stored, warehouse).awaitTermination()
+    return warehouse.read(stream.table)
 
 
 def stream_json_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comment records that are stored once all responses have arrived, in any order."""
-    warehouse, responses = scratch_warehouse(spark), replay(load_responses(spark, sf_dir))
-    query = feeds.stream_records(responses, warehouse, "comments", COMMENT_SCHEMA, "comments")
-    query.awaitTermination()
-    return warehouse.read("comments")
+    return _run_to_end(spark, sf_dir, "comments")
 
 
 STREAM_JSON_INGEST_SQL = f"""
@@ -38,10 +40,7 @@ FROM records WHERE endpoint = 'comments'
 
 def stream_merged_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table to which all arriving todos and comments have been appended."""
-    warehouse, names = scratch_warehouse(spark), ("todos", "post_comments")
-    inputs = dict(zip(names, _replays(spark, sf_dir, *names)))
-    feeds.stream_merged_feed(inputs, warehouse).awaitTermination()
-    return warehouse.read(feeds.MERGED_FEED)
+    return _run_to_end(spark, sf_dir, "merged_feed")
 
 
 STREAM_MERGED_FEED_SQL = """
@@ -54,9 +53,7 @@ SELECT * EXCLUDE (source), source FROM (
 
 def stream_latest_todos(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest version of each todo, as upserted batch by batch."""
-    warehouse, todos = scratch_warehouse(spark), replay(load_table(spark, sf_dir, "todos"))
-    feeds.stream_latest_todos(todos, warehouse).awaitTermination()
-    return warehouse.read(feeds.LATEST_TODOS)
+    return _run_to_end(spark, sf_dir, "latest_todos")
 
 
 STREAM_LATEST_TODOS_SQL = """
@@ -70,10 +67,7 @@ QUALIFY row_number() OVER (
 
 def stream_user_activity_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user activity mart, as kept current from arriving todos and comments."""
-    warehouse = scratch_warehouse(spark)
-    todos, comments = _replays(spark, sf_dir, "todos", "post_comments")
-    marts.stream_user_activity_mart(todos, comments, warehouse).awaitTermination()
-    return warehouse.read(marts.USER_ACTIVITY)
+    return _run_to_end(spark, sf_dir, "user_activity")
 
 
 STREAM_USER_ACTIVITY_MART_SQL = f"""
@@ -86,10 +80,7 @@ SELECT * FROM ({USER_ACTIVITY_MART_SQL}) JOIN (
 
 def stream_album_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Albums with their photo statistics, as kept current from both arriving."""
-    warehouse = scratch_warehouse(spark)
-    albums, photos = _replays(spark, sf_dir, "albums", "photos")
-    marts.stream_album_enrichment(albums, photos, warehouse).awaitTermination()
-    return warehouse.read(marts.ENRICHED_ALBUMS)
+    return _run_to_end(spark, sf_dir, "enriched_albums")
 
 
 STREAM_ALBUM_ENRICHMENT_SQL = """
@@ -107,10 +98,7 @@ QUALIFY row_number() OVER (
 
 def stream_company_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company's statistics, as kept current from arriving posts."""
-    warehouse = scratch_warehouse(spark)
-    posts, users = load_tables(spark, sf_dir, "posts", "app_users").values()
-    marts.stream_company_stats(replay(posts), users, warehouse).awaitTermination()
-    stats = warehouse.read(marts.COMPANY_STATS)
+    stats = _run_to_end(spark, sf_dir, "company_stats")
     return stats.select("company", "user_count", "post_count", "avg_chars")
 
 
@@ -124,9 +112,7 @@ FROM posts JOIN companies USING (user_id) GROUP BY company
 
 def stream_revenue_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily revenue and its five percent alerts, as revised for every late entry."""
-    warehouse, revenue = scratch_warehouse(spark), replay(load_table(spark, sf_dir, "revenue"))
-    monitors.stream_revenue_alert(revenue, warehouse).awaitTermination()
-    return warehouse.read(monitors.REVENUE_ALERTS)
+    return _run_to_end(spark, sf_dir, "revenue_alerts")
 
 
 STREAM_REVENUE_ALERT_SQL = f"""
@@ -140,10 +126,7 @@ SELECT period, entries, {CHANGE_ALERT} FROM (
 
 def stream_null_spike_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's share of comments without an author, checked against the day before."""
-    warehouse = scratch_warehouse(spark)
-    comments = replay(load_table(spark, sf_dir, "post_comments"))
-    monitors.stream_null_spike_monitor(comments, warehouse).awaitTermination()
-    return warehouse.read(monitors.NULL_SPIKES)
+    return _run_to_end(spark, sf_dir, "null_spikes")
 
 
 STREAM_NULL_SPIKE_MONITOR_SQL = """

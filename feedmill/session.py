@@ -10,6 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _CASE_SENSITIVE = "spark.sql.caseSensitive"
@@ -19,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh runs many similar plans, more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression multiplies the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -70,8 +75,7 @@ def local_frame(
     schema = as_schema(schema)
     if not rows:
         return spark.createDataFrame([], schema).limit(0)
-    columns = {name: [row.get(name) for row in rows] for name in schema.names}
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 class JobPool(ThreadPoolExecutor):

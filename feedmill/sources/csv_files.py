@@ -10,7 +10,12 @@ from feedmill.functions.text import column
 from feedmill.session import as_schema
 from feedmill.storage.exports import CSV_DIALECT
 
-_STRICT = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+_STRICT = {
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 
 
 def read_csv(

@@ -2,46 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.functions.json_values import is_filled
-from feedmill.operators.latest import latest_per_key
-from feedmill.sources.json_pages import BAD_STATUS, COLUMNS, RECORDS, parse_pages, read_records
+from feedmill.functions.json_values import is_filled, typed
+from feedmill.session import as_schema
+from feedmill.sources.json_pages import (
+    BAD_STATUS,
+    COLUMNS,
+    RECORDS,
+    parse_pages,
+    raw_records,
+    typed_record,
+)
 from feedmill.sources.responses import FETCH, PAGE, final_attempts
 
 
 def summarize_fetches(
-    responses: DataFrame, fields: Sequence[str] = (), form: str = RECORDS
+    responses: DataFrame,
+    form: str = RECORDS,
+    *,
+    present: Sequence[str] = (),
+    filled: Sequence[str] = (),
 ) -> DataFrame:
     """One row per fetch, from a single pass in which no body is shuffled.
 
     It has ``succeeded``, the ``num_records`` of its usable pages and, if it failed, the first
-    unusable page as ``failure``. If ``fields`` are given, the maps ``present`` and ``filled`` count
-    for each the records that have it at all, and those in which it isn't null.
+    unusable page as ``failure``. On request, the map ``present`` counts the records that have each
+    of some fields at all, and the map ``filled`` those in which it isn't null.
     """
-    tests = {"present": F.isnotnull, "filled": is_filled} if fields else {}
+    wanted = {"present": (present, F.isnotnull), "filled": (filled, is_filled)}
+    counted = {name: (fields, test) for name, (fields, test) in wanted.items() if fields}
 
-    def count(test: str, field: str) -> Column:
-        return F.array_size(F.filter("records", lambda record: tests[test](record[field])))
+    def page_counts(fields: Sequence[str], test: Callable[[Column], Column]) -> Column:
+        return F.array(*(F.array_size(F.filter(F.col("records")[f], test)) for f in fields))
 
     def total(per_page: Column) -> Column:
         return F.coalesce(F.sum(per_page), F.lit(0))
 
-    def totals(test: str) -> Column:
-        sums = F.array(*(total(F.col(test)[index]) for index in range(len(fields))))
+    def totals(name: str, fields: Sequence[str]) -> Column:
+        sums = F.array(*(total(F.col(name)[index]) for index in range(len(fields))))
         return F.map_from_arrays(F.lit(list(fields)), sums)
 
-    attempts = parse_pages(responses, fields, form).select(
+    attempts = parse_pages(responses, sorted({*present, *filled}), form).select(
         *PAGE,
         "attempt",
         _failure().alias("failure"),
         F.array_size("records").alias("num_records"),
-        *(F.array(*(count(test, field) for field in fields)).alias(test) for test in tests),
+        *(page_counts(*how).alias(name) for name, how in counted.items()),
     )
     return (
         final_attempts(attempts)
@@ -50,7 +62,7 @@ def summarize_fetches(
             (F.count("failure") == 0).alias("succeeded"),
             F.min("failure").alias("failure"),
             total(F.col("num_records")).alias("num_records"),
-            *(totals(test).alias(test) for test in tests),
+            *(totals(name, fields).alias(name) for name, (fields, _) in counted.items()),
         )
     )
 
@@ -64,14 +76,19 @@ def succeeded_dates(responses: DataFrame, form: str = RECORDS) -> list[date]:
 def last_records(
     responses: DataFrame, schema: T.StructType | str, key: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The last ``record`` sent for each value of the ``key`` field, and its number of ``copies``.
+    """The last ``record`` sent for each ``key``, and the key's number of ``copies``.
 
-    Records follow each other by day, page and position. Those without a key form one group.
+    Records follow each other by day, page and position. Those without a key form one group. Only
+    the records that are kept have their other fields typed.
     """
-    records = read_records(responses, schema).withColumn("_key", F.struct(F.col("record")[key]))
-    sent_order = ["run_date", "page_no", "position"]
-    last = latest_per_key(records.drop("endpoint"), [*by, "_key"], sent_order, count_as="copies")
-    return last.select(*by, "record", "copies")
+    schema, record = as_schema(schema), F.col("record")
+    sent = F.struct("run_date", "page_no", "position")
+    last = (
+        raw_records(responses, schema.names)
+        .groupBy(*by, typed(record[key], schema[key].dataType).alias("key"))
+        .agg(F.max_by(record, sent).alias("record"), F.count("*").alias("copies"))
+    )
+    return last.withColumn("record", typed_record(record, schema))
 
 
 def daily_snapshots(
@@ -80,7 +97,7 @@ def daily_snapshots(
     """What one endpoint listed on each of ``days``: the last record of every non-null key."""
     fetched = responses.where(F.col("run_date").isin(list(days)))
     last = last_records(fetched, schema, key, by=["run_date"])
-    return last.where(F.col("record")[key].isNotNull()).select("run_date", "record.*")
+    return last.where(F.isnotnull("key")).select("run_date", "record.*")
 
 
 def fetch_health(responses: DataFrame, column_feeds: Sequence[str] = ()) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.functions.json_values import TEXT, column_type, kind
-from feedmill.sources.json_pages import RECORDS, explode_records, last_values, parse_pages
-from feedmill.sources.responses import PAGE, final_attempts, of_endpoints
+from feedmill.functions.json_values import TEXT, column_type, kind, type_code
+from feedmill.sources.json_pages import RECORDS, last_values, raw_records
+from feedmill.sources.responses import FETCH, of_endpoints
 
 MAX_COLUMNS = 10_000
 
@@ -20,14 +20,6 @@ MAX_COLUMNS = 10_000
 _OBJECT_TYPE = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
 
-def field_values(responses: DataFrame, form: str = RECORDS) -> DataFrame:
-    """One row for each top-level ``field`` and ``value`` of each record, with its ``place``."""
-    pages = final_attempts(responses.select(*PAGE, "attempt", "status", "body"))
-    records = explode_records(parse_pages(pages, None, form))
-    members = F.posexplode(last_values(F.col("record"))).alias("place", "field", "value")
-    return records.select(*PAGE, "position", members)
-
-
 def profile_fields(
     responses: DataFrame, by: Sequence[str] = ("endpoint",), form: str = RECORDS
 ) -> DataFrame:
@@ -38,24 +30,29 @@ def profile_fields(
     whether that is because of values other than text. ``present`` counts the records that have the
     field and ``filled`` those in which it isn't null.
     """
-    # Within a page every figure is a plain number, which keeps the large aggregation hash-based.
-    place_in_page = F.shiftleft(F.col("position").cast("bigint"), 32) + F.col("place")
-    per_page = (
-        field_values(responses, form)
-        .select(*PAGE, "field", place_in_page.alias("place"), kind(F.col("value")).alias("kind"))
-        .groupBy(*PAGE, "field")
-        .agg(
-            F.min("place").alias("place"),
-            F.bit_or("kind").alias("kinds"),
-            F.count("*").alias("present"),
-            F.count("kind").alias("filled"),
+    # Most records share their names and value types with many others, so they are counted by
+    # shape first. Page and position make one number, which keeps that aggregation hash-based.
+    place_in_fetch = F.col("page_no").cast("decimal(19,0)") * 2**31 + F.col("position")
+    shapes = (
+        raw_records(responses, None, form)
+        .groupBy(
+            *FETCH,
+            F.map_keys("record").alias("names"),
+            F.transform(F.map_values("record"), type_code).alias("codes"),
         )
+        .agg(F.min(place_in_fetch).alias("first_record"), F.count("*").alias("records"))
     )
-    fields = per_page.groupBy(*by, "field").agg(
-        F.min(F.struct("run_date", "page_no", "place")).alias("first_seen"),
-        F.coalesce(F.bit_or("kinds"), F.lit(TEXT)).alias("kinds"),
-        F.sum("present").alias("present"),
-        F.sum("filled").alias("filled"),
+    members = F.posexplode(last_values(F.col("names"), F.col("codes")))
+    fields = (
+        shapes.select(*FETCH, "first_record", "records", members.alias("place", "field", "code"))
+        .withColumn("kind", kind(F.col("code")))
+        .groupBy(*by, "field")
+        .agg(
+            F.min(F.struct("run_date", "first_record", "place")).alias("first_seen"),
+            F.coalesce(F.bit_or("kind"), F.lit(TEXT)).alias("kinds"),
+            F.sum("records").alias("present"),
+            F.sum(F.when(F.isnotnull("kind"), F.col("records")).otherwise(0)).alias("filled"),
+        )
     )
     data_type = column_type(F.col("kinds"))
     return fields.select(
@@ -101,19 +98,17 @@ def infer_schemas(
 def _nested_types(
     responses: DataFrame, form: str, fields: Sequence[tuple[str, str]]
 ) -> dict[tuple[str, str], T.DataType]:
-    endpoints, names = map(set, zip(*fields))
+    endpoints, names = (sorted(set(values)) for values in zip(*fields))
     merged = (
-        field_values(of_endpoints(responses, *endpoints), form)
-        .where(F.col("field").isin(list(names)))
-        .groupBy("endpoint", "field")
-        .agg(F.schema_of_variant_agg("value").alias("ddl"))
+        raw_records(of_endpoints(responses, *endpoints), names, form)
+        .groupBy("endpoint")
+        .agg(*(F.schema_of_variant_agg(F.col("record")[name]) for name in names))
     )
     return {
-        (row.endpoint, row.field): T.DataType.fromDDL(
-            _OBJECT_TYPE.sub(lambda match: match[1] or "STRUCT<", row.ddl)
-        )
-        for row in merged.collect()
-        if (row.endpoint, row.field) in fields
+        (endpoint, name): T.DataType.fromDDL(_OBJECT_TYPE.sub(lambda m: m[1] or "STRUCT<", ddl))
+        for endpoint, *ddls in merged.collect()
+        for name, ddl in zip(names, ddls)
+        if (endpoint, name) in fields
     }
 
 

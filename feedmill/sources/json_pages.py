@@ -58,11 +58,19 @@ def parse_pages(
     return judged.select(*responses.columns, "problem", usable.alias("records"))
 
 
-def explode_records(pages: DataFrame, *keep: str) -> DataFrame:
-    """One row for each record of parsed pages: its page, ``position`` from 0 and ``record``."""
+def raw_records(
+    responses: DataFrame, fields: Sequence[str] | None, form: str = RECORDS
+) -> DataFrame:
+    """Each record of every usable page: its page, its ``position`` from 0 and the ``record``.
+
+    The record is as ``parse_pages`` gives it. Bodies are shuffled once, by page, to find each
+    page's answer, and that also spreads the parsing evenly.
+    """
+    pages = final_attempts(responses.select(*PAGE, "attempt", "status", "body"))
     # Given a bare column, Spark would add a filter for empty arrays that parses every body again.
     records = F.when(F.col("problem").isNull(), F.col("records"))
-    return pages.select(*PAGE, *keep, F.posexplode(records).alias("position", "record"))
+    exploded = F.posexplode(records).alias("position", "record")
+    return parse_pages(pages, fields, form).select(*PAGE, exploded)
 
 
 def typed_record(record: Column, schema: T.StructType, inferred: bool = False) -> Column:
@@ -91,8 +99,7 @@ def read_records(
     schema = as_schema(schema)
     if strict:
         report_rejected(responses, form, strict=True)
-    pages = final_attempts(responses.select(*PAGE, "attempt", "status", "body"))
-    records = explode_records(parse_pages(pages, schema.names, form))
+    records = raw_records(responses, schema.names, form)
     return records.withColumn("record", typed_record(F.col("record"), schema, inferred))
 
 
@@ -122,16 +129,15 @@ def report_rejected(responses: DataFrame, form: str = RECORDS, strict: bool = Fa
     return rejected
 
 
-def last_values(members: Column) -> Column:
-    """Reduce a parsed object that repeats names to their last values, in first-seen order."""
-    names = F.map_keys(members)
-    distinct = F.array_distinct(names)
+def last_values(names: Column, values: Column) -> Column:
+    """An object's names and values as a map; a repeated name has its first place and last value."""
 
     def last(name: Column) -> Column:
-        return F.element_at(F.filter(F.map_entries(members), lambda e: e["key"] == name), -1)
+        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
 
-    return F.when(F.size(distinct) == F.size(names), members).otherwise(
-        F.map_from_entries(F.transform(distinct, last))
+    distinct = F.array_distinct(names)
+    return F.when(F.size(distinct) == F.size(names), F.map_from_arrays(names, values)).otherwise(
+        F.map_from_arrays(distinct, F.transform(distinct, last))
     )
 
 
@@ -139,23 +145,18 @@ def _parse_body(responses: DataFrame, data_type: T.DataType) -> tuple[DataFrame,
     """Parse ``body``. The returned column is null unless all of it is JSON of that type.
 
     ``from_json`` stops after the first complete value and ignores whatever follows. The body is
-    therefore set in an object that goes on with the body's checksum, which the parser reaches
-    only if nothing stands in between.
+    therefore set in an object between two copies of its checksum, and these come out as the
+    object's only keys just if the body is exactly one value.
     """
-    checksum = F.xxhash64("body")
+    checksum = F.xxhash64("body").cast("string")
     wrapped = F.concat(
-        F.lit('{"values":['), "body", F.lit('],"end":'), checksum.cast("string"), F.lit("}")
-    )
-    envelope = (
-        T.StructType()
-        .add("values", T.ArrayType(data_type))
-        .add("end", T.LongType())
-        .add("corrupt", T.StringType())
+        F.lit('{"page":{"'), checksum, F.lit('":'), "body", F.lit(',"'), checksum, F.lit('":null}}')
     )
+    envelope = T.StructType().add("page", T.MapType(T.StringType(), data_type))
+    envelope.add("corrupt", T.StringType())
     parsed = responses.withColumn("_json", F.from_json(wrapped, envelope, _STANDARD_JSON))
-    values = F.col("_json.values")
-    whole = F.col("_json.corrupt").isNull() & (F.col("_json.end") == checksum)
-    return parsed, F.when(whole & (F.size(values) == 1), F.get(values, 0))
+    whole = F.isnull("_json.corrupt") & (F.map_keys("_json.page") == F.array_repeat(checksum, 2))
+    return parsed, F.when(whole, F.get(F.map_values("_json.page"), 0))
 
 
 def _parse_records(
@@ -172,7 +173,9 @@ def _parse_columns(
     responses: DataFrame, fields: Sequence[str] | None
 ) -> tuple[DataFrame, Column, Column]:
     parsed, members = _parse_body(responses, _ALL_FIELDS)
-    arrays = F.transform_values(last_values(members), lambda _, v: v.try_cast("array<variant>"))
+    parsed = parsed.withColumn("_members", members)
+    members = last_values(F.map_keys("_members"), F.map_values("_members"))
+    arrays = F.transform_values(members, lambda _, value: value.try_cast("array<variant>"))
     parsed, arrays = parsed.withColumn("_arrays", arrays), F.col("_arrays")
     lengths = F.transform(F.map_values(arrays), F.array_size)
     flaw = F.when(arrays.isNull() | F.exists(lengths, F.isnull), BAD_JSON).when(

@@ -20,17 +20,20 @@ from feedmill.storage.warehouse import Warehouse
 RESPONSE_LOG = "api_responses"
 
 _PAGE_SLOT = "{page}"
-_FIRST_WAVE = 16
 _EMPTY_PAGES_AT_END = 3
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An endpoint. A ``url`` with ``{page}`` in it is fetched page by page, from 1."""
+    """An endpoint. A ``url`` with ``{page}`` in it is fetched page by page, from 1.
+
+    ``expected_pages`` is how many of them to ask for at first. It limits nothing.
+    """
 
     endpoint: str
     url: str
     form: str = RECORDS
+    expected_pages: int = 16
 
     @property
     def paged(self) -> bool:
@@ -78,7 +81,8 @@ def land_feeds(
         wave = []
         for feed in (feed for feed in feeds if feed.paged and feed.endpoint in progress):
             last = reach[feed.endpoint]
-            if (progress[feed.endpoint].last_filled or 0) > last - _EMPTY_PAGES_AT_END:
+            last_filled = progress[feed.endpoint].last_filled
+            if last_filled and last_filled > last - _EMPTY_PAGES_AT_END:
                 if last >= max_pages:
                     raise ValueError(f"{feed.url} has not ended after {last} pages")
                 reach[feed.endpoint] = 2 * last
@@ -94,7 +98,7 @@ def land_feeds(
 
 def _first_reach(feeds: Sequence[Feed], earlier: DataFrame | None) -> dict[str, int]:
     """The first wave's last page. A second fetch on one day must replace all pages of the first."""
-    reach = {feed.endpoint: _FIRST_WAVE if feed.paged else 1 for feed in feeds}
+    reach = {feed.endpoint: feed.expected_pages if feed.paged else 1 for feed in feeds}
     if earlier is not None:
         logged = dict(earlier.groupBy("endpoint").agg(F.max("page_no")).collect())
         for feed in (feed for feed in feeds if feed.paged):

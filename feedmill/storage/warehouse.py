@@ -3,7 +3,7 @@
 Spark's own overwrite deletes the old table before it has written the new one. Here every write
 goes to a new folder, and a small numbered record then names the folders that make up the table::
 
-    <root>/tables/<name>/data/_write=<version>-<random>/part-*.parquet
+    <root>/tables/<name>/data/_feedmill_write=<version>-<random>/part-*.parquet
     <root>/tables/<name>/versions/<version>.json
 
 Readers follow the highest record, so they never see a failed or unfinished write. Published
@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.functions.text import column
+from feedmill.session import local_frame
 from feedmill.storage.files import Files
 
 DELETED = "_deleted"
-_WRITE = "_write"
+_WRITE = "_feedmill_write"
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 Notes = Mapping[str, Any]
@@ -122,7 +123,7 @@ class Warehouse:
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write ``rows`` as the table's next version, where readers don't see it yet."""
         number = self._last_number(name) + 1
-        schema = T.StructType([f for f in rows.schema if f.name != DELETED]).toNullable()
+        schema = rows.schema.toNullable()
         if not schema.fields:
             return Version(name, number, schema, {}, None, rows.count())
         folder, count = self._write(name, number, rows, partition_by)
@@ -180,7 +181,10 @@ class Warehouse:
 
     def _stage_on_top(self, name: str, rows: DataFrame, key: Sequence[str]) -> Version:
         current = self.current(name)
-        staged = dataclasses.replace(self.stage(name, rows), key=list(key))
+        staged = self.stage(name, rows)
+        if key:
+            schema = T.StructType([f for f in staged.schema if f.name != DELETED])
+            staged = dataclasses.replace(staged, schema=schema, key=list(key))
         _check_layout(current, staged)
         folders = {**(current.folders if current else {}), **staged.folders}
         staged = dataclasses.replace(staged, folders={f: n for f, n in folders.items() if n})
@@ -223,7 +227,7 @@ class Warehouse:
             schema.add(DELETED, T.BooleanType())
         schema.add(_WRITE, T.StringType())
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return local_frame(self.spark, [], schema)
         base = self._data_path(version.table)
         paths = [f"{base}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)

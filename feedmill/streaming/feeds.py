@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,17 +15,18 @@ from feedmill.sources.responses import PAGE, final_attempts, logged_dates, of_en
 from feedmill.storage.warehouse import DELETED, Warehouse
 from feedmill.streaming.runner import BatchWriter, start_stream, start_upserts
 
-MERGED_FEED, LATEST_TODOS = "merged_feed", "latest_todos"
+MERGED_FEED, LATEST_TODOS, COMMENTS = "live_merged_feed", "live_latest_todos", "live_comments"
 
+_COMMENT_SCHEMA = "id bigint, user_id bigint, post_id bigint, body string"
 _PAGE_OF_FEED = ["run_date", "page_no"]
 
 
 def stream_merged_feed(
-    inputs: Mapping[str, DataFrame], warehouse: Warehouse, every: str | None = None
+    todos: DataFrame, comments: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append every row of several streams to one table, once, with its input's name as source."""
+    """Append every row of both streams to one table, once, with its input's name as source."""
     return start_stream(
-        stack(inputs, source_column="source"),
+        stack({"todos": todos, "post_comments": comments}, source_column="source"),
         warehouse,
         MERGED_FEED,
         lambda rows, out: out.append(MERGED_FEED, rows),
@@ -43,6 +42,13 @@ def stream_latest_todos(
     return start_upserts(newest, warehouse, LATEST_TODOS, ["id"], every)
 
 
+def stream_comments(
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep the records of all comments pages current; see ``stream_records``."""
+    return stream_records(responses, warehouse, "comments", _COMMENT_SCHEMA, COMMENTS, every)
+
+
 def responses_of(table: str) -> str:
     """The name of the table that lists the responses which ``stream_records`` has seen."""
     return f"{table}_responses"

@@ -22,4 +22,7 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     dealt = table.withColumn("delivery", F.floor(F.rand(0) * batches))
     dealt.write.partitionBy("delivery").parquet(folder)
     files = spark.read.schema(table.schema).parquet(folder).inputFiles()
+    if not files:
+        # A job stores its table with its first batch, so even an empty table has to make one.
+        table.write.parquet(f"{folder}/nothing")
     return read_arrivals(spark, folder, table.schema, max(1, ceil(len(files) / batches)))
