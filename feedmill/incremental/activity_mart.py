@@ -5,11 +5,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.totals import or_zero
 from feedmill.marts.activity import ACTIVITY_COUNTS, user_activity_mart
-from feedmill.operators.joins import salted_join
+from feedmill.operators.joins import probe_join, salted_join
+from feedmill.storage.scratch import materialize
 from feedmill.storage.warehouse import DELETED, Warehouse
 
 MART = "user_activity_mart"
@@ -53,15 +55,11 @@ def update_activity_mart(warehouse: Warehouse, todos_table: str) -> None:
         .agg(F.sum("todos").alias("todos"), F.sum("completed").alias("completed"))
         .where((F.col("todos") != 0) | (F.col("completed") != 0))
     )
-
-    def stored(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    updated = moves.join(warehouse.read(MART), "user_id", "left").select(
+    updated = probe_join(materialize(moves, "moves"), warehouse.read(MART), "user_id").select(
         "user_id",
-        (stored("todo_count") + F.col("todos")).alias("todo_count"),
-        (stored("completed_count") + F.col("completed")).alias("completed_count"),
-        stored("comment_count").alias("comment_count"),
+        (or_zero("todo_count") + F.col("todos")).alias("todo_count"),
+        (or_zero("completed_count") + F.col("completed")).alias("completed_count"),
+        or_zero("comment_count").alias("comment_count"),
         F.lit(upserts[-1].number).alias(AS_OF),
     )
     active = reduce(or_, (F.col(name) > 0 for name in ACTIVITY_COUNTS))

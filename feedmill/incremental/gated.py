@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedmill.functions.ratios import Threshold
-from feedmill.quality.report import NullSpike
+from feedmill.functions.ratios import Threshold, exact
 from feedmill.session import JobPool, case_sensitive, local_frame
 from feedmill.sources.fetches import summarize_fetches
 from feedmill.sources.json_inference import infer_schemas
@@ -20,6 +20,7 @@ from feedmill.sources.json_pages import read_records
 from feedmill.sources.responses import FETCH, of_endpoints
 from feedmill.storage.warehouse import Version, Warehouse
 
+PUBLISHED = "published"
 DECISIONS = "publish_decisions"
 _DECISION_SCHEMA = (
     "endpoint string, run_date date, outcome string, live_date date, live_records bigint, "
@@ -30,15 +31,15 @@ _DECISION_SCHEMA = (
 
 @dataclass(frozen=True)
 class _Live:
-    """What the checks need to know about a published fetch."""
+    """What the checks need to know about the published fetch; by default, that there is none."""
 
-    data_date: str
-    num_records: int
-    null_keys: int
+    data_date: date | None = None
+    num_records: int | None = None
+    null_keys: int = 0
 
     @property
-    def day(self) -> date:
-        return date.fromisoformat(self.data_date)
+    def null_rate(self) -> Fraction:
+        return Fraction(self.null_keys, self.num_records or 1)
 
 
 def publish_validated(
@@ -59,17 +60,17 @@ def publish_validated(
     Returns the stored decisions of all calls, each with the figures behind it.
     """
     before = {endpoint: _live(warehouse.current(table)) for endpoint, table in tables.items()}
-    unjudged = [
-        (F.col("endpoint") == endpoint) & (F.col("run_date") > live.day if live else F.lit(True))
-        for endpoint, live in before.items()
-    ]
-    new = responses.where(reduce(or_, unjudged))
+    new = responses.where(reduce(or_, (_since(name, live) for name, live in before.items())))
     fetches = summarize_fetches(new, present=[key_field], filled=[key_field]).collect()
-    after = dict(before)
-    decisions = list(_decide(fetches, after, NullSpike("", key_field, None, max_increase)))
+
+    after, decisions = dict(before), []
+    for fetch in sorted(fetches, key=lambda fetch: fetch.run_date):
+        live, decision = _decide(fetch, after[fetch.endpoint], key_field, max_increase)
+        after[fetch.endpoint] = live
+        decisions.append(decision)
 
     def stage(endpoint: str) -> Version:
-        fetch = of_endpoints(responses, endpoint, run_dates=[after[endpoint].day])
+        fetch = of_endpoints(responses, endpoint, run_dates=[after[endpoint].data_date])
         records = read_records(fetch, infer_schemas(fetch)[endpoint], inferred=True)
         return warehouse.stage(tables[endpoint], records.select("record.*"))
 
@@ -85,41 +86,44 @@ def publish_validated(
     return warehouse.read(DECISIONS)
 
 
-def _live(version: Version | None) -> _Live | None:
+def _live(version: Version | None) -> _Live:
     if version is None:
-        return None
-    if "null_keys" not in version.notes:
+        return _Live()
+    notes = version.notes
+    if "null_keys" not in notes:
         raise ValueError(f"table {version.table!r} was published by another job")
-    return _Live(**version.notes)
-
-
-def _decide(fetches: Iterable[Row], live: dict[str, _Live | None], spike: NullSpike) -> Iterable[dict]:
-    """Yield a decision for each fetch, keeping ``live`` up to date."""
-    for fetch in sorted(fetches, key=lambda fetch: fetch.run_date):
-        baseline, records = live[fetch.endpoint], fetch.num_records
-        nulls = records - fetch.filled[spike.column]
-        earlier = (baseline.null_keys, baseline.num_records) if baseline else (0, 1)
-        if not fetch.succeeded:
-            outcome = "fetch_failed"
-        elif not records:
-            outcome = "no_rows"
-        elif not fetch.present[spike.column]:
-            outcome = "missing_column"
-        elif not spike.judge(nulls, records, *earlier)[1]:
-            outcome = "null_spike"
-        else:
-            outcome = "published"
-            live[fetch.endpoint] = _Live(str(fetch.run_date), records, nulls)
-        now = live[fetch.endpoint]
-        yield {
-            "endpoint": fetch.endpoint,
-            "run_date": fetch.run_date,
-            "outcome": outcome,
-            "live_date": now and now.day,
-            "live_records": now and now.num_records,
-            "num_records": records,
-            "records_with_key": fetch.present[spike.column],
-            "null_rate": nulls / records if records else None,
-            "baseline_rate": earlier[0] / earlier[1],
-            "failing_url": fetch.failure and fetch.failure.url,
-        }
+    return _Live(version.noted_day("data_date"), notes["num_records"], notes["null_keys"])
+
+
+def _since(endpoint: str, live: _Live) -> Column:
+    ours = F.col("endpoint") == endpoint
+    return ours & (F.col("run_date") > live.data_date) if live.data_date else ours
+
+
+def _decide(fetch: Row, live: _Live, key_field: str, max_increase: Threshold) -> tuple[_Live, dict]:
+    """What is live after judging a fetch, and the record of that decision."""
+    records = fetch.num_records
+    candidate = _Live(fetch.run_date, records, records - fetch.filled[key_field])
+    if not fetch.succeeded:
+        outcome = "fetch_failed"
+    elif not records:
+        outcome = "no_rows"
+    elif not fetch.present[key_field]:
+        outcome = "missing_column"
+    elif candidate.null_rate - live.null_rate > exact(max_increase):
+        outcome = "null_spike"
+    else:
+        outcome = PUBLISHED
+    after = candidate if outcome == PUBLISHED else live
+    return after, {
+        "endpoint": fetch.endpoint,
+        "run_date": fetch.run_date,
+        "outcome": outcome,
+        "live_date": after.data_date,
+        "live_records": after.num_records,
+        "num_records": records,
+        "records_with_key": fetch.present[key_field],
+        "null_rate": float(candidate.null_rate) if records else None,
+        "baseline_rate": float(live.null_rate),
+        "failing_url": fetch.failure and fetch.failure.url,
+    }

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def extend_user_history(responses: DataFrame, warehouse: Warehouse) -> DataFrame
     only rows that begin or end are written. Days up to the last one applied are ignored.
     """
     stored = warehouse.current(HISTORY)
-    applied = stored and stored.notes[_LAST_DAY] and date.fromisoformat(stored.notes[_LAST_DAY])
+    applied = stored.noted_day(_LAST_DAY) if stored else None
     if applied:
         responses = responses.where(F.col("run_date") > applied)
     days = succeeded_dates(responses)
@@ -48,5 +46,5 @@ def extend_user_history(responses: DataFrame, warehouse: Warehouse) -> DataFrame
     stretches = validity_stretches(snapshots, calendar, ["id"], list(_TRACKED))
     if applied:
         stretches = stretches.where((F.col("valid_from") > applied) | F.isnotnull("valid_to"))
-    notes = {_LAST_DAY: str(days[-1]) if days else None}
+    notes = {_LAST_DAY: max(days, default=None)}
     return warehouse.read_version(warehouse.upsert(HISTORY, stretches, ["id", "valid_from"], notes))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.joins import probe_join
 from feedmill.sources.fetches import last_records
 from feedmill.storage.scratch import materialize
 from feedmill.storage.warehouse import Warehouse
@@ -43,7 +44,7 @@ def merge_fetched(
     skipped = sum(row.copies for row in last.where(keyless).select("copies").take(1))
 
     known = stored.where(F.col(ACTION) != INSERTED).select(key, F.lit(UPDATED).alias(ACTION))
-    changes = last.where(~keyless).select("record.*").join(known.distinct(), key, "left")
+    changes = probe_join(last.where(~keyless).select("record.*"), known.distinct(), key)
     changes = changes.fillna({ACTION: INSERTED}).select(stored.columns)
     version = warehouse.upsert(table, changes, [key], {"skipped_records": skipped})
     return MergeReport(version.rows_written, skipped)

@@ -75,7 +75,8 @@ def load_with_quarantine(
     try:
         usable = F.col("outcome") == LOADED
         loaded = classified.where(usable).select(*_PLACE, "record.*")
-        rejected = classified.where(~usable).select(*_PLACE, F.col("outcome").alias("reason"), "json")
+        reason = F.col("outcome").alias("reason")
+        rejected = classified.where(~usable).select(*_PLACE, reason, "json")
         staged = [
             warehouse.stage_dates(quarantine_of(table), rejected, "run_date", days),
             warehouse.stage_dates(table, loaded, "run_date", days),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import enrich_with_child_stats, salted_join
+from feedmill.storage.scratch import materialize
 
 _PHOTO_TOTALS = {"photo_count": "count(*)", "total_kb": "sum(size_kb)"}
 
@@ -28,10 +29,14 @@ def enrich_albums(albums: DataFrame, photos: DataFrame) -> DataFrame:
 
 
 def album_stats(albums: DataFrame, photos: DataFrame) -> DataFrame:
-    """Photo count, mean photo size and share of the owner's photos, per album and owner."""
-    listed = _listings(albums, photos, {"avg_kb": "avg(size_kb)"})
+    """Photo count, mean photo size and share of the owner's photos, per album and owner.
+
+    The figures per album are needed twice, so they are written once; the photos are read once.
+    """
+    listed = _listings(albums, photos, {"avg_kb": "avg(size_kb)"}).drop("total_kb")
+    listed = materialize(listed, "albums")
     owners = listed.groupBy("user_id").agg(F.sum("photo_count").alias("owner_photos"))
-    return salted_join(listed, owners, "user_id", "user_id", "left", keys_like=albums).select(
+    return salted_join(listed, owners, "user_id", "user_id", "left").select(
         "id",
         "user_id",
         "photo_count",

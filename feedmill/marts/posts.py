@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.totals import or_zero
 from feedmill.operators.joins import enrich_with_child_stats, lookup_join
 
 
@@ -53,7 +54,7 @@ def posts_analytics(posts: DataFrame, comments: DataFrame) -> DataFrame:
         "author_id",
         "comment_count",
         "commenters",
-        F.coalesce("author_comments", F.lit(0)).alias("author_comments"),
+        or_zero("author_comments").alias("author_comments"),
         "avg_comment_chars",
         "last_comment_at",
     )

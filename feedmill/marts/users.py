@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import trim_to_null
+from feedmill.functions.totals import sum_or_zero
 from feedmill.marts.activity import ACTIVITY_COUNTS, rows_per_user, user_activity_mart
 from feedmill.marts.albums import album_engagement_mart
 from feedmill.operators.clean import clean_records
 from feedmill.operators.components import connected_components
 from feedmill.operators.joins import salted_join
-from feedmill.operators.latest import latest_per_key
 from feedmill.operators.stack import stack
 
 _USER_FIELDS = {
@@ -150,6 +150,6 @@ def person_activity_mart(users: DataFrame, sources: Mapping[str, DataFrame]) ->
         .groupBy(F.col("group_id").alias("person_id"))
         .agg(
             F.count("*").alias("account_count"),
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sources),
+            *(sum_or_zero(name).alias(name) for name in sources),
         )
     )

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import column
-from feedmill.operators.sketches import frequent_values
+from feedmill.functions.totals import or_zero
 from feedmill.operators.stack import common_type
 
 # A key with fewer rows than this fits any task and is not worth splitting; "off" splits none.
 HOT_KEY_ROWS_SETTING = "spark.feedmill.hotKeyMinRows"
-_HOT_KEY_ROWS = 1_000_000
-_HOT_KEY_SHARE = 0.002
+_HOT_KEY_ROWS = 100_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+_MAX_HOT_KEYS = 1000
+
+_KEY, _LEFT_SALT, _RIGHT_SALT = "_join_key", "_left_salt", "_right_salt"
 
 
 def salted_join(
@@ -30,40 +33,52 @@ def salted_join(
     ``how`` is inner, left, left_semi or left_anti. Null keys match nothing.
 
     Spark still broadcasts a side that it has measured to be small. Its own handling of skew in
-    larger joins doesn't apply next to an aggregation, which is where these joins stand. So the
-    keys of ``left`` are sketched first, right away. Each task then sends its rows with a hot or
-    null key to a partition of its own, and the rows of ``right`` for hot keys go to all of them.
+    larger joins doesn't apply next to an aggregation, which is where most of these joins stand. So
+    the keys of ``left`` are sampled first, right away. Each task then sends its rows with a hot
+    key to a partition of its own, and the rows of ``right`` for hot keys go to all of them. The
+    sample only decides where rows meet; the result is that of a plain join.
 
-    ``keys_like`` is a cheaper table to sketch, in which ``left_on`` is at least as skewed.
+    ``keys_like`` is a cheaper table to sample, in which ``left_on`` is at least as skewed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join can't be {how!r}")
     key_type = common_type([left.schema[left_on].dataType, right.schema[right_on].dataType])
-    left_key, right_key = column(left_on).cast(key_type), F.col("_key")
-    right = right.withColumn("_key", column(right_on).cast(key_type)).drop(right_on)
+    left_key, right_key = column(left_on).cast(key_type), F.col(_KEY)
+    right = right.withColumn(_KEY, column(right_on).cast(key_type)).drop(right_on)
 
     hot = _hot_hashes(left if keys_like is None else keys_like, left_key)
     if not hot:
-        return left.join(right, left_key == right_key, how).drop("_key")
+        return left.join(right, left_key == right_key, how).drop(_KEY)
 
     ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random salt, the partition number comes out the same when a task is run again.
     salt = F.when(F.xxhash64(left_key).isin(hot), F.spark_partition_id() % ways).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(F.xxhash64(right_key).isin(hot), ways - 1).otherwise(0))
-    spread = right.where(right_key.isNotNull()).withColumn("_right_salt", F.explode(salts))
-    matches = (left_key == right_key) & (F.col("_salt") == F.col("_right_salt"))
-    joined = left.withColumn("_salt", salt).join(spread, matches, how)
-    return joined.drop("_key", "_salt", "_right_salt")
+    spread = right.where(right_key.isNotNull()).withColumn(_RIGHT_SALT, F.explode(salts))
+    matches = (left_key == right_key) & (F.col(_LEFT_SALT) == F.col(_RIGHT_SALT))
+    joined = left.withColumn(_LEFT_SALT, salt).join(spread, matches, how)
+    return joined.drop(_KEY, _LEFT_SALT, _RIGHT_SALT)
 
 
 def _hot_hashes(rows: DataFrame, key: Column) -> list[int]:
-    """The hashes of the hot keys, null included. By their share there are under a thousand."""
+    """The hashes of the hottest keys, null included. Any other holds under 0.1% of the rows."""
     min_rows = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS))
     if min_rows == "off":
         return []
-    frequent = frequent_values(rows, F.xxhash64(key), _HOT_KEY_SHARE)
-    hot = frequent.where(F.col("estimated_rows") >= int(min_rows))
-    return [row.key_value for row in hot.collect()]
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / int(min_rows))
+    counts = rows.select(F.xxhash64(key).alias("hash")).sample(fraction, 0).groupBy("hash").count()
+    hot = counts.where(F.col("count") >= fraction * int(min_rows)).orderBy(F.desc("count"))
+    return [row.hash for row in hot.take(_MAX_HOT_KEYS)]
+
+
+def probe_join(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Left-join a large ``stored`` table to the ``changes`` for it; ``key`` is unique in both.
+
+    Spark can't broadcast the left side of a left join and would shuffle all of ``stored``.
+    Narrowing it to the changed keys first lets Spark broadcast those if they are few, and costs no
+    further shuffle of it if they are not. ``changes`` is read twice and should be a written table.
+    """
+    return changes.join(stored.join(changes.select(key), key, "left_semi"), key, "left")
 
 
 def lookup_join(
@@ -106,4 +121,4 @@ def enrich_with_child_stats(
     ]
     stats = children.groupBy(column(child_key)).agg(*aggregates)
     enriched = salted_join(parents, stats, parent_key, child_key, "left", keys_like)
-    return enriched.withColumns({name: F.coalesce(column(name), F.lit(0)) for name in totals})
+    return enriched.withColumns({name: or_zero(column(name)) for name in totals})

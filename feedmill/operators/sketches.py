@@ -1,5 +1,8 @@
 """Estimates from fixed-size sketches: each task summarises its rows and only sketches move.
 
+A sketch takes a few hundred kilobytes, so one task could not merge those of a million others.
+They are merged in two steps instead: first within each of up to 1,024 lanes, then across them.
+
 Distinct counts use theta sketches. They are exact up to 16,384 values, have a standard error of
 0.8% beyond that and, unlike ``hll_sketch_agg``, don't depend on the order or repetition of rows.
 """
@@ -16,29 +19,34 @@ from pyspark.sql import types as T
 
 from feedmill.functions.fingerprint import row_fingerprint
 from feedmill.functions.text import column
+from feedmill.functions.totals import sum_or_zero
 
-_LOG2_SKETCH_SIZE = 14
+_LANES = 1024
+_THETA_LOG2_SIZE = 14
+_KLL_SIZE = 8192
 
 
-def frequent_values(rows: DataFrame, value: Column | str, min_share: float = 0.01) -> DataFrame:
-    """The non-null values that hold an outsized share of the rows, in one pass.
+def frequent_values(rows: DataFrame, name: str, min_share: float = 0.01) -> DataFrame:
+    """The non-null values of a column that hold an outsized share of the rows, in one pass.
 
     Every value with at least ``min_share`` of them is listed, and none with less than half of it.
     Returns ``key_value``, ``estimated_rows`` and the exact ``total_rows``.
     """
     # The sketch errs by at most 3.5 / tracked of the rows: under a tenth of ``min_share``.
     listed, tracked = ceil(2 / min_share), ceil(40 / min_share)
-    sketched = (
-        rows.select(value)
-        .toDF("value")
-        .where(F.col("value").isNotNull())
-        .agg(
-            F.expr(f"approx_top_k(value, {listed}, {tracked})").alias("top"),
-            F.count("*").alias("total_rows"),
-        )
+    sketch = F.call_function("approx_top_k_accumulate", column(name), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
+    return (
+        rows.where(column(name).isNotNull())
+        .groupBy(_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # With a constant group there is nothing to merge for no rows, which Spark can't do.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(top).alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
     )
-    top = sketched.select(F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
-    return top.where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
 
 
 def trailing_distinct(rows: DataFrame, day: Column, member: Column, days: int = 7) -> DataFrame:
@@ -49,22 +57,19 @@ def trailing_distinct(rows: DataFrame, day: Column, member: Column, days: int =
     """
     daily = (
         rows.where(day.isNotNull() & member.isNotNull())
-        .groupBy(day.alias("day"))
-        .agg(
-            F.count("*").alias("num_records"),
-            F.theta_sketch_agg(F.xxhash64(member), _LOG2_SKETCH_SIZE).alias("sketch"),
-        )
+        .groupBy(day.alias("day"), _lane())
+        .agg(F.count("*").alias("rows"), _distinct_sketch(F.xxhash64(member)).alias("sketch"))
+        .groupBy("day")
+        .agg(F.sum("rows").alias("rows"), _union("sketch").alias("sketch"))
     )
     own = F.col("age") == 0
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("day", "age").alias("day"))
         .agg(
-            F.max(F.when(own, F.col("num_records"))).alias("num_records"),
+            F.max(F.when(own, F.col("rows"))).alias("num_records"),
             F.max(F.when(own, F.theta_sketch_estimate("sketch"))).alias("in_day"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", _LOG2_SKETCH_SIZE)).alias(
-                "in_window"
-            ),
+            F.theta_sketch_estimate(_union("sketch")).alias("in_window"),
         )
         .where(F.col("num_records").isNotNull())
     )
@@ -73,42 +78,66 @@ def trailing_distinct(rows: DataFrame, day: Column, member: Column, days: int =
 def quantiles_by(
     rows: DataFrame, group: Column, value: Column, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of ``value`` in each non-null group, with a rank error of at most 0.0001.
+    """Percentiles of an integer ``value`` in each non-null group, from KLL sketches.
 
-    Returns ``group``, ``percentile``, the group's exact ``num_values`` and ``value``.
+    Each is one of the group's values, with a standard error of about 0.00015 in its rank. Returns
+    ``group``, ``percentile``, the group's exact ``num_values`` and ``value``.
     """
-    sketched = (
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    values = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), values)).alias("percentile", "value")
+    return (
         rows.where(group.isNotNull() & value.isNotNull())
-        .groupBy(group.alias("group"))
+        .groupBy(group.alias("group"), _lane())
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint(value, _KLL_SIZE).alias("sketch"))
+        .groupBy("group")
         .agg(
-            F.count("*").alias("num_values"),
-            F.percentile_approx(value, [p / 100 for p in percentiles], 10_000).alias("values"),
+            F.sum("rows").alias("num_values"),
+            F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"),
         )
+        .select("group", "num_values", pairs)
+        .select("group", "percentile", "num_values", "value")
     )
-    pairs = F.arrays_zip(F.lit(list(percentiles)), "values")
-    listed = sketched.select("group", "num_values", F.inline(pairs).alias("percentile", "value"))
-    return listed.select("group", "percentile", "num_values", "value")
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, longest text and estimated distinct values of every column, one pass each."""
-    return reduce(DataFrame.union, [_profile(name, table) for name, table in tables.items()])
+    lanes = reduce(DataFrame.union, [_profile_lanes(name, rows) for name, rows in tables.items()])
+    return lanes.groupBy("table_name", "column_name").agg(
+        sum_or_zero("rows").alias("num_records"),
+        sum_or_zero("nulls").alias("null_count"),
+        F.max("chars").alias("max_chars"),
+        F.theta_sketch_estimate(_union("sketch")).alias("distinct_estimate"),
+    )
 
 
-def _profile(name: str, table: DataFrame) -> DataFrame:
+def _profile_lanes(name: str, table: DataFrame) -> DataFrame:
     def figures(field: T.StructField) -> Column:
         value = column(field.name)
-        is_text = isinstance(field.dataType, T.StringType)
+        text = value if isinstance(field.dataType, T.StringType) else F.lit(None).cast("string")
         digest = F.when(value.isNotNull(), row_fingerprint(T.StructType([field])))
-        sketch = F.theta_sketch_agg(digest, _LOG2_SKETCH_SIZE)
         return F.struct(
             F.lit(name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("num_records"),
-            F.count_if(value.isNull()).alias("null_count"),
-            (F.max(F.length(value)) if is_text else F.lit(None).cast("int")).alias("max_chars"),
-            F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.count("*").alias("rows"),
+            F.count_if(value.isNull()).alias("nulls"),
+            F.max(F.length(text)).alias("chars"),
+            _distinct_sketch(digest).alias("sketch"),
         )
 
-    per_column = F.array(*map(figures, table.schema))
-    return table.agg(per_column.alias("columns")).select(F.inline("columns"))
+    per_column = F.array(*map(figures, table.schema)).alias("columns")
+    lanes = table.groupBy(_lane()).agg(per_column).select("columns")
+    # One lane without rows lets an empty table list its columns too.
+    return lanes.union(table.limit(0).agg(per_column)).select(F.inline("columns"))
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("_lane")
+
+
+def _distinct_sketch(value: Column) -> Column:
+    return F.theta_sketch_agg(value, _THETA_LOG2_SIZE)
+
+
+def _union(sketches: str) -> Column:
+    return F.theta_union_agg(sketches, _THETA_LOG2_SIZE)

@@ -92,6 +92,7 @@ def _with_neighbours(
         was_there = F.lead("run_date", offset).over(history) == F.col(day)
         return F.when(was_there, F.lead(now, offset).over(history))
 
-    return snapshots.join(F.broadcast(days), [*feed, "run_date"]).withColumns(
+    # A single feed's calendar is bounded by the number of days. Spark sizes up any other.
+    return snapshots.join(days if feed else F.broadcast(days), [*feed, "run_date"]).withColumns(
         {"_before": on_day("_previous", -1), "_now": now, "_after": on_day("_next", 1)}
     )

@@ -30,10 +30,12 @@ def run_sql(
     views = {name: f"input_{uuid.uuid4().hex}" for name in inputs}
     names = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in views.items())
     statement = f"SELECT * FROM ({_FINAL_SEMICOLON.sub('', query)}\n)"
+    if names:
+        statement = f"WITH {names} {statement}"
     try:
         for name, view in views.items():
             inputs[name].createTempView(view)
-        return spark.sql(f"WITH {names} {statement}" if names else statement, dict(parameters or {}))
+        return spark.sql(statement, dict(parameters or {}))
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

@@ -17,10 +17,10 @@ import yaml
 
 from feedmill.functions.text import quoted
 from feedmill.plans.operations import OPERATIONS, Operation
-from feedmill.quality.report import Check, parse_check
+from feedmill.quality.checks import Check, parse_check
 from feedmill.sources.json_pages import FORMS, RECORDS
 from feedmill.sources.landing import Feed
-from feedmill.storage.warehouse import check_table_name
+from feedmill.storage.warehouse import check_name
 
 ALL = "*"
 API_FETCH, TRANSFORM = "api_fetch", "transform"
@@ -119,7 +119,7 @@ def parse_config(
     tables: dict[str, Table] = {}
     for name, settings in _mapping(declared.get("assets")).items():
         try:
-            if check_table_name(name) in sources:
+            if check_name(name) in sources:
                 raise ConfigError("it is also listed as a source")
             tables[name] = _table(name, _mapping(settings), group, sources, folder, operations)
             _check_known(tables[name].inputs, {*sources, *tables} - {name}, "an earlier table")
@@ -163,14 +163,13 @@ def _table(
     folder: Path,
     operations: Mapping[str, Operation],
 ) -> Table:
+    checks = settings.get("checks") or ()
     common = {
         "name": name,
         "group": group,
         "single_file": bool(settings.get("single_file")),
         "preview_order": _names(settings.get("preview_order")),
-        "checks": tuple(
-            parse_check({**_mapping(check), "table": name}) for check in settings.get("checks") or ()
-        ),
+        "checks": tuple(parse_check({**_mapping(check), "table": name}) for check in checks),
     }
     kind = settings.get("type", TRANSFORM)
     if kind == API_FETCH:
@@ -261,4 +260,5 @@ def _check_keys(settings: Any, allowed: Collection[str]) -> None:
 def _check_known(names: Iterable[str], known: Collection[str], what: str) -> None:
     for name in names:
         if name not in known:
-            raise ConfigError(f"{name!r} is not {what}; known: {', '.join(sorted(known)) or 'none'}")
+            choices = ", ".join(sorted(known)) or "none"
+            raise ConfigError(f"{name!r} is not {what}; known: {choices}")

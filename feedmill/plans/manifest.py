@@ -7,13 +7,15 @@ and the same entries as Markdown to ``<root>/runs/<run id>``.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.session import local_frame
-from feedmill.storage.warehouse import Warehouse
+from feedmill.storage.warehouse import Version, Warehouse
 
 MANIFEST_SCHEMA = (
     "run_id string, run_date date, group_name string, table_name string, status string, "
@@ -53,6 +55,19 @@ class Entry:
     def succeeded(self) -> bool:
         return self.status in (REFRESHED, ALREADY_DONE)
 
+    def describing(self, stored: Version | None) -> Entry:
+        """The entry with the figures of the table's stored version."""
+        if stored is None:
+            return self
+        return replace(
+            self,
+            num_records=stored.notes.get("num_records"),
+            num_columns=len(stored.schema),
+            data_date=stored.noted_day("data_date"),
+            csv_path=stored.notes.get("csv_path"),
+            preview=stored.notes.get("preview"),
+        )
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -90,10 +105,21 @@ class Manifest:
 
 
 def run_folder(warehouse: Warehouse, run_id: str) -> str:
-    """Where a run's readable manifest goes. It exists once the run has come to its end."""
+    """Where a run's readable manifest goes."""
     return f"{warehouse.root}/runs/{run_id}"
 
 
+def has_ended(warehouse: Warehouse, run_id: str) -> bool:
+    """Whether a run came to its end, with or without failed tables."""
+    return warehouse.files.exists(run_folder(warehouse, run_id))
+
+
+def last_run_date(warehouse: Warehouse, tables: Sequence[str]) -> date | None:
+    """The latest day for which a run has dealt with any of these tables."""
+    entries = read_manifests(warehouse).where(F.col("table_name").isin(list(tables)))
+    return entries.agg(F.max("run_date")).first()[0]
+
+
 def read_manifests(warehouse: Warehouse) -> DataFrame:
     """The entries of all runs so far."""
     if not warehouse.files.exists(_folder(warehouse)):

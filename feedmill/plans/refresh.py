@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,22 +10,20 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedmill.operators.metadata import markdown_preview
 from feedmill.plans import manifest
 from feedmill.plans.config import ALL, Config, DerivedTable, FetchedTable, Table, select_tables
 from feedmill.plans.derived import derive, plan_tables
 from feedmill.plans.fetched import FetchedTables
 from feedmill.plans.manifest import Entry, Manifest
-from feedmill.quality.report import NullSpike, run_checks
+from feedmill.plans.publish import finish_export, publish_table
 from feedmill.session import JobPool, brief, case_sensitive
 from feedmill.sources.http import Client
 from feedmill.sources.landing import land_feeds
 from feedmill.sources.responses import logged_dates
 from feedmill.sources.tables import read_stored
-from feedmill.storage.exports import export_csv, export_path, publish_export, stage_export
-from feedmill.storage.warehouse import Version, Warehouse, check_table_name
+from feedmill.storage.exports import export_csv
+from feedmill.storage.warehouse import Warehouse, check_name
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +75,17 @@ class Refresh:
         """
         if run_date is None and _fetched(self.tables):
             run_date = datetime.now(UTC).date()
-        return self._run(run_date, run_id or _new_run_id(), export)
+        run_id = check_name(run_id, "run id") if run_id else _new_run_id()
+        pending = self._unfinished(run_id)
+        with case_sensitive(self._spark):
+            stored = self._stored_inputs(pending)
+            if any(isinstance(table, DerivedTable) and not table.is_stack for table in pending):
+                plan_tables(self._spark, pending, stored)
+            fetched = self._fetch(_fetched(pending), run_date)
+            entries = self._build_all(_Run(run_id, run_date, stored, fetched, export), pending)
+        result = Manifest(run_id, entries)
+        result.save(self._warehouse)
+        return result
 
     def run_latest(self, export: bool = True) -> Manifest | None:
         """Refresh from the last logged day on which all fetches succeeded, if there is one."""
@@ -88,13 +95,11 @@ class Refresh:
     def resume(self) -> Manifest | None:
         """Finish the run that last published one of the tables, if it never came to its end."""
         versions = [self._warehouse.current(table.name) for table in self.tables]
-        runs = [v.notes for v in versions if v and "run_id" in v.notes]
-        last = max(runs, key=lambda notes: notes["published_at"], default=None)
-        if last is None:
+        refreshed = [version for version in versions if version and "run_id" in version.notes]
+        last = max(refreshed, key=lambda version: version.notes["published_at"], default=None)
+        if last is None or manifest.has_ended(self._warehouse, last.notes["run_id"]):
             return None
-        if self._warehouse.files.exists(manifest.run_folder(self._warehouse, last["run_id"])):
-            return None
-        return self.run(_parse_day(last["run_date"]), last["run_id"])
+        return self.run(last.noted_day("run_date"), last.notes["run_id"])
 
     def catch_up(self) -> list[Manifest]:
         """Run every logged day after the last one that these tables have in the manifest.
@@ -102,8 +107,7 @@ class Refresh:
         Each day would replace the exports of the day before, so they are written once, at the end.
         """
         logged = self._require_log()
-        ours = F.col("table_name").isin([table.name for table in self.tables])
-        (last,) = manifest.read_manifests(self._warehouse).where(ours).agg(F.max("run_date")).first()
+        last = manifest.last_run_date(self._warehouse, [table.name for table in self.tables])
         days = [day for day in logged_dates(self._responses) if last is None or day > last]
         logged.check(days)
         manifests = [self.run(day, export=False) for day in days]
@@ -131,25 +135,6 @@ class Refresh:
             raise ValueError("this refresh was not given a response log")
         return self._logged
 
-    def _run(self, day: date | None, run_id: str, export: bool) -> Manifest:
-        pending = self._unfinished(check_table_name(run_id))
-        with case_sensitive(self._spark):
-            stored = self._stored_inputs(pending)
-            if any(isinstance(t, DerivedTable) and not t.is_stack for t in pending):
-                plan_tables(self._spark, pending, stored)
-            run = _Run(run_id, day, stored, self._fetch(_fetched(pending), day), export)
-            outcomes: dict[str, Future[Entry]] = {}
-            with JobPool(self._spark) as pool:
-                for table in self.tables:
-                    if table in pending:
-                        upstream = {n: outcomes[n] for n in table.inputs if n in outcomes}
-                        outcomes[table.name] = pool.submit(self._attempt, run, table, upstream)
-                    else:
-                        outcomes[table.name] = pool.submit(self._keep, run, table)
-        result = Manifest(run_id, {name: outcome.result() for name, outcome in outcomes.items()})
-        result.save(self._warehouse)
-        return result
-
     def _unfinished(self, run_id: str) -> list[Table]:
         """The tables that this run has yet to publish, and those that are built from them."""
         pending: dict[str, Table] = {}
@@ -179,9 +164,21 @@ class Refresh:
         fetched.check([day])
         return fetched
 
+    def _build_all(self, run: _Run, pending: Sequence[Table]) -> dict[str, Entry]:
+        """Start the tables in their declared order; each one first waits for its own inputs."""
+        outcomes: dict[str, Future[Entry]] = {}
+        with JobPool(self._spark) as pool:
+            for table in self.tables:
+                if table in pending:
+                    upstream = {name: outcomes[name] for name in table.inputs if name in outcomes}
+                    outcomes[table.name] = pool.submit(self._attempt, run, table, upstream)
+                else:
+                    outcomes[table.name] = pool.submit(self._keep, run, table)
+        return {name: outcome.result() for name, outcome in outcomes.items()}
+
     def _keep(self, run: _Run, table: Table) -> Entry:
         """Account for a finished table. The run may have stopped just before moving its export."""
-        self._publish_export(self._warehouse.current(table.name))
+        finish_export(self._warehouse, self._warehouse.require(table.name))
         return self._entry(run, table, manifest.ALREADY_DONE)
 
     def _attempt(self, run: _Run, table: Table, upstream: Mapping[str, Future[Entry]]) -> Entry:
@@ -197,73 +194,21 @@ class Refresh:
         return self._entry(run, table, manifest.REFRESHED)
 
     def _build(self, run: _Run, table: Table) -> None:
-        warehouse = self._warehouse
         if isinstance(table, FetchedTable):
-            rows, data_date = run.fetched.rows(table, run.day), str(run.day)
+            rows, data_date = run.fetched.rows(table, run.day), run.day
         else:
             inputs = {n: run.stored[n] if n in run.stored else self._read(n) for n in table.inputs}
             rows, data_date = derive(self._spark, table, inputs), self._oldest_data(table.inputs)
+        notes = {"run_id": run.id, "run_date": run.day, "data_date": data_date}
+        publish_table(self._warehouse, table, rows, notes, run.export)
 
-        staged = warehouse.stage(table.name, rows)
-        written = warehouse.read_version(staged)
-        self._enforce_checks(table, written)
-        notes = {
-            "run_id": run.id,
-            "run_date": run.day and str(run.day),
-            "data_date": data_date,
-            "num_records": staged.rows_written,
-            "csv_path": export_path(warehouse.export_folder, table.name),
-        }
-        with JobPool(self._spark, 1) as pool:
-            preview = pool.submit(markdown_preview, written, table.preview_order)
-            if run.export:
-                notes["staged_export"] = stage_export(
-                    written, warehouse.export_folder, table.name, table.single_file
-                )
-        notes.update(preview=preview.result(), published_at=datetime.now(UTC).isoformat())
-        self._publish_export(warehouse.publish(staged, notes))
-
-    def _oldest_data(self, names: Iterable[str]) -> str | None:
+    def _oldest_data(self, names: Iterable[str]) -> date | None:
         versions = filter(None, map(self._warehouse.current, names))
-        return min(filter(None, (v.notes.get("data_date") for v in versions)), default=None)
-
-    def _enforce_checks(self, table: Table, written: DataFrame) -> None:
-        """Refuse a new version that fails its checks. Null rates are held against the live one."""
-        live = f"the live {table.name}"
-        checks = [
-            dataclasses.replace(check, baseline=live)
-            if isinstance(check, NullSpike)
-            and not check.baseline
-            and self._warehouse.exists(table.name)
-            else check
-            for check in table.checks
-        ]
-
-        def load(name: str) -> DataFrame:
-            return written if name == table.name else self._read(name.removeprefix("the live "))
-
-        failed = [result for result in run_checks(self._spark, checks, load) if not result.passed]
-        if failed:
-            raise ValueError("; ".join(f"{r.subject}: {r.explanation}" for r in failed))
-
-    def _publish_export(self, version: Version) -> None:
-        if staged := version.notes.get("staged_export"):
-            warehouse = self._warehouse
-            publish_export(warehouse.files, staged, warehouse.export_folder, version.table)
+        return min(filter(None, (v.noted_day("data_date") for v in versions)), default=None)
 
     def _entry(self, run: _Run, table: Table, status: str, error: str | None = None) -> Entry:
         entry = Entry(run.id, run.day, table.group, table.name, status, table.description, error)
-        stored = self._warehouse.current(table.name)
-        if stored is None:
-            return entry
-        return dataclasses.replace(
-            entry,
-            num_records=stored.notes.get("num_records"),
-            num_columns=len(stored.schema),
-            data_date=_parse_day(stored.notes.get("data_date")),
-            csv_path=stored.notes.get("csv_path"),
-            preview=stored.notes.get("preview"),
-        )
+        return entry.describing(self._warehouse.current(table.name))
 
 
 def _fetched(tables: Iterable[Table]) -> list[FetchedTable]:
@@ -272,7 +217,3 @@ def _fetched(tables: Iterable[Table]) -> list[FetchedTable]:
 
 def _new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-
-def _parse_day(text: str | None) -> date | None:
-    return date.fromisoformat(text) if text else None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.ratios import Threshold, moved_more_than, relative_change
+from feedmill.functions.totals import sum_or_zero
 
 
 def period_totals(
@@ -67,7 +68,7 @@ def revenue_restatements(
         revenue.where(F.col("period").isNotNull() & F.col("amount").isNotNull())
         .groupBy("period")
         .agg(
-            F.coalesce(F.sum(F.when(~late, F.col("amount"))), F.lit(0)).alias("first"),
+            sum_or_zero(F.when(~late, F.col("amount"))).alias("first"),
             F.sum("amount").alias("final"),
             F.count_if(late).alias("late_entries"),
         )

@@ -5,18 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.fingerprint import row_fingerprint
 from feedmill.functions.ratios import Threshold, moved_more_than
+from feedmill.functions.totals import sum_or_zero
 from feedmill.operators.stack import stack
 
 
-def _total(value: Column) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def check_duplicate_keys(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
     """Count each table's missing, repeated and conflicting keys.
 
@@ -33,11 +30,11 @@ def check_duplicate_keys(tables: Mapping[str, DataFrame], key: str = "id") -> Da
         rows, known = F.col("rows"), F.col("key").isNotNull()
         return per_key.agg(
             F.lit(name).alias("table_name"),
-            _total(rows).alias("num_records"),
-            _total(F.when(~known, rows)).alias("null_ids"),
+            sum_or_zero(rows).alias("num_records"),
+            sum_or_zero(F.when(~known, rows)).alias("null_ids"),
             F.count_if(known & (rows > 1)).alias("repeated_ids"),
             F.count_if(known & F.col("differs")).alias("conflicting_ids"),
-            _total(F.when(known, rows - 1)).alias("surplus_rows"),
+            sum_or_zero(F.when(known, rows - 1)).alias("surplus_rows"),
         )
 
     report = reduce(DataFrame.union, [check(name, table) for name, table in tables.items()])
@@ -64,9 +61,9 @@ def check_orphan_keys(tables: Mapping[str, DataFrame], links: Mapping[str, str])
         rows, orphan = F.col("rows"), F.col("key").isNotNull() & F.col("unknown")
         return per_key.agg(
             F.lit(subject).alias("subject"),
-            _total(rows).alias("num_records"),
-            _total(F.when(F.col("key").isNull(), rows)).alias("null_rows"),
-            _total(F.when(orphan, rows)).alias("orphan_rows"),
+            sum_or_zero(rows).alias("num_records"),
+            sum_or_zero(F.when(F.col("key").isNull(), rows)).alias("null_rows"),
+            sum_or_zero(F.when(orphan, rows)).alias("orphan_rows"),
             F.count_if(orphan).alias("orphan_keys"),
         )
 
@@ -88,12 +85,12 @@ def reconcile_totals(
         for name, table in sources.items()
     ]
     for mart, columns in marts:
-        sums = mart.agg(*(_total(F.col(c)).alias(subject) for subject, c in columns.items()))
+        sums = mart.agg(*(sum_or_zero(F.col(c)).alias(subject) for subject, c in columns.items()))
         figures.append(sums.unpivot([], list(columns), "subject", "observed"))
     source_rows, observed = F.col("source_rows"), F.col("observed")
     return (
         stack(figures)
         .groupBy("subject")
-        .agg(_total(source_rows).alias("source_rows"), _total(observed).alias("observed"))
+        .agg(sum_or_zero(source_rows).alias("source_rows"), sum_or_zero(observed).alias("observed"))
         .withColumn("passed", ~moved_more_than(observed, source_rows, tolerance))
     )

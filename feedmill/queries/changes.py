@@ -124,13 +124,14 @@ SELECT run_date, id,
     if(n.id IS NULL, o.completed, n.completed) AS completed
 FROM (SELECT * FROM steps JOIN snapshots ON seen_on = since) o
 FULL JOIN (SELECT * FROM steps JOIN snapshots ON seen_on = run_date) n USING (run_date, id)
-WHERE (o.id, o.user_id, o.title, o.completed) IS DISTINCT FROM (n.id, n.user_id, n.title, n.completed)
+WHERE (o.id, o.user_id, o.title, o.completed)
+    IS DISTINCT FROM (n.id, n.user_id, n.title, n.completed)
 """
 
 
 def _stored_todos(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
-    start_merged_table(warehouse, "todos", load_table(spark, folder, "todos").drop("updated_at"))
+    start_merged_table(warehouse, "todos", load_table(spark, folder, "todos"))
     return warehouse
 
 
@@ -138,7 +139,7 @@ def todos_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored todos after all fetched ones have been merged into them by id."""
     warehouse = _stored_todos(spark, sf_dir)
     log.info("%s", merge_fetched(load_responses(spark, sf_dir, "todos"), warehouse, "todos"))
-    return warehouse.read("todos")
+    return warehouse.read("todos").drop("updated_at")
 
 
 TODOS_UPSERT_SQL = f"""
@@ -160,8 +161,8 @@ def activity_mart_incremental_update(spark: SparkSession, sf_dir: str) -> DataFr
     first = activity_mart.build_activity_mart(warehouse, "todos", comments)
     merge_fetched(load_responses(spark, sf_dir, "todos"), warehouse, "todos")
     activity_mart.update_activity_mart(warehouse, "todos")
-    changed = F.col(activity_mart.AS_OF) > first
-    return warehouse.read(activity_mart.MART).withColumn("changed", changed).drop(activity_mart.AS_OF)
+    mart = warehouse.read(activity_mart.MART)
+    return mart.withColumn("changed", F.col(activity_mart.AS_OF) > first).drop(activity_mart.AS_OF)
 
 
 def _activity_counts_sql(todos: str) -> str:
@@ -201,9 +202,11 @@ snapshots AS (
     FROM loaded WHERE endpoint = 'users' AND id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run_date, id ORDER BY page_no DESC, position DESC) = 1
 )
-SELECT id, min(run_date) AS valid_from, last(next_date ORDER BY step) AS valid_to, full_name, company
+SELECT id, min(run_date) AS valid_from, last(next_date ORDER BY step) AS valid_to,
+    full_name, company
 FROM (
-    SELECT *, step - row_number() OVER (PARTITION BY id, full_name, company ORDER BY step) AS stretch
+    SELECT *,
+        step - row_number() OVER (PARTITION BY id, full_name, company ORDER BY step) AS stretch
     FROM snapshots JOIN steps USING (run_date)
 )
 GROUP BY id, full_name, company, stretch

@@ -63,7 +63,7 @@ def review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def todo_completion_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn from the todos settled before the cutoff, and score all others from the stored model."""
+    """Learn from the todos settled before the cutoff, store the model and score all others."""
     todos, warehouse = load_table(spark, sf_dir, "todos"), scratch_warehouse(spark)
     early = F.col("updated_at") < F.lit(TRAINING_CUTOFF).cast("timestamp_ntz")
     settled = (early & F.col("completed").isNotNull()).eqNullSafe(True)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.quality import feeds
-from feedmill.queries.common import COLUMN_FEEDS, load_record_feeds, load_responses
+from feedmill.queries.common import (
+    COLUMN_FEEDS,
+    load_record_feeds,
+    load_responses,
+    scratch_warehouse,
+)
 from feedmill.queries.shared_sql import (
     DATA_TYPE,
     RESPONSES,
@@ -48,9 +53,9 @@ def _wanted_sql(fields: dict[str, list[str]]) -> str:
 
 
 def json_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every fetched user record, flattened, with its place. Unusable pages are logged."""
+    """Every fetched user record, flattened, with its place. Unusable pages are reported."""
     responses = load_responses(spark, sf_dir, "users")
-    json_pages.report_rejected(responses)
+    json_pages.report_rejected(responses, scratch_warehouse(spark))
     return json_pages.read_records(responses, USER_SCHEMA).select(
         "run_date",
         "page_no",
@@ -78,9 +83,9 @@ FROM records WHERE endpoint = 'users'
 
 
 def json_columns_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every fetched revenue entry with its place. Ragged and other unusable pages are logged."""
+    """Every fetched revenue entry with its place. Ragged and other bad pages are reported."""
     responses = load_responses(spark, sf_dir, "revenue")
-    json_pages.report_rejected(responses, json_pages.COLUMNS)
+    json_pages.report_rejected(responses, scratch_warehouse(spark), json_pages.COLUMNS)
     entries = json_pages.read_records(responses, REVENUE_SCHEMA, json_pages.COLUMNS)
     return entries.select("run_date", "page_no", "position", "record.*")
 
@@ -145,7 +150,8 @@ SELECT endpoint, run_date, count(*) AS pages, sum(tries)::BIGINT AS requests,
     count(*) FILTER (accepted AND NOT usable) AS unreadable_pages, bool_and(usable) AS succeeded,
     max(last_try) AS last_fetched_at
 FROM answers JOIN (
-    SELECT endpoint, run_date, page_no, count(DISTINCT attempt) AS tries, max(fetched_at) AS last_try
+    SELECT endpoint, run_date, page_no, count(DISTINCT attempt) AS tries,
+        max(fetched_at) AS last_try
     FROM api_responses GROUP BY ALL
 ) USING (endpoint, run_date, page_no)
 GROUP BY endpoint, run_date

@@ -61,7 +61,8 @@ def enrich_with_child_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ENRICH_WITH_CHILD_STATS_SQL = """
-SELECT id, user_id, title, coalesce(n, 0) AS photo_count, coalesce(kb, 0)::BIGINT AS total_kb, max_kb
+SELECT id, user_id, title, coalesce(n, 0) AS photo_count,
+    coalesce(kb, 0)::BIGINT AS total_kb, max_kb
 FROM albums LEFT JOIN (
     SELECT album_id, count(*) AS n, sum(size_kb) AS kb, max(size_kb) AS max_kb
     FROM photos GROUP BY ALL

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.configs import shipped
 from feedmill.functions.text import column
+from feedmill.functions.totals import sum_or_zero
 from feedmill.operators.metadata import table_metrics
 from feedmill.operators.stack import stack
 from feedmill.plans.manifest import REFRESHED, Manifest, read_manifests
@@ -71,8 +72,9 @@ def _dated_feed(spark: SparkSession, folder: str, job: str, table: str) -> DataF
 
 def _readable_rows(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
     """Count, as a reader would, those of the tables that can be read."""
-    tables = {name: warehouse.read(name) for name in names if warehouse.exists(name)}
-    return {row.table_name: row.num_records for row in table_metrics(tables).collect()}
+    with case_sensitive(warehouse.spark):
+        tables = {name: warehouse.read(name) for name in names if warehouse.exists(name)}
+        return {row.table_name: row.num_records for row in table_metrics(tables).collect()}
 
 
 def activity_feed_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -298,7 +300,7 @@ def analytics_tables_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
             warehouse.read(name).agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("num_records"),
-                F.coalesce(F.sum(F.expr(figure)), F.lit(0)).alias("control_total"),
+                sum_or_zero(F.expr(figure)).alias("control_total"),
             )
             for name, figure in _CONTROL_TOTALS.items()
         ]
@@ -335,8 +337,9 @@ def user_posts_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     levels = [local_frame(spark, [], columns)]
     if manifest:
+        one_user = {"level": F.lit("user"), "user_count": F.lit(1)}
         levels += [
-            warehouse.read("user_stats").withColumns({"level": F.lit("user"), "user_count": F.lit(1)}),
+            warehouse.read("user_stats").withColumns(one_user),
             warehouse.read("company_stats").withColumn("level", F.lit("company")),
         ]
     return stack(levels)
@@ -353,9 +356,9 @@ authors AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY page_no DESC, position DESC) = 1
 ),
 enriched AS (
-    SELECT * FROM authors
-    JOIN (SELECT {fields_sql(user_id="BIGINT", body="VARCHAR")} FROM chosen WHERE endpoint = 'posts')
-    USING (user_id)
+    SELECT * FROM authors JOIN (
+        SELECT {fields_sql(user_id="BIGINT", body="VARCHAR")} FROM chosen WHERE endpoint = 'posts'
+    ) USING (user_id)
 )
 SELECT if(grouping(user_id) = 0, 'user', 'company') AS level, user_id, full_name, company,
     count(DISTINCT user_id) AS user_count, count(*) AS post_count, avg(length(body)) AS avg_chars
@@ -417,7 +420,8 @@ def inferred_schema_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
         if manifest is None:
             return []
         entry, stored = manifest.raise_on_failure().entries[name], warehouse.read(name)
-        total, *filled = stored.agg(F.count("*"), *(F.count(column(c)) for c in stored.columns)).first()
+        counts = (F.count(column(field.name)) for field in stored.schema)
+        total, *filled = stored.agg(F.count("*"), *counts).first()
         return [
             {
                 "table_name": name,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.queries.common import scratch_warehouse
 from feedmill.queries.marts import USER_ACTIVITY_MART_SQL
 from feedmill.queries.shared_sql import CHANGE_ALERT, COMPANIES, RESPONSES, fields_sql
-from feedmill.session import JobPool
+from feedmill.session import JobPool, session_settings
 from feedmill.sources.tables import load_table
 from feedmill.streaming.catalog import STREAMS
 from feedmill.streaming.replay import replay
@@ -21,7 +21,11 @@ def _run_to_end(spark: SparkSession, folder: str, name: str) -> DataFrame:
     stored = partial(load_table, spark, folder)
     with JobPool(spark) as pool:
         replays = dict(zip(stream.streamed, pool.map(replay, map(stored, stream.streamed))))
-    stream.start(replays.get, stored, warehouse).awaitTermination()
+    # Every state partition is saved with every batch, so more of them than cores only cost time.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, partitions):
+        query = stream.start(replays.get, stored, warehouse)
+    query.awaitTermination()
     return warehouse.read(stream.table)
 
 

@@ -67,10 +67,9 @@ def row_ordinal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Albums and then photos, numbered from 0 by album and time."""
     albums, photos = load_tables(spark, sf_dir, "albums", "photos").values()
     inputs = [albums.withColumnRenamed("id", "album_id"), photos]
-    stacked = stack(
-        [t.select(F.lit(n).alias("input_no"), "album_id", "updated_at") for n, t in enumerate(inputs)]
-    )
-    return with_ordinal(stacked, order_by=stacked.columns)
+    stacked = stack([table.withColumn("input_no", F.lit(n)) for n, table in enumerate(inputs)])
+    order = ["input_no", "album_id", "updated_at"]
+    return with_ordinal(stacked.select(order), order)
 
 
 ROW_ORDINAL_SQL = """
@@ -99,7 +98,8 @@ FROM app_users u WHERE id IS NOT NULL
 def lookup_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every post with the name and company from each of its author's rows."""
     posts, users = load_tables(spark, sf_dir, "posts", "app_users").values()
-    return enrich_posts(posts.drop("tags"), clean_users(users, "full_name", "company", "updated_at"))
+    authors = clean_users(users, "full_name", "company", "updated_at")
+    return enrich_posts(posts.drop("tags"), authors)
 
 
 LOOKUP_JOIN_SQL = """
@@ -152,7 +152,8 @@ def preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 PREVIEW_SQL = """
-SELECT (row_number() OVER (ORDER BY id, updated_at, user_id, completed, title) - 1)::INT AS row_no, *
+SELECT (row_number() OVER (ORDER BY id, updated_at, user_id, completed, title) - 1)::INT
+    AS row_no, *
 FROM todos QUALIFY row_no < 5
 """
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.functions.json_values import is_filled, typed
+from feedmill.functions.totals import sum_or_zero
 from feedmill.session import as_schema
 from feedmill.sources.json_pages import (
     BAD_STATUS,
@@ -41,11 +42,8 @@ def summarize_fetches(
     def page_counts(fields: Sequence[str], test: Callable[[Column], Column]) -> Column:
         return F.array(*(F.array_size(F.filter(F.col("records")[f], test)) for f in fields))
 
-    def total(per_page: Column) -> Column:
-        return F.coalesce(F.sum(per_page), F.lit(0))
-
     def totals(name: str, fields: Sequence[str]) -> Column:
-        sums = F.array(*(total(F.col(name)[index]) for index in range(len(fields))))
+        sums = F.array(*(sum_or_zero(F.col(name)[index]) for index in range(len(fields))))
         return F.map_from_arrays(F.lit(list(fields)), sums)
 
     attempts = parse_pages(responses, sorted({*present, *filled}), form).select(
@@ -61,7 +59,7 @@ def summarize_fetches(
         .agg(
             (F.count("failure") == 0).alias("succeeded"),
             F.min("failure").alias("failure"),
-            total(F.col("num_records")).alias("num_records"),
+            sum_or_zero(F.col("num_records")).alias("num_records"),
             *(totals(name, fields).alias(name) for name, (fields, _) in counted.items()),
         )
     )

@@ -115,18 +115,18 @@ def fetch_urls(
 ) -> DataFrame:
     """Request each distinct ``url`` once, store the answers as ``table`` and return that table.
 
-    It has ``url, fetched_at, status, failed, body, error``; a failed request has no body. Answers
-    are saved about ``urls_per_save`` at a time, and URLs that already have one are not requested
-    again, so a restart goes on where the last run stopped. ``strict`` fails, once everything is
-    stored, if the request for any of ``urls`` did.
+    It has the columns of ``urls`` and ``fetched_at, status, failed, body, error``; a failed request
+    has no body. Answers are saved about ``urls_per_save`` at a time, and URLs that already have one
+    are not requested again, so a restart goes on where the last run stopped. ``strict`` fails, once
+    everything is stored, if the request for any of ``urls`` did.
     """
-    wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
+    wanted = urls.where(F.col("url").isNotNull()).dropDuplicates(["url"])
     pending = wanted
     if warehouse.exists(table):
         pending = wanted.join(warehouse.read(table), "url", "left_anti")
     for portion in _portions(pending, urls_per_save):
         answers = client.request(portion).select(
-            "url",
+            *urls.columns,
             "fetched_at",
             "status",
             is_refused().alias("failed"),

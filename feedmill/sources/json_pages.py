@@ -17,13 +17,14 @@ from pyspark.sql import types as T
 from feedmill.functions.json_values import coerced, typed
 from feedmill.session import as_schema
 from feedmill.sources.responses import PAGE, final_attempts, is_refused
-from feedmill.storage.scratch import scratch_folder
+from feedmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RECORDS, COLUMNS = FORMS = ("records", "columns")
 
 BAD_STATUS, BAD_JSON, UNEQUAL_LENGTHS = "bad_status", "bad_json", "unequal_lengths"
+REJECTED_PAGES = "rejected_pages"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -98,7 +99,7 @@ def read_records(
     """
     schema = as_schema(schema)
     if strict:
-        report_rejected(responses, form, strict=True)
+        raise_on_rejected(responses, form)
     records = raw_records(responses, schema.names, form)
     return records.withColumn("record", typed_record(F.col("record"), schema, inferred))
 
@@ -109,24 +110,21 @@ def rejected_pages(responses: DataFrame, form: str = RECORDS) -> DataFrame:
     return final_attempts(judged).where(F.col("problem").isNotNull())
 
 
-def report_rejected(responses: DataFrame, form: str = RECORDS, strict: bool = False) -> DataFrame:
-    """Store the list of rejected pages, warn of it in the log and return it.
+def report_rejected(
+    responses: DataFrame, warehouse: Warehouse, form: str = RECORDS, table: str = REJECTED_PAGES
+) -> None:
+    """Store the list of rejected pages as ``table``, and warn if there are any."""
+    if count := warehouse.replace(table, rejected_pages(responses, form)).rows_written:
+        log.warning("%d rejected pages are listed in table %s of %s", count, table, warehouse.root)
 
-    With ``strict``, the first rejected page is an error instead.
-    """
-    path = f"{scratch_folder(responses.sparkSession, 'rejected')}/pages"
-    rejected = rejected_pages(responses, form)
-    rejected.write.parquet(path)
-    rejected = responses.sparkSession.read.schema(rejected.schema).parquet(path)
-    for page in rejected.orderBy(*PAGE).take(1):
-        first = (
+
+def raise_on_rejected(responses: DataFrame, form: str = RECORDS) -> None:
+    """Fail with the name of the first rejected page, if there is one."""
+    for page in rejected_pages(responses, form).orderBy(*PAGE).take(1):
+        raise PageError(
             f"{page.problem} on page {page.page_no} of {page.endpoint}, {page.run_date}: "
             f"{page.url} (status {page.status})"
         )
-        if strict:
-            raise PageError(first)
-        log.warning("%s; all rejected pages are listed in %s", first, path)
-    return rejected
 
 
 def last_values(names: Column, values: Column) -> Column:

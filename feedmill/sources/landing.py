@@ -116,11 +116,11 @@ def _pages(spark: SparkSession, feed: Feed, first: int, last: int) -> DataFrame:
 
 
 def _judge(answered: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    by_form = [
-        parse_pages(of_endpoints(answered, *(f.endpoint for f in feeds if f.form == form)), (), form)
-        for form in sorted({feed.form for feed in feeds})
-    ]
-    return reduce(DataFrame.union, by_form)
+    def parse(form: str) -> DataFrame:
+        endpoints = [feed.endpoint for feed in feeds if feed.form == form]
+        return parse_pages(of_endpoints(answered, *endpoints), form=form)
+
+    return reduce(DataFrame.union, map(parse, sorted({feed.form for feed in feeds})))
 
 
 def _is_transient() -> Column:

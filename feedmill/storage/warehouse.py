@@ -31,7 +31,7 @@ from feedmill.storage.files import Files
 
 DELETED = "_deleted"
 _WRITE = "_feedmill_write"
-_TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 Notes = Mapping[str, Any]
 
@@ -40,10 +40,10 @@ class TableNotFoundError(LookupError):
     """A table was asked for that has never been stored."""
 
 
-def check_table_name(name: str) -> str:
+def check_name(name: str, what: str = "table name") -> str:
     """Reject names that would not make a plain folder name."""
-    if not isinstance(name, str) or not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"{name!r} is not a table name: use letters, digits, '_' and '-'")
+    if not isinstance(name, str) or not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a {what}: use letters, digits, '_' and '-'")
     return name
 
 
@@ -67,6 +67,11 @@ class Version:
     partition_by: str | None = None
     notes: Notes = field(default_factory=dict)
 
+    def noted_day(self, name: str) -> date | None:
+        """A date from the notes, which keep it as text."""
+        value = self.notes.get(name)
+        return date.fromisoformat(str(value)) if value else None
+
 
 class Warehouse:
     """The tables and exports under one output folder."""
@@ -146,8 +151,8 @@ class Warehouse:
     def publish(self, version: Version, notes: Notes | None = None) -> Version:
         """Make a staged version the one that readers get."""
         version = dataclasses.replace(version, notes=dict(notes or {}))
-        record = {**vars(version), "schema": version.schema.jsonValue()}
-        self.files.create_text(self._record_path(version.table, version.number), json.dumps(record))
+        record = json.dumps({**vars(version), "schema": version.schema.jsonValue()}, default=str)
+        self.files.create_text(self._record_path(version.table, version.number), record)
         return version
 
     def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> Version:
@@ -211,14 +216,15 @@ class Warehouse:
             return rows
         if len(folders) > 1:
             number = F.substring_index(_WRITE, "-", 1).cast("bigint")
+            keys = {f"_changed_key{i}": column(name) for i, name in enumerate(version.key)}
             newest = (
                 self._scan(version, folders[1:])
-                .groupBy(*(column(name).alias(f"_key{i}") for i, name in enumerate(version.key)))
+                .groupBy(*(key.alias(alias) for alias, key in keys.items()))
                 .agg(F.max(number).alias("_newest"))
             )
             # A null-safe join shuffles both sides afresh, so adaptive execution can split hot keys.
-            same = [column(name).eqNullSafe(F.col(f"_key{i}")) for i, name in enumerate(version.key)]
-            rows = rows.join(newest, [*same, number < F.col("_newest")], "left_anti")
+            same_key = [key.eqNullSafe(F.col(alias)) for alias, key in keys.items()]
+            rows = rows.join(newest, [*same_key, number < F.col("_newest")], "left_anti")
         return rows if keep_deletions else rows.where(~F.col(DELETED).eqNullSafe(True))
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
@@ -252,10 +258,10 @@ class Warehouse:
         return number
 
     def _data_path(self, name: str) -> str:
-        return f"{self.root}/tables/{check_table_name(name)}/data"
+        return f"{self.root}/tables/{check_name(name)}/data"
 
     def _record_path(self, name: str, number: int) -> str:
-        return f"{self.root}/tables/{check_table_name(name)}/versions/{number:010d}.json"
+        return f"{self.root}/tables/{check_name(name)}/versions/{number:010d}.json"
 
 
 def _version_of(folder: str) -> int:

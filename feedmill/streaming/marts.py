@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.functions.totals import sum_or_zero
 from feedmill.marts.activity import activity_by_user
 from feedmill.marts.posts import enrich_posts
 from feedmill.marts.users import current_users
+from feedmill.operators.joins import probe_join
 from feedmill.operators.stack import stack
 from feedmill.storage.scratch import materialize
 from feedmill.storage.warehouse import Warehouse
@@ -57,7 +59,7 @@ def stream_album_enrichment(
         .agg(
             F.max("album").alias("newest"),
             F.count_if(F.isnull("album")).alias("photo_count"),
-            F.coalesce(F.sum("size_kb"), F.lit(0)).alias("total_kb"),
+            sum_or_zero("size_kb").alias("total_kb"),
         )
         .where(F.col("newest").isNotNull())
         .select("id", "newest.user_id", "newest.title", "photo_count", "total_kb")
@@ -78,43 +80,39 @@ def stream_company_stats(
 
     def write(batch: DataFrame, out: BatchWriter) -> None:
         appended = out.append(ENRICHED_POSTS, enrich_posts(batch, companies))
-        authors = (
-            warehouse.read_written([appended])
-            .groupBy(F.struct("company", "user_id").alias("author"))
-            .agg(
-                F.count("*").alias("post_count"),
-                F.count("body").alias("body_count"),
-                F.sum(F.length("body")).alias("total_chars"),
-            )
-        )
-        counted = authors.select("author").limit(0)
-        if warehouse.exists(COMPANY_AUTHORS):
-            counted = warehouse.read(COMPANY_AUTHORS)
-        authors = authors.join(counted.withColumn("known", F.lit(True)), "author", "left").persist()
-        try:
-            # The authors come last, so that a repeated batch still finds its own ones to be new.
-            out.upsert(COMPANY_STATS, _add_to_companies(authors, warehouse), ["company"])
-            out.append(COMPANY_AUTHORS, authors.where(F.isnull("known")).select("author"))
-        finally:
-            authors.unpersist()
+        authors = _authors_of(warehouse.read_written([appended]), warehouse)
+        # The authors come last, so that a repeated batch still finds its own ones to be new.
+        out.upsert(COMPANY_STATS, _add_to_companies(authors, warehouse), ["company"])
+        out.append(COMPANY_AUTHORS, authors.where("is_new").select("author"))
 
     return start_stream(posts, warehouse, COMPANY_STATS, write, every=every)
 
 
+def _authors_of(posts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The sums of each author in a batch, and whether they are new to their company."""
+    authors = posts.groupBy(F.struct("user_id", "company").alias("author")).agg(
+        F.count("*").alias("post_count"),
+        F.count("body").alias("body_count"),
+        F.sum(F.length("body")).alias("total_chars"),
+    )
+    if not warehouse.exists(COMPANY_AUTHORS):
+        return authors.withColumn("is_new", F.lit(True))
+    counted = warehouse.read(COMPANY_AUTHORS).withColumn("is_new", F.lit(False))
+    return probe_join(authors, counted, "author").fillna({"is_new": True})
+
+
 def _add_to_companies(authors: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The new statistics of the companies that a batch's authors belong to."""
-    gains = authors.select(
-        "author.company",
-        F.isnull("known").cast("bigint").alias("user_count"),
-        *_COMPANY_SUMS[1:],
-        F.lit(True).alias("touched"),
+    gains = authors.withColumns(
+        {"company": F.col("author.company"), "user_count": F.col("is_new").cast("bigint")}
     )
     stored = [warehouse.read(COMPANY_STATS)] if warehouse.exists(COMPANY_STATS) else []
+    sums = [F.sum(name).alias(name) for name in _COMPANY_SUMS]
     return (
         stack([gains, *stored])
         .groupBy("company")
-        .agg(*(F.sum(name).alias(name) for name in _COMPANY_SUMS), F.max("touched").alias("touched"))
-        .where("touched")
-        .drop("touched")
+        .agg(*sums, F.count("author").alias("authors_in_batch"))
+        .where(F.col("authors_in_batch") > 0)
+        .drop("authors_in_batch")
         .withColumn("avg_chars", F.try_divide("total_chars", "body_count"))
     )

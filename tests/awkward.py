@@ -88,15 +88,17 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     chance = random.Random(seed)
     pick = chance.choice
     ids = [None, -1, 0, 7, 7, 7, BIG, *range(1, 14)]
-    times = [None, *(datetime(2024, 5, 28, 23, 59, 59, 999_999) + timedelta(n) for n in (0, 1, 5, 9))]
+    day_end = datetime(2024, 5, 28, 23, 59, 59, 999_999)
+    times = [None, *(day_end + timedelta(n) for n in (0, 1, 5, 9))]
+    flags = [None, True, False]
     emails = [None, "", " ", "a@x.example", " A@X.example ", "Ä@x.example", "ä@x.example", "12"]
     phones = [None, "", "-", "1-2", "+12", "012", "١٢", *[None] * 12]
     periods = [None, *(date(2024, 1, 29) + timedelta(n) for n in (0, 1, 2, 5, 6, 40))]
     amounts = [None, *map(Decimal, ("0", "0.01", "100", "105", "-100", "5", "-5"))]
 
     def booked(period: date | None) -> datetime | None:
-        start = datetime.combine(period or day(1), datetime.min.time())
-        return pick([None, start + timedelta(hours=28), start + timedelta(hours=28, microseconds=-1)])
+        report = datetime.combine(period or day(1), datetime.min.time()) + timedelta(hours=28)
+        return pick([None, report, report - timedelta(microseconds=1)])
 
     makers = {
         "app_users": lambda: (
@@ -108,7 +110,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             pick([None, {"name": pick(TEXTS[:5] + ["Acme", " Acme", "acme"]), "motto": None}]),
             pick(times),
         ),
-        "todos": lambda: (pick(ids), pick(ids), pick(TEXTS), pick([None, True, False]), pick(times)),
+        "todos": lambda: (pick(ids), pick(ids), pick(TEXTS), pick(flags), pick(times)),
         "legacy_todos": lambda: (
             pick([None, "0000007", "7", "T-7"]),
             pick(TEXTS),
@@ -164,7 +166,9 @@ def _awkward_responses(chance: random.Random, ids: list) -> list[dict]:
         "users": ["id", "name", "email", "address", "company"],
         "posts": ["id", "user_id", "body"],
     }
-    broken = [None, "", "[", '[{"id": 1}', "[{}] x", "<html>", "{}", "[1]", "[null]", "[[]]", '["{}"]']
+    ledger_fields = ["amount", "user_id", "channel"]
+    broken = [None, "", "[", '[{"id": 1}', "[{}] x", "<html>"]
+    broken += ["{}", "[1]", "[null]", "[[]]", '["{}"]']
 
     def record(endpoint: str, on: int) -> dict:
         names = [name for name in fields[endpoint] if chance.random() > 0.05]
@@ -178,7 +182,7 @@ def _awkward_responses(chance: random.Random, ids: list) -> list[dict]:
     def body(endpoint: str, on: int) -> str:
         size = 0 if on == 4 else pick([0, 3, 6, 9])
         content = (
-            {n: [pick([*misfits, "web"]) for _ in range(size)] for n in ("amount", "user_id", "channel")}
+            {n: [pick([*misfits, "web"]) for _ in range(size)] for n in ledger_fields}
             if endpoint == "revenue"
             else [record(endpoint, on) for _ in range(size)]
         )

@@ -45,7 +45,8 @@ def test_exit_codes_tell_failed_tables_from_bad_requests(feedmill, sample):
 
 
 def test_a_dry_run_prints_the_columns_and_writes_nothing(feedmill, warehouse, sample):
-    code, printed = feedmill("refresh", FOLDER / "revenue_alert.yaml", "--sources", sample, "--dry-run")
+    job = [FOLDER / "revenue_alert.yaml", "--sources", sample]
+    code, printed = feedmill("refresh", *job, "--dry-run")
     assert code == 0 and "daily_revenue struct<period:date,total:decimal(28,2)>" in printed
     assert not Path(warehouse.root).exists()
 
@@ -62,6 +63,18 @@ def test_stream_works_off_the_files_that_are_there(feedmill, warehouse, awkward,
     assert not warehouse.read("live_latest_todos").isEmpty()
 
 
+def test_incremental_loads(feedmill, warehouse, awkward):
+    def load(*arguments):
+        return feedmill(*arguments, "--sources", awkward)
+
+    assert "keys merged" in load("merge", "todos", "todos", "--run-date", "2024-07-06")[1]
+    photos = ["photos", "pictures", "--schema", "album_id bigint", "--key", "album_id"]
+    assert "pictures_quarantine: " in load("quarantine", *photos)[1]
+    assert load("gate", "albums", "--max-increase", 1)[1].startswith("albums, 2024-07-07: ")
+    assert load("history")[0] == 0
+    assert {"todos", "pictures", "raw_albums", "user_history"} <= set(warehouse.table_names())
+
+
 def test_crontab_lines(feedmill):
     _, printed = feedmill("crontab", FOLDER / "marts.yaml")
     assert printed.startswith("0 4 * * * feedmill refresh ")

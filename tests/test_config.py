@@ -79,7 +79,8 @@ def test_selections_match_exactly_and_keep_the_building_order():
 def test_jobs_must_fit_together():
     owner = parse_config({"assets": {"raw": FETCH}}, "owner")
     reader = parse_config({"sources": ["raw"], "assets": {"copy": {"depends_on": "raw"}}}, "reader")
-    rival = parse_config({"assets": {"b": {**FETCH, "url": "https://other.example/todos"}}}, "rival")
+    elsewhere = {**FETCH, "url": "https://other.example/todos"}
+    rival = parse_config({"assets": {"b": elsewhere}}, "rival")
     for jobs, complaint in [
         ([owner, owner], "two configs"),
         ([reader, owner], "must come before"),

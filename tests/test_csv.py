@@ -29,7 +29,8 @@ def test_any_text_survives_for_this_reader_and_for_others(spark, tmp_path):
     table = frame(spark, "a string, b string", rows)
     path = export_csv(table, str(tmp_path), "texts", single_file=True)
     assert bag(parse(path)) == bag([("a", "b"), *rows])
-    assert bag(read_csv(spark, path, table.schema)) == bag([(a or None, b or None) for a, b in rows])
+    empty_as_null = [(a or None, b or None) for a, b in rows]
+    assert bag(read_csv(spark, path, table.schema)) == bag(empty_as_null)
 
 
 def test_every_type_survives(spark, tmp_path):

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from feedmill.operators.sketches import trailing_distinct
+from feedmill.operators.sketches import frequent_values, quantiles_by, trailing_distinct
 from feedmill.queries import estimates
 from tests.awkward import day
 from tests.compare import bag, sql_rows
@@ -62,6 +62,22 @@ def test_photo_size_quantiles(spark, folder):
         assert sum(s <= size for s in sizes[month]) >= (percentile / 100 - 0.001) * count
 
 
+def test_quantiles_of_more_values_than_a_sketch_holds(spark):
+    count, base = 1_000_000, 2**60
+    values = spark.range(base, base + count, numPartitions=5)
+    for row in quantiles_by(values, F.lit("all"), F.col("id")).collect():
+        assert abs((row.value - base) / count - row.percentile / 100) <= 0.001
+
+
+def test_hot_keys_among_more_keys_than_a_sketch_holds(spark):
+    n = F.col("id")
+    key = F.when(n % 100 == 0, -1).when(n < 4900, -2).when(n > 700_000, -3).otherwise(n)
+    rows = spark.range(1_000_000, numPartitions=5).select(key.alias("key"))
+    listed = {row.key_value: row.estimated_rows for row in frequent_values(rows, "key").collect()}
+    assert set(listed) == {-1, -3}
+    assert abs(listed[-1] - 10_000) <= 1000 and abs(listed[-3] - 297_000) <= 1000
+
+
 def test_hot_keys(spark, folder):
     estimated = estimates.approx_hot_keys(spark, folder).collect()
     for subject in estimates.HOT_KEY_SUBJECTS:

@@ -96,9 +96,8 @@ def test_a_restart_requests_only_what_has_no_answer(spark, warehouse, tmp_path):
 
 
 def test_open_requests_stay_within_the_limit(spark, warehouse, tmp_path):
-    service = Service(
-        tmp_path, lambda *_: time.sleep(0.05) or (200, ""), max_connections=5, connections_per_task=2
-    )
+    limits = {"max_connections": 5, "connections_per_task": 2}
+    service = Service(tmp_path, lambda *_: time.sleep(0.05) or (200, ""), **limits)
     fetch_urls(urls(spark, *map(str, range(24))), warehouse, "answers", service.client)
     spans = [(start, end) for *_, start, end in service.requests()]
     assert 2 <= max(sum(a <= start < b for a, b in spans) for start, _ in spans) <= 5

@@ -55,7 +55,8 @@ def test_quarantine_keeps_the_text_and_a_reload_replaces_only_its_day(spark, war
 
     # The bad records and pages are made up for the test.
     mixed = [{"id": 1}, {"z": 0, "id": "2"}, {"other": 3}]
-    load(response(mixed), response("[{", page=2), response(mixed, on=2), response("no", on=3, status=500))
+    first_day = [response(mixed), response("[{", page=2)]
+    load(*first_day, response(mixed, on=2), response("no", on=3, status=500))
     load(response([{"id": 9}], on=2))
     assert bag(warehouse.read("t")) == bag([(day(1), 1, 0, 1), (day(2), 1, 0, 9)])
     wrong, keyless, cut, refused = sorted(warehouse.read("t_quarantine").collect())

@@ -119,10 +119,11 @@ def test_the_highest_attempt_is_the_answer_and_counts_once(spark):
     assert records(log, "id bigint") == [(2,)]
 
 
-def test_rejected_pages_are_reported_or_fail_a_strict_load(spark, caplog):
+def test_rejected_pages_are_reported_or_fail_a_strict_load(spark, warehouse, caplog):
     log = pages(spark, [{"id": 1}], "[{")
-    assert [row.page_no for row in report_rejected(log).collect()] == [1]
-    assert "bad_json on page 1 of todos" in caplog.text
+    report_rejected(log, warehouse)
+    assert [row.page_no for row in warehouse.read("rejected_pages").collect()] == [1]
+    assert "1 rejected pages" in caplog.text
     with pytest.raises(PageError, match=r"bad_json on page 1 of todos, 2024-07-01.*page=1"):
         read_records(log, "id bigint", strict=True)
     assert records(log.where("page_no = 0"), "id bigint", strict=True) == [(1,)]
@@ -181,8 +182,9 @@ def test_a_feed_with_endless_field_names_is_refused(spark, monkeypatch):
         infer_schemas(pages(spark, [dict.fromkeys("abcde")]))
 
 
-NAMES = st.sampled_from(["a", "A", "b c", "d.e", "`", "é"])
-SCALARS = st.none() | st.booleans() | st.integers(-(2**53), 2**53) | st.just(0.25) | st.text(max_size=4)
+NAMES = st.sampled_from(["a", "A", "b c", "d.e", "`", "é", "", "*"])
+NUMBERS = st.integers(-(2**53), 2**53) | st.just(0.25)
+SCALARS = st.none() | st.booleans() | NUMBERS | st.text(max_size=4)
 VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner), max_leaves=5
 )
@@ -211,7 +213,8 @@ def test_inferred_ingest_keeps_every_field_of_the_latest_fetches(spark, folder):
         WITH {RESPONSES}
         SELECT 'raw_' || endpoint, run_date, field, num_records, count(kind)
         FROM ({members_sql("loaded")}) JOIN (
-            FROM fetches WHERE succeeded QUALIFY run_date = max(run_date) OVER (PARTITION BY endpoint)
+            FROM fetches WHERE succeeded
+            QUALIFY run_date = max(run_date) OVER (PARTITION BY endpoint)
         ) USING (endpoint, run_date) GROUP BY ALL"""
     columns = stored.select("table_name", "run_date", "column_name", "num_records", "filled")
     assert bag(columns) == bag(sql_rows(folder, expected))

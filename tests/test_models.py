@@ -70,12 +70,13 @@ def test_segments_are_tight_and_settled(spark, sample):
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.98
-    assert ((points - means[segment]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    around_one_mean = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segment]) ** 2).sum() <= 0.4 * around_one_mean
 
 
 @pytest.mark.parametrize("distinct_points", [0, 1, 3, 5, 6])
 def test_few_distinct_users_fill_as_many_segments_as_they_can(spark, distinct_points):
-    rows = [(10 * n + twin,) for n in range(distinct_points) for twin in (0, 1) for _ in range(n + 1)]
+    rows = [(user,) for user in range(2 * distinct_points) for _ in range(user // 2 + 1)]
     users = user_segments({"rows": frame(spark, "user_id bigint", rows)}).collect()
     assert {row.segment for row in users} == set(range(min(5, distinct_points)))
 

@@ -99,7 +99,7 @@ def test_a_preview_is_a_markdown_table_whatever_the_text(spark):
 
 def test_sql_sees_its_inputs_and_leaves_the_session_as_it_was(spark):
     spark.range(1).createOrReplaceTempView("numbers")
-    query = "WITH big AS (SELECT * FROM numbers WHERE id > :low) SELECT count(*) FROM big; -- done\n"
+    query = "WITH big AS (SELECT * FROM numbers WHERE id > :low) SELECT count(*) FROM big; -- end\n"
     assert run_sql(spark, query, {"numbers": spark.range(9)}, {"low": 3}).first()[0] == 5
     assert [table.name for table in spark.catalog.listTables()] == ["numbers"]
     assert spark.table("numbers").count() == 1
@@ -114,7 +114,7 @@ def test_sql_parameters_are_only_ever_values(spark, attack):
     assert bag(found) == bag([(attack,)])
 
 
-@pytest.mark.parametrize("query", ["DROP VIEW t", "SELEC 1", "SELECT missing FROM t", "TABLE other"])
+@pytest.mark.parametrize("query", ["DROP VIEW t", "SELEC 1", "SELECT x FROM t", "TABLE other"])
 def test_sql_that_is_not_a_valid_query_fails_at_once(spark, query):
     with pytest.raises(AnalysisException):
         run_sql(spark, query, {"t": spark.range(1)})

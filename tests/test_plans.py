@@ -32,7 +32,10 @@ def explain(spark, capsys):
         rows.explain()
         return capsys.readouterr().out
 
-    large = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    large = {
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, large):
         yield plan
 
@@ -55,7 +58,9 @@ def test_the_activity_mart_is_one_narrow_shuffle(spark, sample, explain):
     assert "title" not in plan and "body" not in plan
 
 
-@pytest.mark.parametrize("job", [feeds.json_to_table, feeds.json_columns_to_table, feeds.check_columns])
+@pytest.mark.parametrize(
+    "job", [feeds.json_to_table, feeds.json_columns_to_table, feeds.check_columns]
+)
 def test_bodies_are_parsed_once_and_other_endpoints_are_not_read(spark, sample, explain, job):
     plan = explain(job(spark, sample))
     assert plan.count("from_json") == 1
@@ -68,7 +73,8 @@ def test_checks_on_fetches_shuffle_no_bodies(spark, sample, explain):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, sample, explain):
-    assert re.search("WindowGroupLimit.*Partial", explain(marts.top_albums_per_owner(spark, sample)))
+    plan = explain(marts.top_albums_per_owner(spark, sample))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_dated_table_is_pruned_by_date(spark, warehouse, explain):

@@ -3,9 +3,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from feedmill.quality.alerts import ratio_change_alert
+from feedmill.quality.checks import Columns, NullSpike, RowCount, Total, run_checks
 from feedmill.quality.feeds import check_null_spike
 from feedmill.quality.keys import reconcile_totals
-from feedmill.quality.report import Columns, NullSpike, RowCount, Total, run_checks, summarize
+from feedmill.quality.report import summarize
 from tests.awkward import day, frame, response, response_log
 from tests.compare import bag
 

@@ -25,7 +25,11 @@ FEEDS = parse_config(
         "assets": {
             "todos": fetch("todos", schema="id bigint"),
             "notes": fetch("notes", schema="text string"),
-            "merged": {"depends_on": ["todos", "notes"], "description": "Both", "preview_order": "id"},
+            "merged": {
+                "depends_on": ["todos", "notes"],
+                "description": "Both",
+                "preview_order": "id",
+            },
         }
     },
     "feeds",
@@ -167,8 +171,9 @@ def test_catching_up_runs_each_day_once_and_exports_the_result(warehouse, log):
 def test_a_missing_source_or_bad_sql_fails_before_any_write(warehouse, log, tmp_path):
     (tmp_path / "bad.sql").write_text("SELECT no_such_column FROM todos")
     bad_sql = {"sources": "todos", "assets": {"t": {"depends_on": "todos", "sql_file": "bad.sql"}}}
+    jobs = [FEEDS, parse_config(bad_sql, "sql", tmp_path)]
     with pytest.raises(ConfigError, match="'t'.*no_such_column"):
-        Refresh(warehouse, [FEEDS, parse_config(bad_sql, "sql", tmp_path)], responses=log).run(day(1))
+        Refresh(warehouse, jobs, responses=log).run(day(1))
     with pytest.raises(TableNotFoundError, match="'notes'"):
         Refresh(warehouse, [FEEDS, MARTS], ["todos", "mart"], responses=log).run(day(1))
     assert not Path(warehouse.root).exists()

@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from feedmill.queries import changes, checks, feeds, marts, refreshes, streams, tables
+from feedmill.session import JobPool
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -29,9 +30,24 @@ JOBS_WITH_LARGE_JOINS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty):
+    """Run the selected comparisons a few at a time, as one small job leaves most cores idle."""
+    folders = {"sample": sample, "awkward": awkward, "empty": empty}
+
+    def compare(job, data):
+        assert_matches_sql(job(spark.newSession(), folders[data]), folders[data], STATEMENTS[job])
+
+    cases = [t.callspec.params for t in request.session.items if "comparisons" in t.fixturenames]
+    pool = JobPool(spark, max_workers=5)
+    yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, folder, job):
-    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job_matches_its_statement(comparisons, data, job):
+    comparisons[job, data].result()
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -16,14 +16,15 @@ def test_columns_follow_first_appearance_and_repeats_stay(spark):
     a = frame(spark, "z int, `a.b` string", [(1, "x"), (1, "x")])
     b = frame(spark, "m boolean, z int", [(True, 1), (None, None)])
     stacked = stack({"a": a, "b": b}, "source")
-    assert stacked.dtypes == [("z", "int"), ("a.b", "string"), ("m", "boolean"), ("source", "string")]
+    assert stacked.schema.simpleString() == "struct<z:int,a.b:string,m:boolean,source:string>"
     assert bag(stacked) == bag(
         [(1, "x", None, "a"), (1, "x", None, "a"), (1, None, True, "b"), (None, None, None, "b")]
     )
 
 
 def test_conflicts_become_text_without_changing_a_value(spark):
-    inputs = [("bigint", BIG), ("double", 0.5), ("string", "007"), ("boolean", True), ("array<int>", [1])]
+    inputs = [("bigint", BIG), ("double", 0.5), ("string", "007")]
+    inputs += [("boolean", True), ("array<int>", [1])]
     stacked = stack([frame(spark, f"v {kind}", [(value,), (None,)]) for kind, value in inputs])
     texts = [str(BIG), "0.5", "007", "true", "[1]", *[None] * 5]
     assert bag(stacked) == bag([(text,) for text in texts])
@@ -65,7 +66,9 @@ def test_structs_merge_by_field_name_at_any_depth(spark):
     )
 
 
-@pytest.mark.parametrize("schemas", [("id int", "ID int"), ("s struct<id: int>", "s struct<ID: int>")])
+@pytest.mark.parametrize(
+    "schemas", [("id int", "ID int"), ("s struct<id: int>", "s struct<ID: int>")]
+)
 def test_names_that_differ_only_in_case_are_never_merged(spark, schemas):
     inputs = [frame(spark, schema, []) for schema in schemas]
     with pytest.raises(ValueError, match="'id' and 'ID'"):

@@ -78,13 +78,14 @@ def test_a_crashed_stream_resumes_without_losing_or_doubling_rows(
     assert [version.notes["batch_id"] for version in warehouse.history(job.table)] == [0, 1, 2]
 
 
-def test_batches_are_counted_and_a_start_without_new_files_adds_nothing(warehouse, awkward, tmp_path):
+def test_batches_are_counted_and_an_idle_start_adds_nothing(warehouse, awkward, tmp_path):
     job = STREAMS["merged_feed"]
     for third in (0, 1):
         deliver(job, awkward, tmp_path, third)
         run(job, warehouse, tmp_path)
     run(job, warehouse, tmp_path)
-    sizes = [sum(pq.read_metadata(f).num_rows for f in tmp_path.glob(f"*/{n}.parquet")) for n in (0, 1)]
+    deliveries = [tmp_path.glob(f"*/{third}.parquet") for third in (0, 1)]
+    sizes = [sum(pq.read_metadata(file).num_rows for file in files) for files in deliveries]
     assert batch_log(warehouse, job.table) == dict(enumerate(sizes))
     assert warehouse.read(job.table).count() == sum(sizes)
 
@@ -99,7 +100,8 @@ def test_a_stream_does_not_take_over_a_table_it_has_no_checkpoint_for(warehouse,
 
 def test_only_a_higher_attempt_changes_a_page(spark, warehouse, tmp_path):
     def land(ids, attempt, status=200):
-        answer = response([{"id": n} for n in ids], endpoint="comments", attempt=attempt, status=status)
+        records = [{"id": number} for number in ids]
+        answer = response(records, endpoint="comments", attempt=attempt, status=status)
         log = response_log(spark, answer, answer).coalesce(1)
         log.write.mode("append").parquet(str(tmp_path / "api_responses"))
         run(STREAMS["comments"], warehouse, tmp_path)

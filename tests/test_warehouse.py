@@ -63,7 +63,8 @@ def test_upserts_and_deletions_match_a_dictionary_through_compactions(spark, tmp
     expected = {key: [0, 0] for key in [None, *range(8)]}
     warehouse.replace("t", frame(spark, "k int, v int", [(k, 0) for k in expected] * 2))
     for step in range(1, 11):
-        changes = {key: [step] * chance.randrange(3) for key in chance.sample([None, *range(12)], 4)}
+        keys = chance.sample([None, *range(12)], 4)
+        changes = {key: [step] * chance.randrange(3) for key in keys}
         rows = [(k, v, False) for k, values in changes.items() for v in values]
         rows += [(k, None, True) for k, values in changes.items() if not values]
         version = warehouse.upsert("t", frame(spark, "k int, v int, _deleted boolean", rows), ["k"])
