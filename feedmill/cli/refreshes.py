@@ -20,7 +20,6 @@ from feedmill.plans.manifest import Manifest
 from feedmill.plans.refresh import Refresh
 from feedmill.sources.fetches import fetch_health
 from feedmill.sources.http import Client
-from feedmill.sources.json_pages import COLUMNS
 from feedmill.sources.landing import RESPONSE_LOG, land_feeds
 
 
@@ -81,7 +80,7 @@ def fetch(options: Namespace) -> int:
     day = options.run_date or datetime.now(UTC).date()
     client = Client(options.timeout, options.max_connections)
     landed = land_feeds(open_warehouse(options), feeds, day, client)
-    health = fetch_health(landed, [feed.endpoint for feed in feeds if feed.form == COLUMNS])
+    health = fetch_health(landed, {feed.endpoint: feed.form for feed in feeds})
     fetches = health.orderBy("endpoint").collect()
     for row in fetches:
         bad = f"{row.refused_pages} refused, {row.unreadable_pages} unreadable"

@@ -77,9 +77,11 @@ def load_with_quarantine(
         loaded = classified.where(usable).select(*_PLACE, "record.*")
         reason = F.col("outcome").alias("reason")
         rejected = classified.where(~usable).select(*_PLACE, reason, "json")
+        # Rejects are usually few, and would otherwise make a tiny file in every task.
+        outputs = {quarantine_of(table): rejected.hint("rebalance", "run_date"), table: loaded}
         staged = [
-            warehouse.stage_dates(quarantine_of(table), rejected, "run_date", days),
-            warehouse.stage_dates(table, loaded, "run_date", days),
+            warehouse.stage_dates(name, rows, "run_date", replacing=days)
+            for name, rows in outputs.items()
         ]
     finally:
         classified.unpersist()

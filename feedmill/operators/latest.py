@@ -15,8 +15,9 @@ def latest_per_key(
 ) -> DataFrame:
     """Keep, for each key, the row that is greatest by ``order_by``; null is less than any value.
 
-    The remaining columns break ties, so the order of the input never matters. Rows with a null in
-    their key are left out. ``count_as`` adds the number of rows that each key had.
+    The remaining columns break ties, so the order of the input never matters; none of them may be a
+    map or a variant. Rows with a null in their key are left out. ``count_as`` adds the number of
+    rows that each key had.
 
     This is an aggregation rather than a window: every task first reduces its own rows, so a key
     with very many copies costs no more than any other. It also works on streams.

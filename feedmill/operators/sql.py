@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.text import quoted
@@ -39,3 +40,12 @@ def run_sql(
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)
+
+
+def check_syntax(spark: SparkSession, query: str, parameters: Mapping[str, Any]) -> None:
+    """Fail if the text isn't a query at all. That much can be told without its inputs."""
+    try:
+        run_sql(spark, query, {}, parameters)
+    except AnalysisException as error:
+        if isinstance(error, ParseException):
+            raise

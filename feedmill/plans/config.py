@@ -18,8 +18,8 @@ import yaml
 from feedmill.functions.text import quoted
 from feedmill.plans.operations import OPERATIONS, Operation
 from feedmill.quality.checks import Check, parse_check
-from feedmill.sources.json_pages import FORMS, RECORDS
-from feedmill.sources.landing import Feed
+from feedmill.sources.json_pages import EITHER, FORMS, RECORDS
+from feedmill.sources.landing import PAGE_SLOT, Feed
 from feedmill.storage.warehouse import check_name
 
 ALL = "*"
@@ -201,26 +201,32 @@ def _table(
 
 def _fetched_table(settings: Mapping[str, Any], common: Mapping[str, Any]) -> FetchedTable:
     _check_keys(settings, _FETCH_KEYS)
-    url, form, schema = settings.get("url"), settings.get("form", RECORDS), settings.get("schema")
-    if not url or not isinstance(url, str):
-        raise ConfigError("it needs a url")
-    _check_known([form], FORMS, "a form")
+    feed, schema = _feed(settings, common["name"]), settings.get("schema")
     if isinstance(schema, Mapping):
         schema = ", ".join(f"{quoted(str(name))} {kind}" for name, kind in schema.items())
-    pages = settings.get("expected_pages", Feed.expected_pages)
-    if not isinstance(pages, int) or pages < 1:
-        raise ConfigError("expected_pages must be a positive number")
-    last_segment = urlsplit(url).path.rstrip("/").rpartition("/")[2]
     return FetchedTable(
         **common,
-        description=settings.get("description") or f"The records of {url}",
-        feed=Feed(settings.get("endpoint") or last_segment or common["name"], url, form, pages),
+        description=settings.get("description") or f"The records of {feed.url}",
+        feed=feed,
         schema=schema,
         keep_mixed=bool(settings.get("keep_mixed")),
         keep_position=bool(settings.get("keep_position")),
     )
 
 
+def _feed(settings: Mapping[str, Any], table: str) -> Feed:
+    url, pages = settings.get("url"), settings.get("expected_pages", Feed.expected_pages)
+    if not url or not isinstance(url, str):
+        raise ConfigError("it needs a url")
+    if not isinstance(pages, int) or pages < 1:
+        raise ConfigError("expected_pages must be a positive number")
+    # Among many pages of records, an object is far more likely an error message than data.
+    form = settings.get("form", RECORDS if PAGE_SLOT in url else EITHER)
+    _check_known([form], FORMS, "a form")
+    last_segment = urlsplit(url).path.rstrip("/").rpartition("/")[2]
+    return Feed(settings.get("endpoint") or last_segment or table, url, form, pages)
+
+
 def _schedule(settings: Any, tables: Collection[str]) -> Schedule:
     _check_keys(settings, {"name", "cron", "asset_selection"})
     if not settings.get("name"):

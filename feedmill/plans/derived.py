@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators.joins import HOT_KEY_ROWS_SETTING
-from feedmill.operators.sql import run_sql
+from feedmill.operators.sql import check_syntax, run_sql
 from feedmill.operators.stack import empty_table, stack
 from feedmill.plans.config import ConfigError, DerivedTable, FetchedTable, Table
 from feedmill.plans.fetched import parse_table
@@ -30,7 +30,8 @@ def plan_tables(
 ) -> dict[str, DataFrame]:
     """Plan the tables over inputs without rows, so that bad SQL or arguments show at once.
 
-    Tables that rest on inferred columns can't be planned ahead and are left out.
+    Tables that rest on inferred columns can't be planned ahead. They are left out, and only the
+    syntax of their SQL is checked.
     """
     shapes = {name: rows.limit(0) for name, rows in stored.items()}
     no_responses = local_frame(spark, [], SCHEMAS["api_responses"])
@@ -42,6 +43,8 @@ def plan_tables(
                         shapes[table.name] = parse_table(table, no_responses)
                 elif all(name in shapes for name in table.inputs):
                     shapes[table.name] = derive(spark, table, {n: shapes[n] for n in table.inputs})
+                elif table.sql is not None:
+                    check_syntax(spark, table.sql, table.args)
             except (PySparkException, LookupError, TypeError, ValueError) as error:
                 raise ConfigError(f"table {table.name!r}: {brief(error)}") from error
     return shapes

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.configs import shipped
+from feedmill.plans.refresh import Refresh
 from feedmill.sources.responses import of_endpoints
 from feedmill.sources.tables import load_table
 from feedmill.storage.scratch import scratch_folder
@@ -27,3 +29,19 @@ def load_responses(spark: SparkSession, folder: str, *endpoints: str) -> DataFra
 def load_record_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The response log of all endpoints that send arrays of records."""
     return load_responses(spark, folder).where(~F.col("endpoint").isin(COLUMN_FEEDS))
+
+
+def refresh_from_stored(spark: SparkSession, folder: str, *jobs: str) -> Warehouse:
+    """Run shipped jobs over the tables in ``folder``, and return the warehouse they filled."""
+    warehouse = scratch_warehouse(spark)
+    Refresh(warehouse, shipped(*jobs), source_folder=folder).run().raise_on_failure()
+    return warehouse
+
+
+def refresh_from_log(spark: SparkSession, folder: str, *jobs: str) -> Warehouse:
+    """Run shipped jobs for the last day on which all their fetches succeeded, if there is one."""
+    warehouse = scratch_warehouse(spark)
+    refresh = Refresh(warehouse, shipped(*jobs), responses=load_responses(spark, folder))
+    if manifest := refresh.run_latest():
+        manifest.raise_on_failure()
+    return warehouse

@@ -140,7 +140,8 @@ FROM ({members_sql("records")}) GROUP BY endpoint, field
 
 def fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many pages of each fetch were requested, retried, refused or unreadable."""
-    return fetches.fetch_health(load_responses(spark, sf_dir), COLUMN_FEEDS)
+    forms = dict.fromkeys(COLUMN_FEEDS, json_pages.COLUMNS)
+    return fetches.fetch_health(load_responses(spark, sf_dir), forms)
 
 
 FETCH_HEALTH_SQL = f"""

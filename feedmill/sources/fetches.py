@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,8 @@ from feedmill.functions.totals import sum_or_zero
 from feedmill.session import as_schema
 from feedmill.sources.json_pages import (
     BAD_STATUS,
-    COLUMNS,
     RECORDS,
+    judge_pages,
     parse_pages,
     raw_records,
     typed_record,
@@ -98,18 +98,12 @@ def daily_snapshots(
     return last.where(F.isnotnull("key")).select("run_date", "record.*")
 
 
-def fetch_health(responses: DataFrame, column_feeds: Sequence[str] = ()) -> DataFrame:
+def fetch_health(responses: DataFrame, forms: Mapping[str, str] | None = None) -> DataFrame:
     """Count each fetch's pages, requests, retries, refusals and unreadable bodies.
 
-    ``column_feeds`` names the endpoints that answer in columns; all others send records.
+    ``forms`` gives the form of the endpoints that don't send records.
     """
-    in_columns = F.col("endpoint").isin(list(column_feeds))
-    kept = [*PAGE, "attempt", "fetched_at", "problem"]
-    attempts = (
-        parse_pages(responses.where(~in_columns))
-        .select(kept)
-        .unionByName(parse_pages(responses.where(in_columns), form=COLUMNS).select(kept))
-    )
+    attempts = judge_pages(responses, forms or {}).select(*PAGE, "attempt", "fetched_at", "problem")
     pages = final_attempts(
         attempts,
         F.count_distinct("attempt").alias("requests"),

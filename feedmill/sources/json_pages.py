@@ -1,14 +1,14 @@
 """Turn the JSON bodies of logged responses into rows.
 
 A feed sends its pages in one of two forms. ``records`` is an array of objects, and ``columns`` is
-an object of equally long arrays. Field names match exactly, and where an object repeats a name its
-last value counts.
+an object of equally long arrays; ``either`` accepts both. Field names match exactly, and where an
+object repeats a name its last value counts.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 
 from feedmill.functions.json_values import coerced, typed
 from feedmill.session import as_schema
-from feedmill.sources.responses import PAGE, final_attempts, is_refused
+from feedmill.sources.responses import PAGE, final_attempts, is_refused, of_endpoints
 from feedmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RECORDS, COLUMNS = FORMS = ("records", "columns")
+RECORDS, COLUMNS, EITHER = FORMS = ("records", "columns", "either")
 
 BAD_STATUS, BAD_JSON, UNEQUAL_LENGTHS = "bad_status", "bad_json", "unequal_lengths"
 REJECTED_PAGES = "rejected_pages"
@@ -49,6 +49,10 @@ def parse_pages(
     """
     if form not in FORMS:
         raise ValueError(f"the form of a feed is one of {FORMS}, not {form!r}")
+    if form == EITHER:
+        is_object = F.col("body").rlike(r"^\s*\{").eqNullSafe(True)
+        in_records = parse_pages(responses.where(~is_object), fields, RECORDS)
+        return in_records.union(parse_pages(responses.where(is_object), fields, COLUMNS))
     # Without this, a name repeated in a nested object would spoil its page. Spark reads the
     # setting when the job runs, so it has to outlast this call.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -59,6 +63,16 @@ def parse_pages(
     return judged.select(*responses.columns, "problem", usable.alias("records"))
 
 
+def judge_pages(responses: DataFrame, forms: Mapping[str, str]) -> DataFrame:
+    """``parse_pages`` without fields for a log of several forms; by default they are records."""
+    special = {endpoint: form for endpoint, form in forms.items() if form != RECORDS}
+    judged = parse_pages(responses.where(~F.col("endpoint").isin(list(special))))
+    for form in sorted(set(special.values())):
+        endpoints = [endpoint for endpoint in special if special[endpoint] == form]
+        judged = judged.union(parse_pages(of_endpoints(responses, *endpoints), form=form))
+    return judged
+
+
 def raw_records(
     responses: DataFrame, fields: Sequence[str] | None, form: str = RECORDS
 ) -> DataFrame:

@@ -7,19 +7,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.sources.http import Client
-from feedmill.sources.json_pages import BAD_STATUS, RECORDS, parse_pages
+from feedmill.sources.json_pages import BAD_STATUS, RECORDS, judge_pages
 from feedmill.sources.responses import PAGE, of_endpoints
 from feedmill.storage.scratch import materialize
 from feedmill.storage.warehouse import Warehouse
 
 RESPONSE_LOG = "api_responses"
+PAGE_SLOT = "{page}"
 
-_PAGE_SLOT = "{page}"
 _EMPTY_PAGES_AT_END = 3
 
 
@@ -37,7 +38,7 @@ class Feed:
 
     @property
     def paged(self) -> bool:
-        return _PAGE_SLOT in self.url
+        return PAGE_SLOT in self.url
 
 
 def land_feeds(
@@ -58,69 +59,63 @@ def land_feeds(
     stopped run can't pass for a short but complete fetch. A feed that still goes on after
     ``max_pages`` pages is an error.
     """
-    spark = warehouse.spark
-    endpoints = [feed.endpoint for feed in feeds]
-    earlier = None
-    if warehouse.exists(RESPONSE_LOG):
-        earlier = of_endpoints(warehouse.read(RESPONSE_LOG), *endpoints, run_dates=[run_date])
+    forms = {feed.endpoint: feed.form for feed in feeds}
 
+    def logged() -> DataFrame:
+        return of_endpoints(warehouse.read(RESPONSE_LOG), *forms, run_dates=[run_date])
+
+    earlier = logged() if warehouse.exists(RESPONSE_LOG) else None
     reach = _first_reach(feeds, earlier)
-    wave = [_pages(spark, feed, 1, reach[feed.endpoint]) for feed in feeds]
-    retry = _is_transient() & (F.col("attempt") < max_attempts)
+    wave = [_pages(warehouse.spark, feed, 1, reach[feed]) for feed in feeds]
     answers = []
     while wave:
-        answered = materialize(client.request(reduce(DataFrame.union, wave)), "answers")
-        answers.append(answered)
-        judged = _judge(answered, feeds)
-        progress = judged.groupBy("endpoint").agg(
-            F.max(F.when(F.array_size("records") > 0, F.col("page_no"))).alias("last_filled"),
-            F.count_if(retry).alias("retries"),
-        )
-        progress = {row.endpoint: row for row in progress.collect()}
+        answers.append(materialize(client.request(reduce(DataFrame.union, wave)), "answers"))
+        retry = _is_transient() & (F.col("attempt") < max_attempts)
+        judged = judge_pages(answers[-1], forms).withColumn("retry", retry)
+        last_filled, any_retries = _progress(judged)
 
         wave = []
-        for feed in (feed for feed in feeds if feed.paged and feed.endpoint in progress):
-            last = reach[feed.endpoint]
-            last_filled = progress[feed.endpoint].last_filled
-            if last_filled and last_filled > last - _EMPTY_PAGES_AT_END:
+        for feed, last in list(reach.items()):
+            if feed.paged and last_filled.get(feed.endpoint, -inf) > last - _EMPTY_PAGES_AT_END:
                 if last >= max_pages:
                     raise ValueError(f"{feed.url} has not ended after {last} pages")
-                reach[feed.endpoint] = 2 * last
-                wave.append(_pages(spark, feed, last + 1, 2 * last))
-        if any(row.retries for row in progress.values()):
+                reach[feed] = 2 * last
+                wave.append(_pages(warehouse.spark, feed, last + 1, 2 * last))
+        if any_retries:
             time.sleep(retry_pause)
-            again = judged.where(retry).withColumn("attempt", F.col("attempt") + 1)
+            again = judged.where("retry").withColumn("attempt", F.col("attempt") + 1)
             wave.append(again.select("endpoint", "page_no", "url", "attempt"))
 
-    warehouse.append(RESPONSE_LOG, _as_log(reduce(DataFrame.union, answers), run_date, earlier))
-    return of_endpoints(warehouse.read(RESPONSE_LOG), *endpoints, run_dates=[run_date])
+    rows = _as_log(reduce(DataFrame.union, answers), run_date, earlier)
+    warehouse.publish(warehouse.stage_dates(RESPONSE_LOG, rows, "run_date"))
+    return logged()
 
 
-def _first_reach(feeds: Sequence[Feed], earlier: DataFrame | None) -> dict[str, int]:
+def _first_reach(feeds: Sequence[Feed], earlier: DataFrame | None) -> dict[Feed, int]:
     """The first wave's last page. A second fetch on one day must replace all pages of the first."""
-    reach = {feed.endpoint: feed.expected_pages if feed.paged else 1 for feed in feeds}
+    logged = {}
     if earlier is not None:
         logged = dict(earlier.groupBy("endpoint").agg(F.max("page_no")).collect())
-        for feed in (feed for feed in feeds if feed.paged):
-            reach[feed.endpoint] = max(reach[feed.endpoint], logged.get(feed.endpoint, 0))
-    return reach
+    return {
+        feed: max(feed.expected_pages, logged.get(feed.endpoint, 0)) if feed.paged else 1
+        for feed in feeds
+    }
 
 
 def _pages(spark: SparkSession, feed: Feed, first: int, last: int) -> DataFrame:
     return spark.range(first, last + 1).select(
         F.lit(feed.endpoint).alias("endpoint"),
         F.col("id").alias("page_no"),
-        F.replace(F.lit(feed.url), F.lit(_PAGE_SLOT), F.col("id").cast("string")).alias("url"),
+        F.replace(F.lit(feed.url), F.lit(PAGE_SLOT), F.col("id").cast("string")).alias("url"),
         F.lit(1).alias("attempt"),
     )
 
 
-def _judge(answered: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    def parse(form: str) -> DataFrame:
-        endpoints = [feed.endpoint for feed in feeds if feed.form == form]
-        return parse_pages(of_endpoints(answered, *endpoints), form=form)
-
-    return reduce(DataFrame.union, map(parse, sorted({feed.form for feed in feeds})))
+def _progress(judged: DataFrame) -> tuple[dict[str, int], bool]:
+    """A wave's last page with records for each endpoint, and whether any page needs a retry."""
+    last = F.max(F.when(F.array_size("records") > 0, F.col("page_no"))).alias("last")
+    feeds = judged.groupBy("endpoint").agg(last, F.bool_or("retry").alias("retry")).collect()
+    return {row.endpoint: row.last for row in feeds if row.last}, any(row.retry for row in feeds)
 
 
 def _is_transient() -> Column:
@@ -130,7 +125,10 @@ def _is_transient() -> Column:
 
 
 def _as_log(answers: DataFrame, run_date: date, earlier: DataFrame | None) -> DataFrame:
-    """Put answers in the log's form, numbering attempts after those the day already has."""
+    """Put answers in the log's form, numbering attempts after those the day already has.
+
+    Sorting them lets a reader of one endpoint skip the row groups of the others.
+    """
     answers = answers.withColumn("run_date", F.lit(run_date))
     if earlier is not None:
         before = earlier.groupBy(*PAGE).agg(F.max("attempt").alias("before"))
@@ -139,4 +137,4 @@ def _as_log(answers: DataFrame, run_date: date, earlier: DataFrame | None) -> Da
         )
     return answers.select(
         "page_no", "endpoint", "run_date", "attempt", "url", "fetched_at", "status", "body"
-    )
+    ).sortWithinPartitions("run_date", "endpoint", "page_no")

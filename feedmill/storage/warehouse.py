@@ -135,15 +135,15 @@ class Warehouse:
         return Version(name, number, schema, {folder: count}, folder, count, (), partition_by)
 
     def stage_dates(
-        self, name: str, rows: DataFrame, date_column: str, dates: Iterable[date]
+        self, name: str, rows: DataFrame, date_column: str, replacing: Iterable[date] = ()
     ) -> Version:
-        """Stage a version in which ``rows`` replace the given dates and all other dates stay."""
+        """Stage a table partitioned by date with ``rows`` added and the ``replacing`` days gone."""
         current = self.current(name)
         staged = self.stage(name, rows, date_column)
         _check_layout(current, staged)
         found = self.files.names(f"{self._data_path(name)}/{staged.written}")
         new = [part for part in found if part.startswith(f"{date_column}=")]
-        replaced = {*new, *(f"{date_column}={day}" for day in dates)}
+        replaced = {f"{date_column}={day}" for day in replacing}
         old = [f for f in (current.folders if current else ()) if f.split("/")[1] not in replaced]
         folders = dict.fromkeys([*old, *(f"{staged.written}/{part}" for part in new)])
         return dataclasses.replace(staged, folders=folders)

@@ -79,6 +79,6 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample, explain):
 
 def test_a_dated_table_is_pruned_by_date(spark, warehouse, explain):
     rows = frame(spark, "run_date date, v int", [(day(1), 1), (day(2), 2)])
-    warehouse.publish(warehouse.stage_dates("t", rows, "run_date", []))
+    warehouse.publish(warehouse.stage_dates("t", rows, "run_date"))
     plan = explain(warehouse.read("t").where(F.col("run_date") == day(2)))
     assert re.search(r"PartitionFilters: \[[^]]*2024-07-02", plan)

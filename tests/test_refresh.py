@@ -37,6 +37,7 @@ FEEDS = parse_config(
 MARTS = parse_config(
     {"sources": ["todos", "notes"], "assets": {"mart": {"depends_on": ["todos", "notes"]}}}, "marts"
 )
+ODD_NAMES = ["", "*", "a.b", "`", 'x, "y"', "position", "record", "_deleted", "_metadata"]
 
 
 @pytest.fixture
@@ -192,6 +193,40 @@ def test_columns_are_inferred_anew_and_case_matters(spark, warehouse):
         assert warehouse.read("copy").dtypes == [("title", "string"), ("Title", "bigint")]
 
 
+@pytest.mark.parametrize(
+    ("body", "columns", "rows"),
+    [
+        ({"b": [1, 2], "a": ["x", None]}, ["b", "a"], [(1, "x"), (2, None)]),
+        ([dict.fromkeys(ODD_NAMES, 1)], ODD_NAMES, [(1,) * len(ODD_NAMES)]),
+        ([{}, {}], [], [(), ()]),
+        ([], [], []),
+    ],
+    ids=["columns", "odd_names", "no_fields", "no_records"],
+)
+def test_whatever_a_single_url_sends_is_stored_and_stacked(spark, warehouse, body, columns, rows):
+    assets = {"todos": fetch("todos"), "none": {}, "both": {"depends_on": ["none", "todos"]}}
+    config, log = parse_config({"assets": assets}, "job"), response_log(spark, response(body))
+    manifest = Refresh(warehouse, [config], responses=log).run(day(1))
+    entry = manifest.raise_on_failure().entries["both"]
+    assert (entry.num_records, entry.num_columns) == (len(rows), len(columns))
+    assert warehouse.read("both").columns == columns
+    assert bag(warehouse.read("both")) == bag(rows)
+
+
+def test_sql_over_inferred_columns_has_its_syntax_checked_first(warehouse, log, tmp_path):
+    def run(query):
+        (tmp_path / "q.sql").write_text(query)
+        assets = {"todos": fetch("todos"), "t": {"depends_on": "todos", "sql_file": "q.sql"}}
+        config = parse_config({"assets": assets}, "job", tmp_path)
+        return Refresh(warehouse, [config], responses=log).run(day(1))
+
+    with pytest.raises(ConfigError, match="SYNTAX"):
+        run("SELECT id FROM todos WHERE (")
+    assert not Path(warehouse.root).exists()
+    run("SELECT sum(id) AS total FROM todos;").raise_on_failure()
+    assert bag(exported(warehouse, "t")) == bag([(2,)])
+
+
 def test_a_version_that_fails_its_checks_is_not_published(spark, warehouse):
     loads = [[{"id": 1}] * 9 + [{}], [{"id": 2}] * 8 + [{}] * 2, [{"id": 3}, {}], []]
     log = response_log(spark, *(response(body, on=n) for n, body in enumerate(loads, 1)))

@@ -6,13 +6,13 @@ import inspect
 
 import pytest
 
-from feedmill.queries import changes, checks, feeds, marts, refreshes, streams, tables
+from feedmill.queries import changes, checks, daily, feeds, marts, refreshes, streams, tables
 from feedmill.session import JobPool
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
     job: getattr(module, f"{name.upper()}_SQL")
-    for module in (tables, marts, feeds, checks, changes, refreshes, streams)
+    for module in (tables, marts, feeds, checks, changes, daily, refreshes, streams)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
 } | {refreshes.sql_transform: refreshes.MONTHLY_REVENUE_SQL}
@@ -57,8 +57,8 @@ def test_splitting_hot_keys_changes_no_result(spark, awkward, job):
 
 
 def test_manifest_of_the_inferred_refresh(spark, folder):
-    manifest = refreshes.refresh_tables(spark, folder)
+    manifest = daily.refresh_tables(spark, folder)
     sizes = manifest.drop("description", "csv_path")
-    assert_matches_sql(sizes, folder, refreshes.REFRESH_TABLES_SIZES_SQL)
+    assert_matches_sql(sizes, folder, daily.REFRESH_TABLES_SIZES_SQL)
     for entry in manifest.collect():
         assert entry.description and entry.csv_path.endswith(f"/{entry.table_name}.csv")
