@@ -6,13 +6,15 @@ from argparse import Namespace
 
 from feedmill.cli.common import add_command, open_warehouse
 from feedmill.operators.metadata import markdown_preview
+from feedmill.quality.exports import check_exports
 from feedmill.quality.report import quality_report, summary_path
 from feedmill.session import case_sensitive
-from feedmill.storage.exports import replaced_exports
+from feedmill.storage.exports import export_path, replaced_exports
 
 
 def add_commands(commands) -> None:
     add_command(commands, check, sources=True).add_argument("checks", help="a YAML file of checks")
+    add_command(commands, verify)
     add_command(commands, show).add_argument("table", nargs="?")
     add_command(commands, expired)
 
@@ -25,6 +27,20 @@ def check(options: Namespace) -> int:
     return 0 if report.where("NOT passed").isEmpty() else 1
 
 
+def verify(options: Namespace) -> int:
+    """Read the CSV exports back and compare them with their tables."""
+    warehouse = open_warehouse(options)
+    folder = warehouse.export_folder
+    names = [n for n in warehouse.table_names() if warehouse.files.exists(export_path(folder, n))]
+    with case_sensitive(warehouse.spark):
+        tables = {name: warehouse.read(name) for name in names}
+        tables = {name: table for name, table in tables.items() if table.columns}
+        report = sorted(check_exports(tables, folder).collect()) if tables else []
+    for name, stored, exported, passed in report:
+        print(f"{name}: {'same' if passed else 'DIFFERENT'}, {stored} stored, {exported} exported")
+    return 0 if all(row.passed for row in report) else 1
+
+
 def show(options: Namespace) -> int:
     """Preview a stored table, or list all of them."""
     warehouse = open_warehouse(options)

@@ -26,6 +26,16 @@ _KIND_OF_TYPE = {
     "AR": ARRAY,
 }
 
+# The kinds that columns are read from; the first match counts, and all other types take text.
+_ACCEPTED = (
+    (T.IntegralType, INTEGER),
+    (T.NumericType, INTEGER | FRACTION),
+    (T.BooleanType, BOOLEAN),
+    ((T.StructType, T.MapType), OBJECT),
+    (T.ArrayType, ARRAY),
+    (T.VariantType, INTEGER | FRACTION | BOOLEAN | TEXT | OBJECT | ARRAY),
+)
+
 _COLUMN_TYPES = {
     INTEGER: "bigint",
     FRACTION: "double",
@@ -65,14 +75,10 @@ def is_filled(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def _accepted_kinds(data_type: T.DataType) -> int:
-    if isinstance(data_type, T.IntegralType):
-        return INTEGER
-    if isinstance(data_type, T.NumericType):
-        return INTEGER | FRACTION
-    if isinstance(data_type, T.BooleanType):
-        return BOOLEAN
-    return TEXT
+def fits(value: Column, data_type: T.DataType) -> Column:
+    """Whether a value has the JSON type that a column of ``data_type`` is read from."""
+    accepted = next((kinds for types, kinds in _ACCEPTED if isinstance(data_type, types)), TEXT)
+    return type_code(value).isin([code for code, bit in _KIND_OF_TYPE.items() if bit & accepted])
 
 
 def typed(value: Column, data_type: T.DataType) -> Column:
@@ -93,9 +99,7 @@ def typed(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.MapType):
         items = value.try_cast(T.MapType(T.StringType(), variant))
         return F.transform_values(items, lambda _, item: typed(item, data_type.valueType))
-    accepted = _accepted_kinds(data_type)
-    codes = [code for code, bit in _KIND_OF_TYPE.items() if bit & accepted]
-    return F.when(type_code(value).isin(codes), value.try_cast(data_type))
+    return F.when(fits(value, data_type), value.try_cast(data_type))
 
 
 def coerced(value: Column, data_type: T.DataType) -> Column:

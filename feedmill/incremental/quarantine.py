@@ -40,11 +40,13 @@ def classify_records(responses: DataFrame, schema: T.StructType | str, key: str)
     texts = F.from_json("body", "array<string>").alias("texts")
     items = (
         parse_pages(answers, schema.names)
+        # This comes before the explode, or a page's whole body would be copied for every record.
+        .withColumn("bad_body", F.when(problem.isNotNull(), F.col("body")))
         .select(
             "run_date",
             "page_no",
             problem,
-            F.when(problem.isNotNull(), F.col("body")).alias("bad_body"),
+            "bad_body",
             F.posexplode_outer(F.arrays_zip("records", texts)).alias("position", "item"),
         )
         .where(problem.isNotNull() | F.col("position").isNotNull())

@@ -1,4 +1,4 @@
-"""Checks that compare each succeeding fetch of a feed with the one before it.
+"""Checks that hold each fetch of a feed against what is expected of it or came before it.
 
 The bodies are reduced to one row of figures per fetch first, so every window here holds one row
 per day of a single feed.
@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedmill.functions.json_values import fits, is_filled
 from feedmill.functions.ratios import (
     Threshold,
     moved_more_than,
@@ -21,8 +23,11 @@ from feedmill.functions.ratios import (
     share_or_zero,
 )
 from feedmill.operators.snapshots import diff_snapshots
+from feedmill.operators.stack import stack
+from feedmill.session import as_schema
 from feedmill.sources.fetches import summarize_fetches
 from feedmill.sources.json_inference import profile_fields
+from feedmill.sources.json_pages import raw_records
 from feedmill.sources.responses import FETCH, of_endpoints
 
 FieldsByEndpoint = Mapping[str, Sequence[str]]
@@ -91,6 +96,30 @@ def check_null_spike(
     )
 
 
+def check_field_types(responses: DataFrame, schemas: Mapping[str, T.StructType | str]) -> DataFrame:
+    """Count the values that loading with a declared schema turns into null for their JSON type.
+
+    ``schemas`` gives each endpoint's declared columns. There is one row for each of them and each
+    fetch with usable records: the number of values ``filled`` and how many are ``wrongly_typed``.
+    """
+
+    def counts(field: T.StructField) -> Column:
+        value = F.col("record")[field.name]
+        return F.struct(
+            F.lit(field.name).alias("field"),
+            F.count_if(is_filled(value)).alias("filled"),
+            F.count_if(is_filled(value) & ~fits(value, field.dataType)).alias("wrongly_typed"),
+        )
+
+    def check(endpoint: str, schema: T.StructType) -> DataFrame:
+        records = raw_records(of_endpoints(responses, endpoint), schema.names)
+        return records.groupBy(*FETCH).agg(F.array(*map(counts, schema)).alias("fields"))
+
+    fetches = stack([check(endpoint, as_schema(schema)) for endpoint, schema in schemas.items()])
+    report = fetches.select(*FETCH, F.inline("fields"))
+    return report.withColumn("passed", F.col("wrongly_typed") == 0)
+
+
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """The fields that were added, removed or retyped between fetches that have records."""
     loads = summarize_fetches(responses).where(F.col("succeeded") & (F.col("num_records") > 0))

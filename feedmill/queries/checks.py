@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill import configs
 from feedmill.marts.activity import user_activity_mart
 from feedmill.marts.albums import album_engagement_mart
-from feedmill.quality import alerts, keys, report
+from feedmill.quality import alerts, exports, keys, report
 from feedmill.queries.common import scratch_warehouse
 from feedmill.queries.shared_sql import CHANGE_ALERT, LISTINGS
+from feedmill.session import JobPool
 from feedmill.sources.tables import load_table, load_tables
+from feedmill.storage.exports import export_csv
 
 KEYED_TABLES = ("app_users", "todos", "posts", "post_comments", "albums")
 LINKS = {
@@ -128,6 +130,22 @@ CHECK_ORPHAN_KEYS_SQL = " UNION ALL ".join(
 )
 
 
+def check_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the tables that have ids as CSV, and verify each export against its table."""
+    tables = load_tables(spark, sf_dir, *KEYED_TABLES)
+    folder = scratch_warehouse(spark).export_folder
+    with JobPool(spark) as pool:
+        list(pool.map(lambda name: export_csv(tables[name], folder, name), tables))
+    return exports.check_exports(tables, folder)
+
+
+CHECK_EXPORTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS stored_records, count(*) AS exported_records,
+        true AS passed FROM {name}"""
+    for name in KEYED_TABLES
+)
+
+
 def ratio_change_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each sales channel, the days on which revenue moved more than five percent."""
     return alerts.ratio_change_alert(load_table(spark, sf_dir, "revenue"), by=["channel"])

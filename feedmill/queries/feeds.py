@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.configs import shipped
+from feedmill.plans.config import FetchedTable, select_tables
 from feedmill.quality import feeds
 from feedmill.queries.common import (
     COLUMN_FEEDS,
@@ -92,13 +94,14 @@ def json_columns_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 JSON_COLUMNS_TO_TABLE_SQL = f"""
 WITH {RESPONSES}
-SELECT run_date, page_no, position,
-    {typed_sql("doc -> 'period' -> position", "VARCHAR")} AS period,
-    {typed_sql("doc -> 'amount' -> position", "DOUBLE")} AS amount,
-    {typed_sql("doc -> 'user_id' -> position", "BIGINT")} AS user_id,
-    {typed_sql("doc -> 'channel' -> position", "VARCHAR")} AS channel
+SELECT run_date, page_no, position, {typed_sql("period", "VARCHAR")} AS period,
+    {typed_sql("amount", "DOUBLE")} AS amount, {typed_sql("user_id", "BIGINT")} AS user_id,
+    {typed_sql("channel", "VARCHAR")} AS channel
 FROM (
-    SELECT *, unnest(range(json_array_length(doc, '$.*')[1]::BIGINT))::INT AS position
+    SELECT run_date, page_no,
+        unnest(range(json_array_length(doc, '$.*')[1]::BIGINT))::INT AS position,
+        unnest(doc -> '$.period[*]') AS period, unnest(doc -> '$.amount[*]') AS amount,
+        unnest(doc -> '$.user_id[*]') AS user_id, unnest(doc -> '$.channel[*]') AS channel
     FROM answers WHERE endpoint = 'revenue' AND usable
 )
 """
@@ -216,6 +219,35 @@ FROM paired
 """
 
 
+def check_field_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many values the daily jobs' declared schemas lose to a wrong JSON type in each fetch."""
+    tables = select_tables(shipped("activity_typed", "albums_typed"))
+    schemas = {t.feed.endpoint: t.schema for t in tables if isinstance(t, FetchedTable)}
+    return feeds.check_field_types(load_responses(spark, sf_dir), schemas)
+
+
+_DECLARED_FIELDS = {
+    "todos": ["id", "user_id", "title", "completed", "updated_at"],
+    "comments": ["id", "user_id", "post_id", "body", "updated_at"],
+    "albums": ["id", "user_id", "title", "updated_at"],
+    "photos": ["album_id", "url", "size_kb", "updated_at"],
+}
+
+CHECK_FIELD_TYPES_SQL = f"""
+WITH {RESPONSES}, {_wanted_sql(_DECLARED_FIELDS)}
+SELECT endpoint, run_date, field, count(kind) AS filled,
+    count(*) FILTER (NOT CASE
+        WHEN field LIKE '%id' THEN kind = 'BIGINT'
+        WHEN field = 'size_kb' THEN kind IN ('BIGINT', 'DOUBLE')
+        WHEN field = 'completed' THEN kind = 'BOOLEAN'
+        ELSE kind = 'VARCHAR' END) AS wrongly_typed,
+    wrongly_typed = 0 AS passed
+FROM (SELECT DISTINCT endpoint, run_date FROM records) JOIN wanted USING (endpoint)
+LEFT JOIN ({members_sql("records")}) USING (endpoint, run_date, field)
+GROUP BY endpoint, run_date, field
+"""
+
+
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields that appeared, vanished or changed type from one fetch to the next."""
     return feeds.schema_drift_report(load_record_feeds(spark, sf_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -86,8 +87,7 @@ def land_feeds(
             again = judged.where("retry").withColumn("attempt", F.col("attempt") + 1)
             wave.append(again.select("endpoint", "page_no", "url", "attempt"))
 
-    rows = _as_log(reduce(DataFrame.union, answers), run_date, earlier)
-    warehouse.publish(warehouse.stage_dates(RESPONSE_LOG, rows, "run_date"))
+    _add_to_log(warehouse, _as_log(reduce(DataFrame.union, answers), run_date, earlier))
     return logged()
 
 
@@ -138,3 +138,11 @@ def _as_log(answers: DataFrame, run_date: date, earlier: DataFrame | None) -> Da
     return answers.select(
         "page_no", "endpoint", "run_date", "attempt", "url", "fetched_at", "status", "body"
     ).sortWithinPartitions("run_date", "endpoint", "page_no")
+
+
+def _add_to_log(warehouse: Warehouse, responses: DataFrame) -> None:
+    """All jobs share the log, so a write that another one has overtaken is made again."""
+    while True:
+        with suppress(FileExistsError):
+            warehouse.publish(warehouse.stage_dates(RESPONSE_LOG, responses, "run_date"))
+            return

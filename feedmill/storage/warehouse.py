@@ -138,13 +138,11 @@ class Warehouse:
         self, name: str, rows: DataFrame, date_column: str, replacing: Iterable[date] = ()
     ) -> Version:
         """Stage a table partitioned by date with ``rows`` added and the ``replacing`` days gone."""
-        current = self.current(name)
         staged = self.stage(name, rows, date_column)
-        _check_layout(current, staged)
         found = self.files.names(f"{self._data_path(name)}/{staged.written}")
         new = [part for part in found if part.startswith(f"{date_column}=")]
         replaced = {f"{date_column}={day}" for day in replacing}
-        old = [f for f in (current.folders if current else ()) if f.split("/")[1] not in replaced]
+        old = [path for path in self._folders_under(staged) if path.split("/")[1] not in replaced]
         folders = dict.fromkeys([*old, *(f"{staged.written}/{part}" for part in new)])
         return dataclasses.replace(staged, folders=folders)
 
@@ -185,16 +183,22 @@ class Warehouse:
         ]
 
     def _stage_on_top(self, name: str, rows: DataFrame, key: Sequence[str]) -> Version:
-        current = self.current(name)
         staged = self.stage(name, rows)
         if key:
             schema = T.StructType([f for f in staged.schema if f.name != DELETED])
             staged = dataclasses.replace(staged, schema=schema, key=list(key))
-        _check_layout(current, staged)
-        folders = {**(current.folders if current else {}), **staged.folders}
+        folders = {**self._folders_under(staged), **staged.folders}
         staged = dataclasses.replace(staged, folders={f: n for f, n in folders.items() if n})
         return self._compact(staged) if len(staged.folders) > self._max_folders else staged
 
+    def _folders_under(self, staged: Version) -> dict[str, int | None]:
+        """The folders of the version that a staged one follows and builds on."""
+        if staged.number == 1:
+            return {}
+        previous = self.version(staged.table, staged.number - 1)
+        _check_layout(previous, staged)
+        return previous.folders
+
     def _compact(self, version: Version) -> Version:
         """Rewrite the newest folders as one, leaving alone any older one that outweighs them.
 

@@ -30,6 +30,8 @@ def test_refresh_show_and_expire(feedmill, sample):
     assert code == 0 and printed.count(": refreshed") == 1
     expired = feedmill("expired")[1].splitlines()
     assert len(expired) == 2 and all("final_analytics" in p and Path(p).exists() for p in expired)
+    code, printed = feedmill("verify")
+    assert code == 0 and printed.count(": same") == 4
     assert "merged_data" in feedmill("show")[1].split()
     assert feedmill("show", "merged_data")[1].startswith("|  | id | user_id | title |")
 

@@ -145,6 +145,19 @@ def test_a_second_fetch_on_one_day_replaces_all_pages_of_the_first(warehouse, tm
         assert summarize_fetches(log).first().num_records == size
 
 
+def test_two_jobs_that_land_at_the_same_time_both_reach_the_log(spark, warehouse, tmp_path):
+    client = Service(tmp_path, lambda *_: (200, "[{}]")).client
+
+    class Overtaken(Warehouse):
+        def publish(self, version, notes=None):
+            if version.number == 1:
+                land_feeds(warehouse, [Feed("albums", "albums")], day(1), client)
+            return super().publish(version, notes)
+
+    land_feeds(Overtaken(spark, warehouse.root), [Feed("todos", "todos")], day(1), client)
+    assert bag(warehouse.read(RESPONSE_LOG).select("endpoint")) == bag([("albums",), ("todos",)])
+
+
 def test_a_feed_without_an_end_is_an_error_and_is_not_logged(warehouse, tmp_path):
     service = Service(tmp_path, lambda *_: (200, "[{}]"))
     with pytest.raises(ValueError, match="has not ended"):

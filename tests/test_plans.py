@@ -7,8 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.incremental.quarantine import classify_records
 from feedmill.queries import checks, estimates, feeds, marts, tables
+from feedmill.queries.common import load_responses
 from feedmill.session import session_settings
+from feedmill.sources.json_pages import read_records
 from tests.awkward import day, frame
 
 AGGREGATING_JOBS = [
@@ -67,6 +70,13 @@ def test_bodies_are_parsed_once_and_other_endpoints_are_not_read(spark, sample,
     assert re.search(r"PushedFilters: \[.*(EqualTo|In)\(endpoint", plan)
 
 
+def test_a_long_page_is_not_carried_along_with_each_of_its_records(spark, sample, explain):
+    responses = load_responses(spark, sample, "todos")
+    for rows in (read_records(responses, "id int"), classify_records(responses, "id int", "id")):
+        (carried,) = re.findall(r"Generate .*, \[(run_date|endpoint)(.*?)\]", explain(rows))
+        assert not re.search(r"\b(body|records)#", carried[1])
+
+
 def test_checks_on_fetches_shuffle_no_bodies(spark, sample, explain):
     above_first_shuffle, _, _ = explain(feeds.check_row_count(spark, sample)).rpartition("Exchange")
     assert "body" not in above_first_shuffle

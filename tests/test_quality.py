@@ -4,9 +4,11 @@ from decimal import Decimal
 
 from feedmill.quality.alerts import ratio_change_alert
 from feedmill.quality.checks import Columns, NullSpike, RowCount, Total, run_checks
+from feedmill.quality.exports import check_exports
 from feedmill.quality.feeds import check_null_spike
 from feedmill.quality.keys import reconcile_totals
 from feedmill.quality.report import summarize
+from feedmill.storage.exports import export_csv
 from tests.awkward import day, frame, response, response_log
 from tests.compare import bag
 
@@ -68,3 +70,25 @@ def test_every_check_can_pass_and_fail_and_none_stops_the_others(spark):
     summary = summarize(results)
     assert "FAILED: 8 of 12 checks" in summary
     assert "**Failed**: empty: the number of rows should be at least 1, but it is 0." in summary
+
+
+def test_a_stale_export_fails_even_with_the_right_number_of_rows(spark, tmp_path):
+    def table(*rows):
+        return frame(spark, "id int, text string", rows)
+
+    tables = {
+        "reordered": table((2, ""), (1, "a"), (1, "a")),
+        "other_copies": table((1, "a"), (2, ""), (2, "")),
+        "edited": table((1, "a"), (1, "a "), (2, "")),
+        "emptied": table(),
+    }
+    for name in tables:
+        export_csv(table((1, "a"), (1, "a"), (2, "")), str(tmp_path), name)
+    assert bag(check_exports(tables, str(tmp_path))) == bag(
+        [
+            ("reordered", 3, 3, True),
+            ("other_copies", 3, 3, False),
+            ("edited", 3, 3, False),
+            ("emptied", 0, 3, False),
+        ]
+    )
