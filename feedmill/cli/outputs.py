@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from argparse import Namespace
 
+from yaml import YAMLError
+
 from feedmill.cli.common import add_command, open_warehouse
 from feedmill.operators.metadata import markdown_preview
+from feedmill.plans.config import ConfigError
 from feedmill.quality.exports import check_exports
-from feedmill.quality.report import quality_report, summary_path
+from feedmill.quality.report import load_suite, quality_report, summary_path
 from feedmill.session import case_sensitive
 from feedmill.storage.exports import export_path, replaced_exports
 
@@ -21,8 +24,12 @@ def add_commands(commands) -> None:
 
 def check(options: Namespace) -> int:
     """Run a file of quality checks on the latest stored tables."""
+    try:
+        suite = load_suite(options.checks)
+    except (OSError, ValueError, YAMLError) as error:
+        raise ConfigError(f"{options.checks}: {error}") from error
     warehouse = open_warehouse(options)
-    report = quality_report(warehouse, options.checks, options.sources)
+    report = quality_report(warehouse, suite, options.sources)
     print(warehouse.files.read_text(summary_path(warehouse)), end="")
     return 0 if report.where("NOT passed").isEmpty() else 1
 

@@ -14,7 +14,7 @@ from feedmill.operators.joins import probe_join, salted_join
 from feedmill.storage.scratch import materialize
 from feedmill.storage.warehouse import DELETED, Warehouse
 
-MART = "user_activity_mart"
+MART = "user_activity_counts"
 AS_OF = "todos_version"
 
 

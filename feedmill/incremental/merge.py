@@ -36,7 +36,8 @@ def merge_fetched(
 
     Records are read from all usable pages of one endpoint, with the table's own types. Rows whose
     key wasn't fetched stay. ``action`` tells how a row stands to the table as it was started, so
-    merging the same pages again, for example after a stop, changes nothing.
+    merging the same pages again, for example after a stop, changes nothing. A later call always
+    wins over an earlier one, so days that are merged separately must be merged in order.
     """
     stored = warehouse.read(table)
     last = materialize(last_records(responses, stored.drop(ACTION).schema, key), "merge")

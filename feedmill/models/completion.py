@@ -8,7 +8,7 @@ table: how much more often each completes than the titles suggest, shrunk toward
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_PRIOR, _OWNER_PRIOR = 8.0, 1.5
 
 
-def train_completion_model(todos: DataFrame, warehouse: Warehouse, max_passes: int = 25) -> None:
+def train_completion_model(todos: DataFrame, warehouse: Warehouse, max_passes: int = 12) -> None:
     """Learn from the todos whose state is known, and publish the model for later scoring."""
     label = F.col("completed").cast("double").alias("label")
     known = _with_words(todos.where(F.col("completed").isNotNull()))
@@ -39,7 +39,7 @@ def train_completion_model(todos: DataFrame, warehouse: Warehouse, max_passes: i
                 .groupBy("user_id")
                 .agg((surprise / (weight + _OWNER_PRIOR)).alias("owner_effect"))
             )
-            warehouse.replace(MODEL, owners, {"word_model": words and path})
+            warehouse.replace(MODEL, owners, {"word_model": path if words else None})
     finally:
         examples.unpersist()
 
@@ -51,20 +51,18 @@ def score_todos(todos: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     model = warehouse.require(MODEL)
     path = model.notes["word_model"]
-    scored = _with_log_odds(_with_words(todos), path and LogisticRegressionModel.load(path))
-    scored = salted_join(
-        scored.select(*todos.columns, "_log_odds"),
-        warehouse.read_version(model),
-        "user_id",
-        "user_id",
-        "left",
-    )
+    words = LogisticRegressionModel.load(path) if path else None
+    by_title = _with_log_odds(_with_words(todos), words).select(*todos.columns, "_log_odds")
+    scored = salted_join(by_title, warehouse.read_version(model), "user_id", "user_id", "left")
     log_odds = F.col("_log_odds") + F.coalesce("owner_effect", F.lit(0.0))
     return scored.select(*todos.columns, _probability(log_odds).alias("probability"))
 
 
 def _fit_words(examples: DataFrame, path: str, max_passes: int) -> LogisticRegressionModel | None:
-    """Fit the word model and return it as saved, free of the training summary it can't ship."""
+    """Fit and save the word model.
+
+    It is returned as loaded, because a fresh model holds on to the session, which tasks can't take.
+    """
     count = examples.count()
     if not count:
         return None
@@ -80,11 +78,12 @@ def _fit_words(examples: DataFrame, path: str, max_passes: int) -> LogisticRegre
 
 
 def _with_words(todos: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(_WORD), 0)
+    splitter = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=_WORD, gaps=False)
     hasher = HashingTF(
         inputCol="_words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
     )
-    return hasher.transform(todos.withColumn("_words", words))
+    texts = todos.withColumn("_text", F.coalesce("title", F.lit("")))
+    return hasher.transform(splitter.transform(texts))
 
 
 def _with_log_odds(rows: DataFrame, words: LogisticRegressionModel | None) -> DataFrame:

@@ -16,7 +16,8 @@ def sample_rows(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     the row, so the order and partitioning of the input don't matter and a retried task draws the
     same. Copies of a row hash alike but must be drawn independently: they are counted, and the
     gaps between the times of ``n`` copies are drawn as exponentials of rate ``n``, ``n - 1``, and
-    so on. Only fingerprints are shuffled; a second scan picks up the rows that won.
+    so on. Only fingerprints are shuffled. At most ``size`` of them win and are broadcast to a
+    second scan, which picks up their rows.
     """
     fingerprint = row_fingerprint(rows.schema)
     copy = F.col("_copy")

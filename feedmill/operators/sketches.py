@@ -80,8 +80,8 @@ def quantiles_by(
 ) -> DataFrame:
     """Percentiles of an integer ``value`` in each non-null group, from KLL sketches.
 
-    Each is one of the group's values, with a standard error of about 0.00015 in its rank. Returns
-    ``group``, ``percentile``, the group's exact ``num_values`` and ``value``.
+    Each is one of the group's values, and with 99% confidence its rank is off by less than 0.0004.
+    Returns ``group``, ``percentile``, the group's exact ``num_values`` and ``value``.
     """
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     values = F.kll_sketch_get_quantile_bigint("sketch", ranks)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedmill.plans.config import FetchedTable
-from feedmill.session import as_schema
+from feedmill.plans.config import ConfigError, FetchedTable
+from feedmill.session import as_schema, brief
 from feedmill.sources.fetches import summarize_fetches
 from feedmill.sources.json_inference import infer_schemas
 from feedmill.sources.json_pages import PageError, read_records
@@ -60,13 +62,19 @@ class FetchedTables:
         return parse_table(table, of_endpoints(self._responses, feed.endpoint, run_dates=[day]))
 
 
+def declared_schema(table: FetchedTable) -> StructType | None:
+    """The table's declared columns, if it has any. Only Spark can tell whether they are valid."""
+    try:
+        return None if table.schema is None else as_schema(table.schema)
+    except ParseException as error:
+        raise ConfigError(f"table {table.name!r}: invalid schema: {brief(error)}") from error
+
+
 def parse_table(table: FetchedTable, fetch: DataFrame) -> DataFrame:
     """The records of one fetch, with the table's declared columns or with inferred ones."""
-    feed, inferred = table.feed, table.schema is None
-    if inferred:
+    feed, schema = table.feed, declared_schema(table)
+    if inferred := schema is None:
         schema = infer_schemas(fetch, feed.form, table.keep_mixed)[feed.endpoint]
-    else:
-        schema = as_schema(table.schema)
     records = read_records(fetch, schema, feed.form, inferred=inferred)
     fields = [F.col("record")[name].alias(name) for name in schema.names]
     return records.select(*fields, *(["page_no", "position"] if table.keep_position else []))

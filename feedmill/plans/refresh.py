@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from feedmill.plans import manifest
 from feedmill.plans.config import ALL, Config, DerivedTable, FetchedTable, Table, select_tables
 from feedmill.plans.derived import derive, plan_tables
-from feedmill.plans.fetched import FetchedTables
+from feedmill.plans.fetched import FetchedTables, declared_schema
 from feedmill.plans.manifest import Entry, Manifest
 from feedmill.plans.publish import finish_export, publish_table
 from feedmill.session import JobPool, brief, case_sensitive
@@ -60,6 +60,8 @@ class Refresh:
         client: Client = Client(),
     ):
         self.tables = select_tables(configs, selection)
+        for table in _fetched(self.tables):
+            declared_schema(table)
         self._warehouse, self._spark = warehouse, warehouse.spark
         self._responses, self._source_folder, self._client = responses, source_folder, client
         self._logged = None

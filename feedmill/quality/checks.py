@@ -30,7 +30,12 @@ class Figure(NamedTuple):
     column: str | None = None
 
 
-Verdict = tuple[Fraction | int, bool]
+class Verdict(NamedTuple):
+    """What a check observed, whether that passes, and words for it if the number won't do."""
+
+    observed: Fraction | int
+    passed: bool
+    finding: str | None = None
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ class RowCount:
         return [Figure(self.table, "rows")]
 
     def judge(self, rows: int) -> Verdict:
-        return rows, rows >= self.min_rows
+        return Verdict(rows, rows >= self.min_rows)
 
     def describe(self) -> str:
         return f"the number of rows should be at least {self.min_rows:,}"
@@ -63,11 +68,12 @@ class Columns:
         return [Figure(self.table, "columns")]
 
     def judge(self, columns: Sequence[str]) -> Verdict:
-        missing = set(self.expected) - set(columns)
-        return len(missing), not missing
+        missing = sorted(set(self.expected) - set(columns))
+        finding = f"it lacks {', '.join(missing)}" if missing else "it has them"
+        return Verdict(len(missing), not missing, finding)
 
     def describe(self) -> str:
-        return f"of the columns {', '.join(self.expected)}, the number missing should be 0"
+        return f"the table should have the columns {', '.join(self.expected)}"
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,7 @@ class NullSpike:
         if not rows or not rows_before:
             raise ValueError("there are no rows")
         rise = Fraction(nulls, rows) - Fraction(nulls_before, rows_before)
-        return rise, rise <= exact(self.max_increase)
+        return Verdict(rise, rise <= exact(self.max_increase))
 
     def describe(self) -> str:
         beyond = f" beyond that in {self.baseline}" if self.baseline else ""
@@ -111,7 +117,7 @@ class Total:
     def judge(self, total: Any) -> Verdict:
         if total is None:
             raise ValueError("there are no values to add up")
-        return Fraction(total), exact(self.low) <= Fraction(total) <= exact(self.high)
+        return Verdict(Fraction(total), exact(self.low) <= Fraction(total) <= exact(self.high))
 
     def describe(self) -> str:
         return f"the total should lie between {self.low} and {self.high}"
@@ -187,10 +193,10 @@ def _apply(check: Check, value: Callable[[Figure], Any]) -> Result:
     figures = check.figures()
     subject = ".".join(filter(None, [check.table, figures[0].column]))
     try:
-        observed, passed = check.judge(*map(value, figures))
+        observed, passed, finding = check.judge(*map(value, figures))
     except Exception as error:
         explanation = f"{check.describe()}, but this could not be measured ({brief(error)})"
         return Result(check.name, subject, None, False, explanation)
-    shown = f"{float(observed):,.4f}".rstrip("0").rstrip(".")
-    explanation = f"{check.describe()}, {'and' if passed else 'but'} it is {shown}"
+    finding = finding or f"it is {float(observed):,.4f}".rstrip("0").rstrip(".")
+    explanation = f"{check.describe()}, {'and' if passed else 'but'} {finding}"
     return Result(check.name, subject, float(observed), passed, explanation)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from pathlib import Path
 
 import yaml
 from pyspark.sql import DataFrame
 
 from feedmill.operators.stack import stack
-from feedmill.quality.checks import Result, parse_check, run_checks
+from feedmill.quality.checks import Check, Result, parse_check, run_checks
 from feedmill.session import case_sensitive, local_frame
 from feedmill.sources.tables import read_stored
 from feedmill.storage.warehouse import Warehouse
@@ -18,23 +18,36 @@ from feedmill.storage.warehouse import Warehouse
 REPORT_TABLE = "quality_report"
 
 
+@dataclass(frozen=True)
+class CheckSuite:
+    """Checks with their thresholds, and the ``stacks`` of stored tables that they treat as one."""
+
+    checks: Sequence[Check]
+    stacks: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+
+def load_suite(path: str | Path) -> CheckSuite:
+    """Read a YAML file with a list of ``checks`` and, if needed, ``stacks``."""
+    declared = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+    if not isinstance(declared, Mapping) or not declared.get("checks"):
+        raise ValueError("the file lists no checks")
+    return CheckSuite(list(map(parse_check, declared["checks"])), declared.get("stacks") or {})
+
+
 def quality_report(
-    warehouse: Warehouse, checks_file: str | Path, source_folder: str | None = None
+    warehouse: Warehouse, suite: CheckSuite, source_folder: str | None = None
 ) -> DataFrame:
-    """Run the checks of a YAML file on the latest stored tables, and store and return the report.
+    """Run checks on the latest stored tables, and store and return the report.
 
-    The file lists ``checks`` and may name ``stacks`` of stored tables to be checked as one. A
-    summary in plain words is written to ``summary_path(warehouse)``.
+    A summary in plain words is written to ``summary_path(warehouse)``.
     """
-    declared = yaml.safe_load(Path(checks_file).read_text(encoding="utf-8"))
-    checks = [parse_check(check) for check in declared["checks"]]
-    stacks = declared.get("stacks") or {}
 
     def load(name: str) -> DataFrame:
-        return stack([read_stored(warehouse, t, source_folder) for t in stacks.get(name, [name])])
+        tables = suite.stacks.get(name, [name])
+        return stack([read_stored(warehouse, table, source_folder) for table in tables])
 
     with case_sensitive(warehouse.spark):
-        results = run_checks(warehouse.spark, checks, load)
+        results = run_checks(warehouse.spark, suite.checks, load)
     all_passed = all(result.passed for result in results)
     report = local_frame(
         warehouse.spark,

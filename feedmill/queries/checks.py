@@ -27,8 +27,8 @@ LINKS = {
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdicts of the shipped row count, column, null spike and total checks."""
-    checks_file = configs.FOLDER / "output_checks.yaml"
-    return report.quality_report(scratch_warehouse(spark), checks_file, source_folder=sf_dir)
+    suite = report.load_suite(configs.FOLDER / "output_checks.yaml")
+    return report.quality_report(scratch_warehouse(spark), suite, source_folder=sf_dir)
 
 
 QUALITY_REPORT_SQL = """

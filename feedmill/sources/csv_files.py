@@ -16,6 +16,7 @@ _STRICT = {
     "enforceSchema": "false",
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
+_BOOLEANS = ["true", "false", "True", "False", "TRUE", "FALSE"]
 
 
 def read_csv(
@@ -56,7 +57,7 @@ def _parse(text: Column, data_type: T.DataType) -> Column:
         would_be_cut = text.rlike(rf"\.\d{{{data_type.scale}}}\d*[1-9]\d*\z")
         return F.when(~would_be_cut, text.try_cast(data_type))
     if isinstance(data_type, T.BooleanType):
-        return F.when(F.lower(text).isin("true", "false"), text.cast(data_type))
+        return F.when(text.isin(_BOOLEANS), text.cast(data_type))
     if isinstance(data_type, T.BinaryType):
         return F.unhex(text)
     if isinstance(data_type, T.VariantType):

@@ -15,6 +15,7 @@ from feedmill.sources.json_pages import RECORDS, last_values, raw_records
 from feedmill.sources.responses import FETCH, of_endpoints
 
 MAX_COLUMNS = 10_000
+MAX_NESTED_SHAPES = 999
 
 # A quoted field name, to be skipped, or the word that opens an object type in a variant's schema.
 _OBJECT_TYPE = re.compile(r"(`[^`]*`)|\bOBJECT<")
@@ -72,8 +73,9 @@ def infer_schemas(
     """A schema for each endpoint that has room for every value of every record.
 
     Values of mixed types become text, or with ``keep_mixed`` variants that each keep their own
-    type. Objects and arrays are typed at every depth. An endpoint without any field maps to a
-    schema without columns.
+    type. Objects and arrays are typed at every depth, unless they come in very many shapes, as
+    objects keyed by ids do; those are kept whole, like mixed values. An endpoint without any field
+    maps to a schema without columns.
     """
     mixed_type = T.VariantType() if keep_mixed else T.StringType()
     profile = profile_fields(responses, form=form).where(F.col("column_no") <= MAX_COLUMNS)
@@ -98,20 +100,31 @@ def infer_schemas(
 def _nested_types(
     responses: DataFrame, form: str, fields: Sequence[tuple[str, str]]
 ) -> dict[tuple[str, str], T.DataType]:
+    """Merge the types of one example of each shape that a nested field comes in."""
     endpoints, names = (sorted(set(values)) for values in zip(*fields))
+    pairs = [item for name in names for item in (F.lit(name), F.col("record")[name])]
+    shape_no = F.row_number().over(Window.partitionBy("endpoint", "field").orderBy("shape"))
     merged = (
         raw_records(of_endpoints(responses, *endpoints), names, form)
-        .groupBy("endpoint")
-        .agg(*(F.schema_of_variant_agg(F.col("record")[name]) for name in names))
+        .select("endpoint", F.explode(F.create_map(*pairs)).alias("field", "value"))
+        .groupBy("endpoint", "field", F.schema_of_variant("value").alias("shape"))
+        .agg(F.first("value").alias("example"))
+        .withColumn("shape_no", shape_no)
+        .where(F.col("shape_no") <= MAX_NESTED_SHAPES + 1)
+        .groupBy("endpoint", "field")
+        .agg(F.when(F.count("*") <= MAX_NESTED_SHAPES, F.schema_of_variant_agg("example")))
     )
     return {
-        (endpoint, name): T.DataType.fromDDL(_OBJECT_TYPE.sub(lambda m: m[1] or "STRUCT<", ddl))
-        for endpoint, *ddls in merged.collect()
-        for name, ddl in zip(names, ddls)
+        (endpoint, name): _parse_variant_schema(ddl) if ddl else T.VariantType()
+        for endpoint, name, ddl in merged.collect()
         if (endpoint, name) in fields
     }
 
 
+def _parse_variant_schema(ddl: str) -> T.DataType:
+    return T.DataType.fromDDL(_OBJECT_TYPE.sub(lambda match: match[1] or "STRUCT<", ddl))
+
+
 def _storable(data_type: T.DataType, mixed_type: T.DataType) -> T.DataType:
     """Apply the rules for top-level columns inside a nested type as well."""
     if isinstance(data_type, T.StructType) and data_type.fields:

@@ -13,6 +13,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.totals import or_zero
 from feedmill.sources.http import Client
 from feedmill.sources.json_pages import BAD_STATUS, RECORDS, judge_pages
 from feedmill.sources.responses import PAGE, of_endpoints
@@ -133,7 +134,7 @@ def _as_log(answers: DataFrame, run_date: date, earlier: DataFrame | None) -> Da
     if earlier is not None:
         before = earlier.groupBy(*PAGE).agg(F.max("attempt").alias("before"))
         answers = answers.join(before, list(PAGE), "left").withColumn(
-            "attempt", F.col("attempt") + F.coalesce("before", F.lit(0))
+            "attempt", F.col("attempt") + or_zero("before")
         )
     return answers.select(
         "page_no", "endpoint", "run_date", "attempt", "url", "fetched_at", "status", "body"

@@ -36,6 +36,10 @@ def spark() -> Iterator[SparkSession]:
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "2",
+            "spark.default.parallelism": "2",
+            # Checksum files would double the number of tiny files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",

@@ -56,6 +56,8 @@ def test_a_dry_run_prints_the_columns_and_writes_nothing(feedmill, warehouse, sa
 def test_check_prints_its_summary(feedmill, sample):
     code, printed = feedmill("check", FOLDER / "output_checks.yaml", "--sources", sample)
     assert code == 1 and "FAILED: 2 of 10 checks need attention." in printed
+    assert "but it lacks due_date." in printed
+    assert feedmill("check", FOLDER / "marts.yaml")[0] == 2
 
 
 def test_stream_works_off_the_files_that_are_there(feedmill, warehouse, awkward, tmp_path):

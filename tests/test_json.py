@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -19,6 +20,7 @@ from feedmill.sources.json_inference import infer_schemas, profile_fields
 from feedmill.sources.json_pages import (
     COLUMNS,
     PageError,
+    parse_pages,
     read_records,
     rejected_pages,
     report_rejected,
@@ -53,6 +55,35 @@ def test_only_a_whole_array_of_objects_is_a_usable_page(spark):
     assert [(row.field, row.present) for row in profile_fields(log).collect()] == [("a", 2)]
 
 
+def test_damaged_pages_are_judged_as_the_standard_parser_judges_them(spark):
+    def is_usable(body):
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            return False
+        return isinstance(parsed, list) and all(isinstance(item, dict) for item in parsed)
+
+    def damaged(chance):
+        body = list('[{"a": [1.5, {"b": null}], "c": "x\\u00e9"}, {}, {"a": true}]')
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(body) + 1)
+            body[at : at + chance.randrange(3)] = chance.choice([*'[]{},:"\\ 0-.e\t\0', "", "null"])
+        return "".join(body)
+
+    bodies = [damaged(random.Random(seed)) for seed in range(3000)]
+    for fields in ((), ["a"], None):
+        usable = parse_pages(pages(spark, *bodies), fields).where("problem IS NULL").select("body")
+        assert bag(usable) == bag([(body,) for body in bodies if is_usable(body)])
+
+
+def test_numbers_become_the_nearest_double(spark):
+    chance = random.Random(0)
+    digits = [str(chance.randrange(10 ** chance.randrange(1, 24))) for _ in range(4000)]
+    numbers = [f"{whole}.{fraction}" for whole, fraction in zip(digits, reversed(digits))]
+    body = "[" + ",".join(f'{{"x": {number}}}' for number in numbers) + "]"
+    assert records(pages(spark, body), "x double") == [(float(number),) for number in numbers]
+
+
 def test_values_of_another_json_type_are_null(spark):
     values = ["12", '"12"', "12.0", "12.5", "1e2", "true", '"true"', "null", "[1]", '{"v": 1}']
     values += [str(BIG), str(BIG + 1), str(-BIG - 1), '""', '"NaN"']
@@ -182,6 +213,15 @@ def test_a_feed_with_endless_field_names_is_refused(spark, monkeypatch):
         infer_schemas(pages(spark, [dict.fromkeys("abcde")]))
 
 
+def test_objects_keyed_by_ids_are_kept_whole(spark):
+    sent = [{"votes": {f"user{n}": n}, "at": {"x": n}} for n in range(1200)]
+    log = pages(spark, sent)
+    schema = infer_schemas(log)["todos"]
+    assert schema.simpleString() == "struct<votes:string,at:struct<x:bigint>>"
+    stored = [json.loads(record.votes) for record in records(log, schema, inferred=True)]
+    assert stored == [record["votes"] for record in sent]
+
+
 NAMES = st.sampled_from(["a", "A", "b c", "d.e", "`", "é", "", "*"])
 NUMBERS = st.integers(-(2**53), 2**53) | st.just(0.25)
 SCALARS = st.none() | st.booleans() | NUMBERS | st.text(max_size=4)

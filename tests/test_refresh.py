@@ -169,12 +169,14 @@ def test_catching_up_runs_each_day_once_and_exports_the_result(warehouse, log):
     assert "notes?page=2" in read_manifests(warehouse).where("status = 'failed'").first().error
 
 
-def test_a_missing_source_or_bad_sql_fails_before_any_write(warehouse, log, tmp_path):
+def test_a_missing_source_bad_sql_or_bad_schema_fails_before_any_write(warehouse, log, tmp_path):
     (tmp_path / "bad.sql").write_text("SELECT no_such_column FROM todos")
     bad_sql = {"sources": "todos", "assets": {"t": {"depends_on": "todos", "sql_file": "bad.sql"}}}
     jobs = [FEEDS, parse_config(bad_sql, "sql", tmp_path)]
     with pytest.raises(ConfigError, match="'t'.*no_such_column"):
         Refresh(warehouse, jobs, responses=log).run(day(1))
+    with pytest.raises(ConfigError, match="'t': invalid schema"):
+        Refresh(warehouse, [parse_config({"assets": {"t": fetch("t", schema="id big")}}, "job")])
     with pytest.raises(TableNotFoundError, match="'notes'"):
         Refresh(warehouse, [FEEDS, MARTS], ["todos", "mart"], responses=log).run(day(1))
     assert not Path(warehouse.root).exists()
