@@ -53,6 +53,14 @@ def test_a_dry_run_prints_the_columns_and_writes_nothing(feedmill, warehouse, sa
     assert not Path(warehouse.root).exists()
 
 
+def test_fetch_logs_and_reports_a_feed_that_never_answers(feedmill, warehouse, tmp_path):
+    # The address is made up, and its scheme is refused before any connection is opened.
+    config = tmp_path / "job.yaml"
+    config.write_text("assets: {raw: {type: api_fetch, url: 'nowhere://service.example/todos'}}")
+    assert feedmill("fetch", config) == (1, "todos: 1 pages, 1 refused, 0 unreadable\n")
+    assert sorted(row.attempt for row in warehouse.read("api_responses").collect()) == [1, 2, 3]
+
+
 def test_check_prints_its_summary(feedmill, sample):
     code, printed = feedmill("check", FOLDER / "output_checks.yaml", "--sources", sample)
     assert code == 1 and "FAILED: 2 of 10 checks need attention." in printed

@@ -90,6 +90,24 @@ def test_batches_are_counted_and_an_idle_start_adds_nothing(warehouse, awkward,
     assert warehouse.read(job.table).count() == sum(sizes)
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, warehouse, awkward, tmp_path):
+    job = STREAMS["latest_todos"]
+    deliver(job, awkward, tmp_path, 0)
+    todos = read_arrivals(spark, tmp_path / "todos", SCHEMAS["todos"])
+    query = feeds.stream_latest_todos(todos, warehouse, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        waiting = tmp_path / "waiting"
+        waiting.mkdir()
+        for third in (1, 2):
+            deliver(job, awkward, waiting, third)
+        (waiting / "todos").rename(tmp_path / "todos" / "later")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(warehouse.read(job.table), awkward, STATEMENTS["latest_todos"])
+
+
 def test_a_stream_does_not_take_over_a_table_it_has_no_checkpoint_for(warehouse, awkward, tmp_path):
     job = STREAMS["merged_feed"]
     warehouse.replace(job.table, warehouse.spark.range(1), {"stream_id": "gone", "batch_id": 5})
