@@ -25,9 +25,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, root).session_folder(f"{root}/feedmill-{purpose}-")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there, without lineage."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
