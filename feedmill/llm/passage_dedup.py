@@ -199,6 +199,9 @@ def _search_buckets(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterato
     held = []
     for batch in batches:
         suffixes = pa.concat_batches([*held, batch])
+        # A row that was delivered twice brings each of its suffixes twice.
+        places = [suffixes[name].to_numpy() for name in (*KEY, "position")]
+        suffixes = suffixes.take(arrays.run_offsets(*places)[:-1])
         last_bucket = int(_bucket_offsets(suffixes)[-2])
         held = [suffixes[last_bucket:]]
         if last_bucket:
