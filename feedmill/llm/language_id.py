@@ -130,12 +130,13 @@ def _words_of(strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _features_of(words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each word's features and their offsets. N-grams see a space at both ends."""
+    """The hashes of each word's features and their offsets. Longer n-grams see the word's ends."""
     if kind == _WORD:
         data, bounds = arrays.unpack_bytes(words)
         hashes, offsets = arrays.hash_spans(data, bounds[:-1], bounds[1:]), np.arange(len(bounds))
     else:
-        padded = Texts.of(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", ""))
+        end = " " if kind > 1 else ""
+        padded = Texts.of(pc.binary_join_element_wise(end, words.cast(pa.string()), end, ""))
         letters = padded.characters()
         firsts, offsets = letters.windows(kind)
         starts, ends = letters.starts[firsts], letters.ends[firsts + kind - 1]
