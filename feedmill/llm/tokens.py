@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -12,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,9 +22,9 @@ from feedmill.llm import arrays
 from feedmill.llm.corpus import key_columns
 from feedmill.llm.texts import Texts, in_portions, valid_text
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 4 << 20
 _CALL_BYTES = 16 << 10
-_CACHE_BYTES = 16 << 20
+_CACHE_BYTES = 32 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -58,16 +60,18 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     doc_id, text = F.col("doc_id").cast("bigint"), valid_text("text").alias("text")
     texts = docs.select(*key_columns(), doc_id, text)
     schema = "doc bigint, version int, doc_id bigint, n_tokens bigint, token_ids binary"
-    return texts.mapInArrow(partial(_tokenize_partition, vocabulary), schema)
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the words it knows.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    return texts.mapInArrow(partial(_tokenize_partition, vocabulary, per_worker), schema)
 
 
 def _tokenize_partition(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, per_worker: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for docs in in_portions(batches, size=_PORTION_BYTES):
-        encoder = encoder or _Encoder(vocabulary)
-        ids, offsets = encoder.encode(docs["text"])
+        if not per_worker.value:
+            per_worker.value["encoder"] = _Encoder(vocabulary)
+        ids, offsets = per_worker.value["encoder"].encode(docs["text"])
         ids = np.insert(ids, offsets[1:], vocabulary.end_id)
         offsets = offsets + np.arange(len(offsets))
         encoded = docs.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
@@ -75,7 +79,7 @@ def _tokenize_partition(
 
 
 def _splits_at_blanks(definition: dict) -> bool:
-    """Whether a text has the same ids when it is cut wherever white space follows something else.
+    """Whether a text has the same ids when it is cut at ``_word_bounds``.
 
     That holds for plain byte-level BPE, whose pattern never merges across such a place.
     """
@@ -90,14 +94,25 @@ def _splits_at_blanks(definition: dict) -> bool:
         and not any(map(model.get, affixes))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in definition["added_tokens"]
         )
     )
 
 
+def _word_bounds(texts: Texts) -> np.ndarray:
+    """Where white space follows something else, and where a full stop or comma follows a-z."""
+    before, after = texts.data[:-1], texts.data[1:]
+    solid = texts.is_letter()[:-1] | (before - np.uint8(ord("!")) <= ord("~") - ord("!"))
+    cuts = np.zeros(len(texts.data) + 1, bool)
+    cuts[1:-1] = solid & ((after == ord(" ")) | (after == ord("\n")))
+    cuts[1:-1] |= (before - np.uint8(ord("a")) < 26) & ((after == ord(".")) | (after == ord(",")))
+    cuts[texts.offsets] = True
+    return np.flatnonzero(cuts)
+
+
 class _Encoder:
-    """A task's tokenizer. Where that is safe, it encodes each distinct word only once."""
+    """A worker's tokenizer. Where that is safe, it encodes each distinct word only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already gives every core a task.
@@ -120,11 +135,7 @@ class _Encoder:
             return np.concatenate(each), arrays.offsets_of(np.array(list(map(len, each))))
 
         texts = Texts.of(strings)
-        solid = texts.is_letter() | (texts.data - np.uint8(0x21) < 0x7F - 0x21)
-        cuts = np.zeros(len(texts.data) + 1, bool)
-        cuts[1:-1] = solid[:-1] & ((texts.data[1:] == ord(" ")) | (texts.data[1:] == ord("\n")))
-        cuts[texts.offsets] = True
-        bounds = np.flatnonzero(cuts)
+        bounds = _word_bounds(texts)
         words = arrays.pack_bytes(texts.data, bounds).view(pa.string()).dictionary_encode()
 
         known = self._look_up(words.dictionary)[words.indices.to_numpy()]

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "a",
     "A b\tC\vd\fe\rF",
     "12345 !!! ...",
-    "É é İ ß ǅ Σας é",
-    "no break space   x\u0085y z",
+    "É é İ ß ǅ Σας e\u0301",
+    "no\u00a0break\u2003space \u00a0 x\u0085y\u2028z",
     "日本語のテキスト 😀 русский текст",
     "nul\x00in\x1ftext\x7f",
     "it's  they'll 'quoted' <|endoftext|> x<|endoftext|>y  \n\n  end ",

@@ -33,8 +33,8 @@ def brute_force(docs, items) -> list[tuple]:
 
 
 def find(spark, docs, items, *clashing):
-    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
-    return find_contamination(with_clashes(documents(spark, docs), *clashing), with_clashes(benchmark))
+    benchmark = with_clashes(documents(spark, items).withColumnRenamed("doc_id", "item_id"))
+    return find_contamination(with_clashes(documents(spark, docs), *clashing), benchmark)
 
 
 def outcome(found):

@@ -90,7 +90,7 @@ def test_both_models_read_a_very_long_text_to_its_end(spark, network, ngram_mode
 
 
 def test_odd_rows_are_judged_by_their_text_alone(spark, network, ngram_model, as_a_large_corpus):
-    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), *((None, text) for text in ODD_TEXTS[::-1])]
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), *((None, text) for text in ODD_TEXTS)]
     docs = with_clashes(documents(spark, rows), "Score", "KEPT")
     result = apply_quality_rules(classify_quality(docs, network), ngram_model)
     scores = {}
@@ -132,5 +132,6 @@ def test_no_documents_or_no_labels(spark):
     docs, labels = labelled(spark, 0)
     network, model = fit_byte_cnn(docs, labels), fit_ngram_model(docs, labels)
     assert apply_quality_rules(classify_quality(docs, network), model).collect() == []
-    row = apply_quality_rules(classify_quality(documents(spark, [(1, "a")]), network), model).first()
+    docs = documents(spark, [(1, "a")])
+    row = apply_quality_rules(classify_quality(docs, network), model).first()
     assert (row.score, row.probability) == (0.5, 0.5)

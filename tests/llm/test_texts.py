@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from feedmill.llm import arrays
 from feedmill.llm.texts import Texts, per_text
 
-TEXTS = st.lists(st.text(st.sampled_from(" \t\n\r\x0b\x1caAzZ@[é́日😀 ") | st.characters(codec="utf-8")))
+TRICKY = st.sampled_from(" \t\n\r\x0b\x1caAzZ@[é\u0301日😀\u00a0")
+TEXTS = st.lists(st.text(TRICKY | st.characters(codec="utf-8")))
 
 
 def per_row(texts: Texts, spans) -> list[list[str]]:
@@ -51,5 +52,5 @@ def test_portions_cover_all_rows_and_never_split_one():
 def test_bytes_that_are_not_utf8_reach_tasks_as_replacement_characters(spark):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
     assert broken.select(per_text(lambda seen: {"seen": seen}, "seen string")).first()[0].seen == (
-        "a�b"
+        "a\ufffdb"
     )
