@@ -34,8 +34,8 @@ _SHIFTS = 2 * np.arange(_PER_CONTROL_BYTE, dtype=np.uint8)
 _LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> _SHIFTS & 3) + 1
 _MASKS = np.array([(1 << 8 * length) - 1 for length in range(5)], np.uint32)
 
-_CODED = "doc_id bigint, n_tokens bigint, control binary, data binary"
-_DOCUMENTS = f"{_CODED}, part int, offset bigint"
+_CODED = "doc_id bigint, n_tokens bigint, control binary, data binary, offset bigint"
+_DOCUMENTS = f"{_CODED}, part int"
 _RANKING = "rank bigint, token_id bigint, count bigint"
 _PORTION_BYTES = 256 << 10
 
@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     Each row is one document, so a repeated row is written twice; other columns are ignored. A null
     text is empty and has the end id alone, and no text is too long. Rows that share an id are
     ordered by a hash of the text, and null ids come last. Equally frequent ids rank by their value.
-    No rows give files without documents. Texts are tokenised once, and only coded ids are shuffled.
+    No rows give files without documents. Texts are tokenised once, and only their ids are shuffled.
     """
     tokens = materialize(tokenize(docs, vocabulary), "tokens", "zstd")
     counts = tokens.select("token_ids")
@@ -57,10 +57,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     ranks = np.zeros(vocabulary.size, np.uint32)
     ranks[ranking["token_id"].to_numpy()] = ranking["rank"].to_numpy()
 
-    schema = f"doc bigint, version int, {_CODED}"
-    coded = tokens.mapInArrow(partial(_encode_documents, vocabulary.dtype, ranks), schema)
-    ordered = coded.repartitionByRange(*KEY).sortWithinPartitions(*KEY).drop(*KEY)
-    parts = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_add_offsets, _DOCUMENTS)
+    ordered = tokens.repartitionByRange(*KEY).sortWithinPartitions(*KEY).drop(*KEY)
+    coded = ordered.mapInArrow(partial(_encode_part, vocabulary.dtype, ranks), _CODED)
+    parts = coded.withColumn("part", F.spark_partition_id())
     parts.write.parquet(f"{folder}/documents", compression="zstd")
     ranking = local_frame(docs.sparkSession, ranking.to_pylist(), _RANKING)
     ranking.coalesce(1).write.parquet(f"{folder}/ranking")
@@ -136,22 +135,17 @@ def _count(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterato
     yield pa.record_batch({"token_id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _encode_documents(
+def _encode_part(
     dtype: np.dtype, ranks: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    written = 0
     for docs in in_portions(batches, "token_ids", _PORTION_BYTES):
         ids = arrays.unpack_bytes(docs["token_ids"])[0].view(dtype)
-        control, data = encode(ranks[ids], docs["n_tokens"].to_numpy())
-        coded = docs.drop_columns("token_ids").append_column("control", control)
-        yield coded.append_column("data", data)
-
-
-def _add_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = 0
-    for docs in batches:
-        offsets = written + arrays.offsets_of(docs["n_tokens"].to_numpy())
+        counts = docs["n_tokens"].to_numpy()
+        offsets = written + arrays.offsets_of(counts)
         written = offsets[-1]
-        yield docs.append_column("offset", pa.array(offsets[:-1]))
+        columns = [docs["doc_id"], counts, *encode(ranks.take(ids), counts), offsets[:-1]]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "control", "data", "offset"])
 
 
 def _decode_documents(
