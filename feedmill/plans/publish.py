@@ -19,30 +19,35 @@ class CheckError(ValueError):
     """A new version of a table failed the checks declared for it."""
 
 
-def publish_table(
-    warehouse: Warehouse, table: Table, rows: DataFrame, notes: Notes, export: bool = True
-) -> Version:
+def publish_table(warehouse: Warehouse, table: Table, rows: DataFrame, notes: Notes) -> None:
     """Write, check and export ``rows`` out of sight, and only then let readers see them.
 
-    The rows are computed once; checks, preview and export read what was written. Any failure
-    before the last step leaves the old table and the old export as they were.
+    The rows are computed once; checks, preview and export read what was written. If this returns,
+    table and export are both new, and if it raises, both are old: a version whose export can't be
+    moved into place is withdrawn. After a kill between the two, ``finish_export`` makes the move.
     """
     staged = warehouse.stage(table.name, rows)
     written = warehouse.read_version(staged)
     _enforce_checks(warehouse, table, written)
 
-    notes = {**notes, "num_records": staged.rows_written}
     with JobPool(warehouse.spark, max_workers=1) as pool:
         preview = pool.submit(markdown_preview, written, table.preview_order)
-        if export:
-            folder = warehouse.export_folder
-            notes["staged_export"] = stage_export(written, folder, table.name, table.single_file)
-            notes["csv_path"] = export_path(folder, table.name)
-    notes.update(preview=preview.result(), published_at=datetime.now(UTC).isoformat())
-
-    version = warehouse.publish(staged, notes)
-    finish_export(warehouse, version)
-    return version
+        export = stage_export(written, warehouse.export_folder, table.name, table.single_file)
+    notes = {
+        **notes,
+        "num_records": staged.rows_written,
+        "staged_export": export,
+        "csv_path": export_path(warehouse.export_folder, table.name),
+        "preview": preview.result(),
+        "published_at": datetime.now(UTC).isoformat(),
+    }
+    try:
+        finish_export(warehouse, warehouse.publish(staged, notes))
+    except Exception:
+        current = warehouse.current(table.name)
+        if current and current.notes.get("staged_export") == export:
+            warehouse.withdraw(current)
+        raise
 
 
 def finish_export(warehouse: Warehouse, version: Version) -> None:

@@ -67,17 +67,18 @@ def publish_export(files: Files, staged: str, folder: str, name: str) -> str:
     target = export_path(folder, name)
     if not files.exists(staged):
         return target
-    previous = None
-    if files.exists(target):
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        previous = export_path(f"{folder}/_replaced", f"{name}-{stamp}")
-        files.rename(target, previous)
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    previous = export_path(f"{folder}/_replaced", f"{name}-{stamp}")
     try:
+        if files.exists(target):
+            files.rename(target, previous)
         files.rename(staged, target)
     except Exception:
-        if previous:
-            files.rename(previous, target)
-        raise
+        # A move can be reported as failed although it took place.
+        if files.exists(staged):
+            if files.exists(previous):
+                files.rename(previous, target)
+            raise
     return target
 
 

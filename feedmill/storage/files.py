@@ -20,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with the scheme and host under which Spark resolves it."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
@@ -67,6 +71,15 @@ class Files:
             self._fs.delete(self._path(path), True)
             raise
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[str]:
+        """Give an unused path that starts with ``prefix``, and remove it after the block."""
+        path = prefix + uuid.uuid4().hex
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
     def session_folder(self, prefix: str) -> str:
         """Make a new folder that lasts until the Spark application ends."""
         path = prefix + uuid.uuid4().hex

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,13 @@ def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, as a stream needs it for each of its batches."""
+    spark = rows.sparkSession
+    root = _shared_root(spark)
+    with Files(spark, root).passing_folder(f"{root}/feedmill-{purpose}-") as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)

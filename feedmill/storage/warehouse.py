@@ -16,6 +16,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -34,6 +35,7 @@ _WRITE = "_feedmill_write"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 Notes = Mapping[str, Any]
+Partitioning = str | list[str] | None
 
 
 class TableNotFoundError(LookupError):
@@ -64,7 +66,7 @@ class Version:
     written: str | None
     rows_written: int
     key: Sequence[str] = ()
-    partition_by: str | None = None
+    partition_by: Partitioning = None
     notes: Notes = field(default_factory=dict)
 
     def noted_day(self, name: str) -> date | None:
@@ -125,7 +127,7 @@ class Warehouse:
         folders = [version.written for version in versions]
         return self._merge(versions[-1], folders, keep_deletions=True).drop(_WRITE)
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Version:
+    def stage(self, name: str, rows: DataFrame, partition_by: Partitioning = None) -> Version:
         """Write ``rows`` as the table's next version, where readers don't see it yet."""
         number = self._last_number(name) + 1
         schema = rows.schema.toNullable()
@@ -135,10 +137,15 @@ class Warehouse:
         return Version(name, number, schema, {folder: count}, folder, count, (), partition_by)
 
     def stage_dates(
-        self, name: str, rows: DataFrame, date_column: str, replacing: Iterable[date] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        date_column: str,
+        replacing: Iterable[date] = (),
+        then_by: str | None = None,
     ) -> Version:
         """Stage a table partitioned by date with ``rows`` added and the ``replacing`` days gone."""
-        staged = self.stage(name, rows, date_column)
+        staged = self.stage(name, rows, [date_column, then_by] if then_by else date_column)
         found = self.files.names(f"{self._data_path(name)}/{staged.written}")
         new = [part for part in found if part.startswith(f"{date_column}=")]
         replaced = {f"{date_column}={day}" for day in replacing}
@@ -153,6 +160,11 @@ class Warehouse:
         self.files.create_text(self._record_path(version.table, version.number), record)
         return version
 
+    def withdraw(self, version: Version) -> None:
+        """Take back the version that the caller has just published."""
+        record = self._record_path(version.table, version.number)
+        self.files.rename(record, f"{record}.withdrawn-{uuid.uuid4().hex}")
+
     def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Store ``rows`` as the whole table."""
         return self.publish(self.stage(name, rows), notes)
@@ -243,7 +255,7 @@ class Warehouse:
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
     def _write(
-        self, name: str, number: int, rows: DataFrame, partition_by: str | None = None
+        self, name: str, number: int, rows: DataFrame, partition_by: Partitioning = None
     ) -> tuple[str, int]:
         counted = Observation()
         rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
