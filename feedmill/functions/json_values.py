@@ -36,13 +36,11 @@ _ACCEPTED = (
     (T.VariantType, INTEGER | FRACTION | BOOLEAN | TEXT | OBJECT | ARRAY),
 )
 
-_COLUMN_TYPES = {
-    INTEGER: "bigint",
-    FRACTION: "double",
-    INTEGER | FRACTION: "double",
-    BOOLEAN: "boolean",
-    OBJECT: "struct",
-    ARRAY: "array",
+SCALAR_TYPES = {
+    INTEGER: T.LongType(),
+    FRACTION: T.DoubleType(),
+    INTEGER | FRACTION: T.DoubleType(),
+    BOOLEAN: T.BooleanType(),
 }
 
 
@@ -67,7 +65,8 @@ def kind(code: Column) -> Column:
 
 def column_type(kinds: Column) -> Column:
     """Name the column type that holds all the given kinds; text holds any mix."""
-    return F.coalesce(_lookup(_COLUMN_TYPES, kinds), F.lit("string"))
+    names = {bits: data_type.simpleString() for bits, data_type in SCALAR_TYPES.items()}
+    return F.coalesce(_lookup({**names, OBJECT: "struct", ARRAY: "array"}, kinds), F.lit("string"))
 
 
 def is_filled(value: Column) -> Column:
@@ -91,7 +90,7 @@ def typed(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.VariantType):
         return F.when(is_filled(value), value)
     if isinstance(data_type, T.StructType):
-        members = [typed(_member(value, f.name), f.dataType).alias(f.name) for f in data_type]
+        members = [typed(member(value, f.name), f.dataType).alias(f.name) for f in data_type]
         return F.when(value.try_cast("struct<>").isNotNull(), F.struct(*members))
     if isinstance(data_type, T.ArrayType):
         items = value.try_cast(T.ArrayType(variant))
@@ -109,5 +108,6 @@ def coerced(value: Column, data_type: T.DataType) -> Column:
     return value.cast(data_type)
 
 
-def _member(value: Column, name: str) -> Column:
+def member(value: Column, name: str) -> Column:
+    """An object's member of exactly this name; null if there is none or the value is no object."""
     return value.try_cast(T.StructType([T.StructField(name, T.VariantType())]))[name]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.joins import probe_join
 from feedmill.sources.fetches import last_records
+from feedmill.sources.json_pages import read_records
 from feedmill.storage.scratch import materialize
 from feedmill.storage.warehouse import Warehouse
 
@@ -40,7 +41,8 @@ def merge_fetched(
     wins over an earlier one, so days that are merged separately must be merged in order.
     """
     stored = warehouse.read(table)
-    last = materialize(last_records(responses, stored.drop(ACTION).schema, key), "merge")
+    records = read_records(responses, stored.drop(ACTION).schema)
+    last = materialize(last_records(records, key), "merge")
     keyless = F.isnull("key")
     skipped = sum(row.copies for row in last.where(keyless).select("copies").take(1))
 

@@ -27,7 +27,7 @@ from feedmill.operators.stack import stack
 from feedmill.session import as_schema
 from feedmill.sources.fetches import summarize_fetches
 from feedmill.sources.json_inference import profile_fields
-from feedmill.sources.json_pages import raw_records
+from feedmill.sources.json_pages import ParsedLog, read_records
 from feedmill.sources.responses import FETCH, of_endpoints
 
 FieldsByEndpoint = Mapping[str, Sequence[str]]
@@ -112,7 +112,8 @@ def check_field_types(responses: DataFrame, schemas: Mapping[str, T.StructType |
         )
 
     def check(endpoint: str, schema: T.StructType) -> DataFrame:
-        records = raw_records(of_endpoints(responses, endpoint), schema.names)
+        as_sent = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
+        records = read_records(of_endpoints(responses, endpoint), as_sent)
         return records.groupBy(*FETCH).agg(F.array(*map(counts, schema)).alias("fields"))
 
     fetches = stack([check(endpoint, as_schema(schema)) for endpoint, schema in schemas.items()])
@@ -122,9 +123,10 @@ def check_field_types(responses: DataFrame, schemas: Mapping[str, T.StructType |
 
 def schema_drift_report(responses: DataFrame) -> DataFrame:
     """The fields that were added, removed or retyped between fetches that have records."""
-    loads = summarize_fetches(responses).where(F.col("succeeded") & (F.col("num_records") > 0))
+    parsed = ParsedLog.of(responses).stored()
+    loads = parsed.fetches().where(F.col("succeeded") & (F.col("num_records") > 0))
     changes = diff_snapshots(
-        profile_fields(responses, by=FETCH),
+        profile_fields(parsed.records(), by=FETCH),
         loads.select(*FETCH),
         key=["endpoint", "field"],
         values=["data_type"],

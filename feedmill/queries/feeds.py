@@ -23,7 +23,9 @@ from feedmill.queries.shared_sql import (
     typed_sql,
 )
 from feedmill.sources import fetches, json_pages
+from feedmill.sources.json_forms import COLUMNS
 from feedmill.sources.json_inference import profile_fields
+from feedmill.sources.json_pages import ParsedLog
 
 USER_SCHEMA = (
     "id bigint, name string, email string, company struct<name: string>, "
@@ -56,9 +58,9 @@ def _wanted_sql(fields: dict[str, list[str]]) -> str:
 
 def json_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every fetched user record, flattened, with its place. Unusable pages are reported."""
-    responses = load_responses(spark, sf_dir, "users")
-    json_pages.report_rejected(responses, scratch_warehouse(spark))
-    return json_pages.read_records(responses, USER_SCHEMA).select(
+    parsed = ParsedLog.of(load_responses(spark, sf_dir, "users"), USER_SCHEMA).stored()
+    users = parsed.report_rejected(scratch_warehouse(spark)).records()
+    return users.select(
         "run_date",
         "page_no",
         "position",
@@ -87,8 +89,8 @@ FROM records WHERE endpoint = 'users'
 def json_columns_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every fetched revenue entry with its place. Ragged and other bad pages are reported."""
     responses = load_responses(spark, sf_dir, "revenue")
-    json_pages.report_rejected(responses, scratch_warehouse(spark), json_pages.COLUMNS)
-    entries = json_pages.read_records(responses, REVENUE_SCHEMA, json_pages.COLUMNS)
+    parsed = ParsedLog.of(responses, REVENUE_SCHEMA, COLUMNS).stored()
+    entries = parsed.report_rejected(scratch_warehouse(spark)).records()
     return entries.select("run_date", "page_no", "position", "record.*")
 
 
@@ -111,7 +113,7 @@ def rejected_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page whose last answer can't be used, with its URL and why: what to fetch again."""
     in_columns = load_responses(spark, sf_dir, *COLUMN_FEEDS)
     return json_pages.rejected_pages(load_record_feeds(spark, sf_dir)).unionByName(
-        json_pages.rejected_pages(in_columns, json_pages.COLUMNS)
+        json_pages.rejected_pages(in_columns, COLUMNS)
     )
 
 
@@ -128,7 +130,7 @@ FROM answers WHERE NOT usable
 
 def json_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns of each feed, their order and their types, from all its records."""
-    return profile_fields(load_record_feeds(spark, sf_dir)).drop("mixed")
+    return profile_fields(ParsedLog.of(load_record_feeds(spark, sf_dir)).records()).drop("kinds")
 
 
 JSON_SCHEMA_INFERENCE_SQL = f"""
@@ -143,7 +145,7 @@ FROM ({members_sql("records")}) GROUP BY endpoint, field
 
 def fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many pages of each fetch were requested, retried, refused or unreadable."""
-    forms = dict.fromkeys(COLUMN_FEEDS, json_pages.COLUMNS)
+    forms = dict.fromkeys(COLUMN_FEEDS, COLUMNS)
     return fetches.fetch_health(load_responses(spark, sf_dir), forms)
 
 

@@ -7,25 +7,17 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedmill.functions.json_values import is_filled, typed
+from feedmill.functions.json_values import is_filled
 from feedmill.functions.totals import sum_or_zero
-from feedmill.session import as_schema
-from feedmill.sources.json_pages import (
-    BAD_STATUS,
-    RECORDS,
-    judge_pages,
-    parse_pages,
-    raw_records,
-    typed_record,
-)
+from feedmill.sources.json_forms import RECORDS, Form
+from feedmill.sources.json_pages import BAD_STATUS, judge_pages, parse_pages
 from feedmill.sources.responses import FETCH, PAGE, final_attempts
 
 
 def summarize_fetches(
     responses: DataFrame,
-    form: str = RECORDS,
+    form: Form = RECORDS,
     *,
     present: Sequence[str] = (),
     filled: Sequence[str] = (),
@@ -65,40 +57,24 @@ def summarize_fetches(
     )
 
 
-def succeeded_dates(responses: DataFrame, form: str = RECORDS) -> list[date]:
-    """The days, in order, on which the fetch of a single endpoint's log succeeded."""
-    fetches = summarize_fetches(responses, form=form).where("succeeded")
-    return sorted(row.run_date for row in fetches.select("run_date").collect())
+def last_records(records: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The last of the typed records sent for each ``key``, and the key's number of ``copies``.
 
-
-def last_records(
-    responses: DataFrame, schema: T.StructType | str, key: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """The last ``record`` sent for each ``key``, and the key's number of ``copies``.
-
-    Records follow each other by day, page and position. Those without a key form one group. Only
-    the records that are kept have their other fields typed.
+    Records follow each other by day, page and position. Those without a key form one group.
     """
-    schema, record = as_schema(schema), F.col("record")
-    sent = F.struct("run_date", "page_no", "position")
-    last = (
-        raw_records(responses, schema.names)
-        .groupBy(*by, typed(record[key], schema[key].dataType).alias("key"))
-        .agg(F.max_by(record, sent).alias("record"), F.count("*").alias("copies"))
+    record, sent = F.col("record"), F.struct("run_date", "page_no", "position")
+    return records.groupBy(*by, record[key].alias("key")).agg(
+        F.max_by(record, sent).alias("record"), F.count("*").alias("copies")
     )
-    return last.withColumn("record", typed_record(record, schema))
 
 
-def daily_snapshots(
-    responses: DataFrame, days: Sequence[date], schema: T.StructType | str, key: str
-) -> DataFrame:
+def daily_snapshots(records: DataFrame, days: Sequence[date], key: str) -> DataFrame:
     """What one endpoint listed on each of ``days``: the last record of every non-null key."""
-    fetched = responses.where(F.col("run_date").isin(list(days)))
-    last = last_records(fetched, schema, key, by=["run_date"])
+    last = last_records(records.where(F.col("run_date").isin(list(days))), key, by=["run_date"])
     return last.where(F.isnotnull("key")).select("run_date", "record.*")
 
 
-def fetch_health(responses: DataFrame, forms: Mapping[str, str] | None = None) -> DataFrame:
+def fetch_health(responses: DataFrame, forms: Mapping[str, Form] | None = None) -> DataFrame:
     """Count each fetch's pages, requests, retries, refusals and unreadable bodies.
 
     ``forms`` gives the form of the endpoints that don't send records.

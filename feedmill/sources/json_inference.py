@@ -2,48 +2,51 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.functions.json_values import TEXT, column_type, kind, type_code
-from feedmill.sources.json_pages import RECORDS, last_values, raw_records
-from feedmill.sources.responses import FETCH, of_endpoints
+from feedmill.functions import json_values
+from feedmill.functions.json_values import ARRAY, OBJECT, TEXT, column_type, kind, type_code
+from feedmill.session import local_frame
+from feedmill.sources.responses import FETCH
 
-MAX_COLUMNS = 10_000
-MAX_NESTED_SHAPES = 999
 
-# A quoted field name, to be skipped, or the word that opens an object type in a variant's schema.
-_OBJECT_TYPE = re.compile(r"(`[^`]*`)|\bOBJECT<")
+@dataclass(frozen=True)
+class Inference:
+    """How to infer a feed's columns.
+
+    Values of mixed types become text, and integers beside fractions become doubles. With
+    ``keep_mixed`` both become variants, which keep each value and its type. ``keep_whole`` lists
+    dotted paths, such as those of objects keyed by ids, that are stored like mixed values instead
+    of being taken apart. ``max_columns``, if set, refuses a feed with more fields at all depths.
+    """
+
+    keep_mixed: bool = False
+    keep_whole: tuple[str, ...] = ()
+    max_columns: int | None = None
 
 
-def profile_fields(
-    responses: DataFrame, by: Sequence[str] = ("endpoint",), form: str = RECORDS
-) -> DataFrame:
-    """Describe every top-level field of the usable pages, for each endpoint or each fetch.
+def profile_fields(records: DataFrame, by: Sequence[str] = ("endpoint",)) -> DataFrame:
+    """Describe every top-level field of records parsed as maps, for each endpoint or each fetch.
 
     ``column_no`` numbers the fields by first appearance. ``data_type`` is the narrowest of bigint,
-    double, boolean, struct and array that holds all values, and otherwise string; ``mixed`` tells
-    whether that is because of values other than text. ``present`` counts the records that have the
-    field and ``filled`` those in which it isn't null.
+    double, boolean, struct and array that holds all values, and otherwise string; ``kinds`` has a
+    bit for each JSON type among them. ``present`` counts the records that have the field and
+    ``filled`` those in which it isn't null.
     """
     # Most records share their names and value types with many others, so they are counted by
     # shape first. Page and position make one number, which keeps that aggregation hash-based.
     place_in_fetch = F.col("page_no").cast("decimal(19,0)") * 2**31 + F.col("position")
-    shapes = (
-        raw_records(responses, None, form)
-        .groupBy(
-            *FETCH,
-            F.map_keys("record").alias("names"),
-            F.transform(F.map_values("record"), type_code).alias("codes"),
-        )
-        .agg(F.min(place_in_fetch).alias("first_record"), F.count("*").alias("records"))
-    )
-    members = F.posexplode(last_values(F.col("names"), F.col("codes")))
+    shapes = records.groupBy(
+        *FETCH,
+        F.map_keys("record").alias("names"),
+        F.transform(F.map_values("record"), type_code).alias("codes"),
+    ).agg(F.min(place_in_fetch).alias("first_record"), F.count("*").alias("records"))
+    members = F.posexplode(F.map_from_arrays("names", "codes"))
     fields = (
         shapes.select(*FETCH, "first_record", "records", members.alias("place", "field", "code"))
         .withColumn("kind", kind(F.col("code")))
@@ -55,85 +58,96 @@ def profile_fields(
             F.sum(F.when(F.isnotnull("kind"), F.col("records")).otherwise(0)).alias("filled"),
         )
     )
-    data_type = column_type(F.col("kinds"))
     return fields.select(
         *by,
         "field",
         (F.row_number().over(Window.partitionBy(*by).orderBy("first_seen")) - 1).alias("column_no"),
-        data_type.alias("data_type"),
+        column_type(F.col("kinds")).alias("data_type"),
         "present",
         "filled",
-        ((data_type == "string") & (F.col("kinds") != TEXT)).alias("mixed"),
+        "kinds",
     )
 
 
-def infer_schemas(
-    responses: DataFrame, form: str = RECORDS, keep_mixed: bool = False
-) -> dict[str, T.StructType]:
-    """A schema for each endpoint that has room for every value of every record.
+def infer_schema(records: DataFrame, inference: Inference = Inference()) -> T.StructType:
+    """A schema that has room for every value of one endpoint's records, parsed as maps.
 
-    Values of mixed types become text, or with ``keep_mixed`` variants that each keep their own
-    type. Objects and arrays are typed at every depth, unless they come in very many shapes, as
-    objects keyed by ids do; those are kept whole, like mixed values. An endpoint without any field
-    maps to a schema without columns.
+    The types of each field path are merged over all records, so they depend on which values occur
+    and not on how many or in which combinations. Each level of nesting takes one more pass over
+    ``records``, which should be stored. Records without any field give no columns.
     """
-    mixed_type = T.VariantType() if keep_mixed else T.StringType()
-    profile = profile_fields(responses, form=form).where(F.col("column_no") <= MAX_COLUMNS)
-    fields = sorted(profile.collect(), key=lambda row: row.column_no)
-    if fields and fields[-1].column_no == MAX_COLUMNS:
+    rows = _collect(profile_fields(records), inference, seen=0)
+    rows.sort(key=lambda row: row.column_no)
+    level = [_Path(row, (row.field,)) for row in rows]
+    columns, seen = list(level), len(level)
+
+    values = records.select(F.explode("record").alias("field", "value"))
+    while parents := [path for path in level if path.is_taken_apart(inference)]:
+        values = _members(values, parents)
+        kinds = F.coalesce(F.bit_or(kind(type_code(F.col("value")))), F.lit(TEXT)).alias("kinds")
+        level = []
+        for row in sorted(_collect(values.groupBy("parent", "field").agg(kinds), inference, seen)):
+            level.append(parents[row.parent].add_member(row))
+        seen += len(level)
+    return T.StructType([T.StructField(c.row.field, c.data_type(inference)) for c in columns])
+
+
+@dataclass
+class _Path:
+    """A field at any depth, or the items of an array, with the ``row`` that lists its kinds."""
+
+    row: Row
+    names: tuple[str, ...]
+    members: list[_Path] = field(default_factory=list)
+
+    def is_taken_apart(self, inference: Inference) -> bool:
+        nested = self.row.kinds in (OBJECT, ARRAY)
+        return nested and ".".join(self.names) not in inference.keep_whole
+
+    def add_member(self, row: Row) -> _Path:
+        names = (*self.names, row.field) if self.row.kinds == OBJECT else self.names
+        self.members.append(_Path(row, names))
+        return self.members[-1]
+
+    def data_type(self, inference: Inference) -> T.DataType:
+        kinds = self.row.kinds
+        members = [T.StructField(m.row.field, m.data_type(inference)) for m in self.members]
+        if members:
+            return T.StructType(members) if kinds == OBJECT else T.ArrayType(members[0].dataType)
+        if kinds == ARRAY and self.is_taken_apart(inference):
+            return T.ArrayType(T.StringType())
+        if inference.keep_mixed and (kinds.bit_count() > 1 or kinds in (OBJECT, ARRAY)):
+            return T.VariantType()
+        return json_values.SCALAR_TYPES.get(kinds, T.StringType())
+
+
+def _members(values: DataFrame, parents: Sequence[_Path]) -> DataFrame:
+    """The members and items of the values at some paths, with the number of their ``parent``."""
+    key = values.drop("value").schema
+    paths = [
+        {**{name: path.row[name] for name in key.names}, "number": number}
+        for number, path in enumerate(parents)
+    ]
+    paths = local_frame(values.sparkSession, paths, T.StructType([*key]).add("number", "integer"))
+    value = F.col("value")
+    members = F.map_entries(value.try_cast("map<string, variant>"))
+    items = F.transform(
+        value.try_cast("array<variant>"),
+        lambda item: F.struct(F.lit("").alias("key"), item.alias("value")),
+    )
+    # There is one path for each nested column of the schema, however many records there are.
+    nested = values.join(F.broadcast(paths), key.names)
+    nested = nested.select("number", F.inline(F.coalesce(members, items)))
+    return nested.toDF("parent", "field", "value")
+
+
+def _collect(paths: DataFrame, inference: Inference, seen: int) -> list[Row]:
+    if inference.max_columns is None:
+        return paths.collect()
+    rows = paths.take(inference.max_columns - seen + 1)
+    if seen + len(rows) > inference.max_columns:
         raise ValueError(
-            f"{fields[-1].endpoint} has more than {MAX_COLUMNS} fields; declare the ones to load"
+            f"the feed has more than {inference.max_columns} fields; "
+            "declare a schema, name objects in keep_whole or raise max_columns"
         )
-    nested = [(row.endpoint, row.field) for row in fields if row.data_type in ("struct", "array")]
-    nested_types = _nested_types(responses, form, nested) if nested else {}
-
-    schemas = defaultdict(T.StructType)
-    for row in fields:
-        if (row.endpoint, row.field) in nested_types:
-            data_type = _storable(nested_types[row.endpoint, row.field], mixed_type)
-        else:
-            data_type = mixed_type if row.mixed else T.DataType.fromDDL(row.data_type)
-        schemas[row.endpoint].add(row.field, data_type)
-    return schemas
-
-
-def _nested_types(
-    responses: DataFrame, form: str, fields: Sequence[tuple[str, str]]
-) -> dict[tuple[str, str], T.DataType]:
-    """Merge the types of one example of each shape that a nested field comes in."""
-    endpoints, names = (sorted(set(values)) for values in zip(*fields))
-    pairs = [item for name in names for item in (F.lit(name), F.col("record")[name])]
-    shape_no = F.row_number().over(Window.partitionBy("endpoint", "field").orderBy("shape"))
-    merged = (
-        raw_records(of_endpoints(responses, *endpoints), names, form)
-        .select("endpoint", F.explode(F.create_map(*pairs)).alias("field", "value"))
-        .groupBy("endpoint", "field", F.schema_of_variant("value").alias("shape"))
-        .agg(F.first("value").alias("example"))
-        .withColumn("shape_no", shape_no)
-        .where(F.col("shape_no") <= MAX_NESTED_SHAPES + 1)
-        .groupBy("endpoint", "field")
-        .agg(F.when(F.count("*") <= MAX_NESTED_SHAPES, F.schema_of_variant_agg("example")))
-    )
-    return {
-        (endpoint, name): _parse_variant_schema(ddl) if ddl else T.VariantType()
-        for endpoint, name, ddl in merged.collect()
-        if (endpoint, name) in fields
-    }
-
-
-def _parse_variant_schema(ddl: str) -> T.DataType:
-    return T.DataType.fromDDL(_OBJECT_TYPE.sub(lambda match: match[1] or "STRUCT<", ddl))
-
-
-def _storable(data_type: T.DataType, mixed_type: T.DataType) -> T.DataType:
-    """Apply the rules for top-level columns inside a nested type as well."""
-    if isinstance(data_type, T.StructType) and data_type.fields:
-        members = [T.StructField(f.name, _storable(f.dataType, mixed_type)) for f in data_type]
-        return T.StructType(members)
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_storable(data_type.elementType, mixed_type))
-    if isinstance(data_type, (T.StructType, T.VariantType)):
-        return mixed_type
-    if isinstance(data_type, T.DecimalType):
-        return T.DoubleType()
-    return T.StringType() if isinstance(data_type, T.NullType) else data_type
+    return rows

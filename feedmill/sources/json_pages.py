@@ -1,14 +1,11 @@
-"""Turn the JSON bodies of logged responses into rows.
-
-A feed sends its pages in one of two forms. ``records`` is an array of objects, and ``columns`` is
-an object of equally long arrays; ``either`` accepts both. Field names match exactly, and where an
-object repeats a name its last value counts.
-"""
+"""Turn the JSON bodies of logged responses into rows, and account for the pages that give none."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +13,24 @@ from pyspark.sql import types as T
 
 from feedmill.functions.json_values import coerced, typed
 from feedmill.session import as_schema
-from feedmill.sources.responses import PAGE, final_attempts, is_refused, of_endpoints
+from feedmill.sources.json_forms import RECORDS, Form, parse_bodies
+from feedmill.sources.responses import (
+    FETCH,
+    PAGE,
+    answers,
+    final_attempts,
+    is_refused,
+    of_endpoints,
+)
+from feedmill.storage.scratch import materialize
 from feedmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RECORDS, COLUMNS, EITHER = FORMS = ("records", "columns", "either")
-
-BAD_STATUS, BAD_JSON, UNEQUAL_LENGTHS = "bad_status", "bad_json", "unequal_lengths"
+BAD_STATUS = "bad_status"
 REJECTED_PAGES = "rejected_pages"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-_ALL_FIELDS = T.MapType(T.StringType(), T.VariantType())
+_REJECTION = ("attempt", "url", "status", "problem")
 
 
 class PageError(ValueError):
@@ -39,7 +38,7 @@ class PageError(ValueError):
 
 
 def parse_pages(
-    responses: DataFrame, fields: Sequence[str] | None = (), form: str = RECORDS
+    responses: DataFrame, fields: Sequence[str] | None = (), form: Form = RECORDS
 ) -> DataFrame:
     """Judge and parse each response in one pass over its body, adding two columns.
 
@@ -47,157 +46,127 @@ def parse_pages(
     page's records in order, their values as variants: a struct of the given ``fields`` each, or a
     map of all the record's fields if ``fields`` is None.
     """
-    if form not in FORMS:
-        raise ValueError(f"the form of a feed is one of {FORMS}, not {form!r}")
-    if form == EITHER:
-        is_object = F.col("body").rlike(r"^\s*\{").eqNullSafe(True)
-        in_records = parse_pages(responses.where(~is_object), fields, RECORDS)
-        return in_records.union(parse_pages(responses.where(is_object), fields, COLUMNS))
-    # Without this, a name repeated in a nested object would spoil its page. Spark reads the
-    # setting when the job runs, so it has to outlast this call.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parse = _parse_records if form == RECORDS else _parse_columns
-    parsed, flaw, records = parse(responses, fields)
+    parsed, flaw, records = parse_bodies(responses, fields, form)
     judged = parsed.withColumn("problem", F.when(is_refused(), BAD_STATUS).otherwise(flaw))
     usable = F.when(F.col("problem").isNull(), records)
     return judged.select(*responses.columns, "problem", usable.alias("records"))
 
 
-def judge_pages(responses: DataFrame, forms: Mapping[str, str]) -> DataFrame:
+def judge_pages(responses: DataFrame, forms: Mapping[str, Form]) -> DataFrame:
     """``parse_pages`` without fields for a log of several forms; by default they are records."""
     special = {endpoint: form for endpoint, form in forms.items() if form != RECORDS}
     judged = parse_pages(responses.where(~F.col("endpoint").isin(list(special))))
-    for form in sorted(set(special.values())):
+    for form in dict.fromkeys(special.values()):
         endpoints = [endpoint for endpoint in special if special[endpoint] == form]
         judged = judged.union(parse_pages(of_endpoints(responses, *endpoints), form=form))
     return judged
 
 
-def raw_records(
-    responses: DataFrame, fields: Sequence[str] | None, form: str = RECORDS
-) -> DataFrame:
-    """Each record of every usable page: its page, its ``position`` from 0 and the ``record``.
-
-    The record is as ``parse_pages`` gives it. Bodies are shuffled once, by page, to find each
-    page's answer, and that also spreads the parsing evenly.
-    """
-    pages = final_attempts(responses.select(*PAGE, "attempt", "status", "body"))
-    # Given a bare column, Spark would add a filter for empty arrays that parses every body again.
-    records = F.when(F.col("problem").isNull(), F.col("records"))
-    exploded = F.posexplode(records).alias("position", "record")
-    return parse_pages(pages, fields, form).select(*PAGE, exploded)
-
+def rejected_pages(responses: DataFrame, form: Form = RECORDS) -> DataFrame:
+    """The pages whose answer can't be used, with their ``problem``. No body is shuffled."""
+    judged = parse_pages(responses, (), form).select(*PAGE, *_REJECTION)
+    return final_attempts(judged).where(F.col("problem").isNotNull())
 
-def typed_record(record: Column, schema: T.StructType, inferred: bool = False) -> Column:
-    """Give a parsed record the types of ``schema``.
 
-    With a declared schema, absent and wrongly typed values are null. An ``inferred`` schema has
-    room for every value, so there a number in a text column becomes text.
-    """
-    read = coerced if inferred else typed
-    return F.struct(*(read(record[f.name], f.dataType).alias(f.name) for f in schema))
+def typed_record(record: Column, schema: T.StructType, form: Form = RECORDS) -> Column:
+    """Give a parsed record the declared types. Absent and wrongly typed values are null."""
+    columns = zip(schema, form.fields_for(schema.names))
+    return F.struct(*(typed(record[field], c.dataType).alias(c.name) for c, field in columns))
 
 
 def read_records(
-    responses: DataFrame,
-    schema: T.StructType | str,
-    form: str = RECORDS,
-    *,
-    strict: bool = False,
-    inferred: bool = False,
+    responses: DataFrame, schema: T.StructType | str, form: Form = RECORDS, *, strict: bool = False
 ) -> DataFrame:
     """The typed records of every usable page: ``endpoint, run_date, page_no, position, record``.
 
     ``record`` is a struct, so that a feed's field names never clash with the other columns.
-    Unusable pages give no rows; ``rejected_pages`` lists them, and ``strict`` fails on them.
+    Unusable pages give no rows, and ``strict`` fails on them.
     """
-    schema = as_schema(schema)
-    if strict:
-        raise_on_rejected(responses, form)
-    records = raw_records(responses, schema.names, form)
-    return records.withColumn("record", typed_record(F.col("record"), schema, inferred))
+    parsed = ParsedLog.of(responses, schema, form)
+    return (parsed.stored().raise_on_rejected() if strict else parsed).records()
 
 
-def rejected_pages(responses: DataFrame, form: str = RECORDS) -> DataFrame:
-    """The pages whose answer can't be used, with their ``url``, ``status`` and ``problem``."""
-    judged = parse_pages(responses, (), form).select(*PAGE, "attempt", "url", "status", "problem")
-    return final_attempts(judged).where(F.col("problem").isNotNull())
-
-
-def report_rejected(
-    responses: DataFrame, warehouse: Warehouse, form: str = RECORDS, table: str = REJECTED_PAGES
-) -> None:
-    """Store the list of rejected pages as ``table``, and warn if there are any."""
-    if count := warehouse.replace(table, rejected_pages(responses, form)).rows_written:
-        log.warning("%d rejected pages are listed in table %s of %s", count, table, warehouse.root)
+@dataclass(frozen=True)
+class ParsedLog:
+    """The answers of a response log with their bodies parsed: all that a job needs of them.
 
+    ``rows`` has a row for each record, and one for each page without any. A job that looks at them
+    more than once, to check, to infer and to load, works on the ``stored`` ones. It then shuffles
+    each body once, to find its page's answer, and parses it once.
+    """
 
-def raise_on_rejected(responses: DataFrame, form: str = RECORDS) -> None:
-    """Fail with the name of the first rejected page, if there is one."""
-    for page in rejected_pages(responses, form).orderBy(*PAGE).take(1):
-        raise PageError(
-            f"{page.problem} on page {page.page_no} of {page.endpoint}, {page.run_date}: "
-            f"{page.url} (status {page.status})"
+    rows: DataFrame
+    form: Form
+
+    @classmethod
+    def of(
+        cls, responses: DataFrame, schema: T.StructType | str | None = None, form: Form = RECORDS
+    ) -> ParsedLog:
+        """Plan the parsing. Records are structs of ``schema``, or else maps of variants."""
+        schema = None if schema is None else as_schema(schema)
+        fields = None if schema is None else form.fields_for(schema.names)
+        rejection = F.when(F.isnotnull("problem"), F.struct(*_REJECTION)).alias("rejection")
+        pages = parse_pages(answers(responses), fields, form).select(*PAGE, rejection, "records")
+        records = F.posexplode_outer("records").alias("position", "record")
+        rows = pages.select(*PAGE, "rejection", records)
+        if schema is not None:
+            rows = rows.withColumn("record", typed_record(F.col("record"), schema, form))
+        return cls(rows, form)
+
+    def stored(self) -> ParsedLog:
+        """Parse now, into scratch space. Files are sorted by fetch, so a reader skips to one."""
+        return replace(self, rows=materialize(self.rows, "parsed"))
+
+    def of_fetches(self, endpoint: str, run_dates: Iterable[date]) -> ParsedLog:
+        return replace(self, rows=of_endpoints(self.rows, endpoint, run_dates=run_dates))
+
+    def records(self) -> DataFrame:
+        """Each record of every usable page: its page, its ``position`` from 0 and ``record``."""
+        return self.rows.where(F.isnotnull("position")).drop("rejection")
+
+    def declared_records(self, schema: T.StructType) -> DataFrame:
+        """``records`` in a declared schema: the one they were parsed with, or any for maps."""
+        if isinstance(self.rows.schema["record"].dataType, T.StructType):
+            return self.records()
+        return self.records().withColumn("record", typed_record(F.col("record"), schema, self.form))
+
+    def inferred_records(self, schema: T.StructType) -> DataFrame:
+        """``records`` of maps in a schema inferred from them, which has room for every value."""
+        values = (coerced(F.col("record")[f.name], f.dataType).alias(f.name) for f in schema)
+        return self.records().withColumn("record", F.struct(*values))
+
+    def fetches(self, *figures: Column) -> DataFrame:
+        """One row per fetch, which has ``succeeded`` if all of its pages are usable.
+
+        It has ``num_records``, the first unusable page as ``failure``, and any other ``figures``.
+        """
+        failure = F.when(F.isnotnull("rejection"), F.struct("page_no", "rejection.*"))
+        return self.rows.groupBy(*FETCH).agg(
+            (F.count("rejection") == 0).alias("succeeded"),
+            F.min(failure).alias("failure"),
+            F.count("position").alias("num_records"),
+            *figures,
         )
 
-
-def last_values(names: Column, values: Column) -> Column:
-    """An object's names and values as a map; a repeated name has its first place and last value."""
-
-    def last(name: Column) -> Column:
-        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-
-    distinct = F.array_distinct(names)
-    return F.when(F.size(distinct) == F.size(names), F.map_from_arrays(names, values)).otherwise(
-        F.map_from_arrays(distinct, F.transform(distinct, last))
-    )
-
-
-def _parse_body(responses: DataFrame, data_type: T.DataType) -> tuple[DataFrame, Column]:
-    """Parse ``body``. The returned column is null unless all of it is JSON of that type.
-
-    ``from_json`` stops after the first complete value and ignores whatever follows. The body is
-    therefore set in an object between two copies of its checksum, and these come out as the
-    object's only keys just if the body is exactly one value.
-    """
-    checksum = F.xxhash64("body").cast("string")
-    wrapped = F.concat(
-        F.lit('{"page":{"'), checksum, F.lit('":'), "body", F.lit(',"'), checksum, F.lit('":null}}')
-    )
-    envelope = T.StructType().add("page", T.MapType(T.StringType(), data_type))
-    envelope.add("corrupt", T.StringType())
-    parsed = responses.withColumn("_json", F.from_json(wrapped, envelope, _STANDARD_JSON))
-    whole = F.isnull("_json.corrupt") & (F.map_keys("_json.page") == F.array_repeat(checksum, 2))
-    return parsed, F.when(whole, F.get(F.map_values("_json.page"), 0))
-
-
-def _parse_records(
-    responses: DataFrame, fields: Sequence[str] | None
-) -> tuple[DataFrame, Column, Column]:
-    record = _ALL_FIELDS
-    if fields is not None:
-        record = T.StructType([T.StructField(name, T.VariantType()) for name in fields])
-    parsed, records = _parse_body(responses, T.ArrayType(record))
-    return parsed, F.when(records.isNull() | F.exists(records, F.isnull), BAD_JSON), records
-
-
-def _parse_columns(
-    responses: DataFrame, fields: Sequence[str] | None
-) -> tuple[DataFrame, Column, Column]:
-    parsed, members = _parse_body(responses, _ALL_FIELDS)
-    parsed = parsed.withColumn("_members", members)
-    members = last_values(F.map_keys("_members"), F.map_values("_members"))
-    arrays = F.transform_values(members, lambda _, value: value.try_cast("array<variant>"))
-    parsed, arrays = parsed.withColumn("_arrays", arrays), F.col("_arrays")
-    lengths = F.transform(F.map_values(arrays), F.array_size)
-    flaw = F.when(arrays.isNull() | F.exists(lengths, F.isnull), BAD_JSON).when(
-        F.array_min(lengths) != F.array_max(lengths), UNEQUAL_LENGTHS
-    )
-
-    def record_at(_: Column, position: Column) -> Column:
-        if fields is None:
-            return F.transform_values(arrays, lambda _, values: F.get(values, position))
-        return F.struct(*(F.get(arrays[name], position).alias(name) for name in fields))
-
-    positions = F.array_repeat(F.lit(0), F.coalesce(F.array_max(lengths), F.lit(0)))
-    return parsed, flaw, F.transform(positions, record_at)
+    def succeeded_dates(self) -> list[date]:
+        """The days, in order, on which the fetch of a single endpoint's log succeeded."""
+        return sorted(fetch.run_date for fetch in self.fetches().where("succeeded").collect())
+
+    def rejected(self) -> DataFrame:
+        """The pages whose answer can't be used, as ``rejected_pages`` lists them."""
+        return self.rows.where(F.isnotnull("rejection.problem")).select(*PAGE, "rejection.*")
+
+    def report_rejected(self, warehouse: Warehouse, table: str = REJECTED_PAGES) -> ParsedLog:
+        """Store the list of rejected pages as ``table``, and warn if there are any."""
+        if count := warehouse.replace(table, self.rejected()).rows_written:
+            log.warning("%d rejected pages are listed in %s of %s", count, table, warehouse.root)
+        return self
+
+    def raise_on_rejected(self) -> ParsedLog:
+        """Fail with the name of the first rejected page, if there is one."""
+        for page in self.rejected().orderBy(*PAGE).take(1):
+            raise PageError(
+                f"{page.problem} on page {page.page_no} of {page.endpoint}, {page.run_date}: "
+                f"{page.url} (status {page.status})"
+            )
+        return self

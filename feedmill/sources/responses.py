@@ -45,6 +45,23 @@ def final_attempts(responses: DataFrame, *aggregates: Column) -> DataFrame:
     return pages.select("*", "_final.*").drop("_final")
 
 
+def answers(responses: DataFrame) -> DataFrame:
+    """Each page's answer with its body, in the order of the pages within each partition.
+
+    Few pages have a second row, so reducing them before the shuffle would only sort all bodies
+    twice. The shuffle also spreads the parsing evenly.
+    """
+    logged = responses.select(*PAGE, "attempt", "url", "status", "body")
+    return final_attempts(logged.repartition(*PAGE))
+
+
+def fetch_states(responses: DataFrame) -> dict[tuple[str, date], str]:
+    """A digest of each fetch that changes just when one of its pages gets a new answer."""
+    pages = responses.groupBy(*PAGE).agg(F.max("attempt").alias("attempt"))
+    fetches = pages.groupBy(*FETCH).agg(F.hex(F.bit_xor(F.xxhash64("page_no", "attempt"))))
+    return {(endpoint, day): state for endpoint, day, state in fetches.collect()}
+
+
 def logged_dates(responses: DataFrame) -> list[date]:
     """The days on which anything was requested, in order."""
     return sorted(row.run_date for row in responses.select("run_date").distinct().collect())

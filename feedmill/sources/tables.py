@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.storage.files import Files
 from feedmill.storage.warehouse import TableNotFoundError, Warehouse
 
+LOG_SCHEMA = (
+    "page_no bigint, endpoint string, run_date date, attempt int, url string, "
+    "fetched_at timestamp_ntz, status int, body string"
+)
+
 SCHEMAS = {
-    "api_responses": (
-        "page_no bigint, endpoint string, run_date date, attempt int, url string, "
-        "fetched_at timestamp_ntz, status int, body string"
-    ),
+    "api_responses": LOG_SCHEMA,
+    "partner_responses": LOG_SCHEMA,
     "app_users": (
         "id bigint, name string, email string, phone string, "
         "address struct<city: string, zipcode: string, geo: struct<lat: double, lng: double>>, "

@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 from feedmill.queries.refreshes import inferred_schema_ingest
 from feedmill.queries.shared_sql import RESPONSES, members_sql
 from feedmill.session import case_sensitive
-from feedmill.sources import json_inference
 from feedmill.sources.fetches import summarize_fetches
-from feedmill.sources.json_inference import infer_schemas, profile_fields
+from feedmill.sources.json_forms import COLUMNS, EITHER, RECORDS, Form, with_record_texts
+from feedmill.sources.json_inference import Inference, infer_schema, profile_fields
 from feedmill.sources.json_pages import (
-    COLUMNS,
     PageError,
+    ParsedLog,
     parse_pages,
     read_records,
     rejected_pages,
-    report_rejected,
 )
 from tests.awkward import BIG, response, response_log
 from tests.compare import bag, sql_rows
@@ -38,6 +37,16 @@ def records(log, schema, *args, **kwargs):
     return [row.record for row in rows]
 
 
+def inferred(log, form=RECORDS, **inference):
+    parsed = ParsedLog.of(log, form=form).stored()
+    schema = infer_schema(parsed.records(), Inference(**inference))
+    return parsed.inferred_records(schema).orderBy("page_no", "position").select("record.*")
+
+
+def profile_of(log):
+    return profile_fields(ParsedLog.of(log).records())
+
+
 def test_only_a_whole_array_of_objects_is_a_usable_page(spark):
     good = ["[]", " [ ]\n", "[{}]", '[{"a": {"b": 1, "b": 2}}]', '[{"a": "\\u00e9\\ud83d\\ude00"}]']
     bad = [
@@ -52,7 +61,7 @@ def test_only_a_whole_array_of_objects_is_a_usable_page(spark):
     expected = [(len(good) + n, "bad_json") for n in range(len(bad))]
     assert bag(rejected_pages(log).select("page_no", "problem")) == bag(expected)
     assert records(log, "a string") == [(None,), (None,), ("é\U0001f600",)]
-    assert [(row.field, row.present) for row in profile_fields(log).collect()] == [("a", 2)]
+    assert [(row.field, row.present) for row in profile_of(log).collect()] == [("a", 2)]
 
 
 def test_damaged_pages_are_judged_as_the_standard_parser_judges_them(spark):
@@ -131,7 +140,7 @@ def test_times_are_read_from_text(spark):
 def test_the_last_value_of_a_repeated_name_counts(spark):
     log = pages(spark, '[{"a": "x", "b": {"c": 1, "c": 2}, "a": 1}, {"a": 5, "a": null}]')
     assert records(log, "a bigint, b struct<c: bigint>") == [(1, (2,)), (None, None)]
-    profile = profile_fields(log).select("field", "column_no", "data_type", "present", "filled")
+    profile = profile_of(log).select("field", "column_no", "data_type", "present", "filled")
     assert bag(profile) == bag([("a", 0, "bigint", 2, 1), ("b", 1, "struct", 1, 1)])
     assert summarize_fetches(log, filled=["a"]).first().filled == {"a": 1}
     assert records(pages(spark, '[{"a": 1, "a": "x"}]'), "a bigint") == [(None,)]
@@ -152,7 +161,7 @@ def test_the_highest_attempt_is_the_answer_and_counts_once(spark):
 
 def test_rejected_pages_are_reported_or_fail_a_strict_load(spark, warehouse, caplog):
     log = pages(spark, [{"id": 1}], "[{")
-    report_rejected(log, warehouse)
+    ParsedLog.of(log).report_rejected(warehouse)
     assert [row.page_no for row in warehouse.read("rejected_pages").collect()] == [1]
     assert "1 rejected pages" in caplog.text
     with pytest.raises(PageError, match=r"bad_json on page 1 of todos, 2024-07-01.*page=1"):
@@ -179,7 +188,7 @@ def test_pages_in_columns(spark):
     assert records(log, "a bigint, b string", COLUMNS) == expected
     rejected = rejected_pages(log, COLUMNS).orderBy("page_no").collect()
     assert [row.problem for row in rejected] == ["unequal_lengths"] * 2 + ["bad_json"] * 3
-    assert infer_schemas(log, COLUMNS)["todos"].names == ["b", "a", "other"]
+    assert inferred(log, COLUMNS).columns == ["b", "a", "other"]
     with pytest.raises(PageError, match="unequal_lengths on page 5"):
         read_records(log, "a bigint", COLUMNS, strict=True)
 
@@ -190,8 +199,8 @@ def test_inferred_columns_follow_first_appearance_and_hold_every_value(spark):
         [{"z": 1, "n": 1, "geo": {"lat": 1, "OBJECT<": None}}, {"z": "007", "void": None}],
         [{"n": 2.5, "a.b": [1, 2.5], "geo": {"lat": 0.5}, "z": {"k": True}, "empty": {}}],
     )
-    schema = infer_schemas(log)["todos"]
-    assert [(field.name, field.dataType.simpleString()) for field in schema] == [
+    table = inferred(log)
+    assert table.dtypes == [
         ("z", "string"),
         ("n", "double"),
         ("geo", "struct<OBJECT<:string,lat:double>"),
@@ -199,31 +208,85 @@ def test_inferred_columns_follow_first_appearance_and_hold_every_value(spark):
         ("a.b", "array<double>"),
         ("empty", "string"),
     ]
-    assert records(log, schema, inferred=True) == [
+    assert table.collect() == [
         ("1", 1.0, (None, 1.0), None, None, None),
         ("007", None, None, None, None, None),
         ('{"k":true}', 2.5, (None, 0.5), None, [1.0, 2.5], "{}"),
     ]
 
 
-def test_a_feed_with_endless_field_names_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(json_inference, "MAX_COLUMNS", 3)
-    assert len(infer_schemas(pages(spark, [dict.fromkeys("abc")]))["todos"]) == 3
-    with pytest.raises(ValueError, match="more than 3 fields"):
-        infer_schemas(pages(spark, [dict.fromkeys("abcde")]))
+def test_a_feed_with_more_fields_than_its_guard_allows_is_refused(spark):
+    log = pages(spark, [{"a": 1, "b": {"c": 1, "d": 1}}])
+    assert inferred(log, max_columns=4).collect() == [(1, (1, 1))]
+    for limit in (1, 3):
+        with pytest.raises(ValueError, match=f"more than {limit} fields"):
+            inferred(log, max_columns=limit)
 
 
-def test_objects_keyed_by_ids_are_kept_whole(spark):
-    sent = [{"votes": {f"user{n}": n}, "at": {"x": n}} for n in range(1200)]
-    log = pages(spark, sent)
-    schema = infer_schemas(log)["todos"]
-    assert schema.simpleString() == "struct<votes:string,at:struct<x:bigint>>"
-    stored = [json.loads(record.votes) for record in records(log, schema, inferred=True)]
-    assert stored == [record["votes"] for record in sent]
+def test_an_object_stays_a_struct_over_all_patterns_of_nulls(spark):
+    names = [f"f{bit:02}" for bit in range(12)]
+    sent = [
+        {"address": {name: "x" if pattern >> bit & 1 else None for bit, name in enumerate(names)}}
+        for pattern in range(4096)
+    ]
+    assert [row.asDict(True) for row in inferred(pages(spark, sent)).collect()] == sent
+
+
+def test_objects_keyed_by_ids_are_kept_whole_on_request(spark):
+    sent = [{"votes": {f"user{n}": n}, "at": [{"x": n, "by": {str(n): 1}}]} for n in range(1200)]
+    table = inferred(pages(spark, sent), keep_whole=("votes", "at.by"))
+    assert table.dtypes == [("votes", "string"), ("at", "array<struct<by:string,x:bigint>>")]
+    assert [json.loads(row.votes) for row in table.collect()] == [one["votes"] for one in sent]
+
+
+def test_integers_beside_fractions_are_kept_exactly_at_any_depth(spark):
+    odd = 2**53 + 1
+    sent = [{"id": n, "at": {"ids": [{"id": n}]}, "both": [odd, 1e2]} for n in (odd, 12.5)]
+    table = inferred(pages(spark, sent), keep_mixed=True)
+    stored = table.select(F.to_json(F.struct("*"))).collect()
+    assert [json.loads(text) for (text,) in stored] == sent
+    assert profile_of(pages(spark, sent)).where("field = 'id'").first().data_type == "double"
+
+
+def test_rows_without_names_are_read_by_place_or_by_label(spark):
+    def loaded(shape, *bodies):
+        log, form = pages(spark, *bodies), Form(shape)
+        table = inferred(log, form)
+        return table.columns, table.collect(), rejected_pages(log, form).count()
+
+    assert loaded("scalars", [7, None], [], [1, []], [{}], {}) == (["0"], [(7,), (None,)], 3)
+    assert loaded("arrays", [[1, "a"], [], [2]], [[1], None], [[1], ""], [{}]) == (
+        ["0", "1"],
+        [(1, "a"), (None, None), (2, None)],
+        3,
+    )
+    labelled = '{"a": 0, "a": {"10": 1, "9": 0, "9": 2}, "b": {"x": "y", "10": null}}'
+    assert loaded("objects", labelled, {}, {"a": {}, "b": None}, {"a": [1]}, []) == (
+        ["row_label", "a", "b"],
+        [("9", 2, None), ("x", None, "y"), ("10", 1, None)],
+        3,
+    )
+
+
+def test_records_are_taken_out_of_their_envelope(spark):
+    twice = '{"n": 1, "page": {"items": 0, "items": [{"id": 1, "n": 7}, {"id": 2}]}, "n": 5}'
+    log = pages(spark, twice, {"page": {"items": [{"n": 7}]}}, {"page": {}}, [{"id": 3}])
+    form = Form(records_path=("page", "items"), envelope=(("n", ("n",)),))
+    expected = [(1, 5), (2, 5), (None, None)]
+    assert records(log, "id int, n int", form) == inferred(log, form).collect() == expected
+    assert sorted(row.page_no for row in rejected_pages(log, form).collect()) == [2, 3]
+    assert records(log, "id int") == records(log, "id int", EITHER) == [(3,)]
+
+
+def test_the_texts_of_records_are_cut_out_of_a_long_page_unchanged(spark):
+    sent = ['{"a": 1e400 , "b": {"c": [{}, {"}": "\\"{"}]}}', "{\n}", '{"z": "\\\\"}'] * 10_000
+    sent.append(json.dumps({"long": '"' * 200_000}))
+    cut = with_record_texts(pages(spark, f" [ {' , '.join(sent)} ] "), F.lit(True))
+    assert cut.first().texts == sent
 
 
 NAMES = st.sampled_from(["a", "A", "b c", "d.e", "`", "é", "", "*"])
-NUMBERS = st.integers(-(2**53), 2**53) | st.just(0.25)
+NUMBERS = st.integers(-BIG - 1, BIG) | st.just(0.25)
 SCALARS = st.none() | st.booleans() | NUMBERS | st.text(max_size=4)
 VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner), max_leaves=5
@@ -241,8 +304,9 @@ def without_nulls(value):
 def test_any_feed_survives_an_inferred_load(spark, warehouse, sent):
     log = pages(spark, sent)
     with case_sensitive(spark):
-        schema = infer_schemas(log, keep_mixed=True)["todos"]
-        warehouse.replace("feed", read_records(log, schema, inferred=True))
+        parsed = ParsedLog.of(log).stored()
+        schema = infer_schema(parsed.records(), Inference(keep_mixed=True))
+        warehouse.replace("feed", parsed.inferred_records(schema))
         stored = warehouse.read("feed").orderBy("position").select(F.to_json("record")).collect()
     assert [without_nulls(json.loads(text)) for (text,) in stored] == without_nulls(sent)
 
