@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from feedmill.cli import loads, outputs, refreshes
 from feedmill.plans.config import ConfigError
+from feedmill.sources.http import FeedError
 from feedmill.storage.warehouse import TableNotFoundError
 
 
@@ -26,6 +27,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return options.run(options)
-    except (ConfigError, TableNotFoundError) as error:
+    except (ConfigError, FeedError, TableNotFoundError) as error:
         print(f"feedmill: {error}", file=sys.stderr)
         return 2

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import http.client
+import os
+import re
 import sys
+import threading
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+import zlib
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from math import ceil
 
@@ -25,7 +32,14 @@ from feedmill.storage.warehouse import Warehouse
 # The request code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transport = Callable[[str, float], tuple[int, str | None]]
+Transport = Callable[..., tuple[int, str | None]]
+
+_STANDARD_HEADERS = {
+    "Accept": "application/json",
+    "Accept-Encoding": "gzip",
+    "User-Agent": "feedmill",
+}
+_READ_BYTES = 1 << 16
 
 _ANSWER = T.StructType(
     [
@@ -39,24 +53,97 @@ _ANSWER_ARROW_TYPES = (pa.timestamp("us"), pa.int32(), pa.string(), pa.string())
 _ANSWERS_IN_MEMORY = 256
 
 
+class FeedError(ValueError):
+    """A feed can't be fetched as it is declared."""
+
+
 class RequestError(OSError):
     """A strict fetch met a request that failed."""
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str | None]:
-    """GET a URL and return its status and text. Error statuses are answers too."""
-    request = urllib.request.Request(
-        url, headers={"Accept": "application/json", "User-Agent": "feedmill"}
-    )
+class UnreadableAnswer(ValueError):
+    """An answer came with a ``status``, but its body can't be turned into text."""
+
+    def __init__(self, status: int, reason: Exception):
+        super().__init__(f"{type(reason).__name__}: {reason}")
+        self.status = status
+
+
+@dataclass(frozen=True)
+class Headers:
+    """Further request headers, and ``user:password`` for basic authentication.
+
+    ``${NAME}`` in them stands for an environment variable. It is looked up when a fetch starts, so
+    secrets need not be written into configs, and they reach neither storage nor any message.
+    """
+
+    templates: tuple[tuple[str, str], ...] = ()
+    basic_auth: str | None = None
+
+    def resolve(self) -> dict[str, str]:
+        headers = {name: _filled(name, template) for name, template in self.templates}
+        if self.basic_auth:
+            credentials = _filled("basic_auth", self.basic_auth).encode()
+            headers["Authorization"] = f"Basic {base64.b64encode(credentials).decode()}"
+        for name, value in headers.items():
+            if not (value.isascii() and value.isprintable()):
+                raise FeedError(f"header {name} must be printable ASCII")
+        return headers
+
+
+def _filled(name: str, template: str) -> str:
+    try:
+        return re.sub(r"\$\{(\w+)\}", lambda slot: os.environ[slot[1]], template)
+    except KeyError as missing:
+        raise FeedError(f"{name} needs the environment variable {missing}") from None
+
+
+def http_get(
+    url: str, timeout: float, headers: Mapping[str, str] | None = None
+) -> tuple[int, str | None]:
+    """GET a URL and return its status and text. Error statuses are answers too.
+
+    ``timeout`` holds for the whole request, however slowly the server sends. ``headers`` are not
+    passed on when the server redirects.
+    """
+    request = urllib.request.Request(url, headers=_STANDARD_HEADERS)
     if request.type not in ("http", "https"):
         raise ValueError(f"not an HTTP address: {url}")
+    for name, value in (headers or {}).items():
+        request.add_unredirected_header(name, value)
+    answer = Future()
+
+    def exchange() -> None:
+        try:
+            answer.set_result(_exchange(request, timeout))
+        except Exception as error:
+            answer.set_exception(error)
+
+    # A socket's own timeout starts anew with every byte, so the waiting is done from outside.
+    threading.Thread(target=exchange, daemon=True).start()
+    return answer.result(timeout)
+
+
+def _exchange(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
+    deadline, content = time.monotonic() + timeout, bytearray()
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
-        charset = response.headers.get_content_charset("utf-8")
-        return response.status, response.read().decode(charset).removeprefix("\ufeff")
+        while piece := response.read1(_READ_BYTES):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no whole answer within {timeout} s")
+            content += piece
+        # Unlike the reads in pieces, this one fails if the connection closed too early.
+        content += response.read()
+    try:
+        if content and response.headers.get("Content-Encoding", "").lower() == "gzip":
+            content = gzip.decompress(content)
+        text = content.decode(response.headers.get_content_charset("utf-8"))
+    except (UnicodeError, LookupError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise UnreadableAnswer(response.status, error) from error
+    return response.status, text.removeprefix("\ufeff")
 
 
 @dataclass(frozen=True)
@@ -64,13 +151,15 @@ class Client:
     """How to make requests.
 
     At most ``max_connections`` requests are open at once in the whole cluster. A ``transport``
-    takes a URL and the ``timeout`` in seconds, and raises if there is no answer.
+    takes a URL, the ``timeout`` in seconds and, where there are any, the ``headers`` of the
+    request's endpoint. It returns status and text, and raises if there is no answer.
     """
 
     timeout: float = 30.0
     max_connections: int = 64
     connections_per_task: int = 8
     transport: Transport = http_get
+    headers: Mapping[str | None, Mapping[str, str]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if self.timeout <= 0 or min(self.max_connections, self.connections_per_task) < 1:
@@ -88,7 +177,7 @@ class Client:
                 for batch in batches:
                     for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                         rows = batch.slice(start, _ANSWERS_IN_MEMORY)
-                        answers = zip(*pool.map(self._answer, rows["url"].to_pylist()))
+                        answers = zip(*pool.map(self._answer, rows.to_pylist()))
                         columns = map(pa.array, answers, _ANSWER_ARROW_TYPES)
                         names = [*rows.schema.names, *_ANSWER.names]
                         yield pa.record_batch([*rows.columns, *columns], names=names)
@@ -96,10 +185,14 @@ class Client:
         spread = urls.repartition(self.max_connections // threads, "url")
         return spread.mapInArrow(request_all, T.StructType([*urls.schema, *_ANSWER]))
 
-    def _answer(self, url: str) -> tuple[datetime, int | None, str | None, str | None]:
+    def _answer(self, row: dict) -> tuple[datetime, int | None, str | None, str | None]:
         asked_at = datetime.now(UTC).replace(tzinfo=None)
+        headers = self.headers.get(row.get("endpoint"))
+        options = {"headers": headers} if headers else {}
         try:
-            return asked_at, *self.transport(url, self.timeout), None
+            return asked_at, *self.transport(row["url"], self.timeout, **options), None
+        except UnreadableAnswer as error:
+            return asked_at, error.status, None, str(error)
         except (OSError, ValueError, LookupError, http.client.HTTPException) as error:
             return asked_at, None, None, repr(error)
 
@@ -118,7 +211,7 @@ def fetch_urls(
     It has the columns of ``urls`` and ``fetched_at, status, failed, body, error``; a failed request
     has no body. Answers are saved about ``urls_per_save`` at a time, and URLs that already have one
     are not requested again, so a restart goes on where the last run stopped. ``strict`` fails, once
-    everything is stored, if the request for any of ``urls`` did.
+    everything is stored, if a request for any of ``urls`` did or its answer couldn't be decoded.
     """
     wanted = urls.where(F.col("url").isNotNull()).dropDuplicates(["url"])
     pending = wanted
@@ -137,7 +230,8 @@ def fetch_urls(
 
     stored = warehouse.read(table)
     if strict:
-        for row in stored.where("failed").join(wanted, "url", "left_semi").orderBy("url").take(1):
+        unusable = stored.where("failed OR error IS NOT NULL").join(wanted, "url", "left_semi")
+        for row in unusable.orderBy("url").take(1):
             raise RequestError(f"GET {row.url} failed: {row.error or f'status {row.status}'}")
     return stored
 

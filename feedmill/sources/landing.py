@@ -1,42 +1,76 @@
-"""Fetch the day's pages of configured feeds and add them to the response log."""
+"""Fetch the day's pages of configured feeds and add them to the response log.
+
+Answers are saved in portions under ``<root>/fetches`` while a fetch goes on, and enter the log
+together at its end. So a stopped run loses at most one portion, and can't pass for a short but
+complete fetch.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
-from math import inf
+from operator import or_
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.totals import or_zero
-from feedmill.sources.http import Client
-from feedmill.sources.json_pages import BAD_STATUS, RECORDS, judge_pages
-from feedmill.sources.responses import PAGE, of_endpoints
-from feedmill.storage.scratch import materialize
+from feedmill.session import local_frame
+from feedmill.sources.http import Client, FeedError, Headers
+from feedmill.sources.json_forms import RECORDS, Form
+from feedmill.sources.json_pages import BAD_STATUS, judge_pages
+from feedmill.sources.responses import PAGE, final_attempts, of_endpoints
 from feedmill.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RESPONSE_LOG = "api_responses"
 PAGE_SLOT = "{page}"
 
-_EMPTY_PAGES_AT_END = 3
+_REQUEST = "endpoint string, page_no bigint, url string, attempt int"
+_LOG_COLUMNS = ["page_no", "endpoint", "run_date", "attempt", "url", "fetched_at", "status", "body"]
+# Saved portions are read once more and then expire, so merging them seldom pays.
+_UNMERGED_PORTIONS = 10_000
+_LEAST_FURTHER_PAGES = 16
+
+
+@dataclass(frozen=True)
+class End:
+    """Where a paged feed ends: at the first page, counting from 1, that meets a given condition.
+
+    These are a run of ``empty_pages`` usable pages without records, the page before one that is
+    answered with ``status``, and ``last_page``. A failed page meets none of them.
+    """
+
+    empty_pages: int | None = None
+    status: int | None = None
+    last_page: int | None = None
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An endpoint. A ``url`` with ``{page}`` in it is fetched page by page, from 1.
+    """An endpoint. A ``url`` with ``{page}`` in it is fetched page by page, from 1 to its ``end``.
 
-    ``expected_pages`` is how many of them to ask for at first. It limits nothing.
+    ``expected_pages`` is how many pages to ask for at first; it never changes what is logged. After
+    ``max_failed_pages`` failures without a record between them, the fetch is given up and logged as
+    failed. ``max_pages``, if set, makes it an error for the feed to go on beyond that page.
     """
 
     endpoint: str
     url: str
-    form: str = RECORDS
+    form: Form = RECORDS
     expected_pages: int = 16
+    end: End = End(empty_pages=3)
+    max_failed_pages: int = 20
+    max_pages: int | None = None
+    headers: Headers = field(default=Headers(), repr=False)
 
     @property
     def paged(self) -> bool:
@@ -51,60 +85,152 @@ def land_feeds(
     *,
     max_attempts: int = 3,
     retry_pause: float = 2.0,
-    max_pages: int = 100_000_000,
+    pages_per_save: int = 50_000,
 ) -> DataFrame:
-    """Fetch the feeds, append every answer to the response log and return that day's part of it.
+    """Fetch the feeds, append their answers to the response log and return that day's part of it.
 
-    Pages are requested on the executors in waves that double in size, until a feed's last three
-    pages hold no records. Timeouts, server errors, "too many requests" and unreadable bodies are
-    tried again with the next wave. The answers enter the log together at the end, so that a
-    stopped run can't pass for a short but complete fetch. A feed that still goes on after
-    ``max_pages`` pages is an error.
+    Pages are requested on the executors, at most ``pages_per_save`` at a time. Timeouts, server
+    errors, "too many requests" and unreadable bodies are tried again. Called again for the same
+    feeds and day after a stop, it requests only the pages that have no answer yet.
     """
-    forms = {feed.endpoint: feed.form for feed in feeds}
-
-    def logged() -> DataFrame:
-        return of_endpoints(warehouse.read(RESPONSE_LOG), *forms, run_dates=[run_date])
-
-    earlier = logged() if warehouse.exists(RESPONSE_LOG) else None
-    reach = _first_reach(feeds, earlier)
-    wave = [_pages(warehouse.spark, feed, 1, reach[feed]) for feed in feeds]
-    answers = []
-    while wave:
-        answers.append(materialize(client.request(reduce(DataFrame.union, wave)), "answers"))
-        retry = _is_transient() & (F.col("attempt") < max_attempts)
-        judged = judge_pages(answers[-1], forms).withColumn("retry", retry)
-        last_filled, any_retries = _progress(judged)
-
-        wave = []
-        for feed, last in list(reach.items()):
-            if feed.paged and last_filled.get(feed.endpoint, -inf) > last - _EMPTY_PAGES_AT_END:
-                if last >= max_pages:
-                    raise ValueError(f"{feed.url} has not ended after {last} pages")
-                reach[feed] = 2 * last
-                wave.append(_pages(warehouse.spark, feed, last + 1, 2 * last))
-        if any_retries:
+    client = replace(client, headers={feed.endpoint: feed.headers.resolve() for feed in feeds})
+    check_endpoints(warehouse, feeds, claim=True)
+    fetch, pagings = _Fetch(warehouse, feeds, run_date, client), [_Paging(feed) for feed in feeds]
+    while going := [paging for paging in pagings if paging.last_page is None]:
+        room = max(pages_per_save // len(going), 1)
+        portion = {paging.feed: paging.next_pages(room) for paging in going}
+        barren = fetch.request_pages(portion)
+        while again := [page for page in barren if page.transient and page.attempt < max_attempts]:
             time.sleep(retry_pause)
-            again = judged.where("retry").withColumn("attempt", F.col("attempt") + 1)
-            wave.append(again.select("endpoint", "page_no", "url", "attempt"))
+            barren = [*set(barren) - set(again), *fetch.retry(again)]
+        for paging in going:
+            own = {page.page_no: page for page in barren if page.endpoint == paging.feed.endpoint}
+            paging.advance(portion[paging.feed], own)
+
+    fetch.finish({paging.feed: range(1, paging.last_page + 1) for paging in pagings})
+    endpoints = [feed.endpoint for feed in feeds]
+    return of_endpoints(warehouse.read(RESPONSE_LOG), *endpoints, run_dates=[run_date])
+
+
+def check_endpoints(warehouse: Warehouse, feeds: Sequence[Feed], claim: bool = False) -> None:
+    """Refuse a feed whose name in the log belongs to another URL; ``claim`` takes free names."""
+    for feed in feeds:
+        path = f"{warehouse.root}/endpoints/{quote(feed.endpoint, safe='')}.url"
+        if claim and not warehouse.files.exists(path):
+            with suppress(FileExistsError):
+                warehouse.files.create_text(path, feed.url)
+        if warehouse.files.exists(path) and (owner := warehouse.files.read_text(path)) != feed.url:
+            raise FeedError(
+                f"endpoint {feed.endpoint!r} of {warehouse.root} stands for {owner}; "
+                f"give {feed.url} an 'endpoint' name of its own"
+            )
+
+
+def saved_portions(warehouse: Warehouse) -> Warehouse:
+    """Where the answers of unfinished fetches are kept."""
+    return Warehouse(warehouse.spark, f"{warehouse.root}/fetches", _UNMERGED_PORTIONS)
+
+
+@dataclass
+class _Paging:
+    """Follows one feed's pages in order, so that its end doesn't depend on the portions."""
 
-    _add_to_log(warehouse, _as_log(reduce(DataFrame.union, answers), run_date, earlier))
-    return logged()
+    feed: Feed
+    reached: int = 0
+    empty_in_a_row: int = 0
+    failed_since_records: int = 0
+    last_page: int | None = None
 
+    def next_pages(self, room: int) -> range:
+        """Up to the expected pages, and then a quarter more each time, so that few are wasted."""
+        ahead = self.feed.expected_pages - self.reached
+        size = ahead if ahead > 0 else max(self.reached // 4, _LEAST_FURTHER_PAGES)
+        last = self.reached + min(size, room)
+        return range(self.reached + 1, min(last, self._known_last_page() or last) + 1)
 
-def _first_reach(feeds: Sequence[Feed], earlier: DataFrame | None) -> dict[Feed, int]:
-    """The first wave's last page. A second fetch on one day must replace all pages of the first."""
-    logged = {}
-    if earlier is not None:
-        logged = dict(earlier.groupBy("endpoint").agg(F.max("page_no")).collect())
-    return {
-        feed: max(feed.expected_pages, logged.get(feed.endpoint, 0)) if feed.paged else 1
-        for feed in feeds
-    }
+    def advance(self, pages: range, barren: Mapping[int, Row]) -> None:
+        """Take in a portion, given those of its pages that are empty or have failed for good."""
+        for number in pages:
+            if self.feed.max_pages and number > self.feed.max_pages:
+                raise FeedError(f"{self.feed.url} has not ended after {self.reached} pages")
+            self.reached = number
+            self.last_page = self._end_at(number, barren.get(number))
+            if self.last_page:
+                break
+        if any(number not in barren for number in range(self.reached + 1, pages.stop)):
+            log.warning("%s ends at page %d but has records later", self.feed.url, self.last_page)
 
+    def _end_at(self, number: int, barren: Row | None) -> int | None:
+        if barren is None:
+            self.empty_in_a_row = self.failed_since_records = 0
+        elif barren.status and barren.status == self.feed.end.status:
+            return max(number - 1, 1)
+        elif barren.problem:
+            self.empty_in_a_row = 0
+            self.failed_since_records += 1
+        else:
+            self.empty_in_a_row += 1
+        ran_dry = self.empty_in_a_row == self.feed.end.empty_pages
+        given_up = self.failed_since_records == self.feed.max_failed_pages
+        return number if ran_dry or given_up or number == self._known_last_page() else None
 
-def _pages(spark: SparkSession, feed: Feed, first: int, last: int) -> DataFrame:
-    return spark.range(first, last + 1).select(
+    def _known_last_page(self) -> int | None:
+        return self.feed.end.last_page if self.feed.paged else 1
+
+
+class _Fetch:
+    """The saved answers of some feeds on one day, including those of a run that was stopped."""
+
+    def __init__(self, warehouse: Warehouse, feeds: Sequence[Feed], day: date, client: Client):
+        self._warehouse, self._saved = warehouse, saved_portions(warehouse)
+        self._day, self._client = day, client
+        self._forms = {feed.endpoint: feed.form for feed in feeds}
+        self._table = hashlib.sha256("\n".join(sorted(self._forms)).encode()).hexdigest()[:16]
+        stopped = self._saved.current(self._table)
+        self._begun = stopped is not None and stopped.noted_day("run_date") == day
+        self._earlier = self._saved.read_version(stopped) if self._begun else None
+
+    def request_pages(self, portion: Mapping[Feed, range]) -> list[Row]:
+        """Get an answer for each of these pages, and return the pages without records."""
+        spark = self._warehouse.spark
+        wanted = reduce(DataFrame.union, (_requests(spark, *pages) for pages in portion.items()))
+        if self._earlier is None:
+            return self._barren(self._save(wanted))
+        known = self._earlier.where(_within(portion))
+        wanted = wanted.join(known, ["endpoint", "page_no"], "left_anti")
+        return self._barren(known if wanted.isEmpty() else known.union(self._save(wanted)))
+
+    def retry(self, pages: Sequence[Row]) -> list[Row]:
+        """Request pages once more, and return those that are still without records."""
+        again = [{**page.asDict(), "attempt": page.attempt + 1} for page in pages]
+        return self._barren(self._save(local_frame(self._warehouse.spark, again, _REQUEST)))
+
+    def finish(self, pages: Mapping[Feed, range]) -> None:
+        """Log the answers of these pages, and let the saved portions expire."""
+        answers = self._saved.read(self._table)
+        # All jobs share the log, so a write that another one has overtaken is made again.
+        while not _try_to_log(self._warehouse, answers.where(_within(pages)), pages, self._day):
+            pass
+        self._saved.replace(self._table, answers.limit(0))
+
+    def _save(self, requests: DataFrame) -> DataFrame:
+        answers = self._client.request(requests).withColumn("run_date", F.lit(self._day))
+        write = self._saved.append if self._begun else self._saved.replace
+        version = write(self._table, answers, {"run_date": self._day})
+        self._begun = True
+        return self._saved.read_written([version])
+
+    def _barren(self, answers: DataFrame) -> list[Row]:
+        """The pages without records. They are no more than one portion has, and usually few."""
+        filled = F.coalesce(F.array_size("records") > 0, F.lit(False)).alias("filled")
+        judged = judge_pages(answers, self._forms).select(
+            *PAGE, "attempt", "url", "status", "problem", _is_transient().alias("transient"), filled
+        )
+        return final_attempts(judged).where(~F.col("filled")).collect()
+
+
+def _requests(spark: SparkSession, feed: Feed, pages: range) -> DataFrame:
+    return spark.range(pages.start, pages.stop, numPartitions=1).select(
         F.lit(feed.endpoint).alias("endpoint"),
         F.col("id").alias("page_no"),
         F.replace(F.lit(feed.url), F.lit(PAGE_SLOT), F.col("id").cast("string")).alias("url"),
@@ -112,11 +238,10 @@ def _pages(spark: SparkSession, feed: Feed, first: int, last: int) -> DataFrame:
     )
 
 
-def _progress(judged: DataFrame) -> tuple[dict[str, int], bool]:
-    """A wave's last page with records for each endpoint, and whether any page needs a retry."""
-    last = F.max(F.when(F.array_size("records") > 0, F.col("page_no"))).alias("last")
-    feeds = judged.groupBy("endpoint").agg(last, F.bool_or("retry").alias("retry")).collect()
-    return {row.endpoint: row.last for row in feeds if row.last}, any(row.retry for row in feeds)
+def _within(pages: Mapping[Feed, range]) -> Column:
+    endpoint, page = F.col("endpoint"), F.col("page_no")
+    each = ((endpoint == f.endpoint) & page.between(some[0], some[-1]) for f, some in pages.items())
+    return reduce(or_, each)
 
 
 def _is_transient() -> Column:
@@ -125,25 +250,28 @@ def _is_transient() -> Column:
     return F.col("problem").isNotNull() & ((F.col("problem") != BAD_STATUS) | may_pass)
 
 
-def _as_log(answers: DataFrame, run_date: date, earlier: DataFrame | None) -> DataFrame:
-    """Put answers in the log's form, numbering attempts after those the day already has.
+def _try_to_log(
+    warehouse: Warehouse, answers: DataFrame, pages: Mapping[Feed, range], day: date
+) -> bool:
+    """Add answers to the log, numbering their attempts after those that the day already has.
 
-    Sorting them lets a reader of one endpoint skip the row groups of the others.
+    If a feed has become shorter since an earlier fetch of that day, the day is rewritten without
+    the pages that no longer exist. Sorting lets a reader of one endpoint skip the others.
     """
-    answers = answers.withColumn("run_date", F.lit(run_date))
-    if earlier is not None:
-        before = earlier.groupBy(*PAGE).agg(F.max("attempt").alias("before"))
-        answers = answers.join(before, list(PAGE), "left").withColumn(
-            "attempt", F.col("attempt") + or_zero("before")
-        )
-    return answers.select(
-        "page_no", "endpoint", "run_date", "attempt", "url", "fetched_at", "status", "body"
-    ).sortWithinPartitions("run_date", "endpoint", "page_no")
-
-
-def _add_to_log(warehouse: Warehouse, responses: DataFrame) -> None:
-    """All jobs share the log, so a write that another one has overtaken is made again."""
-    while True:
+    current, replacing = warehouse.current(RESPONSE_LOG), []
+    if current:
+        of_day = warehouse.read_version(current).where(F.col("run_date") == day)
+        before = of_day.where(_within(pages)).groupBy(*PAGE).agg(F.max("attempt").alias("before"))
+        if not before.isEmpty():
+            answers = answers.join(before, list(PAGE), "left")
+            answers = answers.withColumn("attempt", F.col("attempt") + or_zero("before"))
+        gone = F.col("endpoint").isin([feed.endpoint for feed in pages]) & ~_within(pages)
+        if not of_day.where(gone).isEmpty():
+            answers, replacing = answers.select(_LOG_COLUMNS).union(of_day.where(~gone)), [day]
+    rows = answers.select(_LOG_COLUMNS).sortWithinPartitions("run_date", "endpoint", "page_no")
+    staged = warehouse.stage_dates(RESPONSE_LOG, rows, "run_date", replacing)
+    if staged.number == (current.number if current else 0) + 1:
         with suppress(FileExistsError):
-            warehouse.publish(warehouse.stage_dates(RESPONSE_LOG, responses, "run_date"))
-            return
+            warehouse.publish(staged)
+            return True
+    return False

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import os
@@ -12,14 +13,16 @@ import urllib.response
 import uuid
 from collections import Counter
 from email import message_from_string
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from feedmill.plans.config import parse_config
 from feedmill.plans.refresh import Refresh
 from feedmill.sources.fetches import summarize_fetches
-from feedmill.sources.http import Client, RequestError, fetch_urls, http_get
-from feedmill.sources.landing import RESPONSE_LOG, Feed, land_feeds
+from feedmill.sources.http import Client, FeedError, Headers, RequestError, fetch_urls, http_get
+from feedmill.sources.landing import RESPONSE_LOG, End, Feed, land_feeds
 from feedmill.storage.warehouse import Warehouse
 from tests.awkward import day, frame
 from tests.compare import bag
@@ -119,6 +122,119 @@ def test_http_get_decodes_answers_and_refusals(monkeypatch):
         http_get("file:///notes.txt", 3)
 
 
+def answering(content, header=""):
+    """A stand-in for ``urlopen`` that answers every request with status 200 and this content."""
+
+    def urlopen(request, timeout):
+        urlopen.request = request
+        stream = io.BytesIO(content) if isinstance(content, bytes) else content
+        return urllib.response.addinfourl(stream, message_from_string(header), "", 200)
+
+    return urlopen
+
+
+def test_http_get_asks_for_gzip_and_keeps_its_headers_from_redirects(monkeypatch):
+    urlopen = answering(gzip.compress(b"[]"), "Content-Encoding: gzip")
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    assert http_get("https://service.example/a", 3, {"X-Key": "made up"}) == (200, "[]")
+    assert urlopen.request.get_header("Accept-encoding") == "gzip"
+    assert urlopen.request.unredirected_hdrs == {"X-key": "made up"}
+
+
+def test_a_server_that_trickles_bytes_runs_into_the_timeout(monkeypatch):
+    class Trickle(io.BytesIO):
+        def read1(self, _):
+            time.sleep(0.01)
+            return b" "
+
+    monkeypatch.setattr(urllib.request, "urlopen", answering(Trickle()))
+    with pytest.raises(TimeoutError):
+        http_get("https://service.example/a", 0.2)
+
+
+def test_an_answer_that_cannot_be_decoded_keeps_its_status(spark, warehouse):
+    urlopen = answering(b"[\xff]")
+
+    def transport(url, timeout):
+        with mock.patch("urllib.request.urlopen", urlopen):
+            return http_get(url, timeout)
+
+    wanted, client = urls(spark, "https://service.example/a"), Client(transport=transport)
+    answer = fetch_urls(wanted, warehouse, "answers", client).first()
+    assert (answer.status, answer.body) == (200, None) and "UnicodeDecodeError" in answer.error
+    with pytest.raises(RequestError, match="can't decode"):
+        fetch_urls(wanted, warehouse, "answers", client, strict=True)
+
+
+def test_headers_are_filled_in_at_run_time_and_never_stored(warehouse, monkeypatch):
+    # The credentials are made up for the test.
+    expected = {"X-Key": "key s3cret", "Authorization": "Basic bWU6czNjcmV0"}
+    client = Client(transport=lambda *_, headers: (200 if headers == expected else 401, "[{}]"))
+    feed = {"url": "a", "headers": {"X-Key": "key ${FEED_KEY}"}, "basic_auth": "me:${FEED_KEY}"}
+    configs = [parse_config({"assets": {"a": {"type": "api_fetch", **feed}}}, "job")]
+    with pytest.raises(FeedError, match="FEED_KEY"):
+        Refresh(warehouse, configs, client=client).run()
+    monkeypatch.setenv("FEED_KEY", "s3cret")
+    assert Refresh(warehouse, configs, client=client).run().succeeded
+    files = [path for path in Path(warehouse.root).rglob("*") if path.is_file()]
+    assert not any(b"s3cret" in path.read_bytes() for path in files)
+    with pytest.raises(FeedError, match="^header X must be printable ASCII$"):
+        Headers((("X", "${FEED_KEY}\n"),)).resolve()
+
+
+@pytest.mark.parametrize(("empty_pages", "landed"), [(3, (16, 13)), (4, (44, 37))])
+def test_where_a_feed_ends_does_not_depend_on_the_portions(warehouse, empty_pages, landed):
+    def transport(url, _):
+        return 200, "[{}]" if int(url) <= 40 and int(url) not in (14, 15, 16) else "[]"
+
+    end = End(empty_pages)
+    feeds = [Feed(str(n), "{page}", expected_pages=n, end=end) for n in (1, 16, 20, 1000)]
+    log = land_feeds(warehouse, feeds, day(1), Client(transport=transport, max_connections=8))
+    sizes = summarize_fetches(log).join(log.groupBy("endpoint").count(), "endpoint")
+    assert sizes.select("count", "num_records").collect() == [landed] * 4
+
+
+def test_failures_never_end_a_feed_but_a_declared_status_or_page_does(warehouse):
+    def transport(url, _):
+        return 404 if int(url) > 30 else 503 if int(url) in (14, 15, 16) else 200, "[{}]"
+
+    feeds = [
+        Feed("to_404", "{page}", end=End(status=404)),
+        Feed("counted", "{page}", expected_pages=1, end=End(last_page=3)),
+        Feed("undeclared", "{page}", max_failed_pages=5),
+    ]
+    client = Client(transport=transport, max_connections=8)
+    log = land_feeds(warehouse, feeds, day(1), client, max_attempts=1)
+    sizes = summarize_fetches(log).join(log.groupBy("endpoint").count(), "endpoint")
+    assert bag(sizes.select("endpoint", "count", "num_records", "succeeded")) == bag(
+        [("to_404", 30, 27, False), ("counted", 3, 3, True), ("undeclared", 35, 27, False)]
+    )
+
+
+def test_a_stopped_fetch_requests_only_the_pages_without_an_answer(warehouse, tmp_path):
+    service = Service(tmp_path, lambda url, _: (200, "[{}]") if int(url) <= 25 else (404, ""))
+    feeds = [Feed("todos", "{page}", end=End(status=404))]
+    with mock.patch.object(Warehouse, "append", side_effect=KeyboardInterrupt):
+        with pytest.raises(KeyboardInterrupt):
+            land_feeds(warehouse, feeds, day(1), service.client, pages_per_save=10)
+    assert len(service.requests()) == 10 and not warehouse.exists(RESPONSE_LOG)
+    fetch = summarize_fetches(land_feeds(warehouse, feeds, day(1), service.client)).first()
+    assert (fetch.succeeded, fetch.num_records) == (True, 25)
+    assert set(service.counts().values()) == {1}
+
+
+def test_two_urls_cannot_share_an_endpoint_name(warehouse):
+    def job(host, **log):
+        assets = {host: {"type": "api_fetch", "url": f"https://{host}.example/todos"}}
+        client = Client(transport=lambda *_: (200, "[{}]"), max_connections=1)
+        return Refresh(warehouse, [parse_config({"assets": assets}, host)], client=client, **log)
+
+    assert job("a").run().succeeded
+    for log in ({}, {"responses": warehouse.read(RESPONSE_LOG)}):
+        with pytest.raises(FeedError, match="stands for https://a.example/todos"):
+            job("b", **log).run()
+
+
 def test_landing_pages_to_the_end_and_retries_what_may_pass(warehouse, tmp_path):
     def answer(url, earlier):
         if url == "locked":
@@ -161,7 +277,7 @@ def test_two_jobs_that_land_at_the_same_time_both_reach_the_log(spark, warehouse
 def test_a_feed_without_an_end_is_an_error_and_is_not_logged(warehouse, tmp_path):
     service = Service(tmp_path, lambda *_: (200, "[{}]"))
     with pytest.raises(ValueError, match="has not ended"):
-        land_feeds(warehouse, [Feed("todos", "{page}")], day(1), service.client, max_pages=16)
+        land_feeds(warehouse, [Feed("todos", "{page}", max_pages=16)], day(1), service.client)
     assert not warehouse.exists(RESPONSE_LOG)
 
 
