@@ -18,16 +18,23 @@ import yaml
 from feedmill.functions.text import quoted
 from feedmill.plans.operations import OPERATIONS, Operation
 from feedmill.quality.checks import Check, parse_check
-from feedmill.sources.json_pages import EITHER, FORMS, RECORDS
-from feedmill.sources.landing import PAGE_SLOT, Feed
+from feedmill.sources.http import Headers
+from feedmill.sources.json_forms import EITHER, RECORDS, Form
+from feedmill.sources.json_inference import Inference
+from feedmill.sources.landing import PAGE_SLOT, End, Feed
 from feedmill.storage.warehouse import check_name
 
 ALL = "*"
 API_FETCH, TRANSFORM = "api_fetch", "transform"
 
 _COMMON_KEYS = {"type", "description", "single_file", "preview_order", "checks"}
-_FEED_KEYS = {"url", "endpoint", "form", "expected_pages"}
-_FETCH_KEYS = {*_COMMON_KEYS, *_FEED_KEYS, "schema", "keep_mixed", "keep_position"}
+_PAGE_COUNTS = ("expected_pages", "max_failed_pages", "max_pages")
+_FETCH_KEYS = {
+    *_COMMON_KEYS,
+    *("url", "endpoint", "headers", "basic_auth", "end", *_PAGE_COUNTS),
+    *("form", "records_path", "envelope_fields"),
+    *("schema", "keep_mixed", "keep_whole", "max_columns", "keep_position", "all_days", "strict"),
+}
 _OPERATION_KEYS = {*_COMMON_KEYS, "depends_on", "args"}
 _TRANSFORM_KEYS = {*_OPERATION_KEYS, "sql_file"}
 
@@ -51,12 +58,18 @@ class Table:
 
 @dataclass(frozen=True, kw_only=True)
 class FetchedTable(Table):
-    """The records of a feed. Without a ``schema``, their columns are inferred on every run."""
+    """The records of a feed. Without a ``schema``, their columns are inferred on every run.
+
+    They are those of the run's fetch, which must have succeeded. With ``all_days`` they are those
+    of every usable page in the log; the others are reported, or fail the table if it is ``strict``.
+    """
 
     feed: Feed
     schema: str | None = None
-    keep_mixed: bool = False
+    inference: Inference = Inference()
     keep_position: bool = False
+    all_days: bool = False
+    strict: bool = False
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -187,7 +200,7 @@ def _table(
     elif settings.get("sql_file"):
         sql = (folder / settings["sql_file"]).read_text(encoding="utf-8")
     else:
-        _check_keys(args, {"source_column"})
+        _check_keys(args, {"source_column", "exact_integers"})
     return DerivedTable(
         **common,
         description=settings.get("description") or f"Built from {', '.join(inputs) or 'nothing'}",
@@ -209,22 +222,53 @@ def _fetched_table(settings: Mapping[str, Any], common: Mapping[str, Any]) -> Fe
         description=settings.get("description") or f"The records of {feed.url}",
         feed=feed,
         schema=schema,
-        keep_mixed=bool(settings.get("keep_mixed")),
-        keep_position=bool(settings.get("keep_position")),
+        inference=Inference(
+            keep_mixed=bool(settings.get("keep_mixed")),
+            keep_whole=_names(settings.get("keep_whole")),
+            **_counts(settings, ["max_columns"]),
+        ),
+        **{flag: bool(settings.get(flag)) for flag in ("keep_position", "all_days", "strict")},
     )
 
 
 def _feed(settings: Mapping[str, Any], table: str) -> Feed:
-    url, pages = settings.get("url"), settings.get("expected_pages", Feed.expected_pages)
+    url = settings.get("url")
     if not url or not isinstance(url, str):
         raise ConfigError("it needs a url")
-    if not isinstance(pages, int) or pages < 1:
-        raise ConfigError("expected_pages must be a positive number")
+    conditions = ["empty_pages", "status", "last_page"]
+    _check_keys(settings.get("end"), conditions)
+    end = _counts(_mapping(settings.get("end")), conditions)
+    headers = tuple((str(name), str(v)) for name, v in _mapping(settings.get("headers")).items())
+    return Feed(
+        settings.get("endpoint") or urlsplit(url).path.rstrip("/").rpartition("/")[2] or table,
+        url,
+        _form(settings, paged=PAGE_SLOT in url),
+        end=End(**end) if end else Feed.end,
+        headers=Headers(headers, settings.get("basic_auth")),
+        **_counts(settings, _PAGE_COUNTS),
+    )
+
+
+def _form(settings: Mapping[str, Any], paged: bool) -> Form:
+    path, kept = _path(settings.get("records_path")), settings.get("envelope_fields")
+    kept = kept if isinstance(kept, Mapping) else {name: [name] for name in _names(kept)}
     # Among many pages of records, an object is far more likely an error message than data.
-    form = settings.get("form", RECORDS if PAGE_SLOT in url else EITHER)
-    _check_known([form], FORMS, "a form")
-    last_segment = urlsplit(url).path.rstrip("/").rpartition("/")[2]
-    return Feed(settings.get("endpoint") or last_segment or table, url, form, pages)
+    shape = settings.get("form", (RECORDS if paged or path else EITHER).shape)
+    return Form(str(shape), path, tuple((name, _path(source)) for name, source in kept.items()))
+
+
+def _path(value: Any) -> tuple[str, ...]:
+    """Names joined by dots, or a list of names, which may then hold dots themselves."""
+    _names(value)
+    return tuple(value.split(".") if isinstance(value, str) else value or ())
+
+
+def _counts(settings: Mapping[str, Any], keys: Sequence[str]) -> dict[str, int]:
+    counts = {key: settings[key] for key in keys if key in settings}
+    for key, count in counts.items():
+        if not isinstance(count, int) or count < 1:
+            raise ConfigError(f"{key} must be a positive number")
+    return counts
 
 
 def _schedule(settings: Any, tables: Collection[str]) -> Schedule:

@@ -11,9 +11,10 @@ from feedmill.operators.joins import HOT_KEY_ROWS_SETTING
 from feedmill.operators.sql import check_syntax, run_sql
 from feedmill.operators.stack import empty_table, stack
 from feedmill.plans.config import ConfigError, DerivedTable, FetchedTable, Table
-from feedmill.plans.fetched import parse_table
+from feedmill.plans.fetched import declared_schema, table_rows
 from feedmill.session import brief, local_frame, session_settings
-from feedmill.sources.tables import SCHEMAS
+from feedmill.sources.json_pages import ParsedLog
+from feedmill.sources.tables import LOG_SCHEMA
 
 
 def derive(spark: SparkSession, table: DerivedTable, inputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,13 +35,14 @@ def plan_tables(
     syntax of their SQL is checked.
     """
     shapes = {name: rows.limit(0) for name, rows in stored.items()}
-    no_responses = local_frame(spark, [], SCHEMAS["api_responses"])
+    no_responses = local_frame(spark, [], LOG_SCHEMA)
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "off"}):
         for table in tables:
             try:
                 if isinstance(table, FetchedTable):
                     if table.schema is not None:
-                        shapes[table.name] = parse_table(table, no_responses)
+                        parsed = ParsedLog.of(no_responses, declared_schema(table), table.feed.form)
+                        shapes[table.name] = table_rows(table, parsed)
                 elif all(name in shapes for name in table.inputs):
                     shapes[table.name] = derive(spark, table, {n: shapes[n] for n in table.inputs})
                 elif table.sql is not None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import ParseException
@@ -11,55 +11,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.plans.config import ConfigError, FetchedTable
-from feedmill.session import as_schema, brief
-from feedmill.sources.fetches import summarize_fetches
-from feedmill.sources.json_inference import infer_schemas
-from feedmill.sources.json_pages import PageError, read_records
-from feedmill.sources.responses import logged_dates, of_endpoints
+from feedmill.session import JobPool, as_schema, brief, case_sensitive
+from feedmill.sources.json_inference import infer_schema
+from feedmill.sources.json_pages import PageError, ParsedLog
+from feedmill.sources.landing import Feed
+from feedmill.sources.responses import fetch_states, logged_dates, of_endpoints
+from feedmill.storage.warehouse import Warehouse
 
 
 class FetchedTables:
-    """Checks the fetches of some tables, each day at most once, and parses those that succeeded."""
+    """Parses the fetches of some tables, each at most once, and checks and loads them from that."""
 
     def __init__(self, responses: DataFrame, tables: Sequence[FetchedTable]):
-        self._feeds = {table.feed for table in tables}
-        self._responses = of_endpoints(responses, *(feed.endpoint for feed in self._feeds))
-        self._checked: set[date] = set()
+        self._tables = tables
+        self._responses = of_endpoints(responses, *{table.feed.endpoint for table in tables})
+        self._parsed: dict[tuple[Feed, date], ParsedLog] = {}
         self._fetches: dict[tuple[str, date], Row] = {}
+        self._states: dict[date, Mapping[tuple[str, date], str]] = {}
 
-    def check(self, days: Sequence[date]) -> None:
-        """Judge the status and JSON of every page of these days, in one pass for each form."""
-        days = [day for day in days if day not in self._checked]
-        for form in {feed.form for feed in self._feeds} if days else ():
-            endpoints = [feed.endpoint for feed in self._feeds if feed.form == form]
-            log = of_endpoints(self._responses, *endpoints, run_dates=days)
-            for fetch in summarize_fetches(log, form=form).collect():
-                self._fetches[fetch.endpoint, fetch.run_date] = fetch
-        self._checked.update(days)
+    def check(self, wanted: Iterable[tuple[FetchedTable, date]]) -> None:
+        """Parse and judge the fetches of these tables and days, in one pass for each feed."""
+        days: dict[Feed, set[date]] = {}
+        for table, day in wanted:
+            if not table.all_days and (table.feed, day) not in self._parsed:
+                days.setdefault(table.feed, set()).add(day)
+        spark = self._responses.sparkSession
+        with case_sensitive(spark), JobPool(spark) as pool:
+            states = pool.submit(self.read_states, set().union(*days.values()))
+            list(pool.map(self._parse, days, days.values()))
+            states.result()
+
+    def read_states(self, days: Iterable[date]) -> None:
+        """Look up which attempts the log holds for these days, without reading any body."""
+        if days := [day for day in days if day not in self._states]:
+            states = fetch_states(self._responses.where(F.col("run_date").isin(days)))
+            self._states.update(dict.fromkeys(days, states))
+
+    def state(self, table: FetchedTable, day: date) -> str | None:
+        """The state of a table's fetch, if it was logged and its day has been looked up."""
+        return self._states.get(day, {}).get((table.feed.endpoint, day))
 
     def latest_complete_day(self) -> date | None:
         """The last day on which every fetch succeeded. Older days are read only as needed."""
+        daily = [table for table in self._tables if not table.all_days]
         days, step = logged_dates(self._responses), 1
         while days:
             days, newest = days[:-step], days[-step:]
-            self.check(newest)
+            self.check((table, day) for table in daily for day in newest)
             for day in reversed(newest):
-                fetches = [self._fetches.get((feed.endpoint, day)) for feed in self._feeds]
+                fetches = [self._fetches.get((table.feed.endpoint, day)) for table in daily]
                 if all(fetch and fetch.succeeded for fetch in fetches):
                     return day
             step *= 2
         return None
 
-    def rows(self, table: FetchedTable, day: date) -> DataFrame:
-        """The table's rows on a checked day. A failed fetch is an error that names a URL."""
+    def rows(self, table: FetchedTable, day: date, warehouse: Warehouse) -> DataFrame:
+        """The table's rows on a checked day. A failed fetch is an error that names a URL.
+
+        A table of all days lists its unusable pages in the warehouse instead, unless it is strict.
+        """
         feed = table.feed
+        if table.all_days:
+            log = of_endpoints(self._responses, feed.endpoint)
+            parsed = ParsedLog.of(log, declared_schema(table), feed.form).stored()
+            parsed.report_rejected(warehouse, f"{table.name}_rejected_pages")
+            return table_rows(table, parsed.raise_on_rejected() if table.strict else parsed)
         fetch = self._fetches.get((feed.endpoint, day))
         if fetch is None:
             raise PageError(f"no response from {feed.url} was logged on {day}")
         if not fetch.succeeded:
             page = fetch.failure
             raise PageError(f"{page.problem} from {page.url} (status {page.status})")
-        return parse_table(table, of_endpoints(self._responses, feed.endpoint, run_dates=[day]))
+        return table_rows(table, self._parsed[feed, day].of_fetches(feed.endpoint, [day]))
+
+    def _parse(self, feed: Feed, days: set[date]) -> None:
+        """Keep only the declared columns, unless the feed's tables differ in them."""
+        schemas = {declared_schema(table) for table in self._tables if table.feed == feed}
+        log = of_endpoints(self._responses, feed.endpoint, run_dates=days)
+        parsed = ParsedLog.of(log, schemas.pop() if len(schemas) == 1 else None, feed.form).stored()
+        for fetch in parsed.fetches().collect():
+            self._fetches[fetch.endpoint, fetch.run_date] = fetch
+        self._parsed.update({(feed, day): parsed for day in days})
 
 
 def declared_schema(table: FetchedTable) -> StructType | None:
@@ -70,11 +102,13 @@ def declared_schema(table: FetchedTable) -> StructType | None:
         raise ConfigError(f"table {table.name!r}: invalid schema: {brief(error)}") from error
 
 
-def parse_table(table: FetchedTable, fetch: DataFrame) -> DataFrame:
-    """The records of one fetch, with the table's declared columns or with inferred ones."""
-    feed, schema = table.feed, declared_schema(table)
-    if inferred := schema is None:
-        schema = infer_schemas(fetch, feed.form, table.keep_mixed)[feed.endpoint]
-    records = read_records(fetch, schema, feed.form, inferred=inferred)
+def table_rows(table: FetchedTable, parsed: ParsedLog) -> DataFrame:
+    """Parsed records with the table's declared columns, or with columns inferred from them all."""
+    if (schema := declared_schema(table)) is None:
+        schema = infer_schema(parsed.records(), table.inference)
+        records = parsed.inferred_records(schema)
+    else:
+        records = parsed.declared_records(schema)
     fields = [F.col("record")[name].alias(name) for name in schema.names]
-    return records.select(*fields, *(["page_no", "position"] if table.keep_position else []))
+    day = ["run_date"] if table.all_days else []
+    return records.select(*fields, *day, *(["page_no", "position"] if table.keep_position else []))

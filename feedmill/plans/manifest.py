@@ -20,7 +20,7 @@ from feedmill.storage.warehouse import Version, Warehouse
 MANIFEST_SCHEMA = (
     "run_id string, run_date date, group_name string, table_name string, status string, "
     "num_records bigint, num_columns int, data_date date, description string, csv_path string, "
-    "preview string, error string"
+    "preview string, error string, fetch_state string"
 )
 
 REFRESHED, ALREADY_DONE, FAILED, SKIPPED = "refreshed", "already_done", "failed", "skipped"
@@ -35,7 +35,8 @@ class Entry:
     """One table in one run.
 
     The figures describe what is stored after the run, which for a failed or skipped table is its
-    old version, if any. ``data_date`` is the day of the oldest fetch that it was built from.
+    old version, if any. ``data_date`` is the day of the oldest fetch that it was built from, and
+    ``fetch_state`` a digest of the attempts that a fetched table found logged for the run's day.
     """
 
     run_id: str
@@ -50,6 +51,7 @@ class Entry:
     data_date: date | None = None
     csv_path: str | None = None
     preview: str | None = None
+    fetch_state: str | None = None
 
     @property
     def succeeded(self) -> bool:
@@ -114,10 +116,10 @@ def has_ended(warehouse: Warehouse, run_id: str) -> bool:
     return warehouse.files.exists(run_folder(warehouse, run_id))
 
 
-def last_run_date(warehouse: Warehouse, tables: Sequence[str]) -> date | None:
-    """The latest day for which a run has dealt with any of these tables."""
+def tried_states(warehouse: Warehouse, tables: Sequence[str]) -> set[tuple[str, date, str | None]]:
+    """Each table, day and fetch state that a run has dealt with, whatever the outcome."""
     entries = read_manifests(warehouse).where(F.col("table_name").isin(list(tables)))
-    return entries.agg(F.max("run_date")).first()[0]
+    return set(entries.select("table_name", "run_date", "fetch_state").distinct().collect())
 
 
 def read_manifests(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from feedmill.marts import activity, albums, posts, users
 from feedmill.operators.clean import clean_records
+from feedmill.operators.flatten import flatten
 from feedmill.operators.joins import enrich_with_child_stats, lookup_join
 from feedmill.operators.latest import latest_per_key
 from feedmill.operators.ordinal import with_ordinal
@@ -21,6 +22,7 @@ Operation = Callable[..., DataFrame]
 
 OPERATIONS: dict[str, Operation] = {
     "clean_records": clean_records,
+    "flatten": flatten,
     "latest_per_key": latest_per_key,
     "lookup_join": lookup_join,
     "enrich_with_child_stats": enrich_with_child_stats,
@@ -30,6 +32,7 @@ OPERATIONS: dict[str, Operation] = {
     "revenue_restatements": alerts.revenue_restatements,
     "source_summary": activity.source_summary,
     "user_activity_mart": activity.user_activity_mart,
+    "photo_totals": albums.photo_totals,
     "enrich_albums": albums.enrich_albums,
     "album_stats": albums.album_stats,
     "album_engagement_mart": albums.album_engagement_mart,

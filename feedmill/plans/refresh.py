@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,9 @@ from feedmill.plans.manifest import Entry, Manifest
 from feedmill.plans.publish import finish_export, publish_table
 from feedmill.session import JobPool, brief, case_sensitive
 from feedmill.sources.http import Client
-from feedmill.sources.landing import land_feeds
+from feedmill.sources.landing import RESPONSE_LOG, check_endpoints, land_feeds
 from feedmill.sources.responses import logged_dates
 from feedmill.sources.tables import read_stored
-from feedmill.storage.exports import export_csv
 from feedmill.storage.warehouse import Warehouse, check_name
 
 log = logging.getLogger(__name__)
@@ -34,7 +33,6 @@ class _Run:
     day: date | None
     stored: Mapping[str, DataFrame]
     fetched: FetchedTables | None
-    export: bool
 
 
 class Refresh:
@@ -68,9 +66,7 @@ class Refresh:
         if responses is not None:
             self._logged = FetchedTables(responses, _fetched(self.tables))
 
-    def run(
-        self, run_date: date | None = None, run_id: str | None = None, export: bool = True
-    ) -> Manifest:
+    def run(self, run_date: date | None = None, run_id: str | None = None) -> Manifest:
         """Refresh the tables from the fetches of ``run_date``, by default today.
 
         Given the ``run_id`` of an earlier run, the tables which that run finished are left alone.
@@ -78,21 +74,12 @@ class Refresh:
         if run_date is None and _fetched(self.tables):
             run_date = datetime.now(UTC).date()
         run_id = check_name(run_id, "run id") if run_id else _new_run_id()
-        pending = self._unfinished(run_id)
-        with case_sensitive(self._spark):
-            stored = self._stored_inputs(pending)
-            if any(isinstance(table, DerivedTable) and not table.is_stack for table in pending):
-                plan_tables(self._spark, pending, stored)
-            fetched = self._fetch(_fetched(pending), run_date)
-            entries = self._build_all(_Run(run_id, run_date, stored, fetched, export), pending)
-        result = Manifest(run_id, entries)
-        result.save(self._warehouse)
-        return result
+        return self._run(self.tables, run_date, run_id)
 
-    def run_latest(self, export: bool = True) -> Manifest | None:
+    def run_latest(self) -> Manifest | None:
         """Refresh from the last logged day on which all fetches succeeded, if there is one."""
         day = self._require_log().latest_complete_day()
-        return self.run(day, export=export) if day or not _fetched(self.tables) else None
+        return self.run(day) if day or not _fetched(self.tables) else None
 
     def resume(self) -> Manifest | None:
         """Finish the run that last published one of the tables, if it never came to its end."""
@@ -104,28 +91,25 @@ class Refresh:
         return self.run(last.noted_day("run_date"), last.notes["run_id"])
 
     def catch_up(self) -> list[Manifest]:
-        """Run every logged day after the last one that these tables have in the manifest.
+        """Go through the logged days in order, and run the tables for which a day has news.
 
-        Each day would replace the exports of the day before, so they are written once, at the end.
+        It has for a table that was never run for it, for one whose fetch has had new answers since,
+        and for whatever is built from those. No table goes back to a day before its stored one.
         """
-        logged = self._require_log()
-        last = manifest.last_run_date(self._warehouse, [table.name for table in self.tables])
-        days = [day for day in logged_dates(self._responses) if last is None or day > last]
-        logged.check(days)
-        manifests = [self.run(day, export=False) for day in days]
-        self.export()
-        return manifests
-
-    def export(self) -> None:
-        """Export those of the tables that are stored, without rebuilding them."""
-        warehouse = self._warehouse
-
-        def export(table: Table) -> None:
-            rows = warehouse.read(table.name)
-            export_csv(rows, warehouse.export_folder, table.name, table.single_file)
-
-        with case_sensitive(self._spark), JobPool(self._spark) as pool:
-            list(pool.map(export, [t for t in self.tables if warehouse.exists(t.name)]))
+        logged, days = self._require_log(), logged_dates(self._responses)
+        logged.read_states(days)
+        tried = manifest.tried_states(self._warehouse, [table.name for table in self.tables])
+        due: dict[date, dict[str, Table]] = {day: {} for day in days}
+        for table in self.tables:
+            version = self._warehouse.current(table.name)
+            stored_day = version and version.noted_day("run_date") or date.min
+            for day, tables in due.items():
+                state = logged.state(table, day) if isinstance(table, FetchedTable) else None
+                has_news = day >= stored_day and (table.name, day, state) not in tried
+                if has_news or any(name in tables for name in table.inputs):
+                    tables[table.name] = table
+        logged.check((table, day) for day in days for table in _fetched(due[day].values()))
+        return [self._run([*due[day].values()], day, _new_run_id()) for day in days if due[day]]
 
     def dry_run(self) -> dict[str, DataFrame]:
         """Check the inputs and plan the tables without writing. Returns them without rows."""
@@ -137,10 +121,22 @@ class Refresh:
             raise ValueError("this refresh was not given a response log")
         return self._logged
 
-    def _unfinished(self, run_id: str) -> list[Table]:
+    def _run(self, tables: Sequence[Table], day: date | None, run_id: str) -> Manifest:
+        pending = self._unfinished(tables, run_id)
+        with case_sensitive(self._spark):
+            stored = self._stored_inputs(pending)
+            if any(isinstance(table, DerivedTable) and not table.is_stack for table in pending):
+                plan_tables(self._spark, pending, stored)
+            fetched = self._fetch(_fetched(pending), day)
+            entries = self._build_all(_Run(run_id, day, stored, fetched), tables, pending)
+        result = Manifest(run_id, entries)
+        result.save(self._warehouse)
+        return result
+
+    def _unfinished(self, tables: Sequence[Table], run_id: str) -> list[Table]:
         """The tables that this run has yet to publish, and those that are built from them."""
         pending: dict[str, Table] = {}
-        for table in self.tables:
+        for table in tables:
             current = self._warehouse.current(table.name)
             published = current is not None and current.notes.get("run_id") == run_id
             if not published or any(name in pending for name in table.inputs):
@@ -148,8 +144,13 @@ class Refresh:
         return list(pending.values())
 
     def _stored_inputs(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
-        """The inputs that come from storage. A missing one stops the run before any write."""
-        names = sorted({n for table in tables for n in table.inputs} - {t.name for t in tables})
+        """The inputs that come from storage. A missing one stops the run before any write.
+
+        A selected table that has yet to succeed for the first time only fails its dependants.
+        """
+        names = {n for table in tables for n in table.inputs} - {table.name for table in tables}
+        selected = {table.name for table in self.tables}
+        names = sorted(n for n in names if n not in selected or self._warehouse.exists(n))
         with JobPool(self._spark) as pool:
             return dict(zip(names, pool.map(self._read, names)))
 
@@ -159,18 +160,21 @@ class Refresh:
     def _fetch(self, tables: Sequence[FetchedTable], day: date | None) -> FetchedTables | None:
         if not tables:
             return None
-        fetched = self._logged
+        fetched, feeds = self._logged, list(dict.fromkeys(table.feed for table in tables))
+        check_endpoints(self._warehouse, feeds)
         if fetched is None:
-            feeds = list(dict.fromkeys(table.feed for table in tables))
-            fetched = FetchedTables(land_feeds(self._warehouse, feeds, day, self._client), tables)
-        fetched.check([day])
+            land_feeds(self._warehouse, feeds, day, self._client)
+            fetched = FetchedTables(self._warehouse.read(RESPONSE_LOG), tables)
+        fetched.check((table, day) for table in tables)
         return fetched
 
-    def _build_all(self, run: _Run, pending: Sequence[Table]) -> dict[str, Entry]:
+    def _build_all(
+        self, run: _Run, tables: Sequence[Table], pending: Sequence[Table]
+    ) -> dict[str, Entry]:
         """Start the tables in their declared order; each one first waits for its own inputs."""
         outcomes: dict[str, Future[Entry]] = {}
         with JobPool(self._spark) as pool:
-            for table in self.tables:
+            for table in tables:
                 if table in pending:
                     upstream = {name: outcomes[name] for name in table.inputs if name in outcomes}
                     outcomes[table.name] = pool.submit(self._attempt, run, table, upstream)
@@ -197,12 +201,12 @@ class Refresh:
 
     def _build(self, run: _Run, table: Table) -> None:
         if isinstance(table, FetchedTable):
-            rows, data_date = run.fetched.rows(table, run.day), run.day
+            rows, data_date = run.fetched.rows(table, run.day, self._warehouse), run.day
         else:
             inputs = {n: run.stored[n] if n in run.stored else self._read(n) for n in table.inputs}
             rows, data_date = derive(self._spark, table, inputs), self._oldest_data(table.inputs)
         notes = {"run_id": run.id, "run_date": run.day, "data_date": data_date}
-        publish_table(self._warehouse, table, rows, notes, run.export)
+        publish_table(self._warehouse, table, rows, notes)
 
     def _oldest_data(self, names: Iterable[str]) -> date | None:
         versions = filter(None, map(self._warehouse.current, names))
@@ -210,6 +214,8 @@ class Refresh:
 
     def _entry(self, run: _Run, table: Table, status: str, error: str | None = None) -> Entry:
         entry = Entry(run.id, run.day, table.group, table.name, status, table.description, error)
+        if run.fetched and isinstance(table, FetchedTable):
+            entry = replace(entry, fetch_state=run.fetched.state(table, run.day))
         return entry.describing(self._warehouse.current(table.name))
 
 

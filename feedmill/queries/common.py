@@ -45,3 +45,16 @@ def refresh_from_log(spark: SparkSession, folder: str, *jobs: str) -> Warehouse:
     if manifest := refresh.run_latest():
         manifest.raise_on_failure()
     return warehouse
+
+
+def latest_feed_table(responses: DataFrame, job: str, table: str) -> DataFrame:
+    """Run a shipped job for its last complete day, and return one table with that ``run_date``.
+
+    Without such a day, the table has its columns and no rows.
+    """
+    warehouse = scratch_warehouse(responses.sparkSession)
+    refresh = Refresh(warehouse, shipped(job), responses=responses)
+    manifest = refresh.run_latest()
+    day = manifest and manifest.raise_on_failure().entries[table].run_date
+    rows = warehouse.read(table) if manifest else refresh.dry_run()[table]
+    return rows.select(F.lit(day).cast("date").alias("run_date"), "*")

@@ -13,6 +13,7 @@ from feedmill.operators.stack import stack
 from feedmill.plans.manifest import REFRESHED, read_manifests
 from feedmill.plans.refresh import Refresh
 from feedmill.queries.common import (
+    latest_feed_table,
     load_responses,
     refresh_from_log,
     refresh_from_stored,
@@ -40,16 +41,6 @@ contents AS (SELECT table_name, group_name, unnest(endpoints) AS endpoint FROM d
 """
 
 
-def _dated_feed(spark: SparkSession, folder: str, job: str, table: str) -> DataFrame:
-    """A job's last table with the day it was fetched; without a complete day, its columns only."""
-    warehouse = scratch_warehouse(spark)
-    refresh = Refresh(warehouse, shipped(job), responses=load_responses(spark, folder))
-    manifest = refresh.run_latest()
-    day = manifest and manifest.raise_on_failure().entries[table].run_date
-    rows = warehouse.read(table) if manifest else refresh.dry_run()[table]
-    return rows.select(F.lit(day).cast("date").alias("run_date"), "*")
-
-
 def _readable_rows(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
     """Count, as a reader would, those of the tables that can be read."""
     with case_sensitive(warehouse.spark):
@@ -59,7 +50,7 @@ def _readable_rows(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
 
 def activity_feed_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the todos and comments job on the last day both were fetched whole."""
-    return _dated_feed(spark, sf_dir, "activity_typed", "final_analytics")
+    return latest_feed_table(load_responses(spark, sf_dir), "activity_typed", "final_analytics")
 
 
 ACTIVITY_FEED_REFRESH_SQL = f"""
@@ -77,7 +68,7 @@ FROM chosen WHERE endpoint = 'comments'
 
 def album_feed_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the albums and photos job on the last day both were fetched whole."""
-    return _dated_feed(spark, sf_dir, "albums_typed", "album_stats")
+    return latest_feed_table(load_responses(spark, sf_dir), "albums_typed", "album_stats")
 
 
 ALBUM_FEED_REFRESH_SQL = f"""
@@ -141,7 +132,7 @@ def refresh_selected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill the ten tables, refresh two of them, and count every table before and after."""
     warehouse = scratch_warehouse(spark)
     first = Refresh(warehouse, shipped("initial_load", "marts"), source_folder=sf_dir)
-    before = first.run(export=False).raise_on_failure().entries
+    before = first.run().raise_on_failure().entries
     selective = Refresh(
         warehouse,
         shipped("activity", "albums", "marts"),

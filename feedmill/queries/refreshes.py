@@ -162,7 +162,7 @@ def inferred_schema_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     jobs = shipped("service_feeds")
 
     def ingest(name: str) -> list[dict]:
-        manifest = Refresh(warehouse, jobs, name, responses=responses).run_latest(export=False)
+        manifest = Refresh(warehouse, jobs, name, responses=responses).run_latest()
         if manifest is None:
             return []
         entry, stored = manifest.raise_on_failure().entries[name], warehouse.read(name)

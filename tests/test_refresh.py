@@ -11,6 +11,7 @@ from feedmill.plans.operations import OPERATIONS
 from feedmill.plans.refresh import Refresh
 from feedmill.session import case_sensitive, is_case_sensitive
 from feedmill.sources.csv_files import read_csv
+from feedmill.storage.files import Files
 from feedmill.storage.warehouse import TableNotFoundError, Warehouse
 from tests.awkward import day, response, response_log
 from tests.compare import bag
@@ -169,6 +170,64 @@ def test_catching_up_runs_each_day_once_and_exports_the_result(warehouse, log):
     assert "notes?page=2" in read_manifests(warehouse).where("status = 'failed'").first().error
 
 
+def test_catching_up_builds_the_tables_that_a_selective_run_left_out(warehouse, log):
+    Refresh(warehouse, [FEEDS], "todos", responses=log).run(day(2))
+    runs = Refresh(warehouse, [FEEDS], responses=log).catch_up()
+    assert list(map(statuses, runs)) == [
+        {"notes": "refreshed", "merged": "refreshed"},
+        {"notes": "failed", "merged": "skipped"},
+    ]
+    assert bag(exported(warehouse, "merged")) == bag([(2, None), (None, "old")])
+    assert all(Path(entry.csv_path).exists() for run in runs for entry in run.entries.values())
+
+
+def test_catching_up_returns_to_a_day_whose_fetch_was_repaired(spark, warehouse, log):
+    Refresh(warehouse, [FEEDS], responses=log).catch_up()
+    assert Refresh(warehouse, [FEEDS], responses=log.union(log)).catch_up() == []
+    retry = response_log(spark, response([], endpoint="notes", on=2, page=2, attempt=2))
+    (again,) = Refresh(warehouse, [FEEDS], responses=log.union(retry)).catch_up()
+    assert statuses(again) == {"notes": "refreshed", "merged": "refreshed"}
+    assert bag(warehouse.read("merged")) == bag([(2, None), (None, "new")])
+
+
+@pytest.mark.parametrize("takes_effect", [False, True], ids=["before", "after"])
+@pytest.mark.parametrize("step", ["/versions/", "/_replaced/", "/exports/copy.csv"])
+def test_table_and_export_change_together(spark, warehouse, monkeypatch, step, takes_effect):
+    rename, failed = Files.rename, []
+
+    def failing_once(files, source, target):
+        if failed or step not in target:
+            return rename(files, source, target)
+        failed.append(target)
+        if takes_effect:
+            rename(files, source, target)
+        raise OSError("failed on purpose")
+
+    config = parse_config({"sources": "ids", "assets": {"copy": {"depends_on": "ids"}}}, "job")
+    warehouse.replace("ids", spark.range(1))
+    Refresh(warehouse, [config]).run()
+    warehouse.replace("ids", spark.range(2))
+    monkeypatch.setattr(Files, "rename", failing_once)
+    entry = Refresh(warehouse, [config]).run().entries["copy"]
+    assert failed and entry.num_records == {"failed": 1, "refreshed": 2}[entry.status]
+    expected = bag(spark.range(entry.num_records))
+    assert bag(warehouse.read("copy")) == bag(exported(warehouse, "copy")) == expected
+    assert Refresh(warehouse, [config]).run().entries["copy"].num_records == 2
+
+
+def test_a_table_of_all_days_reports_unusable_pages_or_fails_on_them(warehouse, log):
+    assets = {
+        "lenient": fetch("notes", all_days=True),
+        "strict": fetch("notes", all_days=True, strict=True),
+    }
+    manifest = Refresh(warehouse, [parse_config({"assets": assets}, "job")], responses=log).run()
+    assert bag(exported(warehouse, "lenient")) == bag([("old", day(1)), ("new", day(2))])
+    assert bag(warehouse.read("lenient_rejected_pages").select("page_no", "problem")) == bag(
+        [(2, "bad_status")]
+    )
+    assert "page 2 of notes, 2024-07-02" in manifest.entries["strict"].error
+
+
 def test_a_missing_source_bad_sql_or_bad_schema_fails_before_any_write(warehouse, log, tmp_path):
     (tmp_path / "bad.sql").write_text("SELECT no_such_column FROM todos")
     bad_sql = {"sources": "todos", "assets": {"t": {"depends_on": "todos", "sql_file": "bad.sql"}}}
