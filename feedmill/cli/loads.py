@@ -13,7 +13,7 @@ from feedmill.cli.common import add_command, open_warehouse, stored_table
 from feedmill.incremental.gated import PUBLISHED, publish_validated
 from feedmill.incremental.history import extend_user_history
 from feedmill.incremental.merge import merge_fetched, start_merged_table
-from feedmill.incremental.quarantine import load_with_quarantine, quarantine_of
+from feedmill.incremental.quarantine import load_with_quarantine, read_loaded, read_quarantine
 from feedmill.operators.latest import latest_per_key
 from feedmill.sources.landing import RESPONSE_LOG
 from feedmill.sources.responses import of_endpoints
@@ -56,8 +56,8 @@ def quarantine(options: Namespace) -> int:
     """Load an endpoint's usable records by day, and set the others aside with a reason."""
     warehouse = open_warehouse(options)
     load_with_quarantine(_responses(options), warehouse, options.table, options.schema, options.key)
-    for table in (options.table, quarantine_of(options.table)):
-        print(f"{table}: {warehouse.require(table).rows_written} rows")
+    loaded, rejected = (read(warehouse, options.table) for read in (read_loaded, read_quarantine))
+    print(f"{options.table}: {loaded.count()} rows loaded, {rejected.count()} in quarantine")
     return 0
 
 

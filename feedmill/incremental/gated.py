@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from fractions import Fraction
@@ -12,18 +12,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedmill.functions.json_values import is_filled
 from feedmill.functions.ratios import Threshold, exact
 from feedmill.session import JobPool, case_sensitive, local_frame
-from feedmill.sources.fetches import summarize_fetches
-from feedmill.sources.json_inference import infer_schemas
-from feedmill.sources.json_pages import read_records
-from feedmill.sources.responses import FETCH, of_endpoints
+from feedmill.sources.json_inference import infer_schema
+from feedmill.sources.json_pages import ParsedLog
+from feedmill.sources.responses import FETCH
 from feedmill.storage.warehouse import Version, Warehouse
 
 PUBLISHED = "published"
 DECISIONS = "publish_decisions"
 _DECISION_SCHEMA = (
-    "endpoint string, run_date date, outcome string, live_date date, live_records bigint, "
+    "endpoint string, run_date string, outcome string, live_date string, live_records bigint, "
     "num_records bigint, records_with_key bigint, null_rate double, baseline_rate double, "
     "failing_url string"
 )
@@ -55,35 +55,48 @@ def publish_validated(
     records, lacks ``key_field`` altogether, or lacks it in a share of its records that exceeds the
     live version's by more than ``max_increase``. Only a fetch that passed becomes the baseline.
 
-    The checks need one row of figures per fetch, so nothing is written for a rejected one. Of
-    several fetches that pass in one call only the last is written, as it replaces the others.
+    Every fetch that passes becomes a version of its table, and nothing is published for any other.
     Returns the stored decisions of all calls, each with the figures behind it.
     """
     before = {endpoint: _live(warehouse.current(table)) for endpoint, table in tables.items()}
     new = responses.where(reduce(or_, (_since(name, live) for name, live in before.items())))
-    fetches = summarize_fetches(new, present=[key_field], filled=[key_field]).collect()
+    parsed, key = ParsedLog.of(new).stored(), F.col("record")[key_field]
+    figures = F.count(key).alias("present"), F.count_if(is_filled(key)).alias("filled")
+    fetches = sorted(parsed.fetches(*figures).collect(), key=lambda fetch: fetch.run_date)
+
+    def gate(endpoint: str) -> list[dict]:
+        """Publish the endpoint's passing fetches, and return the rejections after the last one."""
+        live, decisions = before[endpoint], []
+        for fetch in (fetch for fetch in fetches if fetch.endpoint == endpoint):
+            live, decision = _decide(fetch, live, max_increase)
+            decisions.append(decision)
+            if decision["outcome"] == PUBLISHED:
+                passed = parsed.of_fetches(endpoint, [fetch.run_date])
+                rows = passed.inferred_records(infer_schema(passed.records())).select("record.*")
+                warehouse.replace(tables[endpoint], rows, {**asdict(live), "decisions": decisions})
+                decisions = []
+        return decisions
 
-    after, decisions = dict(before), []
-    for fetch in sorted(fetches, key=lambda fetch: fetch.run_date):
-        live, decision = _decide(fetch, after[fetch.endpoint], key_field, max_increase)
-        after[fetch.endpoint] = live
-        decisions.append(decision)
+    with case_sensitive(warehouse.spark), JobPool(warehouse.spark) as pool:
+        rejections = [decision for some in pool.map(gate, tables) for decision in some]
+    return _record_decisions(warehouse, tables.values(), rejections)
 
-    def stage(endpoint: str) -> Version:
-        fetch = of_endpoints(responses, endpoint, run_dates=[after[endpoint].data_date])
-        records = read_records(fetch, infer_schemas(fetch)[endpoint], inferred=True)
-        return warehouse.stage(tables[endpoint], records.select("record.*"))
 
-    replaced = [endpoint for endpoint in tables if after[endpoint] != before[endpoint]]
-    with case_sensitive(warehouse.spark), JobPool(warehouse.spark) as pool:
-        staged = dict(zip(replaced, pool.map(stage, replaced)))
+def _record_decisions(warehouse: Warehouse, tables: Iterable[str], rest: list[dict]) -> DataFrame:
+    """Store the decisions that were published with the tables' versions, and the ``rest``.
 
-    # Decisions go first: if the job stops here, the next call reaches the same ones and publishes.
-    decided = local_frame(warehouse.spark, decisions, _DECISION_SCHEMA)
-    warehouse.upsert(DECISIONS, decided.coalesce(1), FETCH)
-    for endpoint, version in staged.items():
-        warehouse.publish(version, asdict(after[endpoint]))
-    return warehouse.read(DECISIONS)
+    So no publication is recorded before it has happened, and one that a stopped call has made is
+    recorded by the next call.
+    """
+    current = warehouse.current(DECISIONS)
+    recorded, decisions = dict(current.notes) if current else {}, list(rest)
+    for table in tables:
+        for version in warehouse.history(table, after=recorded.get(table, 0)):
+            decisions += version.notes.get("decisions", [])
+            recorded[table] = version.number
+    rows = local_frame(warehouse.spark, decisions, _DECISION_SCHEMA).coalesce(1)
+    rows = rows.withColumns({day: F.to_date(day) for day in ("run_date", "live_date")})
+    return warehouse.read_version(warehouse.upsert(DECISIONS, rows, FETCH, recorded))
 
 
 def _live(version: Version | None) -> _Live:
@@ -100,15 +113,15 @@ def _since(endpoint: str, live: _Live) -> Column:
     return ours & (F.col("run_date") > live.data_date) if live.data_date else ours
 
 
-def _decide(fetch: Row, live: _Live, key_field: str, max_increase: Threshold) -> tuple[_Live, dict]:
+def _decide(fetch: Row, live: _Live, max_increase: Threshold) -> tuple[_Live, dict]:
     """What is live after judging a fetch, and the record of that decision."""
     records = fetch.num_records
-    candidate = _Live(fetch.run_date, records, records - fetch.filled[key_field])
+    candidate = _Live(fetch.run_date, records, records - fetch.filled)
     if not fetch.succeeded:
         outcome = "fetch_failed"
     elif not records:
         outcome = "no_rows"
-    elif not fetch.present[key_field]:
+    elif not fetch.present:
         outcome = "missing_column"
     elif candidate.null_rate - live.null_rate > exact(max_increase):
         outcome = "null_spike"
@@ -117,12 +130,12 @@ def _decide(fetch: Row, live: _Live, key_field: str, max_increase: Threshold) ->
     after = candidate if outcome == PUBLISHED else live
     return after, {
         "endpoint": fetch.endpoint,
-        "run_date": fetch.run_date,
+        "run_date": str(fetch.run_date),
         "outcome": outcome,
-        "live_date": after.data_date,
+        "live_date": after.data_date and str(after.data_date),
         "live_records": after.num_records,
         "num_records": records,
-        "records_with_key": fetch.present[key_field],
+        "records_with_key": fetch.present,
         "null_rate": float(candidate.null_rate) if records else None,
         "baseline_rate": float(live.null_rate),
         "failing_url": fetch.failure and fetch.failure.url,

@@ -2,49 +2,77 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.clean import clean_records
 from feedmill.operators.snapshots import calendar_of, validity_stretches
-from feedmill.sources.fetches import daily_snapshots, succeeded_dates
-from feedmill.storage.warehouse import Warehouse
+from feedmill.sources.fetches import daily_snapshots
+from feedmill.sources.json_pages import ParsedLog
+from feedmill.sources.responses import fetch_states
+from feedmill.storage.warehouse import DELETED, Warehouse
 
 HISTORY = "user_history"
 
 _USER_SCHEMA = "id bigint, name string, company struct<name: string>"
 _TRACKED = {"full_name": "name", "company": "company.name"}
-_LAST_DAY = "last_day"
+_KEY = ["id", "valid_from"]
 
 
 def extend_user_history(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Extend the stored history by the succeeding users fetches that it hasn't seen, and return it.
+    """Bring the stored history up to date with the users fetches that are new or have changed.
 
-    A row is a stretch of fetches in which a user had one name and company, from ``valid_from``
-    until just before ``valid_to``, which is null while it lasts. A user who vanishes and returns
-    starts a new row, and a failed fetch ends nothing.
+    A row is a stretch of succeeding fetches in which a user had one name and company, from
+    ``valid_from`` until just before ``valid_to``, which is null while it lasts. A user who vanishes
+    and returns starts a new row, and a failed fetch ends nothing.
 
-    The open rows stand in for the last day applied, so earlier fetches are not read again, and
-    only rows that begin or end are written. Days up to the last one applied are ignored.
+    The history remembers which attempts each day's fetch consisted of. When a late response repairs
+    or changes a day, the stretches are worked out again from there. The other days are taken from
+    the history itself, so ``responses`` may leave out any day, but must hold all that was logged
+    for those it has. Only rows that change are written. Returns the whole history.
     """
     stored = warehouse.current(HISTORY)
-    applied = stored.noted_day(_LAST_DAY) if stored else None
-    if applied:
-        responses = responses.where(F.col("run_date") > applied)
-    days = succeeded_dates(responses)
-    if stored and not days:
+    notes = stored.notes if stored else {}
+    known = notes.get("states", {})
+    states = {str(day): state for (_, day), state in fetch_states(responses).items()}
+    changed = [date.fromisoformat(day) for day in states if states[day] != known.get(day)]
+    if stored and not changed:
         return warehouse.read_version(stored)
 
+    parsed = ParsedLog.of(responses.where(F.col("run_date").isin(changed)), _USER_SCHEMA).stored()
+    days = parsed.succeeded_dates()
     fields = {"id": "id", "run_date": "run_date", "valid_from": "run_date", **_TRACKED}
-    snapshots = clean_records(daily_snapshots(responses, days, _USER_SCHEMA, "id"), fields, "id")
-    if applied:
-        still_open = warehouse.read_version(stored).where(F.isnull("valid_to")).drop("valid_to")
-        snapshots = snapshots.unionByName(still_open.withColumn("run_date", F.lit(applied)))
-        days = [applied, *days]
+    snapshots = clean_records(daily_snapshots(parsed.records(), days, "id"), fields, "id")
+
+    unchanged = sorted(set(map(date.fromisoformat, notes.get("applied", []))) - set(changed))
+    since = max((day for day in unchanged if day < min(changed)), default=None)
+    replayed = [day for day in unchanged if since is None or day >= since]
+    if stored:
+        old = warehouse.read_version(stored)
+        old = old.where(F.isnull("valid_to") | (F.col("valid_to") > since)) if since else old
+        snapshots = snapshots.unionByName(_snapshots_of(old, replayed, since))
 
-    calendar = calendar_of(warehouse.spark, days)
+    calendar = calendar_of(warehouse.spark, [*replayed, *days])
     stretches = validity_stretches(snapshots, calendar, ["id"], list(_TRACKED))
-    if applied:
-        stretches = stretches.where((F.col("valid_from") > applied) | F.isnotnull("valid_to"))
-    notes = {_LAST_DAY: max(days, default=None)}
-    return warehouse.read_version(warehouse.upsert(HISTORY, stretches, ["id", "valid_from"], notes))
+    changes = _differences(old, stretches) if stored else stretches
+    notes = {"states": known | states, "applied": sorted([*unchanged, *days])}
+    return warehouse.read_version(warehouse.upsert(HISTORY, changes, _KEY, notes))
+
+
+def _snapshots_of(history: DataFrame, days: list[date], since: date | None) -> DataFrame:
+    """What was listed on some days. On the day ``since``, stretches keep their true start."""
+    start, end, day = F.col("valid_from"), F.col("valid_to"), F.col("run_date")
+    days = F.lit(days).cast("array<date>")
+    covered = F.filter(days, lambda one: (one >= start) & (end.isNull() | (one < end)))
+    listed = history.withColumn("run_date", F.explode(covered)).drop("valid_to")
+    return listed.withColumn("valid_from", F.when(day == F.lit(since), start).otherwise(day))
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The upsert that turns the old stretches into the new ones."""
+    values = F.struct("valid_to", *_TRACKED)
+    old, new = old.select(*_KEY, values.alias("old")), new.select(*_KEY, values.alias("new"))
+    different = new.join(old, _KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return different.select(*_KEY, "new.*", F.isnull("new").alias(DELETED))

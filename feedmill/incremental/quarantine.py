@@ -1,18 +1,23 @@
-"""Load what is usable of a feed, and set the rest aside with a reason instead of failing."""
+"""Load what is usable of a feed, and set the rest aside with a reason instead of failing.
+
+Both outputs are partitions of one table. So they are written in one pass and published together,
+and a reader of one never touches the files of the other.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.functions.json_values import is_filled
+from feedmill.functions.json_values import is_filled, typed
 from feedmill.session import as_schema
+from feedmill.sources.json_forms import with_record_texts
 from feedmill.sources.json_pages import parse_pages, typed_record
-from feedmill.sources.responses import PAGE, final_attempts, logged_dates
+from feedmill.sources.responses import answers, logged_dates
 from feedmill.storage.warehouse import Warehouse
 
 LOADED, WRONG_TYPE, MISSING_KEY = "loaded", "wrong_type", "missing_key"
@@ -21,71 +26,59 @@ WHOLE_PAGE = -1
 _PLACE = ("run_date", "page_no", "position")
 
 
-def quarantine_of(table: str) -> str:
-    """The name of the table that holds what was turned away from ``table``."""
-    return f"{table}_quarantine"
-
-
 def classify_records(responses: DataFrame, schema: T.StructType | str, key: str) -> DataFrame:
     """Give every record of one endpoint, and every unusable page, exactly one ``outcome``.
 
     A record is ``wrong_type`` if a declared field holds a value of another JSON type, else
     ``missing_key`` if it has no ``key``, else ``loaded``. An unusable page is one row at position
     -1 with its problem as the outcome. Loaded rows have the typed ``record``, and all others their
-    ``json`` text.
+    ``json`` text, character for character as it was sent.
     """
-    schema = as_schema(schema)
-    answers = final_attempts(responses.select(*PAGE, "attempt", "status", "body"))
-    problem, raw, record = F.col("problem"), F.col("item.records"), F.col("record")
-    texts = F.from_json("body", "array<string>").alias("texts")
-    items = (
-        parse_pages(answers, schema.names)
-        # This comes before the explode, or a page's whole body would be copied for every record.
-        .withColumn("bad_body", F.when(problem.isNotNull(), F.col("body")))
-        .select(
-            "run_date",
-            "page_no",
-            problem,
-            "bad_body",
-            F.posexplode_outer(F.arrays_zip("records", texts)).alias("position", "item"),
-        )
-        .where(problem.isNotNull() | F.col("position").isNotNull())
-        .withColumn("record", typed_record(raw, schema))
-    )
-    misfit = reduce(or_, (record[name].isNull() & is_filled(raw[name]) for name in schema.names))
-    reason = F.coalesce(problem, F.when(misfit, WRONG_TYPE).when(record[key].isNull(), MISSING_KEY))
-    return items.withColumn("reason", reason).select(
+    schema, problem = as_schema(schema), F.col("problem")
+
+    def reason(raw: Column) -> Column:
+        misfits = (is_filled(raw[f.name]) & typed(raw[f.name], f.dataType).isNull() for f in schema)
+        return F.when(reduce(or_, misfits), WRONG_TYPE).when(~is_filled(raw[key]), MISSING_KEY)
+
+    pages = parse_pages(answers(responses), schema.names)
+    pages = pages.withColumn("reasons", F.transform("records", reason))
+    pages = with_record_texts(pages, wanted=F.exists("reasons", F.isnotnull))
+    # This comes before the explode, or a page's whole body would be copied for every record.
+    pages = pages.withColumn("bad_body", F.when(problem.isNotNull(), F.col("body")))
+    each = F.posexplode_outer(F.arrays_zip("records", "reasons", "texts")).alias("position", "item")
+    items = pages.select("run_date", "page_no", problem, "bad_body", each)
+
+    why = F.coalesce(problem, "item.reasons")
+    return items.where(problem.isNotNull() | F.col("position").isNotNull()).select(
         "run_date",
         "page_no",
         F.coalesce("position", F.lit(WHOLE_PAGE)).alias("position"),
-        F.coalesce("reason", F.lit(LOADED)).alias("outcome"),
-        F.when(F.isnull("reason"), record).alias("record"),
-        F.when(F.isnotnull("reason"), F.coalesce("item.texts", "bad_body")).alias("json"),
+        F.coalesce(why, F.lit(LOADED)).alias("outcome"),
+        F.when(why.isNull(), typed_record(F.col("item.records"), schema)).alias("record"),
+        F.when(why.isNotNull(), F.coalesce("item.texts", "bad_body")).alias("json"),
     )
 
 
 def load_with_quarantine(
     responses: DataFrame, warehouse: Warehouse, table: str, schema: T.StructType | str, key: str
 ) -> None:
-    """Store one endpoint's usable records as ``table`` and the rest as its quarantine table.
+    """Store one endpoint's classified records as ``table``, by ``run_date`` and ``quarantined``.
 
-    Both are partitioned by ``run_date``. The days in ``responses`` are replaced in both, even
-    where nothing is left for a day, and all other days stay as they are.
+    The days in ``responses`` are replaced, even where nothing is left for a day, and all other days
+    stay as they are. ``read_loaded`` and ``read_quarantine`` give the two outputs.
     """
+    rows = classify_records(responses, schema, key)
+    rows = rows.withColumn("quarantined", F.col("outcome") != LOADED)
     days = logged_dates(responses)
-    classified = classify_records(responses, schema, key).persist()
-    try:
-        usable = F.col("outcome") == LOADED
-        loaded = classified.where(usable).select(*_PLACE, "record.*")
-        reason = F.col("outcome").alias("reason")
-        rejected = classified.where(~usable).select(*_PLACE, reason, "json")
-        # Rejects are usually few, and would otherwise make a tiny file in every task.
-        outputs = {quarantine_of(table): rejected.hint("rebalance", "run_date"), table: loaded}
-        staged = [
-            warehouse.stage_dates(name, rows, "run_date", replacing=days)
-            for name, rows in outputs.items()
-        ]
-    finally:
-        classified.unpersist()
-    for version in staged:
-        warehouse.publish(version)
+    warehouse.publish(warehouse.stage_dates(table, rows, "run_date", days, then_by="quarantined"))
+
+
+def read_loaded(warehouse: Warehouse, table: str) -> DataFrame:
+    """The usable records with their places."""
+    return warehouse.read(table).where(~F.col("quarantined")).select(*_PLACE, "record.*")
+
+
+def read_quarantine(warehouse: Warehouse, table: str) -> DataFrame:
+    """The rejected pages and records with their places, ``reason`` and ``json`` text."""
+    rejected = warehouse.read(table).where("quarantined")
+    return rejected.select(*_PLACE, F.col("outcome").alias("reason"), "json")

@@ -11,12 +11,12 @@ from feedmill.incremental import activity_mart
 from feedmill.incremental.gated import publish_validated
 from feedmill.incremental.history import extend_user_history
 from feedmill.incremental.merge import merge_fetched, start_merged_table
-from feedmill.incremental.quarantine import LOADED, load_with_quarantine, quarantine_of
+from feedmill.incremental.quarantine import load_with_quarantine
 from feedmill.operators.snapshots import calendar_of, diff_snapshots
-from feedmill.operators.stack import stack
 from feedmill.queries.common import load_responses, scratch_warehouse
 from feedmill.queries.shared_sql import RESPONSES, field_sql, fields_sql, members_sql
-from feedmill.sources.fetches import daily_snapshots, succeeded_dates
+from feedmill.sources.fetches import daily_snapshots
+from feedmill.sources.json_pages import ParsedLog
 from feedmill.sources.tables import load_table
 from feedmill.storage.warehouse import Warehouse
 
@@ -72,9 +72,7 @@ def ingest_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the photos of all fetches, and return the loaded and the quarantined rows together."""
     warehouse, responses = scratch_warehouse(spark), load_responses(spark, sf_dir, "photos")
     load_with_quarantine(responses, warehouse, "photos", PHOTO_SCHEMA, key="album_id")
-    rejected = warehouse.read(quarantine_of("photos")).withColumnRenamed("reason", "outcome")
-    loaded = warehouse.read("photos").withColumn("outcome", F.lit(LOADED))
-    return stack([rejected.drop("json"), loaded])
+    return warehouse.read("photos").select("run_date", "page_no", "position", "outcome", "record.*")
 
 
 INGEST_WITH_QUARANTINE_SQL = f"""
@@ -97,9 +95,9 @@ UNION ALL BY NAME SELECT * FROM judged WHERE outcome = 'loaded'
 
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The todos that were inserted, updated or deleted between succeeding fetches."""
-    responses = load_responses(spark, sf_dir, "todos")
-    days = succeeded_dates(responses)
-    snapshots = daily_snapshots(responses, days, TODO_SCHEMA, "id")
+    parsed = ParsedLog.of(load_responses(spark, sf_dir, "todos"), TODO_SCHEMA).stored()
+    days = parsed.succeeded_dates()
+    snapshots = daily_snapshots(parsed.records(), days, "id")
     changes = diff_snapshots(
         snapshots, calendar_of(spark, days), ["id"], ["user_id", "title", "completed"]
     )

@@ -81,7 +81,7 @@ def test_incremental_loads(feedmill, warehouse, awkward):
 
     assert "keys merged" in load("merge", "todos", "todos", "--run-date", "2024-07-06")[1]
     photos = ["photos", "pictures", "--schema", "album_id bigint", "--key", "album_id"]
-    assert "pictures_quarantine: " in load("quarantine", *photos)[1]
+    assert " in quarantine" in load("quarantine", *photos)[1]
     assert load("gate", "albums", "--max-increase", 1)[1].startswith("albums, 2024-07-07: ")
     assert load("history")[0] == 0
     assert {"todos", "pictures", "raw_albums", "user_history"} <= set(warehouse.table_names())

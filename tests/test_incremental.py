@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.incremental.activity_mart import MART, build_activity_mart, update_activity_mart
-from feedmill.incremental.gated import publish_validated
+from feedmill.incremental.gated import DECISIONS, publish_validated
 from feedmill.incremental.history import HISTORY, extend_user_history
 from feedmill.incremental.merge import MergeReport, merge_fetched, start_merged_table
-from feedmill.incremental.quarantine import load_with_quarantine
+from feedmill.incremental.quarantine import load_with_quarantine, read_loaded, read_quarantine
 from feedmill.queries.changes import USER_HISTORY_SQL
 from feedmill.queries.common import load_responses
+from feedmill.storage.warehouse import Warehouse
 from tests.awkward import day, frame, response, response_log
 from tests.compare import assert_matches_sql, bag
 
@@ -49,19 +48,40 @@ def test_a_rejected_fetch_leaves_the_live_table_and_never_becomes_the_baseline(s
     assert warehouse.current("live").number == 2
 
 
+def test_every_passing_fetch_is_published_before_that_is_recorded(spark, warehouse):
+    class StopsAtTheThird(Warehouse):
+        def publish(self, version, notes=None):
+            if version.number == 3:
+                raise KeyboardInterrupt
+            return super().publish(version, notes)
+
+    bodies = [[{"id": 1}], [], [{"id": 3}], [{"id": 4}]]
+    log = response_log(spark, *(response(body, on=on) for on, body in enumerate(bodies, 1)))
+    with pytest.raises(KeyboardInterrupt):
+        publish_validated(log, StopsAtTheThird(spark, warehouse.root), {"todos": "live"}, "id")
+    assert not warehouse.exists(DECISIONS)
+
+    decisions = sorted(publish_validated(log, warehouse, {"todos": "live"}, "id").collect())
+    assert [row.outcome for row in decisions] == ["published", "no_rows", "published", "published"]
+    versions = [warehouse.read_version(version).collect() for version in warehouse.history("live")]
+    assert versions == [[(1,)], [(3,)], [(4,)]]
+
+
 def test_quarantine_keeps_the_text_and_a_reload_replaces_only_its_day(spark, warehouse):
     def load(*responses):
         load_with_quarantine(response_log(spark, *responses), warehouse, "t", "id bigint", "id")
 
     # The bad records and pages are made up for the test.
-    mixed = [{"id": 1}, {"z": 0, "id": "2"}, {"other": 3}]
+    texts = ['{"id": 1}', '{"z": 1e2, "id": 9007199254740993.0,\n"x":1e400}', '{ "o": "\\u00e9}" }']
+    mixed = f"[{', '.join(texts)}]"
     first_day = [response(mixed), response("[{", page=2)]
     load(*first_day, response(mixed, on=2), response("no", on=3, status=500))
     load(response([{"id": 9}], on=2))
-    assert bag(warehouse.read("t")) == bag([(day(1), 1, 0, 1), (day(2), 1, 0, 9)])
-    wrong, keyless, cut, refused = sorted(warehouse.read("t_quarantine").collect())
-    assert (wrong.reason, json.loads(wrong.json)) == ("wrong_type", mixed[1])
-    assert (keyless.reason, json.loads(keyless.json)) == ("missing_key", mixed[2])
+    assert warehouse.table_names() == ["t"] and warehouse.current("t").number == 2
+    assert bag(read_loaded(warehouse, "t")) == bag([(day(1), 1, 0, 1), (day(2), 1, 0, 9)])
+    wrong, keyless, cut, refused = sorted(read_quarantine(warehouse, "t").collect())
+    assert (wrong.reason, wrong.json) == ("wrong_type", texts[1])
+    assert (keyless.reason, keyless.json) == ("missing_key", texts[2])
     assert cut == (day(1), 2, -1, "bad_json", "[{")
     assert refused == (day(3), 1, -1, "bad_status", "no")
 
@@ -130,3 +150,23 @@ def test_extending_a_history_writes_only_the_rows_that_begin_or_end(spark, wareh
         ]
     )
     assert warehouse.current(HISTORY).rows_written == 3
+
+
+def test_late_responses_give_the_history_of_a_rebuild(spark, warehouse, tmp_path):
+    def users(*names, **place):
+        return response([{"id": n, "name": name} for n, name in enumerate(names)], **place)
+
+    log = [users("Ann", "Bo"), users(on=2, status=503), users("Ann", "Bo", on=3)]
+    late = [
+        users("Anna", "Bo", on=2, attempt=2),
+        users("Ann", on=0),
+        users(on=3, attempt=2, status=500),
+    ]
+    assert extend_user_history(response_log(spark, *log), warehouse).count() == 2
+    for number in range(1, len(late) + 1):
+        logged = response_log(spark, *log, *late[:number])
+        rebuilt = extend_user_history(logged, Warehouse(spark, tmp_path / str(number)))
+        assert bag(extend_user_history(logged, warehouse)) == bag(rebuilt)
+    assert bag(rebuilt.drop("company")) == bag(
+        [(0, day(0), day(2), "Ann"), (0, day(2), None, "Anna"), (1, day(1), None, "Bo")]
+    )
