@@ -12,6 +12,7 @@ from feedmill.plans.config import ConfigError
 from feedmill.quality.exports import check_exports
 from feedmill.quality.report import load_suite, quality_report, summary_path
 from feedmill.session import case_sensitive
+from feedmill.sources.landing import saved_portions
 from feedmill.storage.exports import export_path, replaced_exports
 
 
@@ -38,13 +39,18 @@ def verify(options: Namespace) -> int:
     """Read the CSV exports back and compare them with their tables."""
     warehouse = open_warehouse(options)
     folder = warehouse.export_folder
-    names = [n for n in warehouse.table_names() if warehouse.files.exists(export_path(folder, n))]
+
+    def is_exported(name: str) -> bool:
+        promised = "csv_path" in warehouse.require(name).notes
+        return promised or warehouse.files.exists(export_path(folder, name))
+
+    names = filter(is_exported, warehouse.table_names())
     with case_sensitive(warehouse.spark):
         tables = {name: warehouse.read(name) for name in names}
         tables = {name: table for name, table in tables.items() if table.columns}
         report = sorted(check_exports(tables, folder).collect()) if tables else []
-    for name, stored, exported, passed in report:
-        print(f"{name}: {'same' if passed else 'DIFFERENT'}, {stored} stored, {exported} exported")
+    for name, stored, exported, _, reason in report:
+        print(f"{name}: {reason or 'same'}, {stored} stored, {exported or 0} exported")
     return 0 if all(row.passed for row in report) else 1
 
 
@@ -62,9 +68,10 @@ def show(options: Namespace) -> int:
 def expired(options: Namespace) -> int:
     """List the folders and exports that newer ones have replaced, for a retention job."""
     warehouse = open_warehouse(options)
-    for name in warehouse.table_names():
-        for folder in warehouse.superseded_folders(name):
-            print(folder)
+    for store in (warehouse, saved_portions(warehouse)):
+        for name in store.table_names():
+            for folder in store.superseded_folders(name):
+                print(folder)
     for export in replaced_exports(warehouse.files, warehouse.export_folder):
         print(export)
     return 0

@@ -4,44 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.functions.fingerprint import row_fingerprint
 from feedmill.functions.text import column
 from feedmill.functions.totals import sum_or_zero
-from feedmill.operators.stack import stack
+from feedmill.session import JobPool, brief, local_frame
 from feedmill.sources.csv_files import read_csv
 from feedmill.storage.exports import export_path
+from feedmill.storage.files import Files
+
+_VERDICT = (
+    "table_name string, stored_records bigint, exported_records bigint, passed boolean, "
+    "reason string"
+)
 
 
 def check_exports(tables: Mapping[str, DataFrame], export_folder: str) -> DataFrame:
     """Read each table's export back and compare the two, which finds stale or damaged exports.
 
     Both sides are reduced to a row count and a sum of row fingerprints, so no rows are shuffled
-    and their order doesn't matter. Empty text counts as null, as it does in CSV. Returns
-    ``table_name, stored_records, exported_records, passed``.
+    and their order doesn't matter. Empty text counts as null, as it does in CSV. Every table gets a
+    row of ``table_name, stored_records, exported_records, passed, reason``, also if its export is
+    missing or can't be read.
     """
-    sides = []
-    for name, table in tables.items():
-        exported = read_csv(table.sparkSession, export_path(export_folder, name), table.schema)
-        texts = [f.name for f in table.schema if isinstance(f.dataType, T.StringType)]
-        stored = table.withColumns({text: F.nullif(column(text), F.lit("")) for text in texts})
-        sides += [_digest(name, stored, "stored"), _digest(name, exported, "exported")]
-    same = F.max("stored") == F.max("exported")
-    return (
-        stack(sides)
-        .groupBy("table_name")
-        .agg(
-            F.max("stored.records").alias("stored_records"),
-            F.max("exported.records").alias("exported_records"),
-            same.alias("passed"),
-        )
-    )
-
-
-def _digest(name: str, rows: DataFrame, side: str) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    with JobPool(spark) as pool:
+        verdicts = pool.map(lambda name: _verdict(name, tables[name], export_folder), tables)
+        return local_frame(spark, list(verdicts), _VERDICT)
+
+
+def _verdict(name: str, table: DataFrame, export_folder: str) -> dict:
+    spark, path = table.sparkSession, export_path(export_folder, name)
+    texts = [f.name for f in table.schema if isinstance(f.dataType, T.StringType)]
+    stored = _digest(table.withColumns({text: F.nullif(column(text), F.lit("")) for text in texts}))
+    verdict = {"table_name": name, "stored_records": stored.records, "passed": False}
+    if not Files(spark, path).exists(path):
+        return {**verdict, "reason": "missing"}
+    try:
+        exported = _digest(read_csv(spark, path, table.schema))
+    except (PySparkException, Py4JJavaError) as error:
+        return {**verdict, "reason": f"unreadable: {brief(error)}"}
+    reason = None if exported == stored else "different rows"
+    return {**verdict, "exported_records": exported.records, "passed": not reason, "reason": reason}
+
+
+def _digest(rows: DataFrame) -> Row:
     checksum = sum_or_zero(row_fingerprint(rows.schema).cast("decimal(28,0)"))
-    digest = F.struct(F.count("*").alias("records"), checksum.alias("checksum"))
-    return rows.agg(F.lit(name).alias("table_name"), digest.alias(side))
+    return rows.agg(F.count("*").alias("records"), checksum.alias("checksum")).first()

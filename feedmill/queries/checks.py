@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill import configs
 from feedmill.marts.activity import user_activity_mart
-from feedmill.marts.albums import album_engagement_mart
+from feedmill.marts.albums import album_engagement_mart, photo_totals
 from feedmill.quality import alerts, exports, keys, report
 from feedmill.queries.common import scratch_warehouse
 from feedmill.queries.shared_sql import CHANGE_ALERT, LISTINGS
@@ -72,7 +72,7 @@ def check_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the two per-user marts account for the rows they were built from, within 3%."""
     sources = load_tables(spark, sf_dir, "todos", "post_comments", "albums", "photos")
     activity = user_activity_mart(sources["todos"], sources["post_comments"])
-    engagement = album_engagement_mart(sources["albums"], sources["photos"])
+    engagement = album_engagement_mart(sources["albums"], photo_totals(sources["photos"]))
     return keys.reconcile_totals(
         sources,
         [
@@ -141,7 +141,7 @@ def check_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CHECK_EXPORTS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS stored_records, count(*) AS exported_records,
-        true AS passed FROM {name}"""
+        true AS passed, NULL::VARCHAR AS reason FROM {name}"""
     for name in KEYED_TABLES
 )
 

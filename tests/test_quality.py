@@ -84,7 +84,7 @@ def test_a_stale_export_fails_even_with_the_right_number_of_rows(spark, tmp_path
     }
     for name in tables:
         export_csv(table((1, "a"), (1, "a"), (2, "")), str(tmp_path), name)
-    assert bag(check_exports(tables, str(tmp_path))) == bag(
+    assert bag(check_exports(tables, str(tmp_path)).drop("reason")) == bag(
         [
             ("reordered", 3, 3, True),
             ("other_copies", 3, 3, False),
@@ -92,3 +92,13 @@ def test_a_stale_export_fails_even_with_the_right_number_of_rows(spark, tmp_path
             ("emptied", 0, 3, False),
         ]
     )
+
+
+def test_a_damaged_or_missing_export_fails_alone_with_its_reason(spark, tmp_path):
+    tables = dict.fromkeys(["sound", "cut", "gone"], frame(spark, "n int, s string", [(1, "a")]))
+    export_csv(tables["sound"], str(tmp_path), "sound")
+    # The cut export is made up for the test.
+    (tmp_path / "cut.csv").write_text("n,s\n1\n")
+    cut, gone, sound = sorted(check_exports(tables, str(tmp_path)).collect())
+    assert cut[:4] == ("cut", 1, None, False) and cut.reason.startswith("unreadable: ")
+    assert (gone, sound) == (("gone", 1, None, False, "missing"), ("sound", 1, 1, True, None))
