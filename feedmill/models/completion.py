@@ -22,16 +22,18 @@ _WORD_BUCKETS = 1 << 16
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The precisions of the normal priors on a word's weight and on an owner's effect.
 _WORD_PRIOR, _OWNER_PRIOR = 8.0, 1.5
+# The loss is strictly convex, so the fit is left to end on its tolerance.
+_UNLIMITED = 2**31 - 1
 
 
-def train_completion_model(todos: DataFrame, warehouse: Warehouse, max_passes: int = 12) -> None:
+def train_completion_model(todos: DataFrame, warehouse: Warehouse) -> None:
     """Learn from the todos whose state is known, and publish the model for later scoring."""
     label = F.col("completed").cast("double").alias("label")
     known = _with_words(todos.where(F.col("completed").isNotNull()))
     examples = known.select("user_id", "features", label).persist()
     try:
         with warehouse.files.new_folder(f"{warehouse.root}/models/{MODEL}-") as path:
-            words = _fit_words(examples, path, max_passes)
+            words = _fit_words(examples, path)
             expected = _probability(F.col("_log_odds"))
             surprise, weight = F.sum(F.col("label") - expected), F.sum(expected * (1 - expected))
             owners = (
@@ -58,7 +60,7 @@ def score_todos(todos: DataFrame, warehouse: Warehouse) -> DataFrame:
     return scored.select(*todos.columns, _probability(log_odds).alias("probability"))
 
 
-def _fit_words(examples: DataFrame, path: str, max_passes: int) -> LogisticRegressionModel | None:
+def _fit_words(examples: DataFrame, path: str) -> LogisticRegressionModel | None:
     """Fit and save the word model.
 
     It is returned as loaded, because a fresh model holds on to the session, which tasks can't take.
@@ -70,7 +72,7 @@ def _fit_words(examples: DataFrame, path: str, max_passes: int) -> LogisticRegre
         family="binomial",
         regParam=_WORD_PRIOR / count,
         standardization=False,
-        maxIter=max_passes,
+        maxIter=_UNLIMITED,
         tol=1e-4,
     )
     regression.fit(examples).save(path)
