@@ -9,29 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.queries.common import scratch_warehouse
 from feedmill.queries.marts import USER_ACTIVITY_MART_SQL
 from feedmill.queries.shared_sql import CHANGE_ALERT, COMPANIES, RESPONSES, fields_sql
-from feedmill.session import JobPool, session_settings
+from feedmill.session import JobPool
 from feedmill.sources.tables import load_table
 from feedmill.streaming.catalog import STREAMS
 from feedmill.streaming.replay import replay
 
 
-def _run_to_end(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Replay a job's inputs through it, and return the table that it has stored by their end."""
+def _run_to_end(spark: SparkSession, folder: str, name: str, wanted: str = "true") -> DataFrame:
+    """Replay the ``wanted`` rows of a job's inputs through it, and return its stored table."""
     stream, warehouse = STREAMS[name], scratch_warehouse(spark)
     stored = partial(load_table, spark, folder)
     with JobPool(spark) as pool:
-        replays = dict(zip(stream.streamed, pool.map(replay, map(stored, stream.streamed))))
-    # Every state partition is saved with every batch, so more of them than cores only cost time.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, partitions):
-        query = stream.start(replays.get, stored, warehouse)
-    query.awaitTermination()
+        inputs = [stored(table).where(wanted) for table in stream.streamed]
+        replays = dict(zip(stream.streamed, pool.map(replay, inputs)))
+    stream.start(replays.get, stored, warehouse).awaitTermination()
     return warehouse.read(stream.table)
 
 
 def stream_json_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comment records that are stored once all responses have arrived, in any order."""
-    return _run_to_end(spark, sf_dir, "comments")
+    return _run_to_end(spark, sf_dir, "comments", "endpoint = 'comments'")
 
 
 STREAM_JSON_INGEST_SQL = f"""

@@ -11,7 +11,8 @@ from feedmill.operators.latest import latest_per_key
 from feedmill.operators.stack import stack
 from feedmill.session import as_schema
 from feedmill.sources.json_pages import parse_pages, typed_record
-from feedmill.sources.responses import PAGE, final_attempts, logged_dates, of_endpoints
+from feedmill.sources.responses import logged_dates, of_endpoints
+from feedmill.storage.scratch import materialized
 from feedmill.storage.warehouse import DELETED, Warehouse
 from feedmill.streaming.runner import BatchWriter, start_stream, start_upserts
 
@@ -19,6 +20,8 @@ MERGED_FEED, LATEST_TODOS, COMMENTS = "live_merged_feed", "live_latest_todos", "
 
 _COMMENT_SCHEMA = "id bigint, user_id bigint, post_id bigint, body string"
 _PAGE_OF_FEED = ["run_date", "page_no"]
+_RESPONSE = [*_PAGE_OF_FEED, "attempt"]
+_LISTED = [*_RESPONSE, "url", "status", "problem"]
 
 
 def stream_merged_feed(
@@ -67,30 +70,35 @@ def stream_records(
     A higher attempt replaces its page's rows however late it comes, and removes them if it is
     unusable. Lower attempts and repeated deliveries change nothing. Every distinct response is
     listed once in ``responses_of(table)``, an unusable one with its ``problem``; that list also
-    tells which attempt each page has reached, so no body is held as state.
+    tells which attempt each page has reached, so no body is held as state. A batch is read and
+    parsed once, and touches only its own days of the list.
     """
     schema, listing = as_schema(schema), responses_of(table)
 
     def write(batch: DataFrame, out: BatchWriter) -> None:
-        answers = final_attempts(batch.select(*PAGE, "attempt", "status", "body"))
-        arrived = parse_pages(batch).select(*_PAGE_OF_FEED, "attempt", "url", "status", "problem")
-        arrived = arrived.distinct()
-        if warehouse.exists(listing):
-            seen = warehouse.read(listing).where(F.col("run_date").isin(logged_dates(batch)))
-            reached = seen.groupBy(_PAGE_OF_FEED).agg(F.max("attempt").alias("reached"))
-            answers = answers.join(reached, _PAGE_OF_FEED, "left").where(
-                F.isnull("reached") | (F.col("attempt") > F.col("reached"))
-            )
-            arrived = arrived.join(seen, [*_PAGE_OF_FEED, "attempt"], "left_anti")
-
-        records = parse_pages(answers, schema.names).select(
-            *_PAGE_OF_FEED, F.posexplode_outer("records").alias("position", "record")
-        )
-        rows = records.withColumn("record", typed_record(F.col("record"), schema)).select(
-            *_PAGE_OF_FEED, "position", "record.*", F.isnull("position").alias(DELETED)
-        )
-        # The list comes last, so that a repeated batch still finds it as it was before the batch.
-        out.upsert(table, rows, _PAGE_OF_FEED)
-        out.append(listing, arrived)
+        with materialized(_parse_batch(batch, schema), "batch") as parsed:
+            listed = parsed.where(F.coalesce("position", F.lit(0)) == 0).select(*_LISTED)
+            days = logged_dates(listed)
+            listed = listed.withColumn("is_new", F.lit(True))
+            if warehouse.exists(listing):
+                seen = warehouse.read(listing).where(F.col("run_date").isin(days))
+                listed = listed.unionByName(seen.withColumn("is_new", F.lit(False)))
+
+            newest = F.max(F.struct("attempt", (~F.col("is_new")).alias("applied"))).alias("newest")
+            due = listed.groupBy(_PAGE_OF_FEED).agg(newest).where("NOT newest.applied")
+            rows = parsed.join(due.select(*_PAGE_OF_FEED, "newest.attempt"), _RESPONSE, "left_semi")
+            deleted = F.isnull("position").alias(DELETED)
+            rows = rows.select(*_PAGE_OF_FEED, "position", "record.*", deleted)
+            # The list comes last, so that a repeated batch still finds it as it was before.
+            out.upsert(table, rows, _PAGE_OF_FEED)
+            out.replace_days(listing, listed.drop("is_new").dropDuplicates(_RESPONSE), days)
 
     return start_stream(of_endpoints(responses, endpoint), warehouse, table, write, every=every)
+
+
+def _parse_batch(batch: DataFrame, schema: T.StructType) -> DataFrame:
+    """A row for each record of each distinct response, and one for a response without any."""
+    responses = batch.repartition(*_RESPONSE).dropDuplicates(_RESPONSE)
+    each = F.posexplode_outer("records").alias("position", "record")
+    records = parse_pages(responses, schema.names).select(*_LISTED, each)
+    return records.withColumn("record", typed_record(F.col("record"), schema))

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.totals import sum_or_zero
 from feedmill.marts.activity import activity_by_user
-from feedmill.marts.posts import enrich_posts
+from feedmill.marts.posts import enrich_posts, text_totals
 from feedmill.marts.users import current_users
 from feedmill.operators.joins import probe_join
 from feedmill.operators.stack import stack
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize, materialized
 from feedmill.storage.warehouse import Warehouse
 from feedmill.streaming.runner import BatchWriter, start_stream, start_upserts
 
@@ -81,20 +81,18 @@ def stream_company_stats(
     def write(batch: DataFrame, out: BatchWriter) -> None:
         appended = out.append(ENRICHED_POSTS, enrich_posts(batch, companies))
         authors = _authors_of(warehouse.read_written([appended]), warehouse)
-        # The authors come last, so that a repeated batch still finds its own ones to be new.
-        out.upsert(COMPANY_STATS, _add_to_companies(authors, warehouse), ["company"])
-        out.append(COMPANY_AUTHORS, authors.where("is_new").select("author"))
+        with materialized(authors, "authors") as authors:
+            # The authors come last, so that a repeated batch still finds its own ones to be new.
+            out.upsert(COMPANY_STATS, _add_to_companies(authors, warehouse), ["company"])
+            out.append(COMPANY_AUTHORS, authors.where("is_new").select("author"))
 
     return start_stream(posts, warehouse, COMPANY_STATS, write, every=every)
 
 
 def _authors_of(posts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The sums of each author in a batch, and whether they are new to their company."""
-    authors = posts.groupBy(F.struct("user_id", "company").alias("author")).agg(
-        F.count("*").alias("post_count"),
-        F.count("body").alias("body_count"),
-        F.sum(F.length("body")).alias("total_chars"),
-    )
+    authors = posts.groupBy(F.struct("user_id", "company").alias("author"))
+    authors = authors.agg(*text_totals("post_count"))
     if not warehouse.exists(COMPANY_AUTHORS):
         return authors.withColumn("is_new", F.lit(True))
     counted = warehouse.read(COMPANY_AUTHORS).withColumn("is_new", F.lit(False))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -53,6 +54,13 @@ class BatchWriter:
     def replace(self, table: str, rows: DataFrame) -> Version:
         return self._earlier(table, rows) or self.warehouse.replace(table, rows, self._notes)
 
+    def replace_days(self, table: str, rows: DataFrame, days: Sequence[date]) -> Version:
+        """Replace some days of a table that is partitioned by ``run_date``."""
+        if earlier := self._earlier(table, rows):
+            return earlier
+        staged = self.warehouse.stage_dates(table, rows, "run_date", replacing=days)
+        return self.warehouse.publish(staged, self._notes)
+
     @property
     def _notes(self) -> Notes:
         return {"stream_id": self.stream_id, "batch_id": self.batch_id}

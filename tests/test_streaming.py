@@ -132,3 +132,12 @@ def test_only_a_higher_attempt_changes_a_page(spark, warehouse, tmp_path):
     assert land([5], attempt=5) == [5]
     listed = warehouse.read(feeds.responses_of(feeds.COMMENTS)).select("attempt", "problem")
     assert bag(listed) == bag([(1, None), (2, None), (4, "bad_status"), (5, None)])
+
+
+def test_a_stream_splits_its_state_as_the_session_says(spark, awkward, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(streams, "scratch_warehouse", lambda spark: Warehouse(spark, tmp_path))
+        streams.stream_latest_todos(session, awkward)
+    assert len(list(tmp_path.glob("checkpoints/*/state/0/[0-9]*"))) == 3
