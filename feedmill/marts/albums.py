@@ -1,40 +1,39 @@
 """Albums and their photos, by album and by owner.
 
-Photos are always reduced to one row per album before they meet the albums.
+The marts take ``photo_totals`` in place of the photos, so a job reads that largest table once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import enrich_with_child_stats, salted_join
+from feedmill.functions.totals import sum_or_zero
+from feedmill.operators.joins import salted_join
 from feedmill.storage.scratch import materialize
 
-_PHOTO_TOTALS = {"photo_count": "count(*)", "total_kb": "sum(size_kb)"}
+
+def photo_totals(photos: DataFrame) -> DataFrame:
+    """The number of photos and their total, greatest and mean size for each ``album_id``."""
+    return photos.groupBy("album_id").agg(
+        F.count("*").alias("photo_count"),
+        sum_or_zero("size_kb").alias("total_kb"),
+        F.max("size_kb").alias("max_kb"),
+        F.avg("size_kb").alias("avg_kb"),
+    )
 
 
-def enrich_albums(albums: DataFrame, photos: DataFrame) -> DataFrame:
+def enrich_albums(albums: DataFrame, totals: DataFrame) -> DataFrame:
     """Every albums row with the number, total size and greatest size of its photos."""
-    return enrich_with_child_stats(
-        albums.select("id", "user_id", "title"),
-        photos,
-        parent_key="id",
-        child_key="album_id",
-        totals=_PHOTO_TOTALS,
-        others={"max_kb": "max(size_kb)"},
-    )
+    return _with_totals(albums.select("id", "user_id", "title"), totals).drop("avg_kb")
 
 
-def album_stats(albums: DataFrame, photos: DataFrame) -> DataFrame:
+def album_stats(albums: DataFrame, totals: DataFrame) -> DataFrame:
     """Photo count, mean photo size and share of the owner's photos, per album and owner.
 
-    The figures per album are needed twice, so they are written once; the photos are read once.
+    The figures per album are needed twice, so they are written once.
     """
-    listed = _listings(albums, photos, {"avg_kb": "avg(size_kb)"}).drop("total_kb")
-    listed = materialize(listed, "albums")
+    listed = materialize(_listings(albums, totals).drop("total_kb", "max_kb"), "albums")
     owners = listed.groupBy("user_id").agg(F.sum("photo_count").alias("owner_photos"))
     return salted_join(listed, owners, "user_id", "user_id", "left").select(
         "id",
@@ -45,10 +44,10 @@ def album_stats(albums: DataFrame, photos: DataFrame) -> DataFrame:
     )
 
 
-def album_engagement_mart(albums: DataFrame, photos: DataFrame) -> DataFrame:
+def album_engagement_mart(albums: DataFrame, totals: DataFrame) -> DataFrame:
     """Albums, empty albums, photos and photos per album for each owner."""
     return (
-        _listings(albums.where(F.col("user_id").isNotNull()), photos)
+        _listings(albums.where(F.col("user_id").isNotNull()), totals)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("album_count"),
@@ -59,7 +58,7 @@ def album_engagement_mart(albums: DataFrame, photos: DataFrame) -> DataFrame:
     )
 
 
-def top_albums_per_owner(albums: DataFrame, photos: DataFrame, places: int = 3) -> DataFrame:
+def top_albums_per_owner(albums: DataFrame, totals: DataFrame, places: int = 3) -> DataFrame:
     """Each owner's fullest albums; ties go to the smaller id and empty albums don't count.
 
     Spark applies the limit on the place in every task before it shuffles by owner, so an owner's
@@ -67,7 +66,7 @@ def top_albums_per_owner(albums: DataFrame, photos: DataFrame, places: int = 3)
     """
     fullest_first = Window.partitionBy("user_id").orderBy(F.desc("photo_count"), "id")
     return (
-        _listings(albums.where(F.col("user_id").isNotNull()), photos)
+        _listings(albums.where(F.col("user_id").isNotNull()), totals)
         .where(F.col("photo_count") > 0)
         .withColumn("place", F.row_number().over(fullest_first))
         .where(F.col("place") <= places)
@@ -75,11 +74,14 @@ def top_albums_per_owner(albums: DataFrame, photos: DataFrame, places: int = 3)
     )
 
 
-def _listings(
-    albums: DataFrame, photos: DataFrame, others: Mapping[str, str] | None = None
-) -> DataFrame:
+def _listings(albums: DataFrame, totals: DataFrame) -> DataFrame:
     """Each distinct album and owner with its photo totals. Two owners each get them in full."""
     pairs = albums.select("id", "user_id").where(F.col("id").isNotNull())
-    return enrich_with_child_stats(
-        pairs.distinct(), photos, "id", "album_id", _PHOTO_TOTALS, others, keys_like=pairs
-    )
+    return _with_totals(pairs.distinct(), totals, keys_like=pairs)
+
+
+def _with_totals(
+    albums: DataFrame, totals: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    joined = salted_join(albums, totals, "id", "album_id", "left", keys_like)
+    return joined.fillna(0, ["photo_count", "total_kb"])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.totals import or_zero
 from feedmill.operators.joins import enrich_with_child_stats, lookup_join
+from feedmill.storage.scratch import materialize
 
 
 def enrich_posts(posts: DataFrame, users: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -14,38 +15,68 @@ def enrich_posts(posts: DataFrame, users: DataFrame, keep_unmatched: bool = Fals
     return lookup_join(posts, users, "user_id", "id", keep_unmatched, suffix="_user")
 
 
-def user_stats(enriched_posts: DataFrame) -> DataFrame:
-    """The number of posts and their mean length in characters for each author."""
-    return enriched_posts.groupBy("user_id", "full_name", "company").agg(
-        F.count("*").alias("post_count"), F.avg(F.length("body")).alias("avg_chars")
-    )
+def user_stats(posts: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """The number of posts and their mean length in characters for each author.
+
+    ``posts`` are either enriched already, or come with the cleaned ``users`` to look up.
+    """
+    author = ["user_id", "full_name", "company"]
+    average = F.try_divide("total_chars", "body_count").alias("avg_chars")
+    return _author_totals(posts, users, author).select(*author, "post_count", average)
 
 
-def company_stats(enriched_posts: DataFrame) -> DataFrame:
-    """Posting users, posts and their mean length for each company; no company counts as one."""
-    return enriched_posts.groupBy("company").agg(
+def company_stats(posts: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Posting users, posts and their mean length for each company; no company counts as one.
+
+    The inputs are as for ``user_stats``.
+    """
+    authors = _author_totals(posts, users, ["user_id", "company"])
+    return authors.groupBy("company").agg(
         F.count_distinct("user_id").alias("user_count"),
-        F.count("*").alias("post_count"),
-        F.avg(F.length("body")).alias("avg_chars"),
+        F.sum("post_count").alias("post_count"),
+        F.try_divide(F.sum("total_chars"), F.sum("body_count")).alias("avg_chars"),
     )
 
 
+def text_totals(count_as: str) -> list[Column]:
+    """Aggregates that can be added up later: rows, rows with a body, and its characters."""
+    return [
+        F.count("*").alias(count_as),
+        F.count("body").alias("body_count"),
+        F.sum(F.length("body")).alias("total_chars"),
+    ]
+
+
+def _author_totals(posts: DataFrame, users: DataFrame | None, author: list[str]) -> DataFrame:
+    """Posts are reduced to sums per author before they meet the users, so no body is shuffled."""
+    if users is None:
+        return posts.groupBy(author).agg(*text_totals("post_count"))
+    totals = posts.groupBy("user_id").agg(*text_totals("post_count"))
+    return totals.join(users.withColumnRenamed("id", "user_id"), "user_id")
+
+
 def posts_analytics(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """Comments, commenters, the author's replies and the latest activity, per post and author."""
+    """Comments, commenters, the author's replies and the latest activity, per post and author.
+
+    The comments are read once, into sums for each post and commenter.
+    """
     listings = posts.select(F.col("id").alias("post_id"), F.col("user_id").alias("author_id"))
     listings = listings.where(F.col("post_id").isNotNull())
-    replies = comments.groupBy("post_id", F.col("user_id").alias("author_id")).agg(
-        F.count("*").alias("author_comments")
+    voices = comments.groupBy("post_id", "user_id").agg(
+        *text_totals("comments"), F.max("updated_at").alias("last_at")
     )
+    voices = materialize(voices, "commenters")
+    replies = voices.select("post_id", "user_id", "comments")
+    replies = replies.toDF("post_id", "author_id", "author_comments")
     discussed = enrich_with_child_stats(
         listings.distinct().join(replies, ["post_id", "author_id"], "left"),
-        comments,
+        voices,
         parent_key="post_id",
         child_key="post_id",
-        totals={"comment_count": F.count("*"), "commenters": F.count_distinct("user_id")},
+        totals={"comment_count": F.sum("comments"), "commenters": F.count("user_id")},
         others={
-            "avg_comment_chars": F.avg(F.length("body")),
-            "last_comment_at": F.max("updated_at"),
+            "avg_comment_chars": F.try_divide(F.sum("total_chars"), F.sum("body_count")),
+            "last_comment_at": F.max("last_at"),
         },
         keys_like=listings,
     )

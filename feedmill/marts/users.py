@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import trim_to_null
 from feedmill.functions.totals import sum_or_zero
 from feedmill.marts.activity import ACTIVITY_COUNTS, rows_per_user, user_activity_mart
-from feedmill.marts.albums import album_engagement_mart
+from feedmill.marts.albums import album_engagement_mart, photo_totals
 from feedmill.operators.clean import clean_records
 from feedmill.operators.components import connected_components
 from feedmill.operators.joins import salted_join
@@ -55,7 +55,7 @@ def user_overview_mart(
     per_user = [
         user_activity_mart(todos, comments).select("user_id", *ACTIVITY_COUNTS),
         posts.groupBy("user_id").agg(F.count("*").alias("post_count")),
-        album_engagement_mart(albums, photos).select(
+        album_engagement_mart(albums, photo_totals(photos)).select(
             "user_id", "album_count", F.col("total_photos").alias("photo_count")
         ),
         revenue.groupBy("user_id").agg(F.sum("amount").cast("double").alias("revenue_total")),

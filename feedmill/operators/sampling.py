@@ -1,50 +1,16 @@
-"""Even random samples that depend only on the rows and the seed."""
+"""Even random samples that can be drawn again."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.fingerprint import row_fingerprint
-from feedmill.functions.text import column
-
 
 def sample_rows(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer, each equally likely.
 
-    Every row gets a random waiting time and the shortest ones win. The times come from hashing
-    the row, so the order and partitioning of the input don't matter and a retried task draws the
-    same. Copies of a row hash alike but must be drawn independently: they are counted, and the
-    gaps between the times of ``n`` copies are drawn as exponentials of rate ``n``, ``n - 1``, and
-    so on. Only fingerprints are shuffled. At most ``size`` of them win and are broadcast to a
-    second scan, which picks up their rows.
+    Every row gets a random number and the lowest win. Each task passes on only its own ``size``
+    best, so the table is scanned once and not shuffled. The same seed and the same partitions of
+    the input give the same sample.
     """
-    fingerprint = row_fingerprint(rows.schema)
-    copy = F.col("_copy")
-
-    def gap(number: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_print", number, F.lit(seed)), 11)
-        return -F.log1p(-bits / 2.0**53) / (F.col("_copies") - number)
-
-    # Only rows whose first copy is among the earliest can have any copy drawn.
-    contenders = (
-        rows.groupBy(fingerprint.alias("_print"))
-        .agg(F.count("*").alias("_copies"))
-        .orderBy(gap(F.lit(0)), "_print")
-        .limit(size)
-    )
-    last_copy = F.least("_copies", F.lit(size)).cast("int") - 1
-    drawn = (
-        contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
-        .withColumn("_time", F.sum(gap(copy)).over(Window.partitionBy("_print").orderBy(copy)))
-        .orderBy("_time", "_print", copy)
-        .limit(size)
-        .groupBy("_print")
-        .agg(F.count("*").cast("int").alias("_draws"))
-    )
-    return (
-        rows.join(F.broadcast(drawn), fingerprint == F.col("_print"))
-        .groupBy("_print", "_draws")
-        .agg(F.first(F.struct(*map(column, rows.columns))).alias("_row"))
-        .select(F.inline(F.array_repeat("_row", F.col("_draws"))))
-    )
+    return rows.orderBy(F.rand(seed)).limit(size)

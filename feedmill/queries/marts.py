@@ -55,9 +55,14 @@ WHERE user_id IS NOT NULL
 """
 
 
+def _albums_and_totals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    photos = load_table(spark, folder, "photos")
+    return load_table(spark, folder, "albums"), albums.photo_totals(photos)
+
+
 def enrich_with_child_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every albums row with the number and sizes of its photos."""
-    return albums.enrich_albums(**load_tables(spark, sf_dir, "albums", "photos"))
+    return albums.enrich_albums(*_albums_and_totals(spark, sf_dir))
 
 
 ENRICH_WITH_CHILD_STATS_SQL = """
@@ -72,7 +77,7 @@ FROM albums LEFT JOIN (
 
 def album_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each album's photo count, mean photo size and share of its owner's photos."""
-    return albums.album_stats(**load_tables(spark, sf_dir, "albums", "photos"))
+    return albums.album_stats(*_albums_and_totals(spark, sf_dir))
 
 
 ALBUM_STATS_SQL = f"""
@@ -85,7 +90,7 @@ FROM listings
 
 def album_engagement_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Albums, empty albums, photos and photos per album for each owner."""
-    return albums.album_engagement_mart(**load_tables(spark, sf_dir, "albums", "photos"))
+    return albums.album_engagement_mart(*_albums_and_totals(spark, sf_dir))
 
 
 ALBUM_ENGAGEMENT_MART_SQL = f"""
@@ -98,7 +103,7 @@ FROM listings WHERE user_id IS NOT NULL GROUP BY user_id
 
 def top_albums_per_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each owner's three fullest albums."""
-    return albums.top_albums_per_owner(**load_tables(spark, sf_dir, "albums", "photos"))
+    return albums.top_albums_per_owner(*_albums_and_totals(spark, sf_dir))
 
 
 TOP_ALBUMS_PER_OWNER_SQL = f"""
@@ -125,9 +130,9 @@ GROUP BY p.id, p.user_id
 """
 
 
-def _posts_with_current_authors(spark: SparkSession, folder: str) -> DataFrame:
+def _posts_and_authors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     authors = users.current_users(load_table(spark, folder, "app_users"), "full_name", "company")
-    return posts.enrich_posts(load_table(spark, folder, "posts"), authors)
+    return load_table(spark, folder, "posts"), authors
 
 
 _CURRENT_USERS = """
@@ -147,7 +152,7 @@ current_users AS (
 
 def user_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number and mean length of each known author's stored posts."""
-    return posts.user_stats(_posts_with_current_authors(spark, sf_dir))
+    return posts.user_stats(*_posts_and_authors(spark, sf_dir))
 
 
 USER_STATS_SQL = f"""
@@ -159,7 +164,7 @@ FROM posts JOIN current_users USING (user_id) GROUP BY ALL
 
 def company_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Authors, stored posts and their mean length for each company."""
-    return posts.company_stats(_posts_with_current_authors(spark, sf_dir))
+    return posts.company_stats(*_posts_and_authors(spark, sf_dir))
 
 
 COMPANY_STATS_SQL = f"""

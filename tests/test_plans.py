@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.incremental.quarantine import classify_records
-from feedmill.queries import checks, estimates, feeds, marts, tables
+from feedmill.plans.config import parse_config
+from feedmill.plans.refresh import Refresh
+from feedmill.queries import changes, checks, estimates, feeds, marts, refreshes, tables
 from feedmill.queries.common import load_responses
 from feedmill.session import session_settings
 from feedmill.sources.json_pages import read_records
-from tests.awkward import day, frame
+from tests.awkward import day, frame, response, response_log
 
 AGGREGATING_JOBS = [
     tables.dedupe_latest_records,
@@ -43,6 +45,77 @@ def explain(spark, capsys):
         yield plan
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The plans of everything that gets computed or written, in whichever thread."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows, *args):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *args)
+
+        return record
+
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return plans
+
+
+def work_on_bodies(plans):
+    """How often bodies are parsed, and how many shuffles and sorts the plans with bodies have."""
+    with_bodies = "".join(plan for plan in plans if "attempt#" in plan and "body#" in plan)
+    return tuple(map(with_bodies.count, ("from_json", "Exchange ", "- Sort ")))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feeds.json_to_table,
+        feeds.json_columns_to_table,
+        feeds.schema_drift_report,
+        changes.validated_publish,
+        changes.snapshot_diff,
+        changes.user_history,
+        changes.ingest_with_quarantine,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_whole_job_parses_shuffles_and_sorts_bodies_once(spark, awkward, plans_run, job):
+    job(spark, awkward).collect()
+    assert work_on_bodies(plans_run) == (1, 1, 1)
+
+
+def test_a_refresh_checks_infers_and_loads_from_one_parse(spark, warehouse, plans_run):
+    feed = {"type": "api_fetch", "url": "https://service.example/todos?page={page}"}
+    assets = {"inferred": feed, "declared": {**feed, "schema": "id int"}}
+    sent = [response([{"id": on, "at": {"tags": ["a"]}}], on=on) for on in (1, 2, 3)]
+    log = response_log(spark, *sent)
+    runs = Refresh(warehouse, [parse_config({"assets": assets}, "job")], responses=log).catch_up()
+    assert [run.succeeded for run in runs] == [True] * 3
+    assert work_on_bodies(plans_run) == (1, 1, 1)
+    assert warehouse.read("declared").collect() == [(3,)]
+
+
+def test_the_analytics_job_reads_the_photos_once(spark, awkward, plans_run):
+    refreshes.analytics_tables_refresh(spark, awkward).collect()
+    assert len(re.findall(r"FileScan parquet \[[^]]*size_kb#", "".join(plans_run))) == 1
+
+
+@pytest.mark.parametrize("job", [marts.user_stats, marts.company_stats])
+def test_post_statistics_shuffle_no_bodies(spark, sample, explain, job):
+    lines = explain(job(spark, sample)).splitlines()
+    scan = next(number for number, line in enumerate(lines) if re.search("FileScan.*body#", line))
+    shuffle = max(number for number in range(scan) if "Exchange" in lines[number])
+    assert "partial_sum(length(body" in lines[shuffle + 1]
+
+
+def test_a_sample_is_drawn_without_a_shuffle(spark, sample, explain):
+    plan = explain(estimates.review_sample(spark, sample))
+    assert plan.count("TakeOrderedAndProject") == 2 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("job", AGGREGATING_JOBS, ids=lambda job: job.__name__)
 def test_no_python_cross_join_forced_broadcast_or_single_task(spark, sample, explain, job):
     unwanted = "Python|Arrow|Pandas|Cartesian|Broadcast|SinglePartition"
@@ -64,8 +137,10 @@ def test_the_activity_mart_is_one_narrow_shuffle(spark, sample, explain):
 @pytest.mark.parametrize(
     "job", [feeds.json_to_table, feeds.json_columns_to_table, feeds.check_columns]
 )
-def test_bodies_are_parsed_once_and_other_endpoints_are_not_read(spark, sample, explain, job):
-    plan = explain(job(spark, sample))
+@pytest.mark.usefixtures("explain")
+def test_bodies_are_parsed_once_and_other_endpoints_are_not_read(spark, sample, plans_run, job):
+    job(spark, sample).collect()
+    plan = "".join(plans_run)
     assert plan.count("from_json") == 1
     assert re.search(r"PushedFilters: \[.*(EqualTo|In)\(endpoint", plan)
 
