@@ -23,16 +23,20 @@ def empty_table(spark: SparkSession) -> DataFrame:
 
 
 def stack(
-    inputs: Mapping[str, DataFrame] | Sequence[DataFrame], source_column: str | None = None
+    inputs: Mapping[str, DataFrame] | Sequence[DataFrame],
+    source_column: str | None = None,
+    exact_integers: Sequence[str] = (),
 ) -> DataFrame:
     """All rows of all inputs, repeats included, without a shuffle.
 
     Columns come in order of first appearance and are null for an input that lacks them. With
-    ``source_column``, a last column names each row's input.
+    ``source_column``, a further column names each row's input.
 
     Spark's own union would read the text '007' as the number 7 where another input has numbers.
     Here differing numeric types widen, to double if a float is among them; structs merge by field
     name; lists and maps merge by their contents; and any other conflict makes the column text.
+    A double rounds integers beyond 2^53, so each column in ``exact_integers`` gets a last column
+    ``<name>_exact`` with its values from the inputs that hold it as integers.
 
     Names that differ only in case stay separate columns in a case-sensitive session and are an
     error otherwise.
@@ -41,20 +45,21 @@ def stack(
     tables = list(named.values())
     if not tables:
         raise ValueError("stack needs at least one input; empty_table stands for none")
-    if len(tables) == 1 and source_column is None:
+    if len(tables) == 1 and source_column is None and not exact_integers:
         return tables[0]
 
     schema = common_type([table.schema for table in tables])
-    if source_column in schema.names:
-        raise ValueError(f"an input already has a column named {source_column!r}")
+    added = [*filter(None, [source_column]), *(f"{name}_exact" for name in exact_integers)]
+    for name in set(added) & set(schema.names):
+        raise ValueError(f"an input already has a column named {name!r}")
     if not is_case_sensitive(tables[0].sparkSession):
-        label = [T.StructField(source_column, T.StringType())] if source_column else []
-        _refuse_case_twins(T.StructType([*schema, *label]))
+        further = [T.StructField(name, T.NullType()) for name in added]
+        _refuse_case_twins(T.StructType([*schema, *further]))
 
     def conform(name: str | int, table: DataFrame) -> DataFrame:
         values = _members({c: column(c) for c in table.columns}, table.schema, schema)
         label = [F.lit(str(name)).alias(source_column)] if source_column else []
-        return table.select(*values, *label)
+        return table.select(*values, *label, *(_exact(table, name) for name in exact_integers))
 
     return reduce(DataFrame.union, [conform(name, table) for name, table in named.items()])
 
@@ -81,6 +86,11 @@ def common_type(types: Sequence[T.DataType]) -> T.DataType:
     return _common_number(types) if all_are(T.NumericType) else T.StringType()
 
 
+def _exact(table: DataFrame, name: str) -> Column:
+    integral = name in table.columns and table.schema[name].dataType in _INTEGER_DIGITS
+    return (column(name) if integral else F.lit(None)).cast("bigint").alias(f"{name}_exact")
+
+
 def _common_number(types: Sequence[T.DataType]) -> T.DataType:
     if any(isinstance(t, (T.FloatType, T.DoubleType)) for t in types):
         return T.DoubleType()

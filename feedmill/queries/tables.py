@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.configs import shipped
 from feedmill.marts.posts import enrich_posts
 from feedmill.marts.users import clean_users
 from feedmill.operators import metadata
@@ -20,24 +21,31 @@ from feedmill.session import JobPool
 from feedmill.sources.csv_files import read_csv
 from feedmill.sources.tables import SCHEMAS, load_table, load_tables, read_stored, table_path
 from feedmill.storage.exports import export_csv
+from feedmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def union_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Todos, another team's differently typed todos and comments in one table."""
-    return stack(load_tables(spark, sf_dir, "todos", "legacy_todos", "post_comments"), "source")
+    """Todos, another team's differently typed todos and comments in one table.
+
+    The other team's user ids are doubles, so those that are integers are also kept exactly.
+    """
+    inputs = load_tables(spark, sf_dir, "todos", "legacy_todos", "post_comments")
+    return stack(inputs, "source", exact_integers=["user_id"])
 
 
 UNION_BY_NAME_SQL = """
-SELECT id, user_id, title, completed, updated_at, priority, post_id, body, source FROM (
+SELECT id, user_id, title, completed, updated_at, priority, post_id, body, source, user_id_exact
+FROM (
     SELECT id::VARCHAR AS id, user_id::DOUBLE AS user_id, title, completed::VARCHAR AS completed,
-        updated_at, 'todos' AS source
+        updated_at, 'todos' AS source, todos.user_id AS user_id_exact
     FROM todos
     UNION ALL BY NAME
     SELECT * REPLACE (completed::VARCHAR AS completed), 'legacy_todos' AS source FROM legacy_todos
     UNION ALL BY NAME
-    SELECT * REPLACE (id::VARCHAR AS id, user_id::DOUBLE AS user_id), 'post_comments' AS source
+    SELECT * REPLACE (id::VARCHAR AS id, user_id::DOUBLE AS user_id), 'post_comments' AS source,
+        post_comments.user_id AS user_id_exact
     FROM post_comments
 )
 """
@@ -56,8 +64,11 @@ PASSTHROUGH_SQL = "SELECT * FROM post_comments"
 
 
 def stored_table_source(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The albums as a job gets them that declares them as a source: as last stored."""
-    return read_stored(scratch_warehouse(spark), "albums", source_folder=sf_dir)
+    """The albums that one job has published, as another gets them that names them as a source."""
+    owner = scratch_warehouse(spark)
+    publishing = Refresh(owner, shipped("initial_load"), "raw_albums", source_folder=sf_dir)
+    publishing.run().raise_on_failure()
+    return read_stored(Warehouse(spark, owner.root), "raw_albums")
 
 
 STORED_TABLE_SOURCE_SQL = "SELECT * FROM albums"
@@ -125,7 +136,7 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
-_STORED_TABLES = [name for name in SCHEMAS if name != "api_responses"]
+_STORED_TABLES = [name for name in SCHEMAS if not name.endswith("_responses")]
 
 
 def table_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

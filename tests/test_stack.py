@@ -86,3 +86,10 @@ def test_one_input_is_unchanged_and_an_empty_table_is_neutral(spark):
 def test_the_source_column_must_be_new(spark):
     with pytest.raises(ValueError, match="already has a column"):
         stack([spark.range(1)], source_column="id")
+
+
+def test_integers_that_widen_to_doubles_are_also_kept_exactly_on_request(spark):
+    odd = 2**53 + 1
+    inputs = [frame(spark, "n bigint", [(odd,)]), frame(spark, "n double", [(0.5,)])]
+    assert stack(inputs, exact_integers=["n"]).collect() == [(float(odd), odd), (0.5, None)]
+    assert stack(inputs).columns == ["n"]
