@@ -45,24 +45,6 @@ def explain(spark, capsys):
         yield plan
 
 
-@pytest.fixture
-def plans_run(spark, monkeypatch):
-    """The plans of everything that gets computed or written, in whichever thread."""
-    plans, frames = [], type(spark.range(0))
-
-    def recording(action):
-        def record(rows, *args):
-            plans.append(rows._jdf.queryExecution().executedPlan().toString())
-            return action(rows, *args)
-
-        return record
-
-    for name in ("collect", "count", "isEmpty", "toArrow"):
-        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
-    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
-    return plans
-
-
 def work_on_bodies(plans):
     """How often bodies are parsed, and how many shuffles and sorts the plans with bodies have."""
     with_bodies = "".join(plan for plan in plans if "attempt#" in plan and "body#" in plan)
