@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedmill.llm.corpus import KEY, indexes, keyed, side_table, with_results, without_positions
 
 # Words are separated by all ASCII characters but letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_IN_WORD, _SEPARATOR = r"[\p{Alnum}\P{ASCII}]", r"[\p{ASCII}&&\P{Alnum}]"
 
 
 def find_contamination(
@@ -40,7 +40,7 @@ def find_contamination(
     hits = side_table(_hits(rows, _benchmark_windows(benchmark, window)), "benchmark-hits")
     counted = rows.join(hits, KEY, "left").withColumns(
         {
-            "n_words": F.regexp_count(_text(), F.lit(f"[^{_SEPARATORS}]+")).cast("bigint"),
+            "n_words": F.regexp_count(_text(), F.lit(f"{_IN_WORD}+")).cast("bigint"),
             "n_hit": F.coalesce(F.array_size("hit_words"), F.lit(0)).cast("bigint"),
         }
     )
@@ -68,10 +68,10 @@ def cut_benchmark_spans(found: DataFrame) -> DataFrame:
     A word goes with the separators after it. Texts without hits, null ones too, stay as they are.
     """
     hit_words = F.col("row.hit_words")
-    word = F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*")
+    word = F.lit(f"{_IN_WORD}+{_SEPARATOR}*")
     pieces = F.when(F.size(hit_words) > 0, F.regexp_extract_all(_text(), word, 0))
     remaining = F.concat(
-        F.regexp_extract(_text(), f"^[{_SEPARATORS}]*", 0),
+        F.regexp_extract(_text(), f"^{_SEPARATOR}*", 0),
         F.array_join(without_positions(F.col("pieces"), hit_words), ""),
     )
     text = F.when(F.col("pieces").isNull(), F.col("row.text")).otherwise(remaining)
@@ -84,7 +84,7 @@ def _text() -> Column:
 
 def _words(text: Column) -> Column:
     lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.array_remove(F.split(lowered, f"[{_SEPARATORS}]+"), "")
+    return F.array_remove(F.split(lowered, f"{_SEPARATOR}+"), "")
 
 
 def _phrases(words: DataFrame) -> DataFrame:
