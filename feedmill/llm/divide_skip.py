@@ -116,8 +116,8 @@ def merge_skip(lists: list[WeightedList], threshold: int) -> Iterator[tuple[int,
 def connect(members: list[ShingleSet], percent: int) -> list[ShingleSet]:
     """Give the members that chains of similar sets connect the same root.
 
-    A member that has been reached needn't be found again, so the index shrinks as the search goes
-    on, and a group of near copies costs about one query in all.
+    The search starts from the last member. One that has been reached needn't be found again, so
+    the index shrinks as it goes on, and a group of near copies costs about one query in all.
     """
     unreached = {member.doc: member for member in members}
     index, connected = InvertedIndex(members, percent), []

@@ -4,8 +4,9 @@
    resemble any other are set aside. The rest is turned into inverted lists.
 2. With the lists in order of length, two similar documents must share one of the first lists of
    both, their *heads*. The smallest document on a document's heads names its family.
-3. Families are cut into segments of bounded size. A task indexes a segment and searches it with
-   DivideSkip. This connects most near copies at linear cost, however large their group.
+3. Families are cut into segments of bounded size, and each also gets the family's *hub*, the
+   document whose shingles are the most common. A task indexes a segment and searches it with
+   DivideSkip. This connects the near copies of a text at linear cost, however many they are.
 4. To miss no link, every document then also searches the segments of all others on its heads,
    unless they are known to be connected with it or were compared with it already.
 
@@ -33,6 +34,7 @@ from feedmill.storage.scratch import materialize
 _POSTINGS_PER_SEGMENT = 500_000
 # One document in so many also searches another segment of its family, to tie the segments together.
 _ENVOY_SHARE = 16
+_GUESTS_PER_MEMBER = 8
 
 
 def near_duplicate_groups(
@@ -104,15 +106,16 @@ def _link(postings: DataFrame, percent: int, segment_size: int) -> DataFrame:
     sets = materialize(_sets(postings, percent), "indexed-sets")
     heads = materialize(_heads(sets, percent), "heads")
 
-    families = heads.groupBy("doc", "load").agg(F.min("anchor").doc.alias("cell"))
+    families = heads.groupBy("doc", "load", "centrality").agg(F.min("anchor").doc.alias("cell"))
     homes = _place(families.withColumn("root", F.col("doc")), segment_size)
+    parts = F.when(F.col("is_hub"), indexes(F.col("parts"))).otherwise(F.array("part"))
+    members = homes.withColumn("part", F.explode(parts))
     envoys = homes.where((F.col("part") > 0) & (F.hash("doc") % _ENVOY_SHARE == 0))
     envoys = envoys.withColumn("part", F.shiftright("part", 1))
-    near = connected_components(_search(sets, homes, envoys, percent, among_members=True))
+    near = connected_components(_search(sets, members, envoys, percent, among_members=True))
 
     homes = _place(_regrouped(homes, near, segment_size), segment_size)
-    guests = materialize(_guests(heads, homes), "guests")
-    visited = homes.join(guests.select("cell", "part").distinct(), ["cell", "part"], "left_semi")
+    visited, guests = _spread_guests(homes, _guests(heads, homes), segment_size)
     further = materialize(_search(sets, visited, guests, percent, among_members=False), "links")
     return near if further.isEmpty() else connected_components(near.union(further))
 
@@ -125,31 +128,35 @@ def _sets(postings: DataFrame, percent: int) -> DataFrame:
     sets = ranked.groupBy("doc", "size").agg(
         F.collect_list(F.struct("list", "weight")).alias("all"),
         F.collect_list(F.when(is_head, F.struct("list", "remaining"))).alias("heads"),
+        (F.sum(F.col("weight") * F.col("length")) / F.col("size")).alias("centrality"),
     )
-    lists, weights = F.col("all.list").alias("lists"), F.col("all.weight").alias("weights")
-    return sets.where(F.size("heads") > 0).select("doc", "size", "heads", lists, weights)
+    sets = sets.withColumns({"lists": F.col("all.list"), "weights": F.col("all.weight")})
+    return sets.where(F.size("heads") > 0).drop("all")
 
 
 def _heads(sets: DataFrame, percent: int) -> DataFrame:
     """The heads on which a link may start, each with its smallest document as ``anchor``."""
-    heads = sets.select("doc", "size", F.size("lists").alias("load"), F.inline("heads"))
+    load = F.size("lists").alias("load")
+    heads = sets.select("doc", "size", "centrality", load, F.inline("heads"))
     anchors = heads.groupBy("list").agg(
         F.min(F.struct("size", "doc")).alias("anchor"), F.count("*").alias("n")
     )
     heads = heads.join(side_table(anchors.where("n > 1").drop("n"), "anchors"), "list")
     least_sizes = F.col("size") + F.col("anchor.size")
     enough_left = (100 + percent) * F.col("remaining") >= percent * least_sizes
-    return heads.where(enough_left).select("list", "doc", "load", "anchor")
+    return heads.where(enough_left).select("list", "doc", "load", "centrality", "anchor")
 
 
 def _place(docs: DataFrame, segment_size: int) -> DataFrame:
     """Cut each ``cell`` of documents into ``parts`` segments, and give each document its part."""
     needed = F.greatest(F.count("*") / segment_size, F.sum("load") / _POSTINGS_PER_SEGMENT)
-    cells = docs.groupBy("cell").agg(F.ceil(needed).cast("int").alias("parts"))
+    hub = F.max(F.struct("centrality", "doc")).doc.alias("hub")
+    cells = docs.groupBy("cell").agg(F.ceil(needed).cast("int").alias("parts"), hub)
     large = side_table(cells.where("parts > 1"), "cells")
     placed = docs.join(large, "cell", "left").fillna(1, "parts")
     part = F.pmod(F.xxhash64("doc"), "parts").cast("int")
-    return materialize(placed.withColumn("part", part), "segments")
+    placed = placed.withColumns({"part": part, "is_hub": F.col("doc") == F.col("hub")})
+    return materialize(placed.drop("hub"), "segments")
 
 
 def _regrouped(homes: DataFrame, roots: DataFrame, segment_size: int) -> DataFrame:
@@ -160,11 +167,11 @@ def _regrouped(homes: DataFrame, roots: DataFrame, segment_size: int) -> DataFra
     docs = docs.join(side_table(large, "large-groups"), "root", "left")
     cell = F.when(F.col("count").isNull(), F.col("cell")).otherwise(F.bitwise_not("root"))
     searched = F.struct("cell", "part").alias("searched")
-    return docs.select("doc", "load", "root", searched, cell.alias("cell"))
+    return docs.select("doc", "load", "centrality", "root", searched, cell.alias("cell"))
 
 
 def _guests(heads: DataFrame, homes: DataFrame) -> DataFrame:
-    """The segments that each document has yet to search. Of two cells, the smaller one travels."""
+    """The cells that each document has yet to search. Of two cells, the smaller one travels."""
     settled = (F.min("root") == F.max("root")) | (F.min("searched") == F.max("searched"))
     cells = homes.groupBy("cell").agg(F.count("*").alias("docs"), settled.alias("settled"))
     homes = homes.join(side_table(cells, "cells"), "cell")
@@ -174,8 +181,21 @@ def _guests(heads: DataFrame, homes: DataFrame) -> DataFrame:
 
     hosts = side_table(heads.select("list", F.col("home").alias("host")).distinct(), "hosts")
     visits = heads.join(hosts, "list").where("home < host or home = host and not settled")
-    visits = visits.select("doc", "root", "host.cell", "host.parts").distinct()
-    return visits.select("doc", "root", "cell", F.explode(indexes(F.col("parts"))).alias("part"))
+    return visits.select("doc", "root", "host.cell", "host.parts").distinct()
+
+
+def _spread_guests(
+    homes: DataFrame, guests: DataFrame, segment_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the visited segments and their guests. Crowded segments are copied."""
+    guests = materialize(guests, "guests")
+    copies = F.ceil(F.count("*") / (_GUESTS_PER_MEMBER * segment_size)).cast("int").alias("copies")
+    visited = side_table(guests.groupBy("cell").agg(copies), "visited-cells")
+    members = homes.join(visited, "cell").withColumn("copy", F.explode(indexes(F.col("copies"))))
+    guests = guests.join(visited, "cell").withColumn("copy", F.pmod(F.hash("doc"), "copies"))
+    guests = guests.withColumn("part", F.explode(indexes(F.col("parts"))))
+    part = F.col("part") + F.col("copy").cast("bigint") * F.col("parts")
+    return members.withColumn("part", part), guests.withColumn("part", part)
 
 
 def _search(
@@ -185,7 +205,8 @@ def _search(
     columns = ["cell", "part", "doc", "root"]
     rows = members.select(*columns, F.lit(False).alias("guest"))
     rows = rows.union(guests.select(*columns, F.lit(True))).join(sets.drop("heads"), "doc")
-    rows = rows.repartition("cell", "part").sortWithinPartitions("cell", "part", "guest", "doc")
+    rows = rows.repartition("cell", "part")
+    rows = rows.sortWithinPartitions("cell", "part", "guest", "centrality", "doc")
     return rows.mapInArrow(partial(_find_links, percent, among_members), "a bigint, b bigint")
 
 
