@@ -38,9 +38,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def with_results(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Unpack the struct ``row`` and add ``results``, which replace columns of the same name."""
     names = rows.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    columns.update({name: value.alias(name) for name, value in results.items()})
-    return rows.select(*columns.values())
+    own = {name.lower() if name.lower() in results else name: F.col("row")[name] for name in names}
+    return rows.select(*(value.alias(name) for name, value in {**own, **results}.items()))
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:

@@ -27,7 +27,6 @@ from feedmill.llm.corpus import KEY, key_columns, keyed, side_table, with_result
 from feedmill.llm.texts import Texts, in_portions, valid_text
 from feedmill.storage.scratch import materialize
 
-_BLANK = r"\x20\x09-\x0D"
 _WORD_BYTES = 4
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -111,11 +110,11 @@ def _cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
         return F.sequence(span.start, span.end - 1)
 
     text, spans, removed = F.col("row.text"), F.col("spans"), F.col("removed")
-    words = F.regexp_extract_all(text, F.lit(f"[^{_BLANK}]+[{_BLANK}]*"), 0)
+    words = F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)
     rows = keyed(docs).join(removals, KEY, "left")
     rows = rows.withColumn("words", F.when(spans.isNotNull(), words))
     remaining = F.concat(
-        F.regexp_extract(text, f"^[{_BLANK}]*", 0),
+        F.regexp_extract(text, r"^\s*", 0),
         F.array_join(without_positions(F.col("words"), removed), ""),
     )
     return with_results(

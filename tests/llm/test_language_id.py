@@ -42,7 +42,8 @@ def test_repeated_rows_count_twice_and_the_model_keeps_to_its_bound(spark):
 
 def test_odd_texts_and_the_end_of_a_very_long_one(spark, as_a_large_corpus):
     model = fit(spark, [("x", "aa"), ("y", "bb"), *(("z", text) for text in ODD_TEXTS)])
-    found = predict(spark, model, "aa " * 400_000 + "bb " * 400_001, "b" * 10**6, "\u0301", *ODD_TEXTS)
+    long = "aa " * 400_000 + "bb " * 400_001
+    found = predict(spark, model, long, "b" * 10**6, "\u0301", *ODD_TEXTS)
     assert [lang for lang, _ in found[:3]] == ["y", "y", "und"]
     for text, (lang, score) in zip(ODD_TEXTS, found[3:]):
         assert (lang, score) == ("und", 0) if not any(map(str.isalpha, text or "")) else lang == "z"

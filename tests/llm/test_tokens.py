@@ -20,8 +20,8 @@ from feedmill.session import session_settings
 from tests.compare import bag
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "é", "日", "'s", "7", "!", "<|endoftext|>"]
-FRAGMENTS += [".", ",", "'"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "é", "日", "'s", "7"]
+FRAGMENTS += ["!", "<|endoftext|>", ".", ",", "'"]
 
 
 @pytest.fixture(scope="module")
