@@ -33,9 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of non-null 64-bit node ids. The result has one ``node, root`` row
     for every node that is not itself the smallest of its component.
     """
-    links = _pointing_down(edges.toDF("a", "b")).distinct()
+    links = _pointing_down(edges.toDF("a", "b"))
     while True:
-        links = materialize(links.mapInArrow(_collapse_partition, links.schema), "components")
+        # The fuller a task is, the more of the graph it can collapse.
+        stored = materialize(links, "components")
+        packed = stored.coalesce(stored.count() // _EDGES_IN_MEMORY + 1)
+        links = materialize(packed.mapInArrow(_collapse_partition, stored.schema), "components")
         if _is_settled(links):
             return links
         links = _small_star(_large_star(links))
