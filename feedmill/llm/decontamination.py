@@ -1,9 +1,9 @@
 """Find and remove benchmark passages in training text, in DataFrame functions only.
 
-The benchmark's word n-grams are broadcast as a hash table, and every window of every document is
-looked up in it while the text is scanned. A hit counts only if the words themselves are equal.
-Nothing but the hits is shuffled. A benchmark that measures too large to broadcast is joined by a
-shuffle instead, with the same result.
+The hashes of the benchmark's word n-grams are broadcast as a set, and every window of every
+document is looked up in it while the text is scanned. The few hits are then compared with the
+benchmark's words, and nothing else is shuffled. The default limit on broadcasts holds two million
+n-grams. Raise it for a larger benchmark, whose join would otherwise shuffle all windows.
 """
 
 from __future__ import annotations
@@ -95,25 +95,22 @@ def _phrases(words: DataFrame) -> DataFrame:
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct window with its hash and the items that have it."""
+    """Each distinct ``phrase`` that is a window, with the items that have it."""
     items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
     items = items.withColumn("width", F.least(F.array_size("words"), F.lit(window)))
-    windows = _phrases(items.where(F.array_size("words") > 0))
-    distinct = windows.groupBy(F.col("phrase").alias("window")).agg(
-        F.collect_set("item_id").alias("items")
-    )
-    return side_table(distinct.withColumn("hash", F.xxhash64("window")), "benchmark-windows")
+    windows = _phrases(items.where(F.array_size("words") > 0)).groupBy("phrase")
+    return side_table(windows.agg(F.collect_set("item_id").alias("items")), "benchmark-windows")
 
 
 def _hits(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """The hit words and the items of each document that has any."""
-    widths = sorted(width for width, in windows.select(F.size("window")).distinct().collect())
+    widths = sorted(width for (width,) in windows.select(F.size("phrase")).distinct().collect())
     words = rows.select(*KEY, _words(_text()).alias("words"))
     phrases = _phrases(words.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
 
-    # Written as an equality, the comparison of the words would become part of the join's key.
-    verified = F.col("phrase").between(F.col("window"), F.col("window"))
-    found = phrases.join(windows, (F.xxhash64("phrase") == F.col("hash")) & verified)
+    hashes = side_table(windows.select(F.xxhash64("phrase").alias("hash")), "benchmark-hashes")
+    suspects = phrases.join(hashes, F.xxhash64("phrase") == F.col("hash"), "left_semi")
+    found = suspects.join(windows, "phrase")
     positions = F.sequence("start", F.col("start") + F.col("width") - 1)
     covered = found.select(*KEY, "items", F.explode(positions).alias("position"))
     return covered.groupBy(*KEY).agg(
