@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
@@ -33,7 +34,9 @@ class FetchedTables:
         """Parse and judge the fetches of these tables and days, in one pass for each feed."""
         days: dict[Feed, set[date]] = {}
         for table, day in wanted:
-            if not table.all_days and (table.feed, day) not in self._parsed:
+            if table.all_days:
+                self.read_states(logged_dates(self._responses))
+            elif (table.feed, day) not in self._parsed:
                 days.setdefault(table.feed, set()).add(day)
         spark = self._responses.sparkSession
         with case_sensitive(spark), JobPool(spark) as pool:
@@ -47,9 +50,11 @@ class FetchedTables:
             states = fetch_states(self._responses.where(F.col("run_date").isin(days)))
             self._states.update(dict.fromkeys(days, states))
 
-    def state(self, table: FetchedTable, day: date) -> str | None:
-        """The state of a table's fetch, if it was logged and its day has been looked up."""
-        return self._states.get(day, {}).get((table.feed.endpoint, day))
+    def state(self, table: FetchedTable, day: date) -> str:
+        """A digest of the fetches that a table reads on a day, once they have been looked up."""
+        days = sorted(self._states) if table.all_days else [day]
+        states = "".join(self._states[one].get((table.feed.endpoint, one), "") for one in days)
+        return hashlib.sha256(states.encode()).hexdigest()[:16]
 
     def latest_complete_day(self) -> date | None:
         """The last day on which every fetch succeeded. Older days are read only as needed."""

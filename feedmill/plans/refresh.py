@@ -101,11 +101,10 @@ class Refresh:
         tried = manifest.tried_states(self._warehouse, [table.name for table in self.tables])
         due: dict[date, dict[str, Table]] = {day: {} for day in days}
         for table in self.tables:
-            version = self._warehouse.current(table.name)
-            stored_day = version and version.noted_day("run_date") or date.min
+            open_days = self._open_days(table, days)
             for day, tables in due.items():
                 state = logged.state(table, day) if isinstance(table, FetchedTable) else None
-                has_news = day >= stored_day and (table.name, day, state) not in tried
+                has_news = day in open_days and (table.name, day, state) not in tried
                 if has_news or any(name in tables for name in table.inputs):
                     tables[table.name] = table
         logged.check((table, day) for day in days for table in _fetched(due[day].values()))
@@ -121,6 +120,14 @@ class Refresh:
             raise ValueError("this refresh was not given a response log")
         return self._logged
 
+    def _open_days(self, table: Table, days: Sequence[date]) -> set[date]:
+        """The days that can change a table by themselves. Only a daily fetch differs among them."""
+        if not isinstance(table, FetchedTable) or table.all_days:
+            return set(days[-1:])
+        version = self._warehouse.current(table.name)
+        stored_day = version and version.noted_day("run_date")
+        return {day for day in days if not stored_day or day >= stored_day}
+
     def _run(self, tables: Sequence[Table], day: date | None, run_id: str) -> Manifest:
         pending = self._unfinished(tables, run_id)
         with case_sensitive(self._spark):
@@ -189,9 +196,11 @@ class Refresh:
 
     def _attempt(self, run: _Run, table: Table, upstream: Mapping[str, Future[Entry]]) -> Entry:
         stale = [name for name, outcome in upstream.items() if not outcome.result().succeeded]
-        if blocking := [name for name in stale if name not in table.sources]:
-            return self._entry(run, table, manifest.SKIPPED, f"{blocking[0]} was not refreshed")
         try:
+            if current := self._warehouse.current(table.name):
+                finish_export(self._warehouse, current)
+            if blocking := [name for name in stale if name not in table.sources]:
+                return self._entry(run, table, manifest.SKIPPED, f"{blocking[0]} was not refreshed")
             self._build(run, table)
         except Exception as error:
             log.warning("%s was not refreshed: %s", table.name, brief(error))

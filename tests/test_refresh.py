@@ -228,6 +228,14 @@ def test_a_table_of_all_days_reports_unusable_pages_or_fails_on_them(warehouse,
     assert "page 2 of notes, 2024-07-02" in manifest.entries["strict"].error
 
 
+def test_catching_up_builds_a_table_of_all_days_once_for_all_news(spark, warehouse, log):
+    assets = {"all": fetch("notes", all_days=True), "copy": {"depends_on": "all"}}
+    configs = [parse_config({"assets": assets}, "job")]
+    late = log.union(response_log(spark, response([{"text": "late"}], endpoint="notes", page=2)))
+    runs = [Refresh(warehouse, configs, responses=known).catch_up() for known in (log, log, late)]
+    assert list(map(len, runs)) == [1, 0, 1] and warehouse.read("copy").count() == 3
+
+
 def test_a_missing_source_bad_sql_or_bad_schema_fails_before_any_write(warehouse, log, tmp_path):
     (tmp_path / "bad.sql").write_text("SELECT no_such_column FROM todos")
     bad_sql = {"sources": "todos", "assets": {"t": {"depends_on": "todos", "sql_file": "bad.sql"}}}
