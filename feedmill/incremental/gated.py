@@ -60,7 +60,7 @@ def publish_validated(
     """
     before = {endpoint: _live(warehouse.current(table)) for endpoint, table in tables.items()}
     new = responses.where(reduce(or_, (_since(name, live) for name, live in before.items())))
-    parsed, key = ParsedLog.of(new).stored(), F.col("record")[key_field]
+    parsed, key = ParsedLog.of(new).stored(by_fetch=True), F.col("record")[key_field]
     figures = F.count(key).alias("present"), F.count_if(is_filled(key)).alias("filled")
     fetches = sorted(parsed.fetches(*figures).collect(), key=lambda fetch: fetch.run_date)
 

@@ -36,7 +36,7 @@ def extend_user_history(responses: DataFrame, warehouse: Warehouse) -> DataFrame
     stored = warehouse.current(HISTORY)
     notes = stored.notes if stored else {}
     known = notes.get("states", {})
-    states = {str(day): state for (_, day), state in fetch_states(responses).items()}
+    states = {str(day): state.digest for (_, day), state in fetch_states(responses).items()}
     changed = [date.fromisoformat(day) for day in states if states[day] != known.get(day)]
     if stored and not changed:
         return warehouse.read_version(stored)

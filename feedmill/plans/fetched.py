@@ -16,9 +16,11 @@ from feedmill.session import JobPool, as_schema, brief, case_sensitive
 from feedmill.sources.json_inference import infer_schema
 from feedmill.sources.json_pages import PageError, ParsedLog
 from feedmill.sources.landing import Feed
-from feedmill.sources.responses import fetch_states, logged_dates, of_endpoints
+from feedmill.sources.responses import FetchState, fetch_states, logged_dates, of_endpoints
 from feedmill.storage.warehouse import Warehouse
 
+_NOT_LOGGED = FetchState(digest="", refused=True)
+
 
 class FetchedTables:
     """Parses the fetches of some tables, each at most once, and checks and loads them from that."""
@@ -28,7 +30,7 @@ class FetchedTables:
         self._responses = of_endpoints(responses, *{table.feed.endpoint for table in tables})
         self._parsed: dict[tuple[Feed, date], ParsedLog] = {}
         self._fetches: dict[tuple[str, date], Row] = {}
-        self._states: dict[date, Mapping[tuple[str, date], str]] = {}
+        self._states: dict[date, Mapping[tuple[str, date], FetchState]] = {}
 
     def check(self, wanted: Iterable[tuple[FetchedTable, date]]) -> None:
         """Parse and judge the fetches of these tables and days, in one pass for each feed."""
@@ -53,21 +55,21 @@ class FetchedTables:
     def state(self, table: FetchedTable, day: date) -> str:
         """A digest of the fetches that a table reads on a day, once they have been looked up."""
         days = sorted(self._states) if table.all_days else [day]
-        states = "".join(self._states[one].get((table.feed.endpoint, one), "") for one in days)
-        return hashlib.sha256(states.encode()).hexdigest()[:16]
+        digests = "".join(self._state_of(table, one).digest for one in days)
+        return hashlib.sha256(digests.encode()).hexdigest()[:16]
 
     def latest_complete_day(self) -> date | None:
-        """The last day on which every fetch succeeded. Older days are read only as needed."""
+        """The last day on which every fetch succeeded.
+
+        Older days are read only as needed, and a day with a refused page isn't parsed at all.
+        """
         daily = [table for table in self._tables if not table.all_days]
-        days, step = logged_dates(self._responses), 1
-        while days:
-            days, newest = days[:-step], days[-step:]
-            self.check((table, day) for table in daily for day in newest)
-            for day in reversed(newest):
-                fetches = [self._fetches.get((table.feed.endpoint, day)) for table in daily]
-                if all(fetch and fetch.succeeded for fetch in fetches):
+        for day in reversed(logged_dates(self._responses)):
+            self.read_states([day])
+            if not any(self._state_of(table, day).refused for table in daily):
+                self.check((table, day) for table in daily)
+                if all(self._fetches[table.feed.endpoint, day].succeeded for table in daily):
                     return day
-            step *= 2
         return None
 
     def rows(self, table: FetchedTable, day: date, warehouse: Warehouse) -> DataFrame:
@@ -89,11 +91,15 @@ class FetchedTables:
             raise PageError(f"{page.problem} from {page.url} (status {page.status})")
         return table_rows(table, self._parsed[feed, day].of_fetches(feed.endpoint, [day]))
 
+    def _state_of(self, table: FetchedTable, day: date) -> FetchState:
+        return self._states[day].get((table.feed.endpoint, day), _NOT_LOGGED)
+
     def _parse(self, feed: Feed, days: set[date]) -> None:
         """Keep only the declared columns, unless the feed's tables differ in them."""
         schemas = {declared_schema(table) for table in self._tables if table.feed == feed}
         log = of_endpoints(self._responses, feed.endpoint, run_dates=days)
-        parsed = ParsedLog.of(log, schemas.pop() if len(schemas) == 1 else None, feed.form).stored()
+        parsed = ParsedLog.of(log, schemas.pop() if len(schemas) == 1 else None, feed.form)
+        parsed = parsed.stored(by_fetch=len(days) > 1)
         for fetch in parsed.fetches().collect():
             self._fetches[fetch.endpoint, fetch.run_date] = fetch
         self._parsed.update({(feed, day): parsed for day in days})

@@ -113,9 +113,10 @@ class ParsedLog:
             rows = rows.withColumn("record", typed_record(F.col("record"), schema, form))
         return cls(rows, form)
 
-    def stored(self) -> ParsedLog:
-        """Parse now, into scratch space. Files are sorted by fetch, so a reader skips to one."""
-        return replace(self, rows=materialize(self.rows, "parsed"))
+    def stored(self, by_fetch: bool = False) -> ParsedLog:
+        """Parse now, into scratch space; ``by_fetch`` if fetches will be read one by one."""
+        folders = list(FETCH) if by_fetch else None
+        return replace(self, rows=materialize(self.rows, "parsed", partition_by=folders))
 
     def of_fetches(self, endpoint: str, run_dates: Iterable[date]) -> ParsedLog:
         return replace(self, rows=of_endpoints(self.rows, endpoint, run_dates=run_dates))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +56,24 @@ def answers(responses: DataFrame) -> DataFrame:
     return final_attempts(logged.repartition(*PAGE))
 
 
-def fetch_states(responses: DataFrame) -> dict[tuple[str, date], str]:
-    """A digest of each fetch that changes just when one of its pages gets a new answer."""
-    pages = responses.groupBy(*PAGE).agg(F.max("attempt").alias("attempt"))
-    fetches = pages.groupBy(*FETCH).agg(F.hex(F.bit_xor(F.xxhash64("page_no", "attempt"))))
-    return {(endpoint, day): state for endpoint, day, state in fetches.collect()}
+class FetchState(NamedTuple):
+    """What can be told of a fetch without reading a body.
+
+    ``digest`` changes just when a page gets a new answer, and ``refused`` is true if any answer is.
+    """
+
+    digest: str
+    refused: bool
+
+
+def fetch_states(responses: DataFrame) -> dict[tuple[str, date], FetchState]:
+    """The state of each fetch, by endpoint and day."""
+    pages = responses.groupBy(*PAGE).agg(
+        F.max("attempt").alias("attempt"), F.max_by(is_refused(), "attempt").alias("refused")
+    )
+    digest = F.hex(F.bit_xor(F.xxhash64("page_no", "attempt")))
+    fetches = pages.groupBy(*FETCH).agg(digest, F.bool_or("refused")).collect()
+    return {(endpoint, day): FetchState(*state) for endpoint, day, *state in fetches}
 
 
 def logged_dates(responses: DataFrame) -> list[date]:

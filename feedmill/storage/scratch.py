@@ -27,11 +27,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, root).session_folder(f"{root}/feedmill-{purpose}-")
 
 
-def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them from there, without lineage."""
+def materialize(
+    rows: DataFrame,
+    purpose: str,
+    compression: str | None = None,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them from there, without lineage.
+
+    The columns that it is partitioned by come last.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
