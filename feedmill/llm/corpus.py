@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.functions.text import column
+from feedmill.operators.joins import salted_join
 from feedmill.storage.scratch import materialize
 
 # A side table is broadcast only if it measures at most this many bytes; 0 broadcasts none.
@@ -56,13 +57,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Store and measure the right side of a join, and mark it for broadcast if it is small.
 
-    A small table then spares the other side its shuffle. A large one is shuffled, and because it
-    comes from storage and not from an aggregation, Spark can split the hot keys of the join.
+    A small table then spares the other side its shuffle, and a large one is never broadcast.
     """
     stored = materialize(rows, purpose)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    size = stored.agg(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(stored) if _is_small(stored) else stored.hint("merge")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Add to rows what is known of their group, which may hold any share of them.
+
+    ``groups`` is stored and measured. If it is small it is broadcast, and otherwise the join salts
+    the hot keys, for which it samples ``rows``; these should be cheap to read again.
+    """
+    stored = materialize(groups, "groups")
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored.hint("merge"), key, key, how)
+
+
+def _is_small(stored: DataFrame) -> bool:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return (stored.agg(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0] or 0) <= limit
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

@@ -10,7 +10,8 @@
 4. To miss no link, every document then also searches the segments of all others on its heads,
    unless they are known to be connected with it or were compared with it already.
 
-Pairs within a group are never listed: only as many links are kept as connect it.
+Pairs within a group are never listed: only as many links are kept as connect it. Every join on a
+key that a group of copies shares is salted or broadcast.
 """
 
 from __future__ import annotations
@@ -25,7 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, shingles
-from feedmill.llm.corpus import KEY, indexes, key_columns, keyed, side_table, with_results
+from feedmill.llm.corpus import (
+    KEY,
+    indexes,
+    join_groups,
+    key_columns,
+    keyed,
+    side_table,
+    with_results,
+)
 from feedmill.llm.divide_skip import InvertedIndex, ShingleSet, connect
 from feedmill.llm.texts import valid_text
 from feedmill.operators.components import connected_components
@@ -62,8 +71,7 @@ def near_duplicate_groups(
     texts = texts.join(suspects, KEY, "left_semi").dropDuplicates(["doc"])
     roots = _link(shingles.inverted_lists(texts, shingle_words), percent, segment_size)
 
-    roots = side_table(roots.withColumnRenamed("node", "original"), "roots")
-    grouped = documents.join(roots, "original", "left")
+    grouped = join_groups(documents, roots.toDF("original", "root"), "original", "left")
     grouped = grouped.select("doc", F.coalesce("root", "original"))
     grouped = side_table(grouped.toDF("doc_id", "root").where("root != doc_id"), "groups")
     result = rows.join(grouped, "doc_id", "left")
@@ -85,8 +93,7 @@ def _documents(rows: DataFrame) -> DataFrame:
     by_id = rows.dropna(subset="doc_id").groupBy("doc").agg(chosen, F.count("*").alias("rows"))
     documents = materialize(by_id.select("doc", "rows", "text.*").where("size > 0"), "documents")
     sets = documents.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*").alias("n"))
-    copied = side_table(sets.where("n > 1").drop("n"), "equal-sets")
-    documents = documents.join(copied, "digest", "left")
+    documents = join_groups(documents, sets.where("n > 1").drop("n"), "digest", "left")
     return documents.withColumn("original", F.coalesce("original", "doc"))
 
 
@@ -141,7 +148,7 @@ def _heads(sets: DataFrame, percent: int) -> DataFrame:
     anchors = heads.groupBy("list").agg(
         F.min(F.struct("size", "doc")).alias("anchor"), F.count("*").alias("n")
     )
-    heads = heads.join(side_table(anchors.where("n > 1").drop("n"), "anchors"), "list")
+    heads = join_groups(heads, anchors.where("n > 1").drop("n"), "list")
     least_sizes = F.col("size") + F.col("anchor.size")
     enough_left = (100 + percent) * F.col("remaining") >= percent * least_sizes
     return heads.where(enough_left).select("list", "doc", "load", "centrality", "anchor")
@@ -152,8 +159,7 @@ def _place(docs: DataFrame, segment_size: int) -> DataFrame:
     needed = F.greatest(F.count("*") / segment_size, F.sum("load") / _POSTINGS_PER_SEGMENT)
     hub = F.max(F.struct("centrality", "doc")).doc.alias("hub")
     cells = docs.groupBy("cell").agg(F.ceil(needed).cast("int").alias("parts"), hub)
-    large = side_table(cells.where("parts > 1"), "cells")
-    placed = docs.join(large, "cell", "left").fillna(1, "parts")
+    placed = join_groups(docs, cells.where("parts > 1"), "cell", "left").fillna(1, "parts")
     part = F.pmod(F.xxhash64("doc"), "parts").cast("int")
     placed = placed.withColumns({"part": part, "is_hub": F.col("doc") == F.col("hub")})
     return materialize(placed.drop("hub"), "segments")
@@ -164,7 +170,7 @@ def _regrouped(homes: DataFrame, roots: DataFrame, segment_size: int) -> DataFra
     large = roots.groupBy("root").count().where(F.col("count") >= segment_size)
     docs = homes.drop("root").join(roots.withColumnRenamed("node", "doc"), "doc", "left")
     docs = docs.withColumn("root", F.coalesce("root", "doc"))
-    docs = docs.join(side_table(large, "large-groups"), "root", "left")
+    docs = join_groups(docs, large, "root", "left")
     cell = F.when(F.col("count").isNull(), F.col("cell")).otherwise(F.bitwise_not("root"))
     searched = F.struct("cell", "part").alias("searched")
     return docs.select("doc", "load", "centrality", "root", searched, cell.alias("cell"))
@@ -174,13 +180,13 @@ def _guests(heads: DataFrame, homes: DataFrame) -> DataFrame:
     """The cells that each document has yet to search. Of two cells, the smaller one travels."""
     settled = (F.min("root") == F.max("root")) | (F.min("searched") == F.max("searched"))
     cells = homes.groupBy("cell").agg(F.count("*").alias("docs"), settled.alias("settled"))
-    homes = homes.join(side_table(cells, "cells"), "cell")
+    homes = join_groups(homes, cells, "cell")
     home = F.struct("docs", "cell", "parts").alias("home")
     heads = heads.join(homes.select("doc", "root", "settled", home), "doc")
     heads = materialize(heads.select("list", "doc", "root", "settled", "home"), "heads")
 
-    hosts = side_table(heads.select("list", F.col("home").alias("host")).distinct(), "hosts")
-    visits = heads.join(hosts, "list").where("home < host or home = host and not settled")
+    hosts = heads.select("list", F.col("home").alias("host")).distinct()
+    visits = join_groups(heads, hosts, "list").where("home < host or home = host and not settled")
     return visits.select("doc", "root", "host.cell", "host.parts").distinct()
 
 
@@ -190,9 +196,10 @@ def _spread_guests(
     """The members of the visited segments and their guests. Crowded segments are copied."""
     guests = materialize(guests, "guests")
     copies = F.ceil(F.count("*") / (_GUESTS_PER_MEMBER * segment_size)).cast("int").alias("copies")
-    visited = side_table(guests.groupBy("cell").agg(copies), "visited-cells")
-    members = homes.join(visited, "cell").withColumn("copy", F.explode(indexes(F.col("copies"))))
-    guests = guests.join(visited, "cell").withColumn("copy", F.pmod(F.hash("doc"), "copies"))
+    visited = guests.groupBy("cell").agg(copies)
+    members, guests = (join_groups(rows, visited, "cell") for rows in (homes, guests))
+    members = members.withColumn("copy", F.explode(indexes(F.col("copies"))))
+    guests = guests.withColumn("copy", F.pmod(F.hash("doc"), "copies"))
     guests = guests.withColumn("part", F.explode(indexes(F.col("parts"))))
     part = F.col("part") + F.col("copy").cast("bigint") * F.col("parts")
     return members.withColumn("part", part), guests.withColumn("part", part)

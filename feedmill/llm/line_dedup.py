@@ -1,8 +1,8 @@
 """Remove runs of lines that occurred earlier in the corpus, in DataFrame functions only.
 
 This is the three-line rule of the C4 corpus (Raffel et al., 2020). Only hashes and line numbers
-are shuffled to find the repeats, and each task first reduces a window to its earliest occurrence,
-so a window that most documents share is no hot key.
+are shuffled to find the repeats. A window that most documents share crowds no task: each task first
+reduces it to its earliest occurrence, and the join that finds the later ones is salted.
 """
 
 from __future__ import annotations
@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.corpus import KEY, indexes, keyed, side_table, with_results, without_positions
+from feedmill.llm.corpus import (
+    KEY,
+    indexes,
+    join_groups,
+    keyed,
+    side_table,
+    with_results,
+    without_positions,
+)
+from feedmill.storage.scratch import materialize
 
 _BLANKS = " \t\v\f\r"
 
@@ -31,7 +40,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one line")
     rows = keyed(docs)
-    removals = side_table(_covered_lines(_windows(rows, window)), "removed-lines")
+    windows = materialize(_windows(rows, window), "line-windows")
+    removals = side_table(_covered_lines(windows), "removed-lines")
 
     lines, removed = F.col("lines"), F.col("removed")
     split = rows.join(removals, KEY, "left").withColumn("lines", _lines())
@@ -55,16 +65,16 @@ def _trimmed(line: Column) -> Column:
 
 
 def _windows(rows: DataFrame, width: int) -> DataFrame:
-    """A row for each window: two hashes of it, its ``place`` in the corpus and its lines."""
+    """A row for each window: its ``digest``, its ``place`` in the corpus and its lines."""
     numbered = F.transform(
         _lines(), lambda line, at: F.struct(at.alias("number"), _trimmed(line).alias("content"))
     )
     filled = rows.select(*KEY, F.filter(numbered, lambda line: line.content != "").alias("lines"))
     starts = indexes(F.size("lines") - width + 1)
     windows = F.transform(starts, lambda start: F.slice("lines", start + 1, width))
+    content = F.col("window.content")
     return filled.select(*KEY, F.explode(windows).alias("window")).select(
-        F.xxhash64("window.content").alias("hash"),
-        F.hash("window.content").alias("check"),
+        F.struct(F.xxhash64(content).alias("long"), F.hash(content).alias("short")).alias("digest"),
         F.struct(*KEY, F.col("window")[0].number.alias("line")).alias("place"),
         F.col("window.number").alias("numbers"),
     )
@@ -72,10 +82,10 @@ def _windows(rows: DataFrame, width: int) -> DataFrame:
 
 def _covered_lines(windows: DataFrame) -> DataFrame:
     """For each document with later occurrences of windows, the lines that these cover."""
-    counted = windows.groupBy("hash", "check").agg(
+    counted = windows.groupBy("digest").agg(
         F.min("place").alias("earliest"), F.count("*").alias("occurrences")
     )
-    repeated = side_table(counted.where("occurrences > 1").drop("occurrences"), "line-windows")
-    later = windows.join(repeated, ["hash", "check"]).where(F.col("place") > F.col("earliest"))
+    repeated = counted.where("occurrences > 1").drop("occurrences")
+    later = join_groups(windows, repeated, "digest").where("place > earliest")
     covered = later.select("place.doc", "place.version", F.explode("numbers").alias("line"))
     return covered.groupBy(*KEY).agg(F.collect_set("line").alias("removed"))

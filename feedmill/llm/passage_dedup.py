@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from feedmill.llm import arrays
 from feedmill.llm.corpus import KEY, key_columns, keyed, side_table, with_results, without_positions
 from feedmill.llm.texts import Texts, in_portions, valid_text
+from feedmill.operators.joins import salted_join
 from feedmill.storage.scratch import materialize
 
 _WORD_BYTES = 4
@@ -79,7 +80,7 @@ def _shared_seeds(texts: DataFrame, shape: _Shape, bucket_size: int) -> DataFram
     seeds = materialize(seeds, "seeds")
     shared = seeds.groupBy("seed").count().where("count > 1")
     shared = shared.select("seed", F.ceil(F.col("count") / bucket_size).cast("int").alias("parts"))
-    wanted = seeds.join(materialize(shared, "seeds"), "seed")
+    wanted = salted_join(seeds, materialize(shared, "seeds"), "seed", "seed")
     return wanted.groupBy(*KEY).agg(F.collect_set(F.struct("position", "parts")).alias("wanted"))
 
 
@@ -90,7 +91,7 @@ def _later_occurrences(matches: DataFrame) -> DataFrame:
     rivals = unsettled.groupBy("unsettled")
     rivals = rivals.agg(F.min(place).alias("first"), F.count("*").alias("n"))
     rivals = materialize(rivals.where("n > 1"), "passages")
-    later = unsettled.join(rivals, "unsettled").where(place > F.col("first"))
+    later = salted_join(unsettled, rivals, "unsettled", "unsettled").where(place > F.col("first"))
     return matches.where(F.col("unsettled").isNull()).unionByName(later.select(matches.columns))
 
 

@@ -59,10 +59,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus, name, stage):
-    rows = [*enumerate(ODD_TEXTS, 5000), (None, prose(1, 50)), *[(7000, prose(2, 50))] * 2]
+    rows = [*enumerate(ODD_TEXTS, 5000), (None, prose(1, 10**5)), *[(7000, prose(2, 50))] * 2]
     docs = with_clashes(documents(spark, rows), "score", "predicted", "n_lines", "contaminated")
     result = stage(spark, docs, corpus)
-    assert result.where("doc_id = 7000 or doc_id is null").count() == 3
+    one_per_row = result.where("token_offset = 0") if name == "packing" else result
+    assert one_per_row.where("doc_id = 7000 or doc_id is null").count() == 3
     if name != "packing":
         assert result.dtypes == docs.dtypes and result.first().score == "mine"
         assert_clashes_kept(result)
