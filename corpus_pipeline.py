@@ -1,8 +1,8 @@
 """From raw documents to training batches: filter, deduplicate, decontaminate and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``labels`` and
-``benchmark``. All but the last return the columns they were given, whatever their names, and each
-gives no rows for no rows. The operators' docstrings say what becomes of odd rows.
+``benchmark``. All but the last return the columns they were given, whatever their names and nulls.
+Each reads texts of any length whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from feedmill.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null text is judged as empty."""
+    """Drop the documents that the quality classifier rejects; a score on the threshold stays.
+
+    Each row is judged by its text alone, a null one as empty, also if its id is null or repeated.
+    """
     network = fit_byte_cnn(docs, training_labels(spark, sf_dir))
     return with_results(classify_quality(_set_aside(docs), network).where("predicted = 1"), {})
 
@@ -29,7 +32,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated runs of three lines, and drop the documents that lose all their lines.
 
-    Texts that were null or empty before stay. ``n_chars`` follows the texts that change.
+    The smallest id keeps a run, and null ids come last. Equal rows are treated alike, and texts
+    that were null or empty before stay. ``n_chars`` follows the texts that change.
     """
     changed = F.col("n_removed_lines") > 0
     cleaned = remove_repeated_lines(_set_aside(docs))
@@ -41,18 +45,27 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    """Keep the rows with the smallest id of each group that is 75 percent or more alike.
+
+    Rows without an id or without words belong to no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth or more of benchmark words; others stay unchanged."""
+    """Drop the documents with a twentieth or more of benchmark words; others stay unchanged.
+
+    Each row is judged by its text alone, also if its id is null or repeated. Null text is clean.
+    """
     found = find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return with_results(drop_contaminated(found), {})
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and batch their sequences. A text without words is one end id."""
+    """Tokenise every row, also a repeated one or one without id, and batch the sequences.
+
+    A null or empty text is the end id alone.
+    """
     return pack_batches(docs, default_vocabulary())
 
 
