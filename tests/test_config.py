@@ -10,6 +10,8 @@ from feedmill.plans.config import (
     scheduled_tables,
     select_tables,
 )
+from feedmill.sources.json_forms import Form
+from feedmill.sources.landing import End
 
 FETCH = {"type": "api_fetch", "url": "https://service.example/v1/todos/"}
 
@@ -25,6 +27,9 @@ FETCH = {"type": "api_fetch", "url": "https://service.example/v1/todos/"}
         ({"a": {"depends_on": [1]}}, "expected a list of names"),
         ({"a": {"type": "api_fetch"}}, "needs a url"),
         ({"a": {**FETCH, "form": "rows"}}, "'rows' is not a form"),
+        ({"a": {**FETCH, "envelope_fields": ["total"]}}, "only a feed with a records_path"),
+        ({"a": {**FETCH, "end": {"code": 404}}}, "'code' is not a key"),
+        ({"a": {**FETCH, "max_pages": 0}}, "max_pages must be a positive number"),
         ({"a": {"sql_file": "missing.sql"}}, "missing.sql"),
         ({"a": {"type": "album_stats", "depends_on": ["stored"]}}, "don't fit album_stats"),
         ({"a": {"type": "source_summary", "depends_on": "stored", "args": {"x": 1}}}, "'x'"),
@@ -93,3 +98,17 @@ def test_jobs_must_fit_together():
 def test_all_shipped_jobs_load():
     stems = [path.stem for path in configs.FOLDER.glob("*.yaml") if path.stem != "output_checks"]
     assert all(config.tables for config in configs.shipped(*stems))
+
+
+def test_a_feed_declares_its_end_guards_and_envelope():
+    settings = {
+        "end": {"status": 404},
+        "max_pages": 9,
+        "max_columns": 7,
+        "records_path": "data.data",
+        "envelope_fields": {"listed": "meta.total"},
+    }
+    (table,) = parse_config({"assets": {"a": {**FETCH, **settings}}}, "job").tables
+    assert (table.feed.end, table.feed.max_pages) == (End(status=404), 9)
+    assert table.feed.form == Form("records", ("data", "data"), (("listed", ("meta", "total")),))
+    assert table.inference.max_columns == 7

@@ -61,6 +61,7 @@ TABLES = {
 }
 
 EXPECTED = {
+    marts.source_summary: [("todos", 6, 2), ("post_comments", 6, 2)],
     marts.user_activity_mart: [(1, 4, 2, 0.5, 2), (2, 0, 0, None, 2), (9, 1, 1, 1.0, 0)],
     marts.enrich_with_child_stats: [
         *[(20, 1, "x", 3, 10, 5)] * 2,
@@ -89,6 +90,19 @@ EXPECTED = {
         (1, "Ann", "Bolt", 4, 2, 2, 3, 3, 4, 105.0),
         (2, "Bo", None, 0, 0, 2, 1, 1, 3, 0.0),
     ],
+    marts.company_activity_rollup: [
+        ("source", "Bolt", "todos", 4, 1),
+        ("source", "Bolt", "post_comments", 2, 1),
+        ("source", "Bolt", "posts", 3, 1),
+        ("source", "Bolt", "albums", 5, 1),
+        ("source", None, "todos", 2, 1),
+        ("source", None, "post_comments", 4, 1),
+        ("source", None, "posts", 2, 1),
+        ("source", None, "albums", 1, 1),
+        ("company", "Bolt", None, 14, 1),
+        ("company", None, None, 9, 2),
+        ("all", None, None, 23, 3),
+    ],
     checks.check_duplicate_keys: [
         ("app_users", 6, 1, 2, 1, 3, False),
         ("todos", 6, 1, 2, 1, 2, False),
