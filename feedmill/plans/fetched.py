@@ -92,7 +92,7 @@ class FetchedTables:
         return table_rows(table, self._parsed[feed, day].of_fetches(feed.endpoint, [day]))
 
     def _state_of(self, table: FetchedTable, day: date) -> FetchState:
-        return self._states[day].get((table.feed.endpoint, day), _NOT_LOGGED)
+        return self._states.get(day, {}).get((table.feed.endpoint, day), _NOT_LOGGED)
 
     def _parse(self, feed: Feed, days: set[date]) -> None:
         """Keep only the declared columns, unless the feed's tables differ in them."""
