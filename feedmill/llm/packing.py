@@ -17,7 +17,6 @@ from feedmill.llm import arrays
 from feedmill.llm.corpus import KEY, number_within, shuffle_partitions
 from feedmill.llm.tokens import Vocabulary, tokenize
 from feedmill.session import local_frame
-from feedmill.storage.scratch import materialize
 
 _BUCKETS = "n_tokens int, bucket int, padded_length int, batch_size int, first_batch bigint"
 
@@ -47,7 +46,6 @@ def pack_batches(
         raise ValueError("there must be a bucket, and a sequence of max_length must fit the budget")
     spark = docs.sparkSession
     sequences = _sequences(tokenize(docs, vocabulary), max_length, vocabulary.dtype.itemsize)
-    sequences = materialize(sequences, "sequences", "zstd")
 
     # Both the histogram and the table of buckets have at most one row per length.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())

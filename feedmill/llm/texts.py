@@ -111,6 +111,8 @@ def in_portions(
     for batch in batches:
         for rows in arrays.portions(pc.binary_length(batch[column]).to_numpy(), size):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(

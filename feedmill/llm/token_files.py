@@ -27,7 +27,6 @@ from feedmill.llm.corpus import KEY
 from feedmill.llm.texts import in_portions
 from feedmill.llm.tokens import Vocabulary, tokenize
 from feedmill.session import local_frame
-from feedmill.storage.scratch import materialize
 
 _PER_CONTROL_BYTE = 4
 _SHIFTS = 2 * np.arange(_PER_CONTROL_BYTE, dtype=np.uint8)
@@ -48,7 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     ordered by a hash of the text, and null ids come last. Equally frequent ids rank by their value.
     No rows give files without documents. Texts are tokenised once, and only their ids are shuffled.
     """
-    tokens = materialize(tokenize(docs, vocabulary), "tokens", "zstd")
+    tokens = tokenize(docs, vocabulary)
     counts = tokens.select("token_ids")
     counts = counts.mapInArrow(partial(_count, vocabulary), "token_id bigint, n bigint")
     ranking = counts.groupBy("token_id").agg(F.sum("n").alias("count")).toArrow()

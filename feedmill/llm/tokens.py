@@ -21,10 +21,14 @@ from tokenizers import Tokenizer
 from feedmill.llm import arrays
 from feedmill.llm.corpus import key_columns
 from feedmill.llm.texts import Texts, in_portions, valid_text
+from feedmill.session import session_settings
+from feedmill.storage.scratch import materialize
 
 _PORTION_BYTES = 4 << 20
 _CALL_BYTES = 16 << 10
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 24 << 20
+# Small batches leave a worker's memory to its cache of words.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_PORTION_BYTES)}
 
 
 class Vocabulary(NamedTuple):
@@ -52,7 +56,7 @@ def load_vocabulary(name: str, end_id: int, folder: str | None = None) -> Vocabu
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode each whole text, without special tokens but followed by the end id.
+    """Encode each whole text, without special tokens but followed by the end id, into scratch.
 
     The result has the corpus key, ``doc_id``, ``n_tokens`` and ``token_ids``, the bytes of an array
     of ``vocabulary.dtype``. A null text is empty, and an empty one has the end id alone.
@@ -62,7 +66,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     schema = "doc bigint, version int, doc_id bigint, n_tokens bigint, token_ids binary"
     # A Python worker keeps its copy of a broadcast between tasks, and with it the words it knows.
     per_worker = docs.sparkSession.sparkContext.broadcast({})
-    return texts.mapInArrow(partial(_tokenize_partition, vocabulary, per_worker), schema)
+    tokens = texts.mapInArrow(partial(_tokenize_partition, vocabulary, per_worker), schema)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        return materialize(tokens, "tokens", compression="zstd")
 
 
 def _tokenize_partition(
@@ -139,37 +145,35 @@ class _Encoder:
         words = arrays.pack_bytes(texts.data, bounds).view(pa.string()).dictionary_encode()
 
         known = self._look_up(words.dictionary)[words.indices.to_numpy()]
-        starts = self._offsets[known]
-        counts = self._offsets[known + 1] - starts
-        offsets = arrays.offsets_of(counts)[np.searchsorted(bounds, texts.offsets)]
-        return self._known_ids[arrays.ranges(starts, counts)], offsets
+        ids, offsets = arrays.unpack_bytes(self._known_ids.take(known))
+        offsets = offsets[np.searchsorted(bounds, texts.offsets)]
+        return ids.view(self._vocabulary.dtype), offsets // self._vocabulary.dtype.itemsize
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
-        self._known_ids = np.zeros(0, self._vocabulary.dtype)
-        self._offsets = np.zeros(1, np.int64)
+        self._known_ids = pa.array([], pa.binary())
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among the known ones, to which new ones are added."""
         if self._known.nbytes > _CACHE_BYTES:
             self._forget()
-        places = np.full(len(words) + 1, -1)
-        found = pc.index_in(self._known, words).fill_null(len(words)).to_numpy()
-        places[found] = np.arange(len(found))
-        new = np.flatnonzero(places[:-1] < 0)
+        found, places = pc.index_in(self._known, words), np.full(len(words), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
         places[new] = len(self._known) + np.arange(len(new))
         if len(new):
             self._learn(words.take(new))
-        return places[:-1]
+        return places
 
     def _learn(self, words: pa.Array) -> None:
         sizes = pc.binary_length(words).to_numpy()
         calls = (words[some].to_numpy(False) for some in arrays.portions(sizes, _CALL_BYTES))
         ids = np.concatenate([self._ids(some.tolist()) for some in calls])
-        ends = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), np.cumsum(sizes))
-        self._offsets = np.concatenate([self._offsets, len(self._known_ids) + ends])
-        self._known_ids = np.concatenate([self._known_ids, ids])
+        bytes_so_far = arrays.offsets_of(self._token_bytes[ids])
+        by_word = arrays.pack_bytes(ids, np.searchsorted(bytes_so_far, arrays.offsets_of(sizes)))
+        self._known_ids = pa.concat_arrays([self._known_ids, by_word])
         self._known = pa.concat_arrays([self._known, words])
+        pa.default_memory_pool().release_unused()
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         """Encode a text, or several words each by itself."""
