@@ -7,12 +7,14 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from feedmill.models.completion import score_todos, train_completion_model
 from feedmill.models.revenue_range import revenue_expected_range
 from feedmill.models.segments import user_segments
 from feedmill.queries import estimates
+from feedmill.sources.tables import load_table
 from feedmill.storage.warehouse import Warehouse
 from tests.awkward import day, frame
 from tests.compare import bag, sql_rows
@@ -113,3 +115,17 @@ def test_revenue_range_learns_trend_and_weekends_past_outliers_and_from_the_past
     assert expected == pytest.approx([row.expected for row in judged])
     assert revenue_expected_range(revenue.where(F.col("period") < periods[55])).isEmpty()
     assert revenue_expected_range(revenue.where(F.col("period") < periods[56])).count() == 28
+
+
+def test_the_word_model_stops_on_its_tolerance(spark, warehouse, large_sample, monkeypatch):
+    fit, fits = LogisticRegression.fit, []
+
+    def recording_fit(regression, examples):
+        model = fit(regression, examples)
+        fits.append((model.summary.totalIterations, regression.getMaxIter()))
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", recording_fit)
+    train_completion_model(load_table(spark, large_sample, "todos"), warehouse)
+    ((iterations, allowed),) = fits
+    assert iterations < allowed
