@@ -22,13 +22,13 @@ _LAST_ID = 2**63 - 1
 
 
 def key_columns() -> list[Column]:
-    """``KEY`` of a table of documents: the id, with null last, and a hash of the text.
+    """``KEY`` of a table of documents: the id, with null last, and a 64-bit hash of the text.
 
     The hash keeps apart different texts that share an id or have none. Rows that are equal in id
     and text are one document, delivered twice.
     """
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    return [doc.alias("doc"), F.hash("text").alias("version")]
+    return [doc.alias("doc"), F.xxhash64("text").alias("version")]
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ from feedmill.storage.scratch import materialize
 _WORD_BYTES = 4
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
-_PLACE = "doc bigint, version int, position int"
+_PLACE = "doc bigint, version bigint, position int"
 _SUFFIX = f"{_PLACE}, seed bigint, part int, split boolean, left binary, right binary"
-_MATCH = "doc bigint, version int, start int, end int, unsettled bigint"
+_MATCH = "doc bigint, version bigint, start int, end int, unsettled bigint"
 
 
 class _Shape(NamedTuple):

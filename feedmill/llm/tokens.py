@@ -63,7 +63,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     doc_id, text = F.col("doc_id").cast("bigint"), valid_text("text").alias("text")
     texts = docs.select(*key_columns(), doc_id, text)
-    schema = "doc bigint, version int, doc_id bigint, n_tokens bigint, token_ids binary"
+    schema = "doc bigint, version bigint, doc_id bigint, n_tokens bigint, token_ids binary"
     # A Python worker keeps its copy of a broadcast between tasks, and with it the words it knows.
     per_worker = docs.sparkSession.sparkContext.broadcast({})
     tokens = texts.mapInArrow(partial(_tokenize_partition, vocabulary, per_worker), schema)

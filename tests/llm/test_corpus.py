@@ -15,7 +15,8 @@ from tests.llm.corpora import documents
 @pytest.fixture(scope="module")
 def lookalikes(spark) -> list[str]:
     """Two made-up texts of three lines that share a 32-bit hash, as some do in any large corpus."""
-    texts = spark.range(300_000).select(F.format_string("a\n%s\nb", F.md5(F.hex("id"))).alias("text"))
+    text = F.format_string("a\n%s\nb", F.md5(F.hex("id")))
+    texts = spark.range(300_000).select(text.alias("text"))
     groups = texts.groupBy(F.hash("text")).agg(F.sort_array(F.collect_list("text")).alias("texts"))
     return groups.where("size(texts) = 2").agg(F.min("texts")).first()[0]
 
