@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.functions.text import column
+from feedmill.llm.bloom import bloom_filter
 from feedmill.operators.joins import salted_join
 from feedmill.storage.scratch import materialize
 
@@ -75,8 +76,33 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     return salted_join(rows, stored.hint("merge"), key, key, how)
 
 
+def join_sparse(rows: DataFrame, found: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join wide rows with what was ``found`` for some of them, and leave the others in place.
+
+    ``how`` is inner, left, left_semi or left_anti, and the result is that of a plain join.
+    ``found`` is stored and measured. If it is small it is broadcast. Otherwise a Bloom filter of
+    its keys is, and only the rows that pass it are shuffled; ``rows`` may then be read twice and
+    must come out the same. All rows are shuffled only if not even a filter fits the limit.
+    """
+    stored = materialize(found, "found")
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), on, how)
+    screen = bloom_filter(stored.select(on), _broadcast_limit(rows.sparkSession))
+    if screen is None:
+        return rows.join(stored.hint("merge"), on, how)
+    passed, others = screen.split(rows)
+    joined = passed.join(stored.hint("merge"), on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
 def _is_small(stored: DataFrame) -> bool:
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    limit = _broadcast_limit(stored.sparkSession)
     return (stored.agg(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0] or 0) <= limit
 
 

@@ -3,7 +3,8 @@
 The hashes of the benchmark's word n-grams are broadcast as a set, and every window of every
 document is looked up in it while the text is scanned. The few hits are then compared with the
 benchmark's words, and nothing else is shuffled. The default limit on broadcasts holds two million
-n-grams. Raise it for a larger benchmark, whose join would otherwise shuffle all windows.
+n-grams as hashes, or forty million as a Bloom filter, whose false hits the comparison weeds out.
+Raise it for a still larger benchmark, whose join would otherwise shuffle all windows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.corpus import KEY, indexes, keyed, side_table, with_results, without_positions
+from feedmill.llm.corpus import (
+    KEY,
+    indexes,
+    join_sparse,
+    keyed,
+    side_table,
+    with_results,
+    without_positions,
+)
 
 # Words are separated by all ASCII characters but letters and digits.
 _IN_WORD, _SEPARATOR = r"[\p{Alnum}\P{ASCII}]", r"[\p{ASCII}&&\P{Alnum}]"
@@ -37,16 +46,13 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window needs at least one word")
     rows = keyed(docs)
-    hits = side_table(_hits(rows, _benchmark_windows(benchmark, window)), "benchmark-hits")
-    counted = rows.join(hits, KEY, "left").withColumns(
-        {
-            "n_words": F.regexp_count(_text(), F.lit(f"{_IN_WORD}+")).cast("bigint"),
-            "n_hit": F.coalesce(F.array_size("hit_words"), F.lit(0)).cast("bigint"),
-        }
-    )
-    n_words, n_hit = F.col("n_words"), F.col("n_hit")
+    hits = _hits(rows, _benchmark_windows(benchmark, window))
+    # Words are counted before the join, so a caller who wants only the figures shuffles no text.
+    counted = rows.withColumn("n_words", F.regexp_count(_text(), F.lit(f"{_IN_WORD}+")))
+    n_words = F.col("n_words").cast("bigint")
+    n_hit = F.coalesce(F.array_size("hit_words"), F.lit(0)).cast("bigint")
     return with_results(
-        counted,
+        join_sparse(counted, hits, KEY, "left"),
         {
             "n_words": n_words,
             "hit_words": F.coalesce("hit_words", F.array()),
@@ -108,8 +114,9 @@ def _hits(rows: DataFrame, windows: DataFrame) -> DataFrame:
     words = rows.select(*KEY, _words(_text()).alias("words"))
     phrases = _phrases(words.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
 
-    hashes = side_table(windows.select(F.xxhash64("phrase").alias("hash")), "benchmark-hashes")
-    suspects = phrases.join(hashes, F.xxhash64("phrase") == F.col("hash"), "left_semi")
+    hashed = F.xxhash64("phrase").alias("hash")
+    hashes = windows.select(hashed)
+    suspects = join_sparse(phrases.select("*", hashed), hashes, ["hash"], "left_semi")
     found = suspects.join(windows, "phrase")
     positions = F.sequence("start", F.col("start") + F.col("width") - 1)
     covered = found.select(*KEY, "items", F.explode(positions).alias("position"))

@@ -30,6 +30,7 @@ from feedmill.llm.corpus import (
     KEY,
     indexes,
     join_groups,
+    join_sparse,
     key_columns,
     keyed,
     side_table,
@@ -67,8 +68,8 @@ def near_duplicate_groups(
     documents = _documents(rows)
 
     texts = docs.dropna(subset="doc_id").select(*key_columns(), valid_text("text").alias("text"))
-    suspects = side_table(_suspects(texts, documents, percent, shingle_words), "suspects")
-    texts = texts.join(suspects, KEY, "left_semi").dropDuplicates(["doc"])
+    suspects = _suspects(texts, documents, percent, shingle_words)
+    texts = join_sparse(texts, suspects, KEY, "left_semi").dropDuplicates(["doc"])
     roots = _link(shingles.inverted_lists(texts, shingle_words), percent, segment_size)
 
     grouped = join_groups(documents, roots.toDF("original", "root"), "original", "left")
@@ -82,9 +83,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """Keep, with all columns, the rows with the smallest id of each group and those without id."""
     groups = near_duplicate_groups(docs, percent, shingle_words)
-    copies = side_table(groups.where("component_id != doc_id").select("doc_id"), "near-copies")
-    rows = keyed(docs).join(copies, F.col("row.doc_id") == F.col("doc_id"), "left_anti")
-    return with_results(rows, {})
+    copies = groups.where("component_id != doc_id").select("doc_id")
+    rows = keyed(docs).select("row.doc_id", "row")
+    return with_results(join_sparse(rows, copies, ["doc_id"], "left_anti"), {})
 
 
 def _documents(rows: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from feedmill.llm.corpus import (
     KEY,
     indexes,
     join_groups,
+    join_sparse,
     keyed,
-    side_table,
     with_results,
     without_positions,
 )
@@ -41,10 +41,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("a window needs at least one line")
     rows = keyed(docs)
     windows = materialize(_windows(rows, window), "line-windows")
-    removals = side_table(_covered_lines(windows), "removed-lines")
+    split = join_sparse(rows, _covered_lines(windows), KEY, "left").withColumn("lines", _lines())
 
     lines, removed = F.col("lines"), F.col("removed")
-    split = rows.join(removals, KEY, "left").withColumn("lines", _lines())
     remaining = F.array_join(without_positions(lines, removed), "\n")
     return with_results(
         split,

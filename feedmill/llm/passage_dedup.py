@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm import arrays
-from feedmill.llm.corpus import KEY, key_columns, keyed, side_table, with_results, without_positions
+from feedmill.llm.corpus import (
+    KEY,
+    join_sparse,
+    key_columns,
+    keyed,
+    with_results,
+    without_positions,
+)
 from feedmill.llm.texts import Texts, in_portions, valid_text
 from feedmill.operators.joins import salted_join
 from feedmill.storage.scratch import materialize
@@ -71,7 +78,7 @@ def remove_repeated_passages(
     buckets = suffixes.repartition("seed", "part")
     buckets = buckets.sortWithinPartitions("seed", "part", *KEY, "position")
     matches = materialize(buckets.mapInArrow(partial(_search_buckets, shape), _MATCH), "passages")
-    return _cut_out(docs, side_table(_merged(_later_occurrences(matches)), "passages"))
+    return _cut_out(docs, _merged(_later_occurrences(matches)))
 
 
 def _shared_seeds(texts: DataFrame, shape: _Shape, bucket_size: int) -> DataFrame:
@@ -112,7 +119,7 @@ def _cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
 
     text, spans, removed = F.col("row.text"), F.col("spans"), F.col("removed")
     words = F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)
-    rows = keyed(docs).join(removals, KEY, "left")
+    rows = join_sparse(keyed(docs), removals, KEY, "left")
     rows = rows.withColumn("words", F.when(spans.isNotNull(), words))
     remaining = F.concat(
         F.regexp_extract(text, r"^\s*", 0),

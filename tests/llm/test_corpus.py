@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.llm import queries
+from feedmill.llm.bloom import bloom_filter
+from feedmill.llm.corpus import BROADCAST_BYTES_SETTING, join_sparse
 from feedmill.llm.decontamination import find_contamination
 from feedmill.llm.line_dedup import remove_repeated_lines
 from feedmill.llm.passage_dedup import remove_repeated_passages
+from feedmill.session import session_settings
 from tests.compare import bag
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +37,47 @@ def test_texts_under_one_id_never_get_each_others_decisions(spark, lookalikes, d
 
     found = find_contamination(docs, documents(spark, [(1, copied)]).toDF("item_id", "text"))
     assert bag(found.where("not contaminated").select("text")) == bag([(clean,)])
+
+
+@pytest.mark.parametrize("max_bytes, false_share", [(1 << 20, 0.01), (8000, 0.2)])
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark, max_bytes, false_share):
+    screen = bloom_filter(spark.range(10_000), max_bytes)
+    assert screen.bits.count() * 8 * len(screen.bits.columns) <= max_bytes
+    passed, others = screen.split(spark.range(110_000).select(F.col("id").cast("int")))
+    assert others.where("id < 10000").isEmpty()
+    assert passed.count() == 110_000 - others.count() <= 10_000 + false_share * 100_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit, screened", [(0, False), (100, True), (1 << 20, False)])
+def test_a_sparse_join_equals_a_plain_one_under_any_limit(spark, how, limit, screened):
+    odd = [(None, "no id"), (3, "again"), (3, None)]
+    rows = documents(spark, [*odd, *((number, "text") for number in range(200))])
+    found = documents(spark, [*odd, *((number, "hit") for number in range(0, 300, 3))])
+    found = found.withColumnRenamed("text", "finding")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        joined = join_sparse(rows, found, ["doc_id"], how)
+    assert ("bloom" in physical_plan(joined)) == screened
+    assert bag(joined) == bag(rows.join(found, "doc_id", how))
+
+
+@pytest.mark.parametrize(
+    "job, limit",
+    [
+        (queries.line_dedup, 1000),
+        (queries.passage_dedup, 1000),
+        (queries.jaccard_join, 1000),
+        (queries.decontamination, 10_000),
+    ],
+)
+def test_screening_by_a_bloom_filter_changes_no_result(spark, sample, plans_run, job, limit):
+    expected = bag(job(spark, sample))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        assert bag(job(spark, sample)) == expected
+    assert "bloom_word" in str(plans_run)
+
+
+def test_a_contamination_report_shuffles_no_text(spark, sample, as_a_large_corpus, capsys):
+    queries.decontamination(spark, sample).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.search("text|row#", str(shuffled))
