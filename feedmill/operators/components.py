@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import salted_join
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize, materialize_step
 
 # The task code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,9 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to the smallest node that a chain of edges connects them to.
 
     ``edges`` has two columns of non-null 64-bit node ids. The result has one ``node, root`` row
-    for every node that is not itself the smallest of its component.
+    for every node that is not itself the smallest of its component. Only that table stays in
+    scratch space.
     """
     links = _pointing_down(edges.toDF("a", "b"))
+    return materialize_step(edges.sparkSession, lambda: _settled(links), "components")
+
+
+def _settled(links: DataFrame) -> DataFrame:
     while True:
         # The fuller a task is, the more of the graph it can collapse.
         stored = materialize(links, "components")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.storage.files import Files
 
+# The folder of the step that this thread is in, if any; see ``materialize_step``.
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,8 +26,11 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    root = _shared_root(spark)
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    Within ``materialize_step`` it lasts until that step is stored.
+    """
+    root = _STEP_FOLDER.get() or _shared_root(spark)
     return Files(spark, root).session_folder(f"{root}/feedmill-{purpose}-")
 
 
@@ -43,6 +50,22 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize`` what ``step`` returns, and then free the scratch tables that it made.
+
+    They are freed if it fails, too. Tables that were made before or by other threads stay.
+    """
+    path, root = f"{scratch_folder(spark, purpose)}/rows", _shared_root(spark)
+    with Files(spark, root).passing_folder(f"{root}/feedmill-{purpose}-step-") as folder:
+        outer = _STEP_FOLDER.set(folder)
+        try:
+            rows = step()
+        finally:
+            _STEP_FOLDER.reset(outer)
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, as a stream needs it for each of its batches."""

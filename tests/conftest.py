@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
@@ -55,6 +56,14 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def scratch(tmp_path, monkeypatch) -> Path:
+    """An empty folder that takes all scratch tables of the test."""
+    folder = tmp_path / "scratch"
+    monkeypatch.setattr("feedmill.storage.scratch._shared_root", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: shuffled joins, many tasks, split keys."""

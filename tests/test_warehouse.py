@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.operators.components import connected_components
 from feedmill.sources.tables import read_stored
-from feedmill.storage.scratch import scratch_folder
+from feedmill.storage.scratch import materialize, materialize_step, scratch_folder
 from feedmill.storage.warehouse import TableNotFoundError, Warehouse
 from tests.awkward import day, frame
 from tests.compare import bag
@@ -138,3 +139,33 @@ def test_scratch_space_is_never_local_on_a_cluster(spark, tmp_path, monkeypatch)
     shared.clear()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "test")
+
+
+def test_a_step_frees_its_own_tables_and_no_others(spark, scratch):
+    earlier = materialize(spark.range(3), "earlier")
+
+    def inner():
+        return materialize(earlier.where("id > 0"), "working")
+
+    result = materialize_step(spark, lambda: materialize_step(spark, inner, "inner"), "outer")
+    later = materialize(result, "later")
+    purposes = sorted(path.name.split("-")[1] for path in scratch.iterdir())
+    assert purposes == ["earlier", "later", "outer"]
+    assert bag(result) == bag(later) == bag([(1,), (2,)]) and earlier.count() == 3
+
+
+def test_a_failed_step_leaves_no_table(spark, scratch):
+    def failing():
+        materialize(spark.range(3), "working")
+        assert list(scratch.rglob("*.parquet"))
+        raise ValueError("stopped")
+
+    with pytest.raises(ValueError, match="stopped"):
+        materialize_step(spark, failing, "failing")
+    assert not list(scratch.rglob("*.parquet"))
+
+
+def test_connected_components_keep_only_their_result(spark, scratch):
+    roots = connected_components(spark.range(5).select("id", F.col("id") + 1))
+    assert len(list(scratch.rglob("_SUCCESS"))) == 1
+    assert bag(roots) == bag([(node, 0) for node in range(1, 6)])
