@@ -17,7 +17,7 @@ from feedmill.llm.line_dedup import remove_repeated_lines
 from feedmill.llm.packing import pack_batches
 from feedmill.llm.quality_cnn import classify_quality, fit_byte_cnn
 from feedmill.llm.queries import default_vocabulary, read_table, training_labels
-from feedmill.storage.scratch import materialize
+from feedmill.storage.scratch import materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,11 +79,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next one."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``, storing each result as Parquet for the next one.
+
+    Once a stage is stored, its working tables and the result of the stage before it are freed.
+    """
+
+    def result_after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return materialize_step(spark, lambda: stage(spark, result_after(stages - 1), sf_dir), name)
+
+    return result_after(len(STAGES))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def corpus(spark, tmp_path_factory) -> str:
     return folder
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corpus):
+def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corpus, scratch):
     docs, dropped = spark.read.parquet(table_path(corpus, "documents")), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, corpus), name)
@@ -53,8 +53,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     assert dropped == [set(range(0, 300, 4)), {1003}, {1005}, {1006}]
     shortened = docs.where("doc_id = 1002").first()
     assert shortened.text == prose(1002, 60) and shortened.n_chars == len(shortened.text)
+
+    stored_before = set(scratch.rglob("_SUCCESS"))
     packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus).collect()}
     assert packed == {row.doc_id for row in docs.collect()}
+    assert len(set(scratch.rglob("_SUCCESS")) - stored_before) == 1
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
