@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from feedmill.storage.scratch import scratch_folder
 
 SHARDS = 8
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -55,6 +59,33 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+# For documents with distinct ids.
+JACCARD_JOIN_SQL = rf"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))
+    ]) AS shingle
+    FROM docs WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 75 * (a.n + b.n - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM docs
+    UNION
+    SELECT other, origin FROM reached JOIN links ON doc_id = one WHERE origin < other
+)
+SELECT doc_id, n AS n_shingles, min(origin) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place and checksum."""
     folder = scratch_folder(spark, "token-files")
@@ -94,6 +125,32 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+# For documents with distinct ids.
+LINE_DEDUP_SQL = """
+WITH split AS (
+    SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+    FROM (SELECT doc_id, unnest(range(len(parts))) AS place, unnest(parts) AS line FROM split)
+), runs AS (
+    SELECT doc_id, place, list(place) OVER ahead AS places, list(content) OVER ahead AS run
+    FROM lines WHERE content <> ''
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), later AS (
+    SELECT * FROM runs WHERE len(run) = 3
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
+), covered AS (
+    SELECT DISTINCT doc_id, unnest(places) AS place, true AS removed FROM later
+)
+SELECT doc_id, count(*) FILTER (content <> '') AS n_lines, count(removed) AS n_removed_lines,
+    CASE WHEN count(line) > 0 THEN
+        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NULL), '')
+    END AS text
+FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, place)
+GROUP BY doc_id
+"""
+
+
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality with a network trained on the labels that aren't held out."""
     docs = read_table(spark, sf_dir, "documents")
@@ -119,3 +176,35 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+DECONTAMINATION_SQL = rf"""
+WITH items AS (
+    SELECT item_id::VARCHAR AS item,
+        regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM benchmark
+), docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+        regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), windows AS (
+    SELECT DISTINCT item, least(len(words), 13) AS width, unnest([
+        array_to_string(words[i + 1:i + 13], ' ') FOR i IN range(greatest(len(words) - 12, 1))
+    ]) AS phrase
+    FROM items WHERE len(words) > 0
+), phrases AS (
+    SELECT row_no, unnest(range(len(words) - width + 1)) AS start, unnest([
+        array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)
+    ]) AS phrase
+    FROM docs JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
+), covered AS (
+    SELECT row_no, item, unnest(range(start, start + width)) AS place
+    FROM phrases JOIN windows USING (phrase)
+), counted AS (
+    SELECT row_no, doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
+        count(DISTINCT item) AS n_items,
+        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256
+    FROM docs LEFT JOIN covered USING (row_no) GROUP BY ALL
+)
+SELECT * EXCLUDE (row_no), n_hit > 0 AND 20 * n_hit >= n_words AS contaminated FROM counted
+"""
