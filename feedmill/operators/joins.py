@@ -32,11 +32,11 @@ def salted_join(
 
     ``how`` is inner, left, left_semi or left_anti. Null keys match nothing.
 
-    Spark still broadcasts a side that it has measured to be small. Its own handling of skew in
-    larger joins doesn't apply next to an aggregation, which is where most of these joins stand. So
-    the keys of ``left`` are sampled first, right away. Each task then sends its rows with a hot
-    key to a partition of its own, and the rows of ``right`` for hot keys go to all of them. The
-    sample only decides where rows meet; the result is that of a plain join.
+    If Spark knows a side to be small and broadcasts it, there is nothing to spread. Its own
+    handling of skew in larger joins doesn't apply next to an aggregation, which is where most of
+    these joins stand. So the keys of ``left`` are then sampled, right away. Each task sends its
+    rows with a hot key to a partition of its own, and the rows of ``right`` for hot keys go to all
+    of them. The sample only decides where rows meet; the result is that of a plain join.
 
     ``keys_like`` is a cheaper table to sample, in which ``left_on`` is at least as skewed.
     """
@@ -46,9 +46,10 @@ def salted_join(
     left_key, right_key = column(left_on).cast(key_type), F.col(_KEY)
     right = right.withColumn(_KEY, column(right_on).cast(key_type)).drop(right_on)
 
-    hot = _hot_hashes(left if keys_like is None else keys_like, left_key)
-    if not hot:
-        return left.join(right, left_key == right_key, how).drop(_KEY)
+    plain = left.join(right, left_key == right_key, how)
+    sampled = left if keys_like is None else keys_like
+    if _broadcasts_a_side(plain) or not (hot := _hot_hashes(sampled, left_key)):
+        return plain.drop(_KEY)
 
     ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random salt, the partition number comes out the same when a task is run again.
@@ -60,6 +61,10 @@ def salted_join(
     return joined.drop(_KEY, _LEFT_SALT, _RIGHT_SALT)
 
 
+def _broadcasts_a_side(join: DataFrame) -> bool:
+    return join._jdf.queryExecution().sparkPlan().nodeName() == "BroadcastHashJoin"
+
+
 def _hot_hashes(rows: DataFrame, key: Column) -> list[int]:
     """The hashes of the hottest keys, null included. Any other holds under 0.1% of the rows."""
     min_rows = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS))

@@ -47,6 +47,15 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark):
     assert largest_partition(salted_join(left, right, "key", "id", "left")) < 1.5 * even_share
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_keys_are_sampled_only_for_a_join_that_shuffles(spark, plans_run, how):
+    left, right = skewed(spark), spark.range(500).withColumn("tag", F.col("id"))
+    salted_join(left, right, "key", "id", how)
+    assert plans_run == []
+    salted_join(left, right.hint("merge"), "key", "id", how)
+    assert "Sample" in str(plans_run)
+
+
 def test_lookup_join_renames_clashes_and_can_keep_unmatched_facts(spark):
     facts = frame(spark, "id int, owner int, name string", [(1, 7, "post"), (2, None, "lost")])
     owners = frame(spark, "id int, name string", [(7, "Ann"), (None, "nobody")])
