@@ -22,6 +22,7 @@ from feedmill.sources.http import Client
 from feedmill.sources.landing import RESPONSE_LOG, check_endpoints, land_feeds
 from feedmill.sources.responses import logged_dates
 from feedmill.sources.tables import read_stored
+from feedmill.storage.scratch import scratch_scope
 from feedmill.storage.warehouse import Warehouse, check_name
 
 log = logging.getLogger(__name__)
@@ -201,7 +202,8 @@ class Refresh:
                 finish_export(self._warehouse, current)
             if blocking := [name for name in stale if name not in table.sources]:
                 return self._entry(run, table, manifest.SKIPPED, f"{blocking[0]} was not refreshed")
-            self._build(run, table)
+            with scratch_scope():
+                self._build(run, table)
         except Exception as error:
             log.warning("%s was not refreshed: %s", table.name, brief(error))
             log.debug("what stopped %s", table.name, exc_info=True)

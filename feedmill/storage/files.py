@@ -73,12 +73,13 @@ class Files:
 
     @contextmanager
     def passing_folder(self, prefix: str) -> Iterator[str]:
-        """Give an unused path that starts with ``prefix``, and remove it after the block."""
-        path = prefix + uuid.uuid4().hex
+        """Make a new folder that lasts until the block or the application ends."""
+        path = self.session_folder(prefix)
         try:
             yield path
         finally:
             self._fs.delete(self._path(path), True)
+            self._fs.cancelDeleteOnExit(self._path(path))
 
     def session_folder(self, prefix: str) -> str:
         """Make a new folder that lasts until the Spark application ends."""

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.storage.files import Files
 
-# The folder of the step that this thread is in, if any; see ``materialize_step``.
-_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
+# The innermost ``scratch_scope`` that this thread is in, if any.
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,13 +25,30 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables that a block makes when it ends or fails.
+
+    Tables that were made before or by other threads stay.
+    """
+    with ExitStack() as scope:
+        outer = _SCOPE.set(scope)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 
-    Within ``materialize_step`` it lasts until that step is stored.
+    Within a ``scratch_scope`` it lasts until that ends.
     """
-    root = _STEP_FOLDER.get() or _shared_root(spark)
-    return Files(spark, root).session_folder(f"{root}/feedmill-{purpose}-")
+    root, scope = _shared_root(spark), _SCOPE.get()
+    files, prefix = Files(spark, root), f"{root}/feedmill-{purpose}-"
+    if scope is None:
+        return files.session_folder(prefix)
+    return scope.enter_context(files.passing_folder(prefix))
 
 
 def materialize(
@@ -51,26 +68,16 @@ def materialize(
 
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """``materialize`` what ``step`` returns, and then free the scratch tables that it made.
-
-    They are freed if it fails, too. Tables that were made before or by other threads stay.
-    """
-    path, root = f"{scratch_folder(spark, purpose)}/rows", _shared_root(spark)
-    with Files(spark, root).passing_folder(f"{root}/feedmill-{purpose}-step-") as folder:
-        outer = _STEP_FOLDER.set(folder)
-        try:
-            rows = step()
-        finally:
-            _STEP_FOLDER.reset(outer)
+    """``materialize`` what ``step`` returns, and then free the scratch tables that it made."""
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with scratch_scope():
+        rows = step()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, as a stream needs it for each of its batches."""
-    spark = rows.sparkSession
-    root = _shared_root(spark)
-    with Files(spark, root).passing_folder(f"{root}/feedmill-{purpose}-") as path:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+    """``materialize`` within a ``scratch_scope``, as a stream needs it for each of its batches."""
+    with scratch_scope():
+        yield materialize(rows, purpose)

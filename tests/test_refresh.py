@@ -236,6 +236,18 @@ def test_catching_up_builds_a_table_of_all_days_once_for_all_news(spark, warehou
     assert list(map(len, runs)) == [1, 0, 1] and warehouse.read("copy").count() == 3
 
 
+def test_working_tables_are_freed_once_a_table_is_published_or_fails(warehouse, log, scratch):
+    assets = {
+        "all": fetch("notes", all_days=True),
+        "strict": fetch("notes", all_days=True, strict=True),
+        "numbered": {"type": "row_ordinal", "depends_on": "all", "args": {"order_by": ["text"]}},
+    }
+    manifest = Refresh(warehouse, [parse_config({"assets": assets}, "job")], responses=log).run()
+    assert statuses(manifest) == {"all": "refreshed", "strict": "failed", "numbered": "refreshed"}
+    assert bag(warehouse.read("numbered").drop("run_date")) == bag([(0, "new"), (1, "old")])
+    assert list(scratch.iterdir()) == []
+
+
 def test_a_missing_source_bad_sql_or_bad_schema_fails_before_any_write(warehouse, log, tmp_path):
     (tmp_path / "bad.sql").write_text("SELECT no_such_column FROM todos")
     bad_sql = {"sources": "todos", "assets": {"t": {"depends_on": "todos", "sql_file": "bad.sql"}}}
