@@ -64,15 +64,19 @@ def side_table(rows: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored) else stored.hint("merge")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Add to rows what is known of their group, which may hold any share of them.
 
     ``groups`` is stored and measured. If it is small it is broadcast, and otherwise the join salts
-    the hot keys, for which it samples ``rows``; these should be cheap to read again.
+    the hot keys. For that it samples ``rows``, which it stores first if they are ``costly``.
     """
     stored = materialize(groups, "groups")
     if _is_small(stored):
         return rows.join(F.broadcast(stored), key, how)
+    if costly:
+        rows = materialize(rows, "members")
     return salted_join(rows, stored.hint("merge"), key, key, how)
 
 

@@ -4,7 +4,8 @@ The hashes of the benchmark's word n-grams are broadcast as a set, and every win
 document is looked up in it while the text is scanned. The few hits are then compared with the
 benchmark's words, and nothing else is shuffled. The default limit on broadcasts holds two million
 n-grams as hashes, or forty million as a Bloom filter, whose false hits the comparison weeds out.
-Raise it for a still larger benchmark, whose join would otherwise shuffle all windows.
+Raise it for a still larger benchmark, whose join would otherwise shuffle all windows. If the
+benchmark's words are too many to broadcast, a passage that many documents quote is salted.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from feedmill.llm.corpus import (
     KEY,
     indexes,
+    join_groups,
     join_sparse,
     keyed,
-    side_table,
     with_results,
     without_positions,
 )
+from feedmill.storage.scratch import materialize
 
 # Words are separated by all ASCII characters but letters and digits.
 _IN_WORD, _SEPARATOR = r"[\p{Alnum}\P{ASCII}]", r"[\p{ASCII}&&\P{Alnum}]"
@@ -105,7 +107,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
     items = items.withColumn("width", F.least(F.array_size("words"), F.lit(window)))
     windows = _phrases(items.where(F.array_size("words") > 0)).groupBy("phrase")
-    return side_table(windows.agg(F.collect_set("item_id").alias("items")), "benchmark-windows")
+    return materialize(windows.agg(F.collect_set("item_id").alias("items")), "benchmark-windows")
 
 
 def _hits(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def _hits(rows: DataFrame, windows: DataFrame) -> DataFrame:
     hashed = F.xxhash64("phrase").alias("hash")
     hashes = windows.select(hashed)
     suspects = join_sparse(phrases.select("*", hashed), hashes, ["hash"], "left_semi")
-    found = suspects.join(windows, "phrase")
+    found = join_groups(suspects, windows, "phrase", costly=True)
     positions = F.sequence("start", F.col("start") + F.col("width") - 1)
     covered = found.select(*KEY, "items", F.explode(positions).alias("position"))
     return covered.groupBy(*KEY).agg(

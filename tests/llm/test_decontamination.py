@@ -68,6 +68,13 @@ def test_odd_rows_and_very_long_texts_on_both_sides(spark, as_a_large_corpus):
     assert outcome(find(spark, docs, items)) == bag(brute_force(docs, items))
 
 
+def test_a_passage_that_many_documents_quote_is_salted(spark, as_a_large_corpus, plans_run):
+    items = [(number, prose(number, 15)) for number in range(20)]
+    docs = [(doc, f"{prose(doc, 30)} {items[0][1] * (doc % 2)}") for doc in range(100, 300)]
+    assert outcome(find(spark, docs, items)) == bag(brute_force(docs, items))
+    assert re.search(r"Exchange hashpartitioning\(\S*phrase#.*_left_salt", "\n".join(plans_run))
+
+
 def test_hit_spans_are_cut_out(spark):
     docs = [(1, "-- Keep: The ANSWER is 42. Keep too"), (2, "clean,  text "), (3, None)]
     cut = cut_benchmark_spans(find(spark, docs, [(1, "the answer is 42")], "pieces"))
