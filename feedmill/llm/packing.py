@@ -69,6 +69,24 @@ def pack_batches(
     )
 
 
+def padded_batches(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Gather a result of ``pack_batches`` into a row for each batch, ready for a trainer to read.
+
+    ``token_ids`` holds the bytes of a matrix of ``vocabulary.dtype`` with ``padded_length``
+    columns, filled up with the end id. For each of its rows, ``sequences`` gives the ``doc_id``,
+    ``token_offset`` and ``n_tokens``, from which the padding can be masked. The token budget bounds
+    what a task gathers for one batch. Other columns are ignored, and no rows give no rows.
+    """
+    filler = np.array(vocabulary.end_id, vocabulary.dtype).tobytes()
+    padded = F.rpad("token_ids", F.col("padded_length") * len(filler), F.lit(filler))
+    origin = F.struct("batch_row", "doc_id", "token_offset", "n_tokens")
+    rows = sequences.withColumn("token_ids", padded)
+    return rows.groupBy("batch_id", "bucket", "padded_length").agg(
+        F.sort_array(F.collect_list(origin)).alias("sequences"),
+        F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY batch_row)").alias("token_ids"),
+    )
+
+
 def bucket_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The at most ``buckets`` lengths to pad up to that need the least padding in all.
 

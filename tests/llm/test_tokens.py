@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from feedmill.llm import queries
-from feedmill.llm.packing import bucket_boundaries, pack_batches
+from feedmill.llm.packing import bucket_boundaries, pack_batches, padded_batches
 from feedmill.llm.token_files import decode, encode, read_token_files, write_token_files
 from feedmill.llm.tokens import load_vocabulary, tokenize
 from feedmill.session import session_settings
@@ -142,7 +142,24 @@ def test_odd_rows_are_packed_alike_for_any_partitioning(spark, vocabulary):
         assert bag(pack_batches(docs.repartition(3), vocabulary, 32, 100, 4)) == bag(sequences)
 
 
+def test_padded_batches_are_matrices_that_give_the_texts_back(spark, vocabulary):
+    texts = {**dict(enumerate(ODD_TEXTS)), None: "no id", 70: prose(1, 2000)}
+    sequences = pack_batches(documents(spark, texts.items()), vocabulary, 32, 100, 4)
+    pieces = defaultdict(dict)
+    for batch in padded_batches(with_clashes(sequences, "sequences"), vocabulary).collect():
+        shape = len(batch.sequences), batch.padded_length
+        matrix = np.frombuffer(batch.token_ids, vocabulary.dtype).reshape(shape)
+        assert matrix.size <= 100
+        for ids, origin in zip(matrix.tolist(), batch.sequences):
+            assert set(ids[origin.n_tokens :]) <= {vocabulary.end_id}
+            pieces[origin.doc_id][origin.token_offset] = ids[: origin.n_tokens]
+    joined = {doc: [one for at in sorted(some) for one in some[at]] for doc, some in pieces.items()}
+    assert joined == dict(zip(texts, library_ids(vocabulary, texts.values())))
+
+
 def test_no_documents(spark, vocabulary, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary)
     assert read_token_files(spark, str(tmp_path)).collect() == []
     assert pack_batches(documents(spark, []), vocabulary).collect() == []
+    nothing = pack_batches(documents(spark, []), vocabulary)
+    assert padded_batches(nothing, vocabulary).collect() == []
