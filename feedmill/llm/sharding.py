@@ -11,17 +11,20 @@ by ``shard``. A version's map is written last and names its table, so readers ne
 from __future__ import annotations
 
 import json
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.llm.corpus import KEY, keyed, number_within, with_results
+from feedmill.llm.corpus import KEY, keyed, with_results
 from feedmill.session import local_frame
 from feedmill.storage.files import Files
 
+_LAYOUT = "virtual_slot int, shard int, first_position bigint"
+
 
 class SlotMap(NamedTuple):
     """One version of a sharded corpus: the shard and bytes of every slot, and its table."""
@@ -41,6 +44,7 @@ def write_shards(
 
     ``slots`` is fixed by the first version. A task sorts a slot, so choose enough to keep them
     under a gigabyte or so. Slots move until shards differ by at most ``tolerance`` of their mean.
+    ``docs`` is read twice, to weigh the slots and to write them, and must come out the same.
 
     Rows keep their columns and get ``size`` (the text's UTF-8 bytes, none if it is null, plus 1),
     ``virtual_slot``, ``shard`` and ``position`` in the shard, from 0 without gaps; these replace
@@ -58,14 +62,16 @@ def write_shards(
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint") + 1
     slot = F.pmod(F.xxhash64(*KEY), F.lit(slots)).cast("int")
     rows = keyed(docs).withColumns({"size": size, "virtual_slot": slot})
-    sizes = np.zeros(slots, np.int64)
-    for number, total in rows.groupBy("virtual_slot").sum("size").collect():
-        sizes[number] = total
+    totals = rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
+    sizes, counts = np.zeros((2, slots), np.int64)
+    for number, slot_bytes, slot_rows in totals.collect():
+        sizes[number], counts[number] = slot_bytes, slot_rows
     owners = balance(sizes, shards, earlier and earlier.shard_of_slot, tolerance)
 
-    table = [{"virtual_slot": number, "shard": shard} for number, shard in enumerate(owners)]
-    table = F.broadcast(local_frame(spark, table, "virtual_slot int, shard int"))
-    placed = number_within(rows.join(table, "virtual_slot"), "shard", "virtual_slot", KEY)
+    layout = F.broadcast(local_frame(spark, _layout(owners, counts.tolist()), _LAYOUT))
+    in_slot = F.row_number().over(Window.partitionBy("shard", "virtual_slot").orderBy(*KEY)) - 1
+    placed = rows.join(layout, "virtual_slot")
+    placed = placed.withColumn("position", F.col("first_position") + in_slot)
     added = {name: F.col(name) for name in ("size", "virtual_slot", "position", "shard")}
     placed = with_results(placed, added)
 
@@ -128,5 +134,14 @@ def balance(
     return owners.tolist()
 
 
+def _layout(owners: list[int], counts: list[int]) -> list[dict]:
+    """Each slot's shard and its first position there, given the number of rows in every slot."""
+    layout, filled = [], Counter()
+    for slot, (shard, count) in enumerate(zip(owners, counts)):
+        layout.append({"virtual_slot": slot, "shard": shard, "first_position": filled[shard]})
+        filled[shard] += count
+    return layout
+
+
 def _map_path(folder: str, version: int) -> str:
     return f"{folder}/maps/{version:08}.json"

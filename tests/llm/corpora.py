@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +76,8 @@ def labelled(spark: SparkSession, count: int = 300) -> tuple[DataFrame, DataFram
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def scans_of_texts(plans: Iterable[str]) -> int:
+    """How often some plans read the texts of a stored table of documents."""
+    return sum(len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", plan)) for plan in plans)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from feedmill.llm import queries
 from feedmill.llm.sharding import balance, read_shards, read_slot_map, write_shards
 from tests.compare import bag
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_kept,
+    documents,
+    prose,
+    scans_of_texts,
+    with_clashes,
+)
 
 
 def assert_gapless(pairs) -> None:
@@ -30,6 +37,11 @@ def test_the_sample_is_split_into_equal_bytes(spark, sample, sample_texts):
     assert len(loads) == 8 and loads.max() <= 1.005 * loads.min()
 
 
+def test_texts_are_read_once_to_weigh_and_once_to_write(spark, sample, tmp_path, plans_run):
+    write_shards(queries.read_table(spark, sample, "documents"), str(tmp_path), 8)
+    assert scans_of_texts(plans_run) == 2
+
+
 def test_one_more_shard_moves_little_and_keeps_the_old_version(spark, tmp_path):
     rows = [(doc, "copy " * 20 if doc % 3 else prose(doc, doc % 90)) for doc in range(3000)]
     folder, docs = str(tmp_path), documents(spark, rows)
