@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.texts import valid_text
 from feedmill.session import local_frame
+from feedmill.storage.scratch import materialized
 
 _FOLDS = 5
 
@@ -39,24 +40,29 @@ def labelled_sample(
     """Draw at most ``max_rows`` labelled documents with at most ``max_bytes`` of text in all.
 
     The draw depends on the ids alone, not on the partitioning. Rows without id or label teach
-    nothing. If an id is repeated, its lowest label and its last text in sort order count.
+    nothing. If an id is repeated, its lowest label and its last text in sort order count. The
+    corpus's texts are read once.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id")
     known = known.agg((F.min(label).cast("int") > 0).cast("int").alias("label"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).collect()
 
-    def texts_of(ranks: list[int]) -> DataFrame:
-        ids = [{"doc_id": drawn[rank].doc_id, "rank": rank} for rank in ranks]
-        ids = local_frame(docs.sparkSession, ids, "doc_id bigint, rank int")
-        texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-        return texts.groupBy("rank").agg(F.max(valid_text("text")).alias("text"))
+    ids = [{"doc_id": row.doc_id, "rank": rank} for rank, row in enumerate(drawn)]
+    ids = local_frame(docs.sparkSession, ids, "doc_id bigint, rank int")
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    texts = texts.groupBy("rank").agg(F.max(valid_text("text")).alias("text"))
+    with materialized(texts, "sample") as stored:
+        taken = _first_that_fit(stored, max_bytes).toArrow().sort_by("rank")
+    marks = [drawn[rank].label for rank in taken["rank"].to_pylist()]
+    return Sample(taken["text"].combine_chunks(), np.array(marks, np.float32))
 
-    sizes = texts_of(list(range(len(drawn)))).select("rank", F.octet_length("text")).collect()
-    taken, room = [], max_bytes
-    for rank, size in sorted(sizes):
+
+def _first_that_fit(texts: DataFrame, room: int) -> DataFrame:
+    """Go through a bounded table of texts by ``rank``, and take each for which there is room."""
+    taken = []
+    for rank, size in sorted(texts.select("rank", F.octet_length("text")).collect()):
         if size <= room:
-            taken.append(rank)
+            taken.append({"rank": rank})
             room -= size
-    texts = texts_of(taken).toArrow().sort_by("rank")["text"].combine_chunks()
-    return Sample(texts, np.array([drawn[rank].label for rank in taken], np.float32))
+    return texts.join(F.broadcast(local_frame(texts.sparkSession, taken, "rank int")), "rank")

@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     labelled,
     physical_plan,
     prose,
+    scans_of_texts,
     with_clashes,
 )
 
@@ -119,6 +120,12 @@ def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark):
     assert 2000 < sum(map(len, small)) <= 3000
 
 
+def test_drawing_the_sample_reads_the_texts_once(spark, sample, plans_run, scratch):
+    docs, labels = (queries.read_table(spark, sample, name) for name in ("documents", "labels"))
+    assert len(labelled_sample(docs, labels, "quality", 40, 10**6).texts) == 40
+    assert scans_of_texts(plans_run) == 1 and not list(scratch.rglob("*.parquet"))
+
+
 def test_odd_labels(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
     pairs = [(1, 1), (1, 0), (2, 1), (3, None), (None, 1), (4, 1)]
