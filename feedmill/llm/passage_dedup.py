@@ -73,7 +73,7 @@ def remove_repeated_passages(
         raise ValueError("a passage needs at least one word")
     shape = _Shape(min_words, max(min_words // 3, 1))
     texts = docs.select(*key_columns(), valid_text("text").alias("text"))
-    suffixes = texts.join(_shared_seeds(texts, shape, bucket_size), KEY)
+    suffixes = join_sparse(texts, _shared_seeds(texts, shape, bucket_size), KEY, "inner")
     suffixes = suffixes.mapInArrow(partial(_cut_suffixes, shape), _SUFFIX)
     buckets = suffixes.repartition("seed", "part")
     buckets = buckets.sortWithinPartitions("seed", "part", *KEY, "position")
