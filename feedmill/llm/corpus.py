@@ -84,13 +84,20 @@ def join_sparse(rows: DataFrame, found: DataFrame, on: list[str], how: str) -> D
     """Join wide rows with what was ``found`` for some of them, and leave the others in place.
 
     ``how`` is inner, left, left_semi or left_anti, and the result is that of a plain join.
-    ``found`` is stored and measured. If it is small it is broadcast. Otherwise a Bloom filter of
-    its keys is, and only the rows that pass it are shuffled; ``rows`` may then be read twice and
-    must come out the same. All rows are shuffled only if not even a filter fits the limit.
+    ``found`` is stored and measured. If it is small it is broadcast; else see ``join_screened``.
     """
     stored = materialize(found, "found")
     if _is_small(stored):
         return rows.join(F.broadcast(stored), on, how)
+    return join_screened(rows, stored, on, how)
+
+
+def join_screened(rows: DataFrame, stored: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join wide rows with a large ``stored`` table, shuffling only those that may have a match.
+
+    A Bloom filter of the stored keys picks them; ``rows`` may be read twice and must come out the
+    same. All rows are shuffled only if not even a filter fits the limit on broadcasts.
+    """
     screen = bloom_filter(stored.select(on), _broadcast_limit(rows.sparkSession))
     if screen is None:
         return rows.join(stored.hint("merge"), on, how)

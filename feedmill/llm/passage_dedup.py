@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from feedmill.llm import arrays
 from feedmill.llm.corpus import (
     KEY,
+    join_screened,
     join_sparse,
     key_columns,
     keyed,
@@ -73,7 +74,7 @@ def remove_repeated_passages(
         raise ValueError("a passage needs at least one word")
     shape = _Shape(min_words, max(min_words // 3, 1))
     texts = docs.select(*key_columns(), valid_text("text").alias("text"))
-    suffixes = join_sparse(texts, _shared_seeds(texts, shape, bucket_size), KEY, "inner")
+    suffixes = join_screened(texts, _shared_seeds(texts, shape, bucket_size), KEY, "inner")
     suffixes = suffixes.mapInArrow(partial(_cut_suffixes, shape), _SUFFIX)
     buckets = suffixes.repartition("seed", "part")
     buckets = buckets.sortWithinPartitions("seed", "part", *KEY, "position")
@@ -88,7 +89,8 @@ def _shared_seeds(texts: DataFrame, shape: _Shape, bucket_size: int) -> DataFram
     shared = seeds.groupBy("seed").count().where("count > 1")
     shared = shared.select("seed", F.ceil(F.col("count") / bucket_size).cast("int").alias("parts"))
     wanted = salted_join(seeds, materialize(shared, "seeds"), "seed", "seed")
-    return wanted.groupBy(*KEY).agg(F.collect_set(F.struct("position", "parts")).alias("wanted"))
+    wanted = wanted.groupBy(*KEY).agg(F.collect_set(F.struct("position", "parts")).alias("wanted"))
+    return materialize(wanted, "seeds")
 
 
 def _later_occurrences(matches: DataFrame) -> DataFrame:

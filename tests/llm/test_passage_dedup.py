@@ -54,9 +54,10 @@ def test_split_buckets_and_tangled_repeats_are_exact(spark, as_a_large_corpus, w
     assert outcome(result) == bag(brute_force(texts, width))
 
 
-def test_few_repeats_need_no_shuffle_of_the_texts(spark, sample, as_on_a_cluster, plans_run):
-    queries.passage_dedup(spark, sample).collect()
-    assert "SortMergeJoin [doc#" not in str(plans_run)
+def test_texts_are_screened_before_they_meet_their_seeds(spark, sample, plans_run):
+    queries.passage_dedup(spark, sample)
+    (search,) = (plan for plan in plans_run if "SortMergeJoin [doc#" in plan)
+    assert "bloom_word" in search
 
 
 def test_odd_and_very_long_texts(spark):
