@@ -27,7 +27,7 @@ from feedmill.storage.warehouse import check_name
 ALL = "*"
 API_FETCH, TRANSFORM = "api_fetch", "transform"
 
-_COMMON_KEYS = {"type", "description", "single_file", "preview_order", "checks"}
+_COMMON_KEYS = {"type", "description", "single_file", "plain_export", "preview_order", "checks"}
 _PAGE_COUNTS = ("expected_pages", "max_failed_pages", "max_pages")
 _FETCH_KEYS = {
     *_COMMON_KEYS,
@@ -52,6 +52,7 @@ class Table:
     description: str
     inputs: tuple[str, ...] = ()
     single_file: bool = False
+    plain_export: bool = False
     preview_order: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
 
@@ -181,6 +182,7 @@ def _table(
         "name": name,
         "group": group,
         "single_file": bool(settings.get("single_file")),
+        "plain_export": bool(settings.get("plain_export")),
         "preview_order": _names(settings.get("preview_order")),
         "checks": tuple(parse_check({**_mapping(check), "table": name}) for check in checks),
     }

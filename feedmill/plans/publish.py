@@ -32,7 +32,13 @@ def publish_table(warehouse: Warehouse, table: Table, rows: DataFrame, notes: No
 
     with JobPool(warehouse.spark, max_workers=1) as pool:
         preview = pool.submit(markdown_preview, written, table.preview_order)
-        export = stage_export(written, warehouse.export_folder, table.name, table.single_file)
+        export = stage_export(
+            written,
+            warehouse.export_folder,
+            table.name,
+            table.single_file,
+            compress=not table.plain_export,
+        )
     notes = {
         **notes,
         "num_records": staged.rows_written,

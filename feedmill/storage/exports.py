@@ -34,6 +34,9 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Higher levels take longer and save only a few percent more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def export_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
@@ -45,17 +48,23 @@ def export_csv(rows: DataFrame, folder: str, name: str, single_file: bool = Fals
     return publish_export(Files(rows.sparkSession, folder), staged, folder, name)
 
 
-def stage_export(rows: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
+def stage_export(
+    rows: DataFrame, folder: str, name: str, single_file: bool = False, compress: bool = False
+) -> str:
     """Write an export where readers don't look for it, and return that place.
 
     ``single_file`` has one task write everything, so it suits only tables of modest size.
+    ``compress`` writes the part files as ``.csv.gz``. A single file stays plain text, because
+    readers tell the compression from the name, and its name ends in ``.csv``.
     """
     files = Files(rows.sparkSession, folder)
     with files.new_folder(f"{folder}/_staged/{name}-") as staged:
         if not rows.columns:
             files.create_text(f"{staged}/part-00000.csv", "\n")
+        elif single_file:
+            _write_csv(rows.coalesce(1), staged, compress=False)
         else:
-            _write_csv(rows.coalesce(1) if single_file else rows, staged)
+            _write_csv(rows, staged, compress)
     if not single_file:
         return staged
     (part,) = (entry for entry in files.names(staged) if entry.startswith("part-"))
@@ -87,7 +96,7 @@ def replaced_exports(files: Files, folder: str) -> list[str]:
     return [f"{folder}/_replaced/{name}" for name in files.names(f"{folder}/_replaced")]
 
 
-def _write_csv(rows: DataFrame, path: str) -> None:
+def _write_csv(rows: DataFrame, path: str, compress: bool) -> None:
     flat = [
         as_text(column(f.name), f.dataType).alias(f.name)
         if isinstance(f.dataType, (*NESTED_TYPES, T.BinaryType))
@@ -96,4 +105,4 @@ def _write_csv(rows: DataFrame, path: str) -> None:
     ]
     # Unquoted, a lone null would make an empty line, which readers skip.
     writer = rows.select(flat).write.option("quoteAll", len(flat) == 1)
-    writer.options(**CSV_DIALECT, **_TIME_FORMATS).csv(path)
+    writer.options(**CSV_DIALECT, **_TIME_FORMATS, **(_GZIP if compress else {})).csv(path)

@@ -8,7 +8,7 @@ goes to a new folder, and a small numbered record then names the folders that ma
 
 Readers follow the highest record, so they never see a failed or unfinished write. Published
 folders are never changed or removed; ``superseded_folders`` lists those that may be expired.
-A table has one writer at a time.
+A table has one writer at a time. Files are compressed with zstd unless the session names a codec.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from feedmill.storage.files import Files
 
 DELETED = "_deleted"
 _WRITE = "_feedmill_write"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 Notes = Mapping[str, Any]
@@ -259,8 +260,9 @@ class Warehouse:
     ) -> tuple[str, int]:
         counted = Observation()
         rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
+        codec = self.spark.conf.get(_CODEC_SETTING, "zstd")
         with self.files.new_folder(f"{self._data_path(name)}/{_WRITE}={number}-") as path:
-            rows.write.parquet(path, partitionBy=partition_by)
+            rows.write.parquet(path, partitionBy=partition_by, compression=codec)
         return path.rpartition("/")[2], counted.get["rows"]
 
     def _last_number(self, name: str) -> int:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from feedmill.session import case_sensitive, is_case_sensitive
 from feedmill.sources.csv_files import read_csv
 from feedmill.storage.files import Files
 from feedmill.storage.warehouse import TableNotFoundError, Warehouse
-from tests.awkward import day, response, response_log
+from tests.awkward import TEXTS, day, frame, response, response_log
 from tests.compare import bag
 
 
@@ -63,6 +65,10 @@ def exported(warehouse, name):
     return read_csv(warehouse.spark, path, warehouse.read(name).schema)
 
 
+def bytes_under(folder):
+    return sum(path.stat().st_size for path in Path(folder).rglob("part-*"))
+
+
 def test_tables_are_stored_exported_and_recorded_and_a_rerun_replaces_them(spark, warehouse, log):
     refresh = Refresh(warehouse, [FEEDS], responses=log)
     refresh.run(day(1))
@@ -128,6 +134,38 @@ def test_a_selection_leaves_all_other_tables_and_exports_untouched(warehouse, lo
     assert before and other_files() == before
 
 
+def test_an_export_takes_a_fraction_of_the_space_of_a_plain_one(spark, warehouse):
+    url = F.format_string("https://img.example/p/%x.jpg", F.hash("id"))
+    photos = spark.range(5000).withColumn("url", url)
+    warehouse.replace("photos", photos)
+    config = parse_config({"sources": "photos", "assets": {"t": {"depends_on": "photos"}}}, "job")
+    entry = Refresh(warehouse, [config]).run().raise_on_failure().entries["t"]
+    assert bag(exported(warehouse, "t")) == bag(photos)
+    as_text = sum(len(f"{row.id},{row.url}\n") for row in photos.collect())
+    assert bytes_under(entry.csv_path) < as_text / 3
+
+
+@pytest.mark.parametrize("texts", [TEXTS, []], ids=["awkward", "empty"])
+@pytest.mark.parametrize(
+    ("settings", "ending", "opener"),
+    [({}, ".csv.gz", gzip.open), ({"plain_export": True}, ".csv", open)],
+    ids=["gzip", "plain"],
+)
+def test_other_tools_can_read_an_export(spark, warehouse, settings, ending, opener, texts):
+    warehouse.replace("notes", frame(spark, "id bigint, text string", list(enumerate(texts))))
+    declared = {"sources": "notes", "assets": {"t": {"depends_on": "notes", **settings}}}
+    manifest = Refresh(warehouse, [parse_config(declared, "job")]).run().raise_on_failure()
+    parts, rows = list(Path(manifest.entries["t"].csv_path).glob("part-*")), []
+    assert parts and all(part.name.endswith(ending) for part in parts)
+    for part in parts:
+        with opener(part, "rt", newline="", encoding="utf-8") as file:
+            header, *lines = csv.reader(file)
+        assert header == ["id", "text"]
+        rows += lines
+    assert bag(rows) == bag([(str(number), text or "") for number, text in enumerate(texts)])
+    assert exported(warehouse, "t").count() == len(texts)
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_stopped_run_is_resumed_without_redoing_finished_tables(spark, warehouse, log, published):
     class Stopping(Warehouse):

@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.operators.components import connected_components
+from feedmill.session import session_settings
 from feedmill.sources.tables import read_stored
 from feedmill.storage.scratch import materialize, materialize_step, scratch_folder
 from feedmill.storage.warehouse import TableNotFoundError, Warehouse
@@ -37,6 +39,19 @@ def test_a_failed_write_keeps_the_old_table_and_leaves_nothing_behind(spark, war
     assert warehouse.superseded_folders("ids") == []
 
 
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, warehouse):
+    def codecs():
+        footers = map(pq.read_metadata, Path(warehouse.root).rglob("part-*.parquet"))
+        return {footer.row_group(0).column(0).compression for footer in footers}
+
+    warehouse.replace("t", spark.range(4))
+    assert codecs() == {"ZSTD"}
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        warehouse.append("t", spark.range(4, 8))
+    assert codecs() == {"ZSTD", "SNAPPY"}
+    assert bag(warehouse.read("t")) == bag(spark.range(8))
+
+
 def test_a_table_can_be_rebuilt_from_itself(spark, warehouse):
     warehouse.replace("ids", spark.range(4))
     warehouse.replace("ids", warehouse.read("ids").where("id > 1"))
