@@ -190,6 +190,29 @@ def test_a_stopped_run_is_resumed_without_redoing_finished_tables(spark, warehou
     assert restarted.resume() is None
 
 
+def test_a_stop_and_a_resume_together_write_less_than_plain_exports_would(spark, warehouse):
+    class Stopping(Warehouse):
+        def publish(self, version, notes=None):
+            if version.table == "copy":
+                raise KeyboardInterrupt
+            return super().publish(version, notes)
+
+    url = F.format_string("https://img.example/albums/summer/photo-%d.jpg", "id")
+    photos = spark.range(5000).withColumn("url", url)
+    warehouse.replace("photos", photos)
+    before = bytes_under(warehouse.root)
+    assets = {"raw": {"depends_on": "photos"}, "copy": {"depends_on": "raw"}}
+    configs = [parse_config({"sources": "photos", "assets": assets}, "job")]
+    with pytest.raises(KeyboardInterrupt):
+        Refresh(Stopping(spark, warehouse.root), configs).run()
+    manifest = Refresh(warehouse, configs).resume()
+    assert statuses(manifest) == {"raw": "already_done", "copy": "refreshed"}
+    for name in assets:
+        assert bag(warehouse.read(name)) == bag(exported(warehouse, name)) == bag(photos)
+    as_text = sum(len(f"{row.id},{row.url}\n") for row in photos.collect())
+    assert bytes_under(warehouse.root) - before < len(assets) * as_text
+
+
 def test_repeating_a_run_retries_what_failed_and_what_was_built_on_it(spark, warehouse, log):
     Refresh(warehouse, [FEEDS], responses=log).run(day(1))
     first = Refresh(warehouse, [FEEDS, MARTS], responses=log).run(day(2))
